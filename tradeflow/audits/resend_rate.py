@@ -1,0 +1,29 @@
+"""Counting distinct payloads from small daily sketches, to watch the resend rate cheaply."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tradeflow.functions.times import utc_date
+
+# 2^14 HyperLogLog registers: about 16 KB a sketch and a standard error of 0.8%.
+_LOG_REGISTERS = 14
+
+
+def daily_sketches(messages: DataFrame) -> DataFrame:
+    """Per topic and record date: the number of non-null values and a mergeable sketch of them."""
+    # The sketch would ignore an empty value, but not its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("value"), _LOG_REGISTERS)
+    return (
+        messages.where(F.col("value").isNotNull())
+        .groupBy("topic", utc_date(F.col("timestamp")).alias("record_date"))
+        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+    )
+
+
+def distinct_payloads(sketches: DataFrame) -> DataFrame:
+    """Estimates per topic and day and, under a null date, over all days, from the sketches alone."""
+    levels = [["topic", "record_date"], ["topic"]]
+    return sketches.groupingSets(levels, "topic", "record_date").agg(
+        F.sum("row_count").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_payloads"),
+    )
