@@ -5,6 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Defaults that spark-submit can override. INT64 timestamps carry statistics that scans prune by.
+_JOB_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
+def job_session(name: str) -> SparkSession:
+    """A session for one job. Master, resources and connectors come from spark-submit."""
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for setting, value in _JOB_DEFAULTS.items():
+        spark.conf.set(setting, submitted.get(setting, value))
+    return spark
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
