@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType, VariantType
 
 from tradeflow.feeds import MESSAGE_ID, TRADES, Feed
 from tradeflow.functions.columns import utf8_text
-from tradeflow.functions.json_text import is_json_object, json_members
+from tradeflow.functions.json_text import is_json_object, json_members, member_text, member_type
 from tradeflow.functions.times import lenient_time, strict_time, utc_date
 from tradeflow.operators.payloads import parse_payloads
 
@@ -17,7 +17,9 @@ def field_census(messages: DataFrame, feed: Feed = TRADES) -> DataFrame:
     Each message counts once, and of a repeated name only the last value.
     """
     text, members = F.col("text"), F.col("members")
-    shape = F.transform(members, lambda member: member.dropFields("text"))
+    shape = F.struct(
+        F.map_keys(members).alias("names"), F.transform(F.map_values(members), member_type).alias("types")
+    )
     shapes = (
         messages.withColumn("text", utf8_text(F.col("value")))
         .withColumn("members", json_members(text))
@@ -34,13 +36,11 @@ def field_census(messages: DataFrame, feed: Feed = TRADES) -> DataFrame:
             F.max("timestamp").alias("last_seen"),
         )
     )
-    backwards = F.reverse("shape")
-    last_repeats = F.filter(
-        backwards, lambda member, i: F.array_position(backwards["name"], member["name"]) == i + 1
-    )
+    names, types = F.reverse("shape.names"), F.reverse("shape.types")
+    last_type = F.get(types, F.array_position(names, F.col("name")).cast("int") - 1)
     return (
-        per_shape.select(F.inline(last_repeats), "messages", "first_seen", "last_seen")
-        .withColumnRenamed("name", "field")
+        per_shape.withColumn("name", F.explode(F.array_distinct(names)))
+        .withColumns({"field": member_text(F.col("name")), "json_type": last_type})
         .groupBy("field", "json_type", F.col("field").isin(feed.schema.names).alias("declared"))
         .agg(
             F.sum("messages").alias("messages"),

@@ -13,6 +13,7 @@ from tradeflow.functions.times import HOUR, micros_between, period_start
 from tradeflow.operators import quantiles
 from tradeflow.operators.ordering import greatest, look_back, previous
 from tradeflow.operators.payloads import refine
+from tradeflow.sources.workspace import stored
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def key_order(messages: DataFrame, feed: Feed = TRADES) -> DataFrame:
     timed = refine(messages, feed.narrowed(time), keep=MESSAGE_ID).where(all_present("key", time))
     behind = micros_between(F.col(time), F.col("newest_before"))
     return (
-        look_back(timed.distinct(), keys, newest_before=greatest(time))
+        look_back(stored(timed.distinct()), keys, newest_before=greatest(time))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("messages"),

@@ -16,54 +16,47 @@ def is_json_object(text: Column, parsed_cleanly: Column) -> Column:
 
     `from_json` ignores whatever follows the first value, and reports a mistyped field like broken
     syntax. Text that `parsed_cleanly` and ends at its only closing brace is beyond doubt. The
-    rest is parsed once more, as the first of two array elements, where leftovers show.
+    rest is parsed once more, in an array where the very next element must be a seal. The seal is
+    the text's own digest, which no leftovers in the text can imitate.
     """
     ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    elements = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,string>>", STANDARD_JSON
-    )
+    seal = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    elements = F.from_json(sealed, "array<map<string,string>>", STANDARD_JSON)
     return (
         F.when(parsed_cleanly & ends_at_first_brace, True)
-        .when(text.rlike(r"^\s*\{"), F.array_size(elements).eqNullSafe(2))
+        .when(text.rlike(r"^\s*\{"), F.get(elements, 1)["seal"].eqNullSafe(seal))
         .otherwise(False)
     )
 
 
 def json_members(text: Column) -> Column:
-    """The top-level members of a JSON object as an array of (name, json_type, text).
+    """The top-level members of a JSON object as a map that keeps their order and their repeats.
 
-    Members keep their order and their repeats. `json_type` is string, integer, float, boolean,
-    null, object or array. The array is null if the text does not start with a whole object.
+    Read as text, 7 and "7" look alike, so every string in the map carries a mark. Read its names and
+    values with `member_text` and `member_type`. The map is null unless the text starts with an object.
     """
-    # Read as text, 7 and "7" look alike, so every string first gets a mark after its quote.
     marked = F.regexp_replace(text, '"' + _STRING_REST, f'"{_STRING_MARK}$1')
-    entries = F.map_entries(F.from_json(marked, "map<string,string>", STANDARD_JSON))
-    return F.transform(
-        entries,
-        lambda entry: F.struct(
-            _unmarked(entry["key"]).alias("name"),
-            _json_type(entry["value"]).alias("json_type"),
-            _unmarked(entry["value"]).alias("text"),
-        ),
-    )
+    return F.from_json(marked, "map<string,string>", STANDARD_JSON)
 
 
-def _unmarked(marked: Column) -> Column:
+def member_text(marked: Column) -> Column:
+    """A name or value from `json_members` as plain text."""
     nested = F.regexp_replace(marked, f'"{_STRING_MARK}{_STRING_REST}', '"$1')
-    return (
-        F.when(marked.startswith(_STRING_MARK), F.substr(marked, F.lit(2)))
-        .when(marked.contains('"'), nested)
-        .otherwise(marked)
-    )
+    return F.when(marked.startswith(_STRING_MARK), F.substr(marked, F.lit(2))).otherwise(nested)
+
 
+def member_type(marked: Column) -> Column:
+    """Of a value from `json_members`: string, integer, float, boolean, null, object or array.
 
-def _json_type(marked: Column) -> Column:
+    An integer is a number written without point or exponent.
+    """
     return (
         F.when(marked.isNull(), "null")
         .when(marked.startswith(_STRING_MARK), "string")
         .when(marked.startswith("{"), "object")
         .when(marked.startswith("["), "array")
+        .when(marked.contains(".") | marked.contains("Infinity"), "float")
         .when(marked.isin("true", "false"), "boolean")
-        .when(marked.rlike(r"^-?\d+\z"), "integer")
-        .otherwise("float")
+        .otherwise("integer")
     )

@@ -15,7 +15,7 @@ from tradeflow.sources.topics import Topic
 from tradeflow.sources.warehouse import ByDay, FileTable
 
 BY_RECORD_DATE = ByDay("record_date", "timestamp")
-DEFAULT_FILE_BYTES = 512 * 1024 * 1024
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 
 def compact_archive(

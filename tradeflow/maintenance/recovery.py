@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tradeflow.feeds import MESSAGE_ID, TRADES, Feed
 from tradeflow.functions.columns import any_of, count_true, named, utf8_text
-from tradeflow.functions.json_text import json_members
+from tradeflow.functions.json_text import json_members, member_text, member_type
 from tradeflow.functions.times import NUMBER_PATTERN, time_from_text
 from tradeflow.operators.payloads import parse_payloads, refine_parsed
 
@@ -27,13 +27,14 @@ def recover_fields(messages: DataFrame, feed: Feed = TRADES) -> DataFrame:
     """
     names = feed.schema.names
     known, payload = F.col("known"), F.col("payload")
+    members = json_members(utf8_text(F.col("value")))
     incomplete = (
         parse_payloads(messages, feed.schema)
         .withColumnRenamed("payload", "known")
         .where(F.col("is_object") & any_of(known[name].isNull() for name in names))
-        .withColumn("members", json_members(utf8_text(F.col("value"))))
+        .withColumn("members", F.transform(F.map_entries(members), _named_member))
     )
-    chosen = F.struct(*(_member_for(name, F.col("members")).alias(name) for name in names))
+    chosen = F.struct(*(_value_for(name, F.col("members")).alias(name) for name in names))
     fields = [
         F.coalesce(known[f.name], _forgivingly(F.col("chosen")[f.name], f.dataType)).alias(f.name)
         for f in feed.schema
@@ -50,25 +51,30 @@ def recover_fields(messages: DataFrame, feed: Feed = TRADES) -> DataFrame:
     return recovered.select(*MESSAGE_ID, *map(named, names), "recovered_fields").distinct()
 
 
-def _member_for(name: str, members: Column) -> Column:
-    """The last member with exactly this name, or else the last that differs in padding or case."""
+def _value_for(name: str, members: Column) -> Column:
+    """The last value under exactly this name, or else under one that differs in padding or case."""
+    exact = F.filter(members, lambda member: member["name"] == name)
+    similar = F.filter(members, lambda member: member["folded"] == _folded(F.lit(name)))
+    return F.try_element_at(F.concat(similar, exact), F.lit(-1))["value"]
 
-    def folded(member_name: Column) -> Column:
-        return F.translate(F.trim(member_name), string.ascii_uppercase, string.ascii_lowercase)
 
-    exact = F.filter(members, lambda member: member["name"] == name)
-    similar = F.filter(members, lambda member: folded(member["name"]) == folded(F.lit(name)))
-    return F.coalesce(F.try_element_at(exact, F.lit(-1)), F.try_element_at(similar, F.lit(-1)))
+def _named_member(entry: Column) -> Column:
+    name = member_text(entry["key"])
+    return F.struct(name.alias("name"), _folded(name).alias("folded"), entry["value"].alias("value"))
+
+
+def _folded(name: Column) -> Column:
+    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _forgivingly(member: Column, data_type: T.DataType) -> Column:
-    text = member["text"]
+def _forgivingly(value: Column, data_type: T.DataType) -> Column:
+    text = member_text(value)
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.IntegralType):
         return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast(data_type))
     if isinstance(data_type, T.FractionalType):
-        is_number = (member["json_type"] == "float") | text.rlike(_PLAIN_DECIMAL)
+        is_number = (member_type(value) == "float") | text.rlike(_PLAIN_DECIMAL)
         return F.when(is_number, text.try_cast(data_type))
     if isinstance(data_type, T.TimestampType):
         millis = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(18,3)"))

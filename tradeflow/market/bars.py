@@ -1,37 +1,50 @@
-"""Price bars: open, high, low, close and volume over some period.
+"""Price bars: open, high, low, close and volume of an instrument over some period.
 
 Trades are ordered by time, then id with null first, then price, so arrival order never matters.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.times import period_start
-from tradeflow.market.trades import INSTRUMENT, INSTRUMENT_DAY, priced_trades
+from tradeflow.market.trades import INSTRUMENT, priced_trades
 
 
 def daily_bars(trades: DataFrame) -> DataFrame:
     """One bar per instrument and trade date."""
-    bars = combine_bars(_one_bar_per_trade(trades), INSTRUMENT_DAY)
+    bars = combine_bars(one_bar_per_trade(trades, F.col("trade_date")), "trade_date")
     return bars.drop("first_trade", "last_trade")
 
 
 def period_bars(trades: DataFrame, length: int, start_column: str) -> DataFrame:
-    """One bar per instrument and period of `length` microseconds, fit for `combine_bars`."""
-    start = period_start(F.col("timestamp"), length)
-    bars = _one_bar_per_trade(trades).withColumn(start_column, start)
-    return combine_bars(bars, [*INSTRUMENT, start_column])
+    """One bar per instrument and period of `length` microseconds."""
+    start = period_start(F.col("timestamp"), length).alias(start_column)
+    return combine_bars(one_bar_per_trade(trades, start), start_column)
+
+
+def one_bar_per_trade(trades: DataFrame, period: Column) -> DataFrame:
+    """Each usable trade as a bar of its own, in the period given by a named column."""
+    in_order = F.struct("timestamp", "id", "price")
+    return priced_trades(trades).select(
+        *INSTRUMENT,
+        period,
+        *(F.col("price").alias(name) for name in ("open", "high", "low", "close")),
+        F.lit(1).cast("long").alias("trades"),
+        F.col("quantity").alias("volume"),
+        "notional",
+        F.col("price").alias("vwap"),
+        in_order.alias("first_trade"),
+        in_order.alias("last_trade"),
+    )
 
 
-def combine_bars(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the bars that share their keys.
+def combine_bars(bars: DataFrame, period_column: str) -> DataFrame:
+    """Combine the bars that share instrument and period.
 
     A bar remembers its `first_trade` and `last_trade`, so it can be combined again with late ones.
     """
     first, last = F.min("first_trade"), F.max("last_trade")
-    return bars.groupBy(*keys).agg(
+    return bars.groupBy(*INSTRUMENT, period_column).agg(
         first["price"].alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
@@ -41,17 +54,3 @@ def combine_bars(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
         first.alias("first_trade"),
         last.alias("last_trade"),
     )
-
-
-def _one_bar_per_trade(trades: DataFrame) -> DataFrame:
-    in_order = F.struct("timestamp", "id", "price")
-    return priced_trades(trades).withColumns(
-        {
-            "first_trade": in_order,
-            "last_trade": in_order,
-            "high": F.col("price"),
-            "low": F.col("price"),
-            "trades": F.lit(1),
-            "volume": F.col("quantity"),
-        }
-    )

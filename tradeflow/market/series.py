@@ -4,14 +4,14 @@ Trades are reduced to one row per period before anything is put in order, so wha
 is bounded by the calendar and not by how busy a symbol is.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import floor_div
-from tradeflow.functions.times import HOUR, MINUTE, micros_between, period_number, shifted, utc_date
+from tradeflow.functions.times import HOUR, MINUTE, micros_between, period_start, shifted, utc_date
 from tradeflow.market.bars import period_bars
 from tradeflow.market.trades import INSTRUMENT, INSTRUMENT_DAY, priced_trades
+from tradeflow.operators.smoothing import exponential_averages
 from tradeflow.operators.trailing import trailing_sums
 
 
@@ -75,22 +75,11 @@ def smoothed_price(trades: DataFrame, fast_span: int = 12, slow_span: int = 26)
 
     An average of span n gives the newest hour a weight of 2 / (n + 1). Quiet hours are skipped.
     """
-
-    def smooth(hours: pd.DataFrame) -> pd.DataFrame:
-        hours = hours.sort_values("hour")
-        return hours.assign(
-            fast=hours["vwap"].ewm(span=fast_span, adjust=False).mean(),
-            slow=hours["vwap"].ewm(span=slow_span, adjust=False).mean(),
-        )
-
-    smoothed = (
+    hours = (
         priced_trades(trades)
-        .groupBy(*INSTRUMENT, period_number(F.col("timestamp"), HOUR).alias("hour"))
+        .groupBy(*INSTRUMENT, period_start(F.col("timestamp"), HOUR).alias("hour_start"))
         .agg((F.sum("notional") / F.sum("quantity")).alias("vwap"))
-        .groupBy(*INSTRUMENT)
-        .applyInPandas(
-            smooth, "symbol string, currency string, hour long, vwap double, fast double, slow double"
-        )
     )
-    hour_start = F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start")
-    return smoothed.select(*INSTRUMENT, hour_start, "vwap", "fast", "slow")
+    return exponential_averages(
+        hours, INSTRUMENT, "hour_start", "vwap", fast=2 / (fast_span + 1), slow=2 / (slow_span + 1)
+    )

@@ -53,6 +53,7 @@ def with_size_deviation(trades: DataFrame, market: DataFrame) -> DataFrame:
         sized.groupBy("broker").agg(F.sum(F.log("quantity")).alias("log_sum"), F.count("*").alias("n"))
     )
     overall = brokers.agg(F.sum("log_sum") / F.sum("n")).first()[0] or 0.0
-    usual = (F.coalesce("log_sum", F.lit(0)) + _PRIOR_TRADES * overall) / (F.coalesce("n", F.lit(0)) + _PRIOR_TRADES)
+    blended = (F.col("log_sum") + _PRIOR_TRADES * overall) / (F.col("n") + _PRIOR_TRADES)
+    usual = F.coalesce(blended, F.lit(overall))
     deviation = F.when(all_positive("quantity"), F.log("quantity") - usual)
     return trades.join(brokers, "broker", "left").select(*trades.columns, deviation.alias("size_deviation"))

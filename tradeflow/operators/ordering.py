@@ -40,7 +40,7 @@ def previous(column: str) -> Fold:
 def look_back(rows: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
     """Add one column per fold, taken over the rows of the same keys with a lower `offset`.
 
-    A key's offsets must be distinct. Its first row gets nulls.
+    A key's offsets must be distinct. Its first row gets nulls. The rows are read twice.
 
     Offsets are cut into blocks of 65,536, which bounds what a window holds. Each block is led by
     one extra row that sums up all earlier blocks of the key.

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tradeflow.feeds import TRADES, Feed
 from tradeflow.functions import times
-from tradeflow.functions.columns import any_of, named, utf8_text
+from tradeflow.functions.columns import named, utf8_text
 from tradeflow.functions.json_text import STANDARD_JSON, is_json_object
 from tradeflow.operators.cleaning import clean_table, require_distinct_names
 
@@ -27,7 +27,6 @@ _ACCEPTED_VALUES = (
     (T.ArrayType, "^ARRAY"),
     ((T.StructType, T.MapType), "^OBJECT"),
 )
-_ACCEPTS_ANYTHING = (T.StringType, T.TimestampType, T.VariantType)
 
 
 def refine(messages: DataFrame, feed: Feed = TRADES, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,40 +55,32 @@ def parse_payloads(messages: DataFrame, schema: T.StructType, strict_time: bool
     `payload` is a struct of the schema. `is_object` tells whether the value is one JSON object.
     `is_corrupt` is true if it is something else than an object or blank, or has a mistyped field.
     """
-    text, parsed, last_values = F.col("_text"), F.col("_parsed"), F.col("_last_values")
-    typed_fields = [field for field in schema if not isinstance(field.dataType, _ACCEPTS_ANYTHING)]
+    text, parsed, is_object, mistyped = map(F.col, ("_text", "_parsed", "_is_object", "_mistyped"))
+    has_fault = parsed[_FAULT].isNotNull()
 
     # Times stay JSON values in the parse, since Spark's own reading drops fractional seconds.
-    wire_schema = T.StructType([_as_variant(f) if _is_time(f) else f for f in schema])
+    wire_schema = T.StructType([_as_variant(f) if _is_time(f) else f for f in schema]).add(_FAULT, "string")
     options = STANDARD_JSON | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _FAULT}
-    first_parse = F.from_json(text, wire_schema.add(_FAULT, "string"), options)
+    read_time = times.strict_time if strict_time else times.lenient_time
 
-    # Only the few faulty rows get a second, untyped parse, to see which field is to blame.
-    untyped_schema = T.StructType([_as_variant(field) for field in typed_fields])
-    second_parse = F.when(parsed[_FAULT].isNotNull(), F.from_json(text, untyped_schema, STANDARD_JSON))
+    def value_of(field: T.StructField) -> Column:
+        value = read_time(parsed[field.name]) if _is_time(field) else parsed[field.name]
+        is_valid = is_object & ~F.array_contains(mistyped, field.name) if _is_choosy(field) else is_object
+        return F.when(is_valid, value).alias(field.name)
 
-    is_object = F.col("_is_object")
-    read_time = times.strict_time if strict_time else times.lenient_time
-    values = {
-        field.name: read_time(parsed[field.name]) if _is_time(field) else parsed[field.name]
-        for field in schema
-    }
-    mistyped = {
-        field.name: _is_mistyped(last_values[field.name], parsed[field.name], field.dataType)
-        for field in typed_fields
+    second_look = {
+        "_is_object": is_json_object(text, ~has_fault),
+        "_mistyped": F.when(has_fault, _mistyped_names(text, parsed, schema)).otherwise(F.array()),
     }
-    values |= {name: F.when(~fault, values[name]) for name, fault in mistyped.items()}
     outcome = F.struct(
-        F.struct(*(F.when(is_object, v).alias(name) for name, v in values.items())).alias("payload"),
+        F.struct(*map(value_of, schema)).alias("payload"),
         is_object.alias("is_object"),
-        (parsed.isNotNull() & (~is_object | any_of(mistyped.values()))).alias("is_corrupt"),
+        (parsed.isNotNull() & (~is_object | (F.array_size(mistyped) > 0))).alias("is_corrupt"),
     )
     return (
         messages.withColumn("_text", utf8_text(F.col("value")))
-        .withColumn("_parsed", first_parse)
-        .withColumns(
-            {"_is_object": is_json_object(text, parsed[_FAULT].isNull()), "_last_values": second_parse}
-        )
+        .withColumn("_parsed", F.from_json(text, wire_schema, options))
+        .withColumns(second_look)
         # Filters are not pushed through a generator, so later ones cannot repeat the parse.
         .select(*map(named, messages.columns), F.inline(F.array(outcome)))
     )
@@ -121,15 +112,33 @@ def _as_variant(field: T.StructField) -> T.StructField:
     return T.StructField(field.name, T.VariantType())
 
 
-def _is_mistyped(last_value: Column, typed_value: Column, data_type: T.DataType) -> Column:
-    """Whether the last JSON value under a field's name does not fit the field. Never null.
+def _is_choosy(field: T.StructField) -> bool:
+    """Whether there are JSON values that the parse refuses for this field."""
+    return not isinstance(field.dataType, (T.StringType, T.TimestampType, T.VariantType))
+
+
+def _mistyped_names(text: Column, parsed: Column, schema: T.StructType) -> Column:
+    """The fields whose last JSON value does not fit them, found by a second, untyped parse.
 
-    The typed parse alone cannot tell: it keeps an earlier repeat when the last one does not fit.
+    The typed parse only says that something was wrong, and it keeps an earlier repeat of a name when
+    the last one does not fit.
     """
+    fields = [field for field in schema if _is_choosy(field)]
+    last_values = F.from_json(text, T.StructType([*map(_as_variant, fields)]), STANDARD_JSON)
+
+    def names(last: Column) -> Column:
+        misfits = [F.when(_is_misfit(last[f.name], parsed[f.name], f.dataType), f.name) for f in fields]
+        return F.array(*misfits).cast("array<string>")
+
+    # Passing the parse to a function evaluates it once and not once per field.
+    return F.array_compact(F.transform(F.array(last_values), names)[0])
+
+
+def _is_misfit(json_value: Column, typed_value: Column, data_type: T.DataType) -> Column:
     fits = typed_value.isNotNull()
     for types, pattern in _ACCEPTED_VALUES:
         if isinstance(data_type, types):
-            fits &= F.schema_of_variant(last_value).rlike(pattern)
+            fits &= F.schema_of_variant(json_value).rlike(pattern)
     if isinstance(data_type, T.IntegralType):
-        fits &= last_value.try_cast(data_type).isNotNull()
-    return last_value.isNotNull() & ~F.is_variant_null(last_value) & ~fits
+        fits &= json_value.try_cast(data_type).isNotNull()
+    return json_value.isNotNull() & ~F.is_variant_null(json_value) & ~fits

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.feeds import MESSAGE_ID, MESSAGE_SCHEMA, TRADE_COLUMNS, TRADE_EXTRAS, TRADE_SCHEMA, TRADES, Feed
+from tradeflow.feeds import MESSAGE_ID, MESSAGE_SCHEMA, TRADE_EXTRAS, TRADE_SCHEMA, TRADES, Feed
 from tradeflow.functions.columns import utf8_text
 from tradeflow.operators import messages, payloads
 from tradeflow.plans.inputs import messages_as_topic, table_as_folder, table_as_stream
@@ -76,7 +76,8 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "quarantine")
     silver, rejects, checkpoint = f"{root}/silver", f"{root}/quarantine", f"{root}/checkpoint"
     with table_as_stream(spark, data_dir, "raw_messages") as stream:
-        wait_for(quarantine.start_validated_silver(stream, silver, rejects, checkpoint, trigger=UNTIL_CAUGHT_UP))
+        job = quarantine.start_validated_silver(stream, silver, rejects, checkpoint, trigger=UNTIL_CAUGHT_UP)
+        wait_for(job)
     accepted = quarantine.accepted_table(silver).read(spark)
     rejected = quarantine.quarantine_table(rejects).read(spark)
     return accepted.select(*MESSAGE_ID, F.lit(quarantine.OK).alias("status")).unionByName(
@@ -107,7 +108,7 @@ def gold_merge_by_message(spark: SparkSession, data_dir: str) -> DataFrame:
     gold, checkpoint = f"{root}/gold", f"{root}/checkpoint"
     with table_as_stream(spark, data_dir, "raw_messages") as stream:
         wait_for(deduplication.start_merge(stream, gold, checkpoint, trigger=UNTIL_CAUGHT_UP))
-    return deduplication.merged_table(gold).read(spark).select(*MESSAGE_ID, *TRADE_COLUMNS)
+    return deduplication.merged_table(gold).read(spark).select(*MESSAGE_ID, *TRADE_SCHEMA.names)
 
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

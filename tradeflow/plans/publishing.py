@@ -67,5 +67,6 @@ def replay_archive_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill an empty topic from the raw messages; each message with its old and new offset."""
     topic = FolderTopic(new_folder(spark, "topic"))
     refill_topic(read_table(spark, data_dir, "raw_messages"), topic)
-    new_offset = F.col("offset").alias("new_offset")
-    return topic.read(spark).select(*TOPIC_PARTITION, "source_offset", new_offset, "key", "value", "timestamp")
+    return topic.read(spark).select(
+        *TOPIC_PARTITION, "source_offset", F.col("offset").alias("new_offset"), "key", "value", "timestamp"
+    )

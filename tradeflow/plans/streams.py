@@ -31,20 +31,20 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute price bars, straight from the raw messages."""
     with table_as_stream(spark, data_dir, "raw_messages") as messages:
-        bars = _final_table(live_views.minute_bars().start, refine(messages))
+        bars = _final_table(live_views.start_minute_bars, refine(messages))
     return bars.drop("notional", "first_trade", "last_trade")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the faults of the raw messages per 30 seconds."""
     with table_as_stream(spark, data_dir, "raw_messages") as messages:
-        return _final_table(live_views.feed_health().start, messages)
+        return _final_table(live_views.start_feed_health, messages)
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest silver trade per symbol, currency and exchange."""
     with table_as_stream(spark, data_dir, "silver_trades") as trades:
-        return _final_table(live_views.latest_trades().start, trades)
+        return _final_table(live_views.start_latest_trades, trades)
 
 
 def stream_sector_volume(spark: SparkSession, data_dir: str) -> DataFrame:

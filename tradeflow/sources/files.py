@@ -1,6 +1,7 @@
 """Bookkeeping on any Hadoop file system, so a path may be local, HDFS or object storage."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -38,8 +39,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder that Spark's readers do not hide."""
-        names = (entry.getPath().getName() for entry in self._entries())
-        return sorted(name for name in names if not name.startswith(_HIDDEN_PREFIXES))
+        return sorted(self._visible_names())
+
+    def any_name(self) -> str | None:
+        """One of `names`, without fetching the others."""
+        return next(self._visible_names(), None)
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob, without fetching the others."""
@@ -75,17 +79,20 @@ class Location:
         After an interruption, calling it again moves the files that are left.
         """
         target.make_folder()
-        for entry in self._entries():
-            name = entry.getPath().getName()
-            if name.startswith(_HIDDEN_PREFIXES):
-                continue
-            if entry.isDirectory():
-                (self / name).move_data_into(target / name, prefix)
+        for name in self.names():
+            entry = self / name
+            if self._fs.getFileStatus(entry._hadoop_path).isDirectory():
+                entry.move_data_into(target / name, prefix)
             elif not (moved := target / f"{prefix}{name}").exists():
-                (self / name).move_to(moved)
-
-    def _entries(self):
-        return self._fs.listStatus(self._hadoop_path) if self.exists() else []
+                entry.move_to(moved)
+
+    def _visible_names(self) -> Iterator[str]:
+        if not self.exists():
+            return
+        entries = self._fs.listStatusIterator(self._hadoop_path)
+        while entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(_HIDDEN_PREFIXES):
+                yield name
 
 
 class OwnFolder(Location):

@@ -37,10 +37,8 @@ def replay_table(
     if (file_count := len(table.inputFiles())) >= batches:
         yield Replay(path, _files_per_batch(file_count, batches))
         return
-    rows_per_batch = max(math.ceil(table.count() / batches), 1)
-    tasks = min(math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE), spark.sparkContext.defaultParallelism)
     with scratch_folder(spark) as copy:
-        table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks)).parquet(copy)
+        table.write.option("maxRecordsPerFile", _rows_per_file(table, batches)).parquet(copy)
         yield Replay(copy, _files_per_batch(len(Location(spark, copy).names()), batches))
 
 
@@ -61,13 +59,21 @@ def deliveries(rows: DataFrame, count: int, path: str) -> Iterator[int]:
     """
     spark = rows.sparkSession
     with scratch_folder(spark) as staging:
-        rows.write.partitionBy("delivery").parquet(staging)
+        writer = rows.write.option("maxRecordsPerFile", _rows_per_file(rows, count))
+        writer.partitionBy("delivery").parquet(staging)
         for step in range(1, count + 1):
             waiting = Location(spark, f"{staging}/delivery={step}")
             waiting.move_data_into(Location(spark, path), prefix=f"delivery-{step}-")
             yield step
 
 
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    """A file size that gives every core a share of each batch, unless the files would be tiny."""
+    rows_per_batch = max(math.ceil(rows.count() / batches), 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(rows_per_batch / min(math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE), cores))
+
+
 def _files_per_batch(file_count: int, batches: int) -> int:
     """An even share of the files, but not so many that the last batch would be left empty."""
     even_share = math.ceil(file_count / batches)

@@ -20,5 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of a table."""
-    reader = spark.read.schema(LAYER_SCHEMAS[name]) if name in LAYER_SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    if (schema := LAYER_SCHEMAS.get(name)) is None:
+        return spark.read.parquet(table_path(data_dir, name))
+    # A table that is stored by day would otherwise show its date as one more column.
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)

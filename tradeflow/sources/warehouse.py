@@ -63,8 +63,6 @@ class FileTable:
         are moved into the table. If it comes again, it only moves the files that are still there.
         """
         table = Location(rows.sparkSession, self.path)
-        if (table / "_spark_metadata").exists():
-            raise ValueError(f"{self.path} is a stream's output; readers would not see added rows")
         writer = self._writer(rows)
         if load_id is None:
             writer.mode("append").save(self.path)
@@ -92,7 +90,20 @@ class FileTable:
             return no_rows(spark, schema)
         return spark.read.load(paths, self.format, schema, basePath=self.path, **self.options)
 
+    def _require_matching_layout(self, spark: SparkSession) -> None:
+        """Refuse a folder in which readers would not see, or could not combine, the new files."""
+        table = Location(spark, self.path)
+        if (table / "_spark_metadata").exists():
+            raise ValueError(f"{self.path} is a stream's output; readers would not see added rows")
+        if (entry := table.any_name()) is None:
+            return
+        if self.by_day and not entry.startswith(f"{self.by_day.date_column}="):
+            raise ValueError(f"{self.path} is not stored by {self.by_day.date_column}")
+        if not self.by_day and "=" in entry:
+            raise ValueError(f"{self.path} is stored by {entry.partition('=')[0]}")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._require_matching_layout(rows.sparkSession)
         rows = project_to(rows, self.schema)
         if self.by_day is None:
             return rows.write.format(self.format).options(**self.options)

@@ -9,7 +9,7 @@ from tradeflow.functions.times import DAY, HOUR, MINUTE, micros_between, period_
 from tradeflow.operators.spans import merge_spans
 from tradeflow.sources.live_table import LiveTable
 from tradeflow.streaming.jobs import EVERY_30_SECONDS, load_batches
-from tradeflow.streaming.upkeep import Summary, distinct_days
+from tradeflow.streaming.upkeep import distinct_days, fold_in
 
 
 def start_broker_sessions(
@@ -64,20 +64,17 @@ def start_venue_silences(
     def merged(spans: DataFrame) -> DataFrame:
         return merge_spans(spans, ["exchange"], longer_than + 1)
 
-    def as_spans(batch: DataFrame) -> DataFrame:
-        return batch.where(all_present("exchange", "timestamp")).select("exchange", *_instant_span())
-
     spark = trades.sparkSession
-    activity = Summary(summarise=as_spans, combine=merged)
+    spans = trades.where(all_present("exchange", "timestamp")).select("exchange", *_instant_span())
     stretches = LiveTable(f"{checkpoint}/activity", kept_versions=0)
-    activity.create(stretches, trades)
+    stretches.create(spark, spans.schema)
     table.create(spark, _silences(stretches.read(spark), longer_than).schema)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        activity.add(stretches, batch, load_id)
+        fold_in(stretches, batch, merged, load_id)
         table.replace_all(_silences(stretches.read(spark), longer_than), load_id)
 
-    return load_batches(trades, update, checkpoint, trigger)
+    return load_batches(spans, update, checkpoint, trigger)
 
 
 def _silences(stretches: DataFrame, longer_than: int) -> DataFrame:

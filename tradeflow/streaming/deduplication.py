@@ -18,6 +18,7 @@ from tradeflow.functions.times import utc_date
 from tradeflow.operators.payloads import refine
 from tradeflow.session import settings
 from tradeflow.sources.warehouse import ByDay, FileTable
+from tradeflow.sources.workspace import cached
 from tradeflow.streaming.jobs import AS_DATA_ARRIVES, EVERY_30_SECONDS, append_files, load_batches
 
 # Keeps the state on the executors' disks, since it grows by one digest for every distinct message.
@@ -26,6 +27,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MAX_OFFSET_RANGES = 32
 
@@ -37,19 +39,6 @@ def merged_table(path: str, feed: Feed = TRADES) -> FileTable:
     return FileTable(path, schema, ByDay("record_date", "record_time"))
 
 
-def merge_messages(messages: DataFrame, path: str, feed: Feed = TRADES) -> None:
-    """Refine the messages and insert those whose topic, partition and offset the table lacks.
-
-    The table itself is the record of what was loaded, so this needs no checkpoint to be safe to
-    repeat, even after a write that got only half way.
-    """
-    table = merged_table(path, feed)
-    stamped = messages.withColumnRenamed("timestamp", "record_time")
-    records = refine(stamped, feed, keep=[*MESSAGE_ID, "record_time"]).drop("key")
-    loaded = _possible_matches(table, messages)
-    table.append(records.distinct().join(loaded, list(MESSAGE_ID), "left_anti"))
-
-
 def start_merge(
     messages: DataFrame,
     path: str,
@@ -58,8 +47,20 @@ def start_merge(
     feed: Feed = TRADES,
     trigger: str = AS_DATA_ARRIVES,
 ) -> StreamingQuery:
-    """Run `merge_messages` on each micro-batch of a stream."""
-    return load_batches(messages, lambda batch, _: merge_messages(batch, path, feed), checkpoint, trigger)
+    """Refine a stream of messages and insert those whose topic, partition and offset the table lacks.
+
+    The table itself is the record of what was loaded, so nothing is doubled by a redelivery, by a
+    write that got only half way, or by starting over with a new checkpoint.
+    """
+    table = merged_table(path, feed)
+    stamped = messages.withColumnRenamed("timestamp", "record_time")
+    records = refine(stamped, feed, keep=[*MESSAGE_ID, "record_time"]).drop("key")
+
+    def merge(batch: DataFrame, load_id: str) -> None:
+        with cached(batch.distinct()) as distinct:
+            table.append(distinct.join(_possible_matches(table, distinct), list(MESSAGE_ID), "left_anti"))
+
+    return load_batches(records, merge, checkpoint, trigger)
 
 
 def drop_resends(messages: DataFrame) -> DataFrame:
@@ -68,8 +69,8 @@ def drop_resends(messages: DataFrame) -> DataFrame:
     On a stream there is no watermark: a copy is dropped however late it comes.
     """
     # The lengths keep the three parts apart, and null apart from empty.
-    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)) for name in ("topic", "key", "value")]
-    content = F.concat_ws(":", *lengths, "topic", F.col("key").cast("string"), F.col("value").cast("string"))
+    parts = [F.col(name).cast("string") for name in ("topic", "key", "value")]
+    content = F.concat_ws(":", *(F.coalesce(F.octet_length(part), F.lit(-1)) for part in parts), *parts)
     digested = messages.withColumn("_digest", F.unhex(F.sha2(content, 256)))
     # A stream's dropDuplicates shuffles every row, so a flood of copies is thinned out beforehand.
     thinned = digested.mapInArrow(_first_of_each_digest, digested.schema)
@@ -90,18 +91,18 @@ def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield batch.take(pc.index_in(digests.unique(), value_set=digests))
 
 
-def _possible_matches(table: FileTable, messages: DataFrame) -> DataFrame:
-    """The identities in the table that lie on the messages' record dates and in their offset ranges.
+def _possible_matches(table: FileTable, records: DataFrame) -> DataFrame:
+    """The identities in the table that lie on the batch's record dates and in its offset ranges.
 
     A redelivery keeps its record time, so no other day can hold it. The ranges reach the Parquet
     scan, which makes the cost of a merge follow the size of the batch and not that of the table.
     """
     ranges = (
-        messages.groupBy(F.pmod("partition", F.lit(_MAX_OFFSET_RANGES)))
+        records.groupBy(F.pmod("partition", F.lit(_MAX_OFFSET_RANGES)))
         .agg(
             F.array(F.min("partition"), F.max("partition")).alias("partitions"),
             F.array(F.min("offset"), F.max("offset")).alias("offsets"),
-            F.collect_set(utc_date(F.col("timestamp"))).cast("array<string>").alias("days"),
+            F.collect_set(utc_date(F.col("record_time"))).cast("array<string>").alias("days"),
         )
         .collect()
     )
@@ -110,4 +111,4 @@ def _possible_matches(table: FileTable, messages: DataFrame) -> DataFrame:
         for found in ranges
     )
     days = {day for found in ranges for day in found.days}
-    return table.read_days(messages.sparkSession, days).where(in_a_range).select(*MESSAGE_ID)
+    return table.read_days(records.sparkSession, days).where(in_a_range).select(*MESSAGE_ID)

@@ -1,68 +1,85 @@
-"""Tables for dashboards that follow the stream: minute bars, latest prices and feed health.
+"""Tables for dashboards that follow the stream: minute bars, latest trades and feed health."""
 
-Each is a `Summary`; run one with, say, `minute_bars().start(trades, LiveTable(path), checkpoint)`.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.feeds import TRADES, Feed
 from tradeflow.functions.columns import all_positive, all_present, count_true
 from tradeflow.functions.times import MINUTE, SECOND, micros_between, period_start
-from tradeflow.market.bars import combine_bars, period_bars
+from tradeflow.market.bars import combine_bars, one_bar_per_trade
 from tradeflow.market.trades import INSTRUMENT
 from tradeflow.operators.payloads import parse_payloads
-from tradeflow.streaming.upkeep import Summary
+from tradeflow.sources.live_table import LiveTable
+from tradeflow.streaming.jobs import EVERY_30_SECONDS
+from tradeflow.streaming.upkeep import keep_current
 
 
-def minute_bars() -> Summary:
-    """Of trades: one bar per instrument and minute, corrected whenever a late trade arrives."""
-    return Summary(
-        summarise=lambda trades: period_bars(trades, MINUTE, "minute_start"),
-        combine=lambda bars: combine_bars(bars, [*INSTRUMENT, "minute_start"]),
-        day_of="minute_start",
-    )
+def start_minute_bars(
+    trades: DataFrame, table: LiveTable, checkpoint: str, *, trigger: str = EVERY_30_SECONDS
+) -> StreamingQuery:
+    """Keep one bar per instrument and minute, corrected whenever a late trade arrives."""
+
+    def combine(bars: DataFrame) -> DataFrame:
+        return combine_bars(bars, "minute_start")
 
+    bars = one_bar_per_trade(trades, period_start(F.col("timestamp"), MINUTE).alias("minute_start"))
+    return keep_current(bars, table, combine, checkpoint, day_of="minute_start", trigger=trigger)
 
-def latest_trades() -> Summary:
-    """Of trades: each instrument's latest trade per exchange. A late trade replaces no newer one."""
-    keys = [*INSTRUMENT, "exchange"]
 
-    def latest(trades: DataFrame) -> DataFrame:
-        last = F.max(F.struct("timestamp", "id", "price", "quantity", "broker")).alias("last")
-        usable = trades.where(all_present(*keys, "timestamp") & all_positive("price"))
-        return usable.groupBy(*keys).agg(last).select(*keys, "last.*")
+def start_latest_trades(
+    trades: DataFrame, table: LiveTable, checkpoint: str, *, trigger: str = EVERY_30_SECONDS
+) -> StreamingQuery:
+    """Keep each instrument's latest trade per exchange. A late trade replaces no newer one."""
+    keys, order = [*INSTRUMENT, "exchange"], ["timestamp", "id", "price", "quantity", "broker"]
 
-    return Summary(summarise=latest, combine=latest)
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("last")).select(*keys, "last.*")
 
+    usable = trades.where(all_present(*keys, "timestamp") & all_positive("price"))
+    return keep_current(usable.select(*keys, *order), table, latest, checkpoint, trigger=trigger)
 
-def feed_health(feed: Feed = TRADES, interval: int = 30 * SECOND, late_after: int = MINUTE) -> Summary:
-    """Of raw messages: per topic and interval of record time, their size and their faults.
+
+def start_feed_health(
+    messages: DataFrame,
+    table: LiveTable,
+    checkpoint: str,
+    *,
+    feed: Feed = TRADES,
+    interval: int = 30 * SECOND,
+    late_after: int = MINUTE,
+    trigger: str = EVERY_30_SECONDS,
+) -> StreamingQuery:
+    """Keep the size and the faults of the feed per topic and `interval` of record time.
 
     A message is `unreadable` if it yields no field, `incomplete` if it lacks some, and `late` if it
     was recorded more than `late_after` microseconds after the time in its payload.
     """
-    keys = ["topic", "interval_start"]
+    payload, recorded, filled = F.col("payload"), F.col("timestamp"), F.col("filled")
+    figures = {
+        "row_count": F.lit(1),
+        "value_bytes": F.octet_length("value"),
+        "null_keys": F.col("key").isNull(),
+        "unreadable": filled == 0,
+        "incomplete": filled.between(1, len(feed.schema) - 1),
+        "late": micros_between(payload[feed.time_column], recorded) > late_after,
+    }
+    per_message = (
+        parse_payloads(messages, feed.schema, feed.strict_time)
+        .withColumn("filled", count_true(payload[name].isNotNull() for name in feed.schema.names))
+        .select(
+            "topic",
+            period_start(recorded, interval).alias("interval_start"),
+            *(_as_count(figure).alias(name) for name, figure in figures.items()),
+        )
+    )
+    totals = [F.sum(name).alias(name) for name in figures]
 
     def add_up(counts: DataFrame) -> DataFrame:
-        figures = [name for name in counts.columns if name not in keys]
-        return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
-
-    def count(messages: DataFrame) -> DataFrame:
-        payload, recorded = F.col("payload"), F.col("timestamp")
-        filled = count_true(payload[name].isNotNull() for name in feed.schema.names)
-        delay = micros_between(payload[feed.time_column], recorded)
-        return (
-            parse_payloads(messages, feed.schema)
-            .groupBy("topic", period_start(recorded, interval).alias("interval_start"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("value_bytes"),
-                F.count_if(F.col("key").isNull()).alias("null_keys"),
-                F.count_if(filled == 0).alias("unreadable"),
-                F.count_if(filled.between(1, len(feed.schema) - 1)).alias("incomplete"),
-                F.count_if(delay > late_after).alias("late"),
-            )
-        )
+        return counts.groupBy("topic", "interval_start").agg(*totals)
+
+    return keep_current(per_message, table, add_up, checkpoint, day_of="interval_start", trigger=trigger)
+
 
-    return Summary(summarise=count, combine=add_up, day_of="interval_start")
+def _as_count(figure: Column) -> Column:
+    return F.coalesce(figure.cast("long"), F.lit(0))

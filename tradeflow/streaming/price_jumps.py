@@ -14,7 +14,7 @@ from tradeflow.sources.live_table import LiveTable
 from tradeflow.sources.warehouse import FileTable
 from tradeflow.sources.workspace import cached
 from tradeflow.streaming.jobs import EVERY_30_SECONDS, load_batches
-from tradeflow.streaming.upkeep import Summary
+from tradeflow.streaming.upkeep import fold_in
 
 ALERT_SCHEMA = (
     StructType()
@@ -51,9 +51,8 @@ def start_price_jumps(
         .where(all_present(*INSTRUMENT) & all_positive("price"))
         .drop("key")
     )
-    last_trade = Summary(summarise=_last_trades, combine=_last_trades)
     last_prices = LiveTable(f"{checkpoint}/last_prices", kept_versions=0)
-    last_trade.create(last_prices, trades)
+    last_prices.create(messages.sparkSession, trades.schema)
 
     def update(batch: DataFrame, load_id: str) -> None:
         spark = batch.sparkSession
@@ -64,7 +63,7 @@ def start_price_jumps(
             jumps = moves.where(~F.col("ratio").between(*calm_ratios))
             # Alerts go first: until the last prices move on, a repeated batch finds the same ones.
             FileTable(alerts, ALERT_SCHEMA).append(jumps, load_id)
-            last_trade.add(last_prices, distinct, load_id)
+            fold_in(last_prices, distinct, _last_trades, load_id)
 
     return load_batches(trades, update, checkpoint, trigger)
 

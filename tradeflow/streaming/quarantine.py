@@ -57,13 +57,13 @@ def start_validated_silver(
 ) -> StreamingQuery:
     """Append each message of a stream to exactly one of the two folders, exactly once."""
     is_ok = F.col("status") == OK
+    # Only the quarantine needs raw bytes, so those of good messages are not held in memory.
+    validated = validate(messages, feed).withColumn("value", F.when(~is_ok, F.col("value")))
 
     def split(batch: DataFrame, load_id: str) -> None:
-        # Only the quarantine needs raw bytes, so those of good messages are not held in memory.
-        validated = validate(batch, feed).withColumn("value", F.when(~is_ok, F.col("value")))
-        with cached(validated):
-            accepted = refine_parsed(validated.where(is_ok), feed, keep=MESSAGE_ID)
+        with cached(batch):
+            accepted = refine_parsed(batch.where(is_ok), feed, keep=MESSAGE_ID)
             accepted_table(silver, feed).append(accepted, load_id)
-            quarantine_table(quarantine).append(validated.where(~is_ok), load_id)
+            quarantine_table(quarantine).append(batch.where(~is_ok), load_id)
 
-    return load_batches(messages, split, checkpoint, trigger)
+    return load_batches(validated, split, checkpoint, trigger)

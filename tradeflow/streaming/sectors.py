@@ -8,7 +8,7 @@ from tradeflow.functions.columns import all_positive, all_present
 from tradeflow.functions.times import HOUR, MINUTE, period_start, shifted
 from tradeflow.sources.live_table import LiveTable
 from tradeflow.streaming.jobs import EVERY_30_SECONDS, load_batches
-from tradeflow.streaming.upkeep import Summary, day_name
+from tradeflow.streaming.upkeep import day_name, fold_in
 
 
 def start_sector_volume(
@@ -26,44 +26,36 @@ def start_sector_volume(
     Unlisted symbols count under the null sector. Distinct counts cannot be added up across batches,
     so the job keeps totals per symbol with its checkpoint and derives the touched days from them.
     """
+    if length % slide:
+        raise ValueError("a window's length must be a multiple of its slide")
     spark = trades.sparkSession
-    per_symbol = _symbol_windows(length, slide)
+    per_trade = trades.where(all_present("symbol", "timestamp") & all_positive("quantity")).select(
+        "symbol",
+        period_start(F.col("timestamp"), slide).alias("window_start"),
+        F.lit(1).cast("long").alias("trades"),
+        F.col("quantity").alias("volume"),
+    )
     symbol_totals = LiveTable(f"{checkpoint}/symbol_totals", kept_versions=0)
-    per_symbol.create(symbol_totals, trades)
+    symbol_totals.create(spark, per_trade.schema)
     table.create(spark, _per_sector(symbol_totals.read(spark), listings).schema)
+    start = F.col("window_start")
+    covering_starts = F.array(*(shifted(start, -back) for back in range(0, length, slide)))
 
     def update(batch: DataFrame, load_id: str) -> None:
-        per_symbol.add(symbol_totals, batch, load_id)
+        # Totals, not trades, are copied into each window that covers them.
+        windows = _per_symbol(batch).withColumn("window_start", F.explode(covering_starts))
+        fold_in(symbol_totals, windows, _per_symbol, load_id, day_of="window_start")
         days = symbol_totals.last_written_parts(spark)
         sectors = _per_sector(symbol_totals.read(spark, days), listings)
-        table.replace_parts(days, sectors, day_name(F.col("window_start")), load_id)
+        table.replace_parts(days, sectors, day_name(start), load_id)
 
-    return load_batches(trades, update, checkpoint, trigger)
+    return load_batches(per_trade, update, checkpoint, trigger)
 
 
-def _symbol_windows(length: int, slide: int) -> Summary:
-    if length % slide:
-        raise ValueError("a window's length must be a multiple of its slide")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("symbol", "window_start").agg(
-            F.sum("trades").alias("trades"), F.sum("volume").alias("volume")
-        )
-
-    def summarise(trades: DataFrame) -> DataFrame:
-        per_slide = add_up(
-            trades.where(all_present("symbol", "timestamp") & all_positive("quantity")).select(
-                "symbol",
-                period_start(F.col("timestamp"), slide).alias("window_start"),
-                F.lit(1).alias("trades"),
-                F.col("quantity").alias("volume"),
-            )
-        )
-        # Totals, not trades, are copied into each window that covers them.
-        starts = [shifted(F.col("window_start"), -back) for back in range(0, length, slide)]
-        return per_slide.withColumn("window_start", F.explode(F.array(*starts)))
-
-    return Summary(summarise, combine=add_up, day_of="window_start")
+def _per_symbol(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("symbol", "window_start").agg(
+        F.sum("trades").alias("trades"), F.sum("volume").alias("volume")
+    )
 
 
 def _per_sector(symbol_totals: DataFrame, listings: DataFrame) -> DataFrame:

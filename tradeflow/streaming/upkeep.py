@@ -1,63 +1,61 @@
 """Keeping a stored summary of a stream current, however late its rows come.
 
 A streaming aggregation without a watermark would hold every group in the state store for ever.
-Here the stored table is the only state: a micro-batch is summarised, combined with the parts of
-the table that it touches, and written in their place.
+Here the stored table is the only state: a micro-batch is combined with the parts of the table that
+it touches, and the result is written in their place.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.times import utc_date
-from tradeflow.sources.folders import no_rows
 from tradeflow.sources.live_table import LiveTable
 from tradeflow.sources.workspace import cached
 from tradeflow.streaming.jobs import EVERY_30_SECONDS, load_batches
 
+# Reduces summary rows to one per group. It must accept its own output, and keep the columns' types.
+Combine = Callable[[DataFrame], DataFrame]
 
-@dataclass(frozen=True)
-class Summary:
-    """How rows are summed up.
 
-    Attributes:
-        summarise: From input rows to summary rows.
-        combine: From summary rows of several batches to one summary row per group.
-        day_of: The time column by whose date the table is split. Without it the table is rewritten
-            whole, which suits summaries that do not grow with time.
-    """
+def keep_current(
+    stream: DataFrame,
+    table: LiveTable,
+    combine: Combine,
+    checkpoint: str,
+    *,
+    day_of: str | None = None,
+    trigger: str = EVERY_30_SECONDS,
+) -> StreamingQuery:
+    """Run `fold_in` on each micro-batch of a stream whose rows already have the table's columns."""
+    table.create(stream.sparkSession, stream.schema)
+
+    def update(batch: DataFrame, load_id: str) -> None:
+        fold_in(table, batch, combine, load_id, day_of)
+
+    return load_batches(stream, update, checkpoint, trigger)
 
-    summarise: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
-    day_of: str | None = None
-
-    def start(
-        self, stream: DataFrame, table: LiveTable, checkpoint: str, *, trigger: str = EVERY_30_SECONDS
-    ) -> StreamingQuery:
-        """Keep the table current. A batch that is repeated after a failure counts once."""
-        self.create(table, stream)
-        return load_batches(stream, lambda batch, id_: self.add(table, batch, id_), checkpoint, trigger)
-
-    def create(self, table: LiveTable, stream: DataFrame) -> None:
-        """Start the table empty, so that it can be read before the first batch."""
-        spark = stream.sparkSession
-        table.create(spark, self.summarise(no_rows(spark, stream.schema)).schema)
-
-    def add(self, table: LiveTable, batch: DataFrame, load_id: str) -> None:
-        """Count a batch of input rows into the table, unless it was the last one counted."""
-        spark = batch.sparkSession
-        if table.has_loaded(spark, load_id):
-            return
-        if self.day_of is None:
-            table.replace_all(self.combine(self.summarise(batch).unionByName(table.read(spark))), load_id)
-            return
-        day = day_name(F.col(self.day_of))
-        with cached(self.summarise(batch)) as new:
-            days = distinct_days(new, day)
-            table.replace_parts(days, self.combine(new.unionByName(table.read(spark, days))), day, load_id)
+
+def fold_in(
+    table: LiveTable, rows: DataFrame, combine: Combine, load_id: str, day_of: str | None = None
+) -> None:
+    """Combine rows with those of the table. A batch that is repeated after a failure counts once.
+
+    The table is split by the date of the time column `day_of`. Without one it is rewritten whole,
+    which suits summaries that stay small.
+    """
+    spark = rows.sparkSession
+    if table.has_loaded(spark, load_id):
+        return
+    if day_of is None:
+        table.replace_all(combine(rows.unionByName(table.read(spark))), load_id)
+        return
+    day = day_name(F.col(day_of))
+    with cached(combine(rows)) as new:
+        days = distinct_days(new, day)
+        table.replace_parts(days, combine(new.unionByName(table.read(spark, days))), day, load_id)
 
 
 def day_name(time: Column) -> Column:
