@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tradeflow.session import settings
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +15,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -31,3 +34,10 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffles from being merged into one task, which would hide mistakes at the seams."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

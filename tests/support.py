@@ -51,10 +51,27 @@ def messages_table(spark, records) -> DataFrame:
     return table(spark, records, MESSAGE_SCHEMA)
 
 
+def arrive(rows: DataFrame, folder) -> None:
+    """Add the rows to a folder as one new file."""
+    rows.coalesce(1).write.mode("append").parquet(str(folder))
+
+
+def committed_batches(checkpoint) -> list[Path]:
+    return sorted(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+
+
+def forget_last_commit(checkpoint) -> None:
+    """Leave a checkpoint as a crash between a batch's write and its commit would."""
+    last = committed_batches(checkpoint)[-1]
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def dicts(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dicts, with all times in UTC."""
     result = result if isinstance(result, pa.Table) else result.toArrow()
-    in_utc = [f.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(f.type) else f for f in result.schema]
+    utc = pa.timestamp("us", "UTC")
+    in_utc = [field.with_type(utc) if pa.types.is_timestamp(field.type) else field for field in result.schema]
     return result.cast(pa.schema(in_utc)).to_pylist()
 
 
@@ -90,7 +107,7 @@ def physical_plan(result: DataFrame) -> str:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [value.isoformat() if isinstance(value, datetime) else repr(value) for value in row if not isinstance(value, float)]
+    exact = [v.isoformat() if isinstance(v, datetime) else repr(v) for v in row if not isinstance(v, float)]
     return exact, [f"{value + 0.0:.8e}" for value in row if isinstance(value, float)], repr(row)
 
 
