@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tests.support import at, message, trade
+from tests.support import at, message, trade, with_finite_numbers
 from tradeflow.feeds import MESSAGE_SCHEMA, TRADE_SCHEMA, TRADES
 
 ODD_VALUES = {
@@ -27,7 +27,7 @@ ODD_VALUES = {
 EDGES = [-0.000001, 0, 1, 1.000001, 30, 60, 119.999999, 300, 301, 900, 3600, 10_800, 18_000.000001]
 
 
-def write_awkward_tables(folder: Path, keep_rows: bool = True) -> None:
+def write_awkward_tables(folder: Path) -> None:
     dice = random.Random(11)
     trades = _trades(dice)
     outbound = [row | {"quantity": dice.choice([None, 3, 100])} for row in trades[::5]]
@@ -57,7 +57,7 @@ def write_awkward_tables(folder: Path, keep_rows: bool = True) -> None:
         ),
     }
     for name, content in tables.items():
-        pq.write_table(content if keep_rows else content.slice(0, 0), folder / f"{name}.parquet")
+        pq.write_table(content, folder / f"{name}.parquet")
 
 
 def _time(dice: random.Random, day: int) -> datetime:
@@ -90,7 +90,7 @@ def _trades(dice: random.Random) -> list[dict]:
 def _messages(dice: random.Random, trades: list[dict]) -> list[dict]:
     messages, offset = [], 0
     for row in trades:
-        finite = row | {name: None for name in ("price", "quantity") if not math.isfinite(row[name] or 0)}
+        finite = with_finite_numbers(row)
         write_time = dice.choice([datetime.timestamp] * 5 + [datetime.isoformat, _epoch_millis])
         value = json.dumps(finite, default=write_time, ensure_ascii=dice.random() < 0.5).encode()
         if dice.random() < 0.2:

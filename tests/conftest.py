@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import write_awkward_tables
 from tradeflow.session import settings
 
 
@@ -36,6 +37,19 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The sample tables, and then the small awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keep small shuffles from being merged into one task, which would hide mistakes at the seams."""

@@ -26,6 +26,10 @@ def trade(**changes) -> dict:
     return usual | dict(currency="VEL", exchange="X", timestamp=MONDAY) | changes
 
 
+def with_finite_numbers(row: dict) -> dict:
+    return row | {name: None for name in ("price", "quantity") if not math.isfinite(row[name] or 0)}
+
+
 def payload(**changes) -> bytes:
     """A trade as senders write it, with the time in fractional epoch seconds."""
     return json.dumps(trade(**changes), default=datetime.timestamp).encode()

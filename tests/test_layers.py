@@ -131,9 +131,9 @@ def test_the_starting_position_counts_at_the_first_start_only(spark, tmp_path, f
     assert rows(read_folder(spark, bronze, MESSAGE_SCHEMA).select("offset")) == [(n,) for n in expected]
 
 
-def test_every_micro_batch_of_every_layer_is_reported(spark, data_dir):
-    total = spark.read.parquet(f"{data_dir}/raw_messages.parquet").count()
-    report = dicts(stream_progress_report(spark, data_dir).orderBy("batch_id"))
+def test_every_micro_batch_of_every_layer_is_reported(spark, any_dir):
+    total = spark.read.parquet(f"{any_dir}/raw_messages.parquet").count()
+    report = dicts(stream_progress_report(spark, any_dir).orderBy("batch_id"))
     for layer in LAYERS:
         batches = [row for row in report if row["layer"] == layer]
         assert [row["batch_id"] for row in batches] == [0, 1, 2]

@@ -78,15 +78,15 @@ def test_compaction_keeps_away_from_the_live_archive(spark, tmp_path, target):
         archive.compact_archive(spark, f"{tmp_path}/bronze", f"file:{tmp_path}/{target}")
 
 
-def test_the_compacted_archive_holds_every_message(spark, data_dir):
+def test_the_compacted_archive_holds_every_message(spark, any_dir):
     expected = {}
-    for row in dicts(spark.read.parquet(f"{data_dir}/raw_messages.parquet")):
+    for row in dicts(spark.read.parquet(f"{any_dir}/raw_messages.parquet")):
         expected.setdefault((row["timestamp"].date(), row["topic"], row["partition"]), []).append(row)
     summaries = []
     for group, messages in expected.items():
         offsets, size = [row["offset"] for row in messages], sum(len(row["value"] or b"") for row in messages)
         summaries.append((*group, len(messages), min(offsets), max(offsets), size, 1))
-    assert_same_rows(bronze_compact_files(spark, data_dir), summaries)
+    assert_same_rows(bronze_compact_files(spark, any_dir), summaries)
 
 
 def test_recovery_is_forgiving_in_three_ways_and_no_more(spark):

@@ -46,6 +46,13 @@ def test_the_forecast_repeats_a_steady_rhythm_and_ignores_the_held_out_week(spar
     )
 
 
+def test_a_flood_of_copies_and_a_stray_early_time_hardly_move_the_forecast(spark):
+    history = [trade(timestamp=at(weeks=-back, hours=9)) for back in range(1, 9) for _ in range(4)]
+    noise = [history[0]] * 5000 + [trade(timestamp=at(weeks=-2000))]
+    (forecast,) = rows(forecast_week(trades_table(spark, history + noise), at(0)).agg(F.max("forecast")))[0]
+    assert 3 < forecast < 8
+
+
 def spread(points: np.ndarray, segments) -> float:
     members = (points[np.asarray(segments) == segment] for segment in set(segments))
     return sum(((own - own.mean(axis=0)) ** 2).sum() for own in members)
@@ -136,3 +143,12 @@ def test_anomaly_scores_rank_reviewed_errors_high_without_seeing_a_verdict(spark
     assert scored.where("anomaly_score >= 0").count() == read_table(spark, data_dir, "gold_trades").count()
     reviewed = read_table(spark, data_dir, "trade_reviews").join(scored.distinct(), list(TRADE_COLUMNS))
     assert area_under_curve(frame(reviewed), "anomaly_score") >= 0.75
+
+
+def test_all_models_give_finite_results_on_awkward_tables(spark, awkward_dir):
+    assert frame(models.bad_trade_classifier(spark, awkward_dir, at(days=20)))["score"].between(0, 1).all()
+    assert np.isfinite(frame(models.trade_anomaly_scores(spark, awkward_dir))["anomaly_score"]).all()
+    week = frame(models.hourly_volume_forecast(spark, awkward_dir, at(days=21)))
+    assert len(week) and np.isfinite(week["forecast"]).all()
+    brokers = frame(models.broker_segments(spark, awkward_dir))
+    assert brokers["segment"].nunique() == min(len(brokers), 4) > 1

@@ -182,8 +182,10 @@ def test_correlations_use_shared_steps_only(spark, dice, block_size):
             expected.append(("g", a, b, len(shared), float(np.corrcoef(x, y)[0, 1]) if varies else None))
     points = [("g", name, *point) for name, values in series.items() for point in values.items()]
     schema = "group string, series string, step int, value double"
-    found = correlate_series(table(spark, [*points, ("lonely", "a", 0, 1.0)], schema), 3, block_size)
-    assert_same_rows(found, expected)
+    points = table(spark, [*points, ("lonely", "a", 0, 1.0)], schema)
+    assert_same_rows(correlate_series(points, 3, block_size=block_size), expected)
+    strong = [row for row in expected if (row[-1] or 0) >= 0.5]
+    assert_same_rows(correlate_series(points, 3, 0.5, block_size), strong)
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_order(spark, dice):

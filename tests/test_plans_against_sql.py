@@ -1,23 +1,10 @@
 import pytest
 
-from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_matches_sql
 from tradeflow.plans.catalog import PLANS
 from tradeflow.plans.sql import plan_sql, plans_with_sql
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", plans_with_sql())
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), plan_sql(name), data_dir)
-
-
 @pytest.mark.parametrize("name", plans_with_sql())
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(PLANS[name](spark, awkward_dir), plan_sql(name), awkward_dir)
+def test_a_plan_gives_what_its_sql_states(spark, any_dir, name):
+    assert_matches_sql(PLANS[name](spark, any_dir), plan_sql(name), any_dir)

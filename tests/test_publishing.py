@@ -22,6 +22,7 @@ from tests.support import (
     table,
     trade,
     trades_table,
+    with_finite_numbers,
 )
 from tradeflow.feeds import TRADE_COLUMNS, TRADE_SCHEMA, Feed
 from tradeflow.maintenance.archive import refill_topic
@@ -45,6 +46,10 @@ def assert_one_partition_per_key(messages: list[dict]) -> None:
     assert {partition for _, partition in placements} <= set(range(9))
 
 
+def as_json_can_state(path: str) -> list[dict]:
+    return [with_finite_numbers(row) for row in dicts(pq.read_table(path))]
+
+
 def shuffled_trades(count: int) -> list[dict]:
     """Trades whose ids follow their times, half of them of one symbol."""
     symbols = ["HOT", "B", "HOT", None]
@@ -116,9 +121,9 @@ def test_a_restarted_publisher_goes_on_where_the_topic_ends(spark, tmp_path):
     assert run() == [(0, 3), (1, 4), (2, 2), (3, 9), (4, 1)]
 
 
-def test_published_trades_read_back_equal_and_in_order(spark, data_dir):
-    result = publish_trades(spark, data_dir)
-    assert_same_rows(result.select(*TRADE_COLUMNS), pq.read_table(f"{data_dir}/outbound_trades.parquet"))
+def test_published_trades_read_back_equal_and_in_order(spark, any_dir):
+    result = publish_trades(spark, any_dir)
+    assert_same_rows(result.select(*TRADE_COLUMNS), as_json_can_state(f"{any_dir}/outbound_trades.parquet"))
     messages = dicts(result.orderBy("key_position"))
     assert_one_partition_per_key(messages)
     for key in {row["key"] for row in messages}:
@@ -127,12 +132,12 @@ def test_published_trades_read_back_equal_and_in_order(spark, data_dir):
         assert own == sorted(own, key=nulls_first)
 
 
-def test_published_silver_reads_back_equal_with_times_as_text(spark, data_dir):
-    result = stream_publish_silver(spark, data_dir)
+def test_published_silver_reads_back_equal_with_times_as_text(spark, any_dir):
+    result = stream_publish_silver(spark, any_dir)
     assert_one_partition_per_key(dicts(result))
     expected = [
         row | {"key": row["symbol"], "timestamp": row["timestamp"] and f"{row['timestamp']:%F %T}"}
-        for row in dicts(pq.read_table(f"{data_dir}/silver_trades.parquet"))
+        for row in as_json_can_state(f"{any_dir}/silver_trades.parquet")
     ]
     assert_same_rows(result.drop("partition", "value"), expected)
 

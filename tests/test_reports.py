@@ -91,12 +91,12 @@ def test_an_empty_table_has_a_profile(spark):
     ]
 
 
-def test_distinct_payloads_are_within_five_per_cent(spark, data_dir):
+def test_distinct_payloads_are_within_five_per_cent(spark, any_dir):
     values = defaultdict(list)
-    for row in dicts(read_table(spark, data_dir, "raw_messages").where("value IS NOT NULL")):
+    for row in dicts(read_table(spark, any_dir, "raw_messages").where("value IS NOT NULL")):
         for day in (row["timestamp"].date(), None):
             values[row["topic"], day].append(row["value"])
-    estimates = rows(audits.approx_distinct_payloads(spark, data_dir))
+    estimates = rows(audits.approx_distinct_payloads(spark, any_dir))
     assert len(estimates) == len(values)
     for topic, day, count, estimate in estimates:
         assert count == len(values[topic, day])
@@ -109,12 +109,12 @@ def test_an_empty_payload_counts_and_one_seen_on_two_days_counts_once_overall(sp
     assert rows(estimates.select("row_count", "distinct_payloads")) == [(1, 1), (1, 1), (2, 1)]
 
 
-def test_notional_quantiles_lie_close_to_their_true_positions(spark, data_root):
-    data_dir, notionals = f"{data_root}/sf0.1", defaultdict(list)
-    trades = priced_trades(read_table(spark, data_dir, "gold_trades"))
+def test_notional_quantiles_lie_close_to_their_true_positions(spark, any_dir):
+    notionals = defaultdict(list)
+    trades = priced_trades(read_table(spark, any_dir, "gold_trades"))
     for row in dicts(trades.select("symbol", "currency", "notional").orderBy("notional")):
         notionals[row["symbol"], row["currency"]].append(row["notional"])
-    estimates = rows(market.approx_notional_quantiles(spark, data_dir))
+    estimates = rows(market.approx_notional_quantiles(spark, any_dir))
     assert len(estimates) == len(notionals)
     for symbol, currency, count, *found in estimates:
         ordered = notionals[symbol, currency]
@@ -124,11 +124,11 @@ def test_notional_quantiles_lie_close_to_their_true_positions(spark, data_root):
             assert estimate in ordered[first - 1 : math.ceil((share + 0.005) * count)]
 
 
-def test_the_sample_of_busy_symbols_is_spread_evenly_over_time(spark, data_dir):
+def test_the_sample_of_busy_symbols_is_spread_evenly_over_time(spark, any_dir):
     times = defaultdict(list)
-    for row in dicts(read_table(spark, data_dir, "gold_trades")):
+    for row in dicts(read_table(spark, any_dir, "gold_trades")):
         times[row["symbol"]].append(row["timestamp"] or at(days=-9999))
-    sample = dicts(market.sample_trades_per_symbol(spark, data_dir))
+    sample = dicts(market.sample_trades_per_symbol(spark, any_dir))
     assert len(sample) == sum(min(len(group), 100) for group in times.values())
     positions = []
     for row in sample:

@@ -18,6 +18,7 @@ from tests.support import (
 )
 from tradeflow.feeds import MESSAGE_SCHEMA, TRADE_SCHEMA
 from tradeflow.functions.times import HOUR
+from tradeflow.plans.streams import stream_drop_resends
 from tradeflow.sources.folders import follow_folder
 from tradeflow.sources.live_table import LiveTable
 from tradeflow.streaming import activity, deduplication, live_views, price_jumps, quarantine, sectors
@@ -174,3 +175,10 @@ def test_every_message_lands_once_in_silver_or_in_quarantine(spark, job, tmp_pat
         spark.read.parquet(rejects).select("value", "status", "field"),
         [(value, *reason) for value, reason in faults.items()],
     )
+
+
+def test_each_distinct_content_is_passed_on_as_one_of_its_own_rows(spark, any_dir):
+    passed = stream_drop_resends(spark, any_dir)
+    received = rows(spark.read.parquet(f"{any_dir}/raw_messages.parquet").select(*passed.columns))
+    assert set(rows(passed)) <= set(received)
+    assert_same_rows(passed.select("topic", "key", "value"), list({row[:3] for row in received}))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.columns import is_finite
 from tradeflow.market.trades import INSTRUMENT, INSTRUMENT_DAY, priced_trades
 from tradeflow.operators import quantiles
 from tradeflow.operators.components import connected_components
@@ -38,7 +39,8 @@ def price_outliers(trades: DataFrame, threshold: float = 5.0, min_trades: int =
 
 def return_correlation(trades: DataFrame, min_common_days: int = 3) -> DataFrame:
     """Per currency: the correlation of every two symbols' daily log returns on their common days."""
-    return _correlations(daily_median_prices(trades), min_common_days)
+    pairs = correlate_series(_daily_returns(daily_median_prices(trades)), min_common_days)
+    return pairs.toDF("currency", "symbol_a", "symbol_b", "common_days", "correlation")
 
 
 def comovement_groups(
@@ -49,11 +51,8 @@ def comovement_groups(
     A group is named by its least symbol. `links` counts a symbol's own strong correlations.
     """
     prices = stored(daily_median_prices(trades))
-    links = stored(
-        _correlations(prices, min_common_days)
-        .where(F.col("correlation") >= min_correlation)
-        .select("currency", F.col("symbol_a").alias("a"), F.col("symbol_b").alias("b"))
-    )
+    strong = correlate_series(_daily_returns(prices), min_common_days, at_least=min_correlation)
+    links = stored(strong.select(F.col("group").alias("currency"), "a", "b"))
     components = connected_components(links, ["currency"]).withColumnRenamed("node", "symbol")
     link_ends = links.select("currency", F.explode(F.array("a", "b")).alias("symbol"))
     members = (
@@ -77,7 +76,8 @@ def daily_median_prices(trades: DataFrame) -> DataFrame:
     return quantiles.medians(prices, INSTRUMENT_DAY, "price", "median_price")
 
 
-def _correlations(prices: DataFrame, min_common_days: int) -> DataFrame:
+def _daily_returns(prices: DataFrame) -> DataFrame:
+    """Log returns from one calendar day to the next, as points for `correlate_series`."""
     day = F.unix_date("trade_date")
     day_before = Window.partitionBy(*INSTRUMENT).orderBy(day).rangeBetween(-1, -1)
     returns = prices.select(
@@ -86,5 +86,4 @@ def _correlations(prices: DataFrame, min_common_days: int) -> DataFrame:
         day.alias("step"),
         F.log(F.col("median_price") / F.max("median_price").over(day_before)).alias("value"),
     )
-    pairs = correlate_series(returns.where(F.col("value").isNotNull()), min_common_days)
-    return pairs.toDF("currency", "symbol_a", "symbol_b", "common_days", "correlation")
+    return returns.where(is_finite(F.col("value")))

@@ -5,13 +5,13 @@ at a price near the market's. A trade's score is its surprise under that model:
 of its probability. The score is a sum, and its five parts say what was unusual.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import all_positive
 from tradeflow.functions.times import utc_hour
 from tradeflow.models.market_context import with_price_deviation
-from tradeflow.sources.workspace import lookup_table
+from tradeflow.sources.workspace import lookup_table, stored
 
 # How many trades a broker needs for its own habits to count as much as the market's.
 PRIOR_TRADES = 20.0
@@ -31,8 +31,8 @@ def anomaly_scores(trades: DataFrame) -> DataFrame:
         learned = model.where(F.col("trait") == name).select(
             "given", "category", F.col("surprise").alias(f"{name}_surprise")
         )
-        matches = [F.col("given").eqNullSafe(given), F.col("category").eqNullSafe(category)]
-        scored = scored.join(learned, matches, "left").drop("given", "category")
+        observed = scored.withColumns({"given": given, "category": category})
+        scored = observed.join(learned, ["given", "category"], "left")
 
     surprises = {name: F.col(f"{name}_surprise") for name in traits}
     strongest = F.greatest(*(F.struct(s.alias("by"), F.lit(n).alias("name")) for n, s in surprises.items()))
@@ -45,18 +45,20 @@ def anomaly_scores(trades: DataFrame) -> DataFrame:
 
 
 def _traits() -> dict[str, tuple[Column, Column]]:
-    """For each trait of a trade: what it depends on, and its category. Amounts go by doublings."""
-    broker, nothing = F.col("broker"), F.lit("")
+    """For each trait of a trade: codes for what it depends on and for its category.
+
+    Amounts are put into categories by doublings. Hashing gives every category, null too, a number.
+    """
+    broker, nothing = F.col("broker"), F.lit(0)
     deviation = F.abs("price_deviation") / ORDINARY_DEVIATION
-    price = F.when(deviation <= 1, 0).otherwise(F.ceil(F.log2(deviation)))
-    size = F.when(all_positive("quantity"), F.floor(F.log2("quantity")))
-    return {
-        "price": (nothing, price.cast("string")),
-        "size": (broker, size.cast("string")),
+    traits = {
+        "price": (nothing, F.when(deviation <= 1, 0).otherwise(F.ceil(F.log2(deviation)))),
+        "size": (broker, F.when(all_positive("quantity"), F.floor(F.log2("quantity")))),
         "venue": (broker, F.col("exchange")),
-        "hour": (broker, utc_hour(F.col("timestamp")).cast("string")),
+        "hour": (broker, utc_hour(F.col("timestamp"))),
         "broker": (nothing, broker),
     }
+    return {name: (F.xxhash64(given), F.xxhash64(category)) for name, (given, category) in traits.items()}
 
 
 def _learn(trades: DataFrame, traits: dict[str, tuple[Column, Column]], total: int) -> DataFrame:
@@ -65,8 +67,13 @@ def _learn(trades: DataFrame, traits: dict[str, tuple[Column, Column]], total: i
         F.struct(F.lit(name).alias("trait"), given.alias("given"), category.alias("category"))
         for name, (given, category) in traits.items()
     ]
-    counts = trades.select(F.inline(F.array(*observations))).groupBy("trait", "given", "category").count()
-    market_share = F.sum("count").over(Window.partitionBy("trait", "category")) / total
-    own_trades = F.sum("count").over(Window.partitionBy("trait", "given"))
-    chance = (F.col("count") + PRIOR_TRADES * market_share) / (own_trades + PRIOR_TRADES)
-    return counts.select("trait", "given", "category", F.abs(F.log(chance)).alias("surprise"))
+    observed = trades.select(F.inline(F.array(*observations)))
+    counts = stored(observed.groupBy("trait", "given", "category").count())
+    in_market = counts.groupBy("trait", "category").agg((F.sum("count") / total).alias("market_share"))
+    per_given = counts.groupBy("trait", "given").agg(F.sum("count").alias("own_trades"))
+    chance = (F.col("count") + PRIOR_TRADES * F.col("market_share")) / (F.col("own_trades") + PRIOR_TRADES)
+    return (
+        counts.join(in_market, ["trait", "category"])
+        .join(per_given, ["trait", "given"])
+        .select("trait", "given", "category", F.abs(F.log(chance)).alias("surprise"))
+    )

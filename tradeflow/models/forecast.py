@@ -1,88 +1,101 @@
-"""Forecasting each exchange's hourly number of trades, to plan capacity."""
+"""Forecasting each exchange's hourly number of trades, to plan capacity.
+
+Hours are counted from the cutoff, so training hours are negative. A `slot` is an hour of the week.
+"""
 
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import all_present, floor_div
 from tradeflow.functions.times import HOUR, epoch_micros, period_number
 from tradeflow.sources.workspace import stored
 
-HOURS_PER_WEEK = 168
-# How many trades an hour of the week must have seen for its own history to count as much as the
-# broader pattern it is blended with.
+HOURS_PER_WEEK = 7 * 24
+# How many trades a slot must expect for its own record to count as much as the broader pattern.
 PRIOR_TRADES = 200.0
+# A slot's busiest week counts at most this many times the mean of its other weeks, plus the slack.
+BURST_FACTOR, BURST_SLACK = 4, 20
 
 
 def forecast_week(trades: DataFrame, cutoff: datetime) -> DataFrame:
     """Forecast the 168 hours from `cutoff`, which must be on the hour, from the trades before it.
 
     Returns per exchange and hour the `actual` count, the exchange's flat average as `baseline`, and
-    the `forecast`: the exchange's share of the whole market's weekly rhythm, corrected by the
-    exchange's own record in that hour of the week as far as there is evidence for it.
+    the `forecast`: the exchange's share of the whole market's weekly rhythm, corrected by its own
+    record in that slot as far as there is evidence. A burst in a single week is not expected again.
     """
     cutoff_hour, rest = divmod(epoch_micros(cutoff), HOUR)
     if rest:
         raise ValueError("the cutoff must be on the hour")
     hour = (period_number(F.col("timestamp"), HOUR) - cutoff_hour).alias("hour")
     counts = stored(trades.where(all_present("exchange", "timestamp")).groupBy("exchange", hour).count())
-    counts = counts.withColumn("slot", F.pmod("hour", F.lit(HOURS_PER_WEEK)).cast("int"))
-    is_training = F.col("hour") < 0
-
-    training = counts.where(is_training)
-    rhythm, weeks, training_hours = _market_rhythm(training)
-    slots = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("slot")
-    grid = (
-        training.select("exchange")
-        .distinct()
-        .select("exchange", slots)
-        .unionByName(counts.where(F.col("hour") < HOURS_PER_WEEK), allowMissingColumns=True)
-        .groupBy("exchange", "slot")
-        .agg(
-            F.sum(F.when(is_training, F.col("count")).otherwise(0)).alias("seen"),
-            F.sum(F.when(~is_training, F.col("count")).otherwise(0)).alias("actual"),
-        )
-        .withColumn("total", F.sum("seen").over(Window.partitionBy("exchange")))
-    )
+    training_hours, weeks = _training_period(counts.where(F.col("hour") < 0))
+    slots = _weekly_record(counts, weeks)
 
-    slot = F.col("slot")
-    expected = F.col("total") * F.lit(rhythm)[slot]
-    own_bias = (F.col("seen") + PRIOR_TRADES) / (expected + PRIOR_TRADES)
-    return grid.where(F.col("total") > 0).select(
+    whole_week = Window.partitionBy("exchange")
+    rhythm = F.lit(_market_rhythm(slots))[F.col("slot")]
+    slots = slots.withColumns(
+        {"total": F.sum("seen").over(whole_week), "expected": F.sum("usual").over(whole_week) * rhythm}
+    )
+    return slots.where(F.col("total") > 0).select(
         "exchange",
-        F.timestamp_micros((slot + F.lit(cutoff_hour).cast("long")) * HOUR).alias("hour_start"),
+        F.timestamp_micros((F.col("slot") + cutoff_hour) * HOUR).alias("hour_start"),
         "actual",
         (F.col("total") / training_hours).alias("baseline"),
-        (expected * own_bias / F.lit(weeks)[slot]).alias("forecast"),
+        (_blend(F.col("usual"), F.col("expected")) / weeks).alias("forecast"),
     )
 
 
-def _market_rhythm(training: DataFrame) -> tuple[list[float], list[int], int]:
-    """Learn from all exchanges together, out of one row per hour of the week.
+def _training_period(training: DataFrame) -> tuple[int, Column]:
+    """Its length in hours, and by `slot` the number of weeks in which that day had any trades.
 
-    Returns each such hour's share of all trades, the number of weeks in which its day had trades,
-    and the length of the training period in hours. Counting only days with trades keeps one stray
-    timestamp in the distant past from diluting the forecast.
+    Counting only days with trades keeps a stray time in the distant past from diluting the forecast.
     """
-    per_slot = training.groupBy("slot").agg(
-        F.sum("count").alias("trades"),
-        F.min("hour").alias("first_hour"),
-        F.collect_set(floor_div(F.col("hour"), HOURS_PER_WEEK)).alias("weeks"),
+    day = floor_div(F.col("hour"), 24)
+    weekdays = (
+        training.groupBy(F.pmod(day, F.lit(7)).alias("weekday"))
+        .agg(F.count_distinct(day).alias("weeks"), F.min("hour").alias("first_hour"))
+        .collect()
     )
-    rows = per_slot.collect()
-    seen = np.zeros((7, 24))
-    weeks = [set() for _ in range(7)]
-    for row in rows:
-        seen.flat[row.slot] = row.trades
-        weeks[row.slot // 24].update(row.weeks)
-
-    total = max(seen.sum(), 1)
-    by_day_and_hour = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / total
-    blended = by_day_and_hour * (seen + PRIOR_TRADES) / (by_day_and_hour + PRIOR_TRADES)
+    weeks = {row.weekday: row.weeks for row in weekdays}
+    by_weekday = F.lit([weeks.get(weekday, 1) for weekday in range(7)])
+    return -min((row.first_hour for row in weekdays), default=-1), by_weekday[floor_div(F.col("slot"), 24)]
+
+
+def _weekly_record(counts: DataFrame, weeks: Column) -> DataFrame:
+    """Per exchange and slot: the trades `seen` in training, those that are `usual`, and the `actual` ones."""
+    all_slots = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("slot")
+    blank_week = counts.select("exchange").distinct().select("exchange", all_slots)
+    trained = F.when(F.col("hour") < 0, F.col("count")).otherwise(0)
+    held_out = F.when(F.col("hour") == F.col("slot"), F.col("count")).otherwise(0)
+
+    other_weeks = F.sum(trained) - F.max(trained)
+    ceiling = BURST_FACTOR * F.try_divide(other_weeks, weeks - 1) + BURST_SLACK
     return (
-        (blended / total).ravel().tolist(),
-        [max(len(weeks[slot // 24]), 1) for slot in range(HOURS_PER_WEEK)],
-        -min((row.first_hour for row in rows), default=-1),
+        counts.withColumn("slot", F.pmod("hour", F.lit(HOURS_PER_WEEK)))
+        .unionByName(blank_week, allowMissingColumns=True)
+        .groupBy("exchange", "slot")
+        .agg(
+            F.sum(trained).alias("seen"),
+            (other_weeks + F.least(F.max(trained), ceiling)).alias("usual"),
+            F.sum(held_out).alias("actual"),
+        )
     )
+
+
+def _market_rhythm(slots: DataFrame) -> np.ndarray:
+    """Each slot's share of the usual trades on all exchanges, smoothed toward day times hour of day."""
+    usual = np.zeros((7, 24))
+    for slot, trades in slots.groupBy("slot").sum("usual").collect():
+        usual.flat[slot] = trades
+    total = max(usual.sum(), 1)
+    by_day_and_hour = np.outer(usual.sum(axis=1), usual.sum(axis=0)) / total
+    return (_blend(usual, by_day_and_hour) / total).ravel()
+
+
+def _blend(observed, expected):
+    """A count that stays near `expected` while that is small and moves to `observed` as it grows."""
+    return expected * (observed + PRIOR_TRADES) / (expected + PRIOR_TRADES)

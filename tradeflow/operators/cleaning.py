@@ -37,16 +37,20 @@ def round_columns(rows: DataFrame, places: Mapping[str, int]) -> DataFrame:
 
 def project_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, chosen by name. Refuses a missing column or one of another type."""
-    types = dict(rows.dtypes)
+    require_columns(rows.schema, schema)
+    return rows.select(*map(named, schema.names))
+
+
+def require_columns(offered: StructType, target: StructType) -> None:
+    """Refuse a schema that lacks a column of the target or has it in another type."""
+    found, wanted = ({f.name: f.dataType.simpleString() for f in schema} for schema in (offered, target))
     faults = [
-        f"{field.name} must be {field.dataType.simpleString()} "
-        f"but is {types.get(field.name, 'missing')}"
-        for field in schema
-        if types.get(field.name) != field.dataType.simpleString()
+        f"{name} must be {data_type} but is {found.get(name, 'missing')}"
+        for name, data_type in wanted.items()
+        if found.get(name) != data_type
     ]
     if faults:
         raise ValueError("rows do not fit the target: " + "; ".join(faults))
-    return rows.select(*map(named, schema.names))
 
 
 def require_distinct_names(names: Iterable[str]) -> None:

@@ -13,13 +13,13 @@ SERIES_PER_BLOCK = 256
 
 
 def correlate_series(
-    points: DataFrame, min_common: int, block_size: int = SERIES_PER_BLOCK
+    points: DataFrame, min_common: int, at_least: float | None = None, block_size: int = SERIES_PER_BLOCK
 ) -> DataFrame:
     """Correlate every two series of a group over the steps they share, if at least `min_common`.
 
     `points` has one finite `value` per `group`, `series` and `step`. The result has `group`, the
     series `a` and `b` with `a` sorting first, `common` and `correlation`, which is null if either
-    series is constant over the shared steps.
+    series is constant over the shared steps. With `at_least`, only such correlations leave a task.
 
     Series are hashed into blocks, and each pair of blocks is one small matrix computation. A join
     on the step would instead produce every pair of series once per step.
@@ -42,12 +42,14 @@ def correlate_series(
         "common long, correlation double"
     )
     pairs = tiled.groupBy("group", "_left", "_right").applyInPandas(
-        lambda key, tile: _correlate_tile(tile, *key, min_common), schema
+        lambda key, tile: _correlate_tile(tile, *key, min_common, at_least), schema
     )
     return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
 
 
-def _correlate_tile(tile: pd.DataFrame, group, left: int, right: int, min_common: int) -> pd.DataFrame:
+def _correlate_tile(
+    tile: pd.DataFrame, group: object, left: int, right: int, min_common: int, at_least: float | None
+) -> pd.DataFrame:
     """Correlate the series of block `left` with those of block `right`."""
     matrix = tile.pivot(index=["_block", "series"], columns="step", values="value")
     matrix = matrix[matrix.count(axis=1) >= min_common].sort_index()
@@ -62,7 +64,7 @@ def _correlate_tile(tile: pd.DataFrame, group, left: int, right: int, min_common
         shared = present[row] & present[partners]
         correlation[row, partners] = _pearson(values[row], values[partners], shared)
 
-    a, b = np.nonzero(wanted)
+    a, b = np.nonzero(wanted if at_least is None else correlation >= at_least)
     found = {"a": series[a], "b": series[b], "common": common[a, b], "correlation": correlation[a, b]}
     return pd.DataFrame(found).assign(group=group)
 

@@ -50,10 +50,12 @@ def bronze_start_at_latest(
     arrives in two deliveries, each while the job is stopped.
     """
     messages = read_table(spark, data_dir, "raw_messages")
-    earlier = messages.where(F.unix_micros("timestamp") < epoch_micros(first_start))
-    latest = lookup_table(earlier.groupBy(*TOPIC_PARTITION).agg(F.max("offset").alias("latest")))
-    delivery = F.when(F.col("offset") <= F.col("latest"), 1).otherwise(2 + F.pmod("offset", F.lit(2)))
-    scheduled = messages.join(latest, list(TOPIC_PARTITION), "left").select(
+    offset, is_earlier = F.col("offset"), F.unix_micros("timestamp") < epoch_micros(first_start)
+    cuts = messages.groupBy(*TOPIC_PARTITION).agg(
+        F.max(F.when(is_earlier, offset)).alias("latest"), F.avg(F.when(~is_earlier, offset)).alias("halfway")
+    )
+    delivery = F.when(offset <= F.col("latest"), 1).when(offset <= F.col("halfway"), 2).otherwise(3)
+    scheduled = messages.join(lookup_table(cuts), list(TOPIC_PARTITION)).select(
         *messages.columns, delivery.alias("delivery")
     )
 

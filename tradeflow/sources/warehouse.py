@@ -9,8 +9,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tradeflow.functions.columns import named
 from tradeflow.functions.times import utc_date
-from tradeflow.operators.cleaning import project_to
-from tradeflow.sources.files import Location
+from tradeflow.operators.cleaning import project_to, require_columns
+from tradeflow.sources.files import Location, OwnFolder
 from tradeflow.sources.folders import no_rows
 
 FILE_FORMATS = ("parquet", "orc")
@@ -59,19 +59,23 @@ class FileTable:
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add the rows, leaving those already there untouched.
 
-        A batch with a `load_id` is written to a hidden folder of that name, from where its files
-        are moved into the table. If it comes again, it only moves the files that are still there.
+        A batch with a `load_id` is written to a hidden folder, which is noted down under that id, and
+        its files are then moved into the table. If it comes again, only those still left are moved.
         """
-        table = Location(rows.sparkSession, self.path)
-        writer = self._writer(rows)
+        spark = rows.sparkSession
         if load_id is None:
-            writer.mode("append").save(self.path)
+            self._writer(rows).mode("append").save(self.path)
             return
-        load = table / f"_loads/{load_id}"
-        if not (load / "_SUCCESS").exists():
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.save(load.path, mode="overwrite", partitionOverwriteMode="static")
-        load.move_data_into(table)
+        table = Location(spark, self.path)
+        note = table / f"_loads/{load_id}"
+        if note.exists():
+            (table / f"_staging/{note.read_text()}").move_data_into(table)
+            return
+        staging = OwnFolder(spark, f"{self.path}/_staging", "load")
+        self._writer(rows).save(staging.path)
+        note.write_text(staging.name)
+        staging.move_data_into(table)
+        staging.remove()
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace every day on which there are new rows. Other days' files are not touched."""
@@ -90,8 +94,8 @@ class FileTable:
             return no_rows(spark, schema)
         return spark.read.load(paths, self.format, schema, basePath=self.path, **self.options)
 
-    def _require_matching_layout(self, spark: SparkSession) -> None:
-        """Refuse a folder in which readers would not see, or could not combine, the new files."""
+    def _require_matching_content(self, spark: SparkSession) -> None:
+        """Refuse a folder whose readers would not see the new files, or could not combine them."""
         table = Location(spark, self.path)
         if (table / "_spark_metadata").exists():
             raise ValueError(f"{self.path} is a stream's output; readers would not see added rows")
@@ -101,9 +105,10 @@ class FileTable:
             raise ValueError(f"{self.path} is not stored by {self.by_day.date_column}")
         if not self.by_day and "=" in entry:
             raise ValueError(f"{self.path} is stored by {entry.partition('=')[0]}")
+        require_columns(self.schema, spark.read.load((table / entry).path, self.format).schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        self._require_matching_layout(rows.sparkSession)
+        self._require_matching_content(rows.sparkSession)
         rows = project_to(rows, self.schema)
         if self.by_day is None:
             return rows.write.format(self.format).options(**self.options)
