@@ -92,8 +92,8 @@ def test_brokers_that_trade_alike_share_a_segment(spark):
     assert rows(broker_segments(trades_table(spark, trades)).select("segment")) == [(0,)] * 5
 
 
-def test_the_classifier_finds_errors_in_held_out_reviews(spark, data_root):
-    scored = frame(models.bad_trade_classifier(spark, f"{data_root}/sf0.1"))
+def test_the_classifier_finds_errors_in_held_out_reviews(spark, large_dir):
+    scored = frame(models.bad_trade_classifier(spark, large_dir))
     assert scored["score"].between(0, 1).all() and scored["review_id"].is_unique
     assert area_under_curve(scored, "score") >= 0.85
 

@@ -21,7 +21,7 @@ from tests.support import (
     trade,
     trades_table,
 )
-from tradeflow.audits import payloads, resend_rate, tables
+from tradeflow.audits import payloads, resends, tables
 from tradeflow.market.trades import priced_trades
 from tradeflow.market.venue_gaps import cross_venue_gaps
 from tradeflow.plans import audits, market
@@ -105,10 +105,11 @@ def test_distinct_payloads_are_within_five_per_cent(spark, any_dir):
 
 def test_an_empty_payload_counts_and_one_seen_on_two_days_counts_once_overall(spark):
     messages = [message(0, b""), message(1, b"", timestamp=at(days=1)), message(2, None)]
-    estimates = resend_rate.distinct_payloads(resend_rate.daily_sketches(messages_table(spark, messages)))
+    estimates = resends.distinct_payloads(resends.daily_sketches(messages_table(spark, messages)))
     assert rows(estimates.select("row_count", "distinct_payloads")) == [(1, 1), (1, 1), (2, 1)]
 
 
+@pytest.mark.parametrize("any_dir", ["large_dir", "awkward_dir"], indirect=True)
 def test_notional_quantiles_lie_close_to_their_true_positions(spark, any_dir):
     notionals = defaultdict(list)
     trades = priced_trades(read_table(spark, any_dir, "gold_trades"))

@@ -1,15 +1,14 @@
 """Checks on the silver and gold tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.functions.columns import is_finite, named
-from tradeflow.functions.times import utc_date
+from tradeflow.functions.columns import WHITE_SPACE, all_present, is_finite, named
+from tradeflow.functions.times import MINUTE, period_number, utc_date
 from tradeflow.operators.cleaning import project_to
 
-# Space, tab, line feed, carriage return or no-break space at either end of a text.
-_PADDED = r"^[ \t\n\r\xA0]|[ \t\n\r\xA0]\z"
+_PADDED = rf"^{WHITE_SPACE}|{WHITE_SPACE}\z"
 
 
 def reconcile(silver: DataFrame, gold: DataFrame, time_column: str = "timestamp") -> DataFrame:
@@ -40,7 +39,7 @@ def reconcile(silver: DataFrame, gold: DataFrame, time_column: str = "timestamp"
 
 def id_collisions(trades: DataFrame) -> DataFrame:
     """Ids that occur more than once, telling exact copies from different trades with one id."""
-    distinct = trades.where(F.col("id").isNotNull()).groupBy(*map(named, trades.columns)).count()
+    distinct = trades.where(all_present("id")).groupBy(*map(named, trades.columns)).count()
     return (
         distinct.groupBy("id")
         .agg(
@@ -55,6 +54,41 @@ def id_collisions(trades: DataFrame) -> DataFrame:
     )
 
 
+def doubled_runs(trades: DataFrame, min_doubled: int = 5) -> DataFrame:
+    """Stretches of time that an at-least-once load has probably written twice, found without silver.
+
+    Resent trades are scattered, while a repeated batch doubles its neighbours too. A run is a day's
+    unbroken series of trading minutes in each of which at least half the distinct trades occur more
+    than once. It is reported if it holds at least `min_doubled` such trades.
+    """
+    minutes = (
+        trades.where(all_present("timestamp"))
+        .groupBy(*map(named, trades.columns))
+        .count()
+        .groupBy(utc_date(F.col("timestamp")).alias("day"), period_number(F.col("timestamp"), MINUTE))
+        .agg(
+            F.min("timestamp").alias("first_time"),
+            F.max("timestamp").alias("last_time"),
+            F.count("*").alias("distinct_trades"),
+            F.count_if(F.col("count") > 1).alias("doubled_trades"),
+            F.sum(F.col("count") - 1).alias("surplus_rows"),
+        )
+    )
+    is_sound = 2 * F.col("doubled_trades") < F.col("distinct_trades")
+    return (
+        minutes.withColumn("run", F.count_if(is_sound).over(Window.partitionBy("day").orderBy("first_time")))
+        .where(~is_sound)
+        .groupBy("day", "run")
+        .agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            *(F.sum(name).alias(name) for name in ("distinct_trades", "doubled_trades", "surplus_rows")),
+        )
+        .where(F.col("doubled_trades") >= min_doubled)
+        .drop("day", "run")
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column: nulls, exact distinct values, odd text and extremes.
 

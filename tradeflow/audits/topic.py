@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tradeflow.feeds import MESSAGE_ID, TOPIC_PARTITION, TRADES, Feed
 from tradeflow.functions.columns import all_present, utf8_text
-from tradeflow.functions.times import HOUR, micros_between, period_start
+from tradeflow.functions.times import HOUR, micros_between, period_start, utc_date
 from tradeflow.operators import quantiles
 from tradeflow.operators.ordering import greatest, look_back, previous
-from tradeflow.operators.payloads import refine
+from tradeflow.operators.payloads import parse_payloads, refine
 from tradeflow.sources.workspace import stored
 
 
@@ -102,12 +102,10 @@ def ingest_delay(messages: DataFrame, feed: Feed = TRADES) -> DataFrame:
 
     A message's delay is its record time minus the time in its payload.
     """
-    stamped = messages.withColumnRenamed("timestamp", "record_time")
-    timed = refine(stamped, feed.narrowed(feed.time_column), keep=[*MESSAGE_ID, "record_time"])
-    delays = timed.select(
+    delays = _both_times(messages, feed).select(
         *MESSAGE_ID,
         period_start(F.col("record_time"), HOUR).alias("record_hour"),
-        micros_between(F.col(feed.time_column), F.col("record_time")).alias("delay"),
+        micros_between(F.col("payload_time"), F.col("record_time")).alias("delay"),
     )
     keys = ["topic", "record_hour"]
     tallied = quantiles.tally(delays.distinct(), keys, "delay")
@@ -122,3 +120,31 @@ def ingest_delay(messages: DataFrame, feed: Feed = TRADES) -> DataFrame:
     ranks = {name: quantiles.percentile_rank(percent) for name, percent in percents.items()}
     percentiles = quantiles.values_at_ranks(tallied, keys, "delay", ranks)
     return counts.join(percentiles.select(*keys, *ranks), keys, "left")
+
+
+def late_arrivals(messages: DataFrame, feed: Feed = TRADES) -> DataFrame:
+    """How each day filled up over the days after it, to tell when it is safe to close or rebuild.
+
+    One row per topic, date of the payload's time and number of `days_late` at which messages were
+    recorded. `complete_share` is the part of the date's messages that had arrived by then.
+    """
+    trade_date = utc_date(F.col("payload_time"))
+    days_late = F.date_diff(utc_date(F.col("record_time")), trade_date)
+    arrivals = (
+        _both_times(messages, feed)
+        .where(all_present("payload_time"))
+        .select(*MESSAGE_ID, trade_date.alias("trade_date"), days_late.alias("days_late"))
+        .distinct()
+        .groupBy("topic", "trade_date", "days_late")
+        .agg(F.count("*").alias("messages"))
+    )
+    day = Window.partitionBy("topic", "trade_date")
+    arrived = F.sum("messages").over(day.orderBy("days_late"))
+    return arrivals.withColumn("complete_share", arrived / F.sum("messages").over(day))
+
+
+def _both_times(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Each row's identity, `record_time` and `payload_time`."""
+    parsed = parse_payloads(messages, feed.narrowed(feed.time_column).schema, feed.strict_time)
+    payload_time = F.col("payload")[feed.time_column].alias("payload_time")
+    return parsed.select(*MESSAGE_ID, F.col("timestamp").alias("record_time"), payload_time)

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# One space, tab, line feed, carriage return or no-break space, as a regular expression.
+WHITE_SPACE = r"[ \t\n\r\xA0]"
+
 
 def named(name: str) -> Column:
     """The top-level column with exactly this name, even if it contains dots or backticks."""

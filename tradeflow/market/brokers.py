@@ -4,16 +4,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.columns import all_positive, all_present
+from tradeflow.functions.columns import WHITE_SPACE, all_positive, all_present
 from tradeflow.functions.times import week_start
 from tradeflow.market.trades import INSTRUMENT_DAY, priced_trades
 from tradeflow.operators.components import connected_components
 from tradeflow.operators.near_text import one_edit_links
 from tradeflow.sources.workspace import stored
 
-# Runs of space, tab, line feed, carriage return and no-break space.
-_WHITE_SPACE = r"[ \t\n\r\xA0]+"
-
 
 def market_share(trades: DataFrame) -> DataFrame:
     """Each broker's weekly share of an exchange's volume, its rank, and its share a week earlier."""
@@ -105,4 +102,4 @@ def normal_form(name: Column) -> Column:
     def composed(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFC")
 
-    return F.trim(F.regexp_replace(F.lower(composed(name)), _WHITE_SPACE, " "))
+    return F.trim(F.regexp_replace(F.lower(composed(name)), f"{WHITE_SPACE}+", " "))

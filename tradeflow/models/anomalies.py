@@ -22,6 +22,7 @@ ORDINARY_DEVIATION = 0.04
 def anomaly_scores(trades: DataFrame) -> DataFrame:
     """Every trade with its `anomaly_score`, the five surprises it adds up, and the `main_reason`.
 
+    The main reason is the trait whose surprise lies furthest above that trait's average.
     A missing or unusable value is a category like any other, and surprising if it is rare.
     """
     traits = _traits()
@@ -35,7 +36,10 @@ def anomaly_scores(trades: DataFrame) -> DataFrame:
         scored = observed.join(learned, ["given", "category"], "left")
 
     surprises = {name: F.col(f"{name}_surprise") for name in traits}
-    strongest = F.greatest(*(F.struct(s.alias("by"), F.lit(n).alias("name")) for n, s in surprises.items()))
+    usual = dict(model.groupBy("trait").agg(F.sum(F.col("surprise") * F.col("share"))).collect())
+    strongest = F.greatest(
+        *(F.struct((s - usual.get(n, 0)).alias("by"), F.lit(n).alias("name")) for n, s in surprises.items())
+    )
     return scored.select(
         *trades.columns,
         sum(surprises.values()).alias("anomaly_score"),
@@ -62,7 +66,7 @@ def _traits() -> dict[str, tuple[Column, Column]]:
 
 
 def _learn(trades: DataFrame, traits: dict[str, tuple[Column, Column]], total: int) -> DataFrame:
-    """The `surprise` of each trait, given and category that occurs among the `total` trades."""
+    """The `surprise` of each trait, given and category that occurs, and its `share` of the `total`."""
     observations = [
         F.struct(F.lit(name).alias("trait"), given.alias("given"), category.alias("category"))
         for name, (given, category) in traits.items()
@@ -75,5 +79,6 @@ def _learn(trades: DataFrame, traits: dict[str, tuple[Column, Column]], total: i
     return (
         counts.join(in_market, ["trait", "category"])
         .join(per_given, ["trait", "given"])
-        .select("trait", "given", "category", F.abs(F.log(chance)).alias("surprise"))
+        .withColumns({"surprise": F.abs(F.log(chance)), "share": F.col("count") / total})
+        .select("trait", "given", "category", "surprise", "share")
     )

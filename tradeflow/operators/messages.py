@@ -85,6 +85,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def content_digest() -> Column:
+    """SHA-256 of a message's topic, key and value, which stands in for them in comparisons."""
+    parts = [F.col(name).cast("string") for name in ("topic", "key", "value")]
+    # The lengths keep the three parts apart, and null apart from empty.
+    lengths = [F.coalesce(F.octet_length(part), F.lit(-1)) for part in parts]
+    return F.unhex(F.sha2(F.concat_ws(":", *lengths, *parts), 256))
+
+
 def _representable(field: T.StructField) -> Column:
     column = named(field.name)
     if isinstance(field.dataType, (T.FloatType, T.DoubleType)):

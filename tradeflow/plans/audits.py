@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.audits import payloads, resend_rate, tables, topic
+from tradeflow.audits import coverage, payloads, resends, tables, topic
 from tradeflow.sources.tables import read_table
 from tradeflow.sources.workspace import new_folder, stored
 
@@ -44,8 +44,8 @@ def event_time_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the payloads per day; distinct payloads per day and overall."""
-    sketches = resend_rate.daily_sketches(read_table(spark, data_dir, "raw_messages"))
-    return resend_rate.distinct_payloads(stored(sketches, new_folder(spark, "sketches")))
+    sketches = resends.daily_sketches(read_table(spark, data_dir, "raw_messages"))
+    return resends.distinct_payloads(stored(sketches, new_folder(spark, "sketches")))
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,30 @@ def silver_gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that several gold rows share."""
     return tables.id_collisions(read_table(spark, data_dir, "gold_trades"))
+
+
+def gold_doubled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time in which the gold trades look as if a batch had been loaded twice."""
+    return tables.doubled_runs(read_table(spark, data_dir, "gold_trades"))
+
+
+def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each trade date was on that day and on the days after."""
+    return topic.late_arrivals(read_table(spark, data_dir, "raw_messages"))
+
+
+def resend_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the first copy raw messages are still sent again."""
+    return resends.resend_spans(read_table(spark, data_dir, "raw_messages"))
+
+
+def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold trades' symbols that have no listing, with the listed one they probably mean."""
+    trades = read_table(spark, data_dir, "gold_trades")
+    return coverage.unlisted_symbols(trades, read_table(spark, data_dir, "listings"))
+
+
+def fx_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency and day, the gold trades that have no exchange rate or only a stale one."""
+    trades = read_table(spark, data_dir, "gold_trades")
+    return coverage.rate_coverage(trades, read_table(spark, data_dir, "fx_rates"))

@@ -105,3 +105,7 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Delete the folder with all that was written into it."""
         self._fs.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, deleted when the application ends."""
+        self._fs.deleteOnExit(self._hadoop_path)

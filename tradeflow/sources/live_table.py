@@ -3,6 +3,7 @@
 import json
 from collections import deque
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,16 @@ _PART = "part"
 _ONLY_PART = "all"
 
 
+class _Version(NamedTuple):
+    """The table after one update: which folder holds each part, and which parts are new."""
+
+    number: int
+    load_id: str | None
+    schema: dict
+    parts: dict[str, str]
+    written: list[str]
+
+
 class LiveTable:
     """Rows in named parts, such as days, with a list that says which folder holds each part.
 
@@ -28,37 +39,37 @@ class LiveTable:
 
     def __init__(self, path: str, kept_versions: int = 20):
         self.path = path
+        self._known: _Version | None = None
         self._own_folders: list[OwnFolder] = []
         self._recently_listed: deque[set[str]] = deque(maxlen=kept_versions + 1)
 
     def create(self, spark: SparkSession, schema: StructType) -> None:
         """Start an empty table, unless there is one already."""
-        if self._versions(spark).last_name("*.json") is None:
-            empty = {"number": 0, "load_id": None, "parts": {}, "written": []}
-            self._commit(spark, empty | {"schema": schema.jsonValue()})
+        if not self._note(spark, 0).exists():
+            self._commit(spark, _Version(0, None, schema.jsonValue(), parts={}, written=[]))
 
     def read(self, spark: SparkSession, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of all parts, or of the named ones."""
         version = self._current(spark)
-        schema = StructType.fromJson(version["schema"])
+        schema = StructType.fromJson(version.schema)
         paths = [
             f"{self.path}/{folder}/{_PART}={part}"
-            for part, folder in version["parts"].items()
+            for part, folder in version.parts.items()
             if parts is None or part in parts
         ]
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
     def parts(self, spark: SparkSession) -> list[str]:
         """The names of the parts that hold rows."""
-        return list(self._current(spark)["parts"])
+        return list(self._current(spark).parts)
 
     def last_written_parts(self, spark: SparkSession) -> list[str]:
         """The names of the parts that the last update wrote."""
-        return self._current(spark)["written"]
+        return self._current(spark).written
 
     def has_loaded(self, spark: SparkSession, load_id: str) -> bool:
         """Whether this batch made the last update. A stream only ever repeats its last batch."""
-        return self._current(spark)["load_id"] == load_id
+        return self._current(spark).load_id == load_id
 
     def replace_all(self, rows: DataFrame, load_id: str) -> None:
         """Make the rows the table's whole content."""
@@ -81,13 +92,12 @@ class LiveTable:
         self, spark: SparkSession, folder: OwnFolder, replaced: Collection[str], load_id: str
     ) -> None:
         version = self._current(spark)
-        kept = {part: name for part, name in version["parts"].items() if part not in replaced}
+        kept = {part: name for part, name in version.parts.items() if part not in replaced}
         written = {name.removeprefix(f"{_PART}="): folder.name for name in folder.names()}
         if overlap := kept.keys() & written.keys():
             raise ValueError(f"new rows fall into parts that are not replaced: {sorted(overlap)}")
         parts = kept | written
-        version.update(number=version["number"] + 1, load_id=load_id, parts=parts, written=[*written])
-        self._commit(spark, version)
+        self._commit(spark, _Version(version.number + 1, load_id, version.schema, parts, list(written)))
         self._own_folders.append(folder)
         self._recently_listed.append(set(parts.values()))
         self._remove_own_unlisted_folders()
@@ -99,14 +109,18 @@ class LiveTable:
                 folder.remove()
         self._own_folders = [folder for folder in self._own_folders if folder.name in listed]
 
-    def _versions(self, spark: SparkSession) -> Location:
-        return Location(spark, f"{self.path}/_versions")
-
-    def _current(self, spark: SparkSession) -> dict:
-        versions = self._versions(spark)
-        if (name := versions.last_name("*.json")) is None:
-            raise FileNotFoundError(f"no job has started a table in {self.path}")
-        return json.loads((versions / name).read_text())
-
-    def _commit(self, spark: SparkSession, version: dict) -> None:
-        (self._versions(spark) / f"{version['number']:012d}.json").write_text(json.dumps(version))
+    def _current(self, spark: SparkSession) -> _Version:
+        """The newest version. The folder of versions is only listed if there is one not yet seen."""
+        if self._known is None or self._note(spark, self._known.number + 1).exists():
+            versions = Location(spark, f"{self.path}/_versions")
+            if (name := versions.last_name("*.json")) is None:
+                raise FileNotFoundError(f"no job has started a table in {self.path}")
+            self._known = _Version(**json.loads((versions / name).read_text()))
+        return self._known
+
+    def _commit(self, spark: SparkSession, version: _Version) -> None:
+        self._note(spark, version.number).write_text(json.dumps(version._asdict()))
+        self._known = version
+
+    def _note(self, spark: SparkSession, number: int) -> Location:
+        return Location(spark, f"{self.path}/_versions/{number:012d}.json")

@@ -7,11 +7,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.sources.files import Location, OwnFolder
+from tradeflow.session import settings
+from tradeflow.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# Without this, a cached result keeps the full number of shuffle partitions however small it is.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -39,15 +43,17 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
-def stored(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows as a new Parquet table and read them back.
 
-    This computes them once and cuts their lineage. Without a path they go to the shared folder.
+    This computes them once and cuts their lineage. Without a path they go to the shared folder and
+    stay there until the application ends.
     """
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "step")
-    rows.write.options(**options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if path is None:
+        path = _write_intermediate(rows).path
+    else:
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -56,17 +62,24 @@ def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> D
     It is stored without compression or dictionaries, so that its size on disk tells its size in
     memory. Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "lookup")
-    table = stored(rows, path, **{"compression": "none", "parquet.enable.dictionary": "false"})
-    return F.broadcast(table) if Location(spark, path).size() <= limit_bytes else table
+    folder = _write_intermediate(rows, **{"compression": "none", "parquet.enable.dictionary": "false"})
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return F.broadcast(table) if folder.size() <= limit_bytes else table
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the block. Lost parts are computed again."""
-    rows.persist()
+    with settings(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_intermediate(rows: DataFrame, **options: str) -> OwnFolder:
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "step")
+    rows.write.options(**options).parquet(folder.path)
+    folder.remove_at_exit()
+    return folder

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from tradeflow.feeds import MESSAGE_ID, MESSAGE_SCHEMA, TRADES, Feed
 from tradeflow.functions.columns import any_of
 from tradeflow.functions.times import utc_date
+from tradeflow.operators.messages import content_digest
 from tradeflow.operators.payloads import refine
 from tradeflow.session import settings
 from tradeflow.sources.warehouse import ByDay, FileTable
@@ -68,10 +69,7 @@ def drop_resends(messages: DataFrame) -> DataFrame:
 
     On a stream there is no watermark: a copy is dropped however late it comes.
     """
-    # The lengths keep the three parts apart, and null apart from empty.
-    parts = [F.col(name).cast("string") for name in ("topic", "key", "value")]
-    content = F.concat_ws(":", *(F.coalesce(F.octet_length(part), F.lit(-1)) for part in parts), *parts)
-    digested = messages.withColumn("_digest", F.unhex(F.sha2(content, 256)))
+    digested = messages.withColumn("_digest", content_digest())
     # A stream's dropDuplicates shuffles every row, so a flood of copies is thinned out beforehand.
     thinned = digested.mapInArrow(_first_of_each_digest, digested.schema)
     return thinned.dropDuplicates(["_digest"]).drop("_digest")
