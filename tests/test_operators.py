@@ -64,7 +64,7 @@ def test_identical_rows_are_spread_over_slices(spark):
     assert sum(sizes) == 8000 and max(sizes) <= 2000
 
 
-@pytest.mark.parametrize("limit", [5, quantiles.MAX_VALUES_PER_WINDOW])
+@pytest.mark.parametrize("limit", [5, 1000])
 def test_quantiles_are_exact_with_and_without_condensing(spark, dice, limit):
     groups = {
         "hot": [dice.choice([1.0, dice.random() * 3]) for _ in range(600)],
@@ -115,15 +115,17 @@ def test_spans_break_at_exactly_the_gap(spark):
     )
 
 
-def test_trailing_sums_exclude_their_start_and_forget_huge_terms(spark, dice):
-    records = [(dice.choice("ab"), dice.randrange(-40, 40) / 2, dice.random()) for _ in range(200)]
-    records.append(("a", -15.0, 1e30))
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_trailing_sums_exclude_their_start_and_forget_huge_terms(spark, dice, limit):
+    moments = [at(step / 2, microseconds=more) for step in range(-40, 40) for more in (-1, 0, 1, 5000)]
+    records = [(dice.choice("ab"), dice.choice(moments), dice.random()) for _ in range(600)]
+    records.append(("a", at(-15), 1e30))
     expected = [
-        (key, at(time), sum(v for k, t, v in records if k == key and time - 5 < t <= time))
+        (key, time, sum(v for k, t, v in records if k == key and 0 <= (time - t).total_seconds() < 5))
         for key, time in {record[:2] for record in records}
     ]
-    events = table(spark, [(k, at(t), v) for k, t, v in records], "k string, time timestamp, v double")
-    assert_same_rows(trailing_sums(events, ["k"], "time", 5 * SECOND, total=F.col("v")), expected)
+    events = table(spark, records, "k string, time timestamp, v double")
+    assert_same_rows(trailing_sums(events, ["k"], "time", 5 * SECOND, {"total": F.col("v")}, limit), expected)
 
 
 def test_exponential_averages_carry_over_arrow_batches(spark, dice):

@@ -17,15 +17,8 @@ from tradeflow.operators.trailing import trailing_sums
 
 def rolling_vwap(trades: DataFrame, length: int = 5 * MINUTE) -> DataFrame:
     """The volume-weighted price over the trailing `length` microseconds, at each trading moment."""
-    sums = trailing_sums(
-        priced_trades(trades),
-        INSTRUMENT,
-        "timestamp",
-        length,
-        trades=F.lit(1),
-        volume=F.col("quantity"),
-        notional=F.col("notional"),
-    )
+    terms = {"trades": F.lit(1), "volume": F.col("quantity"), "notional": F.col("notional")}
+    sums = trailing_sums(priced_trades(trades), INSTRUMENT, "timestamp", length, terms)
     return sums.withColumn("vwap", F.col("notional") / F.col("volume")).drop("notional")
 
 

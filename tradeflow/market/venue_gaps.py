@@ -16,12 +16,12 @@ from tradeflow.functions.times import SECOND
 from tradeflow.market.trades import INSTRUMENT, priced_trades
 from tradeflow.sources.workspace import lookup_table, stored
 
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 250_000
 
 _WINDOWS_PER_CELL = 8
 _VENUE_PAIR = [*INSTRUMENT, "exchange_a", "exchange_b"]
 _CELL = [*INSTRUMENT, "cell"]
-_LANE = [*_CELL, "shard", "meets", "exchange"]
+_TILE = [*_CELL, "tile"]
 _SUMS_SCHEMA = (
     "symbol string, currency string, exchange_a string, exchange_b string, "
     "pairs long, a_higher long, gap_sum double, max_gap double"
@@ -53,17 +53,18 @@ def cross_venue_gaps(
         .where(F.col("shards") > 1)
     )
     crowded_tiles = crowded.agg(F.sum(F.col("shards") * F.col("shards"))).first()[0] or 0
-    buckets = math.ceil(ticks.count() / rows_per_task) + crowded_tiles + 1
+    cores = trades.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(in_cells.count() / rows_per_task) + crowded_tiles, cores)
 
     shards = F.coalesce("shards", F.lit(1))
-    tiled = in_cells.join(crowded, _CELL, "left").select(
-        *in_cells.columns,
-        F.pmod(F.xxhash64("exchange", "time", "price"), shards).alias("shard"),
-        F.explode(F.sequence(F.lit(0), shards - 1)).alias("meets"),
-    )
-    tile = [*_CELL, F.least("shard", "meets"), F.greatest("shard", "meets")]
     sums = (
-        tiled.withColumn("bucket", F.pmod(F.xxhash64(*tile), F.lit(buckets)))
+        in_cells.join(crowded, _CELL, "left")
+        .withColumn("shard", F.pmod(F.xxhash64("exchange", "time", "price"), shards))
+        .withColumn("meets", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .withColumn("tile", F.least("shard", "meets") * shards + F.greatest("shard", "meets"))
+        .withColumn("bucket", F.pmod(F.xxhash64(*_TILE), F.lit(buckets)).cast("int"))
+        .drop("shards")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInPandas(lambda bucket: _sum_bucket(bucket, window), _SUMS_SCHEMA)
     )
@@ -78,38 +79,44 @@ def cross_venue_gaps(
 def _sum_bucket(ticks: pd.DataFrame, window: int) -> pd.DataFrame:
     """Add up the pairs of all tiles in a bucket.
 
-    The trades are laid out in lanes, one per shard of a tile and exchange, each in time order, so
-    that a trade's partners in a lane are one range of rows. A pair is counted from the side of
-    `exchange_a`, in that trade's own cell.
+    Each shard of a tile gets a lane of its own on one long time axis, so that a trade's partners on
+    an exchange are one range of rows. A pair is counted from the side of `exchange_a`, in that trade's
+    own cell.
     """
     cell_length = _WINDOWS_PER_CELL * window
-
-    def place(rows: pd.DataFrame) -> pd.Series:
-        return rows["lane"] * (cell_length + 2 * window) + rows["time"]
-
+    lane_length = cell_length + 2 * window
+    time = ticks["time"] - ticks["cell"] * cell_length
+    first_lane = 2 * ticks.groupby(_TILE).ngroup()
     ticks = ticks.assign(
-        time=ticks["time"] - ticks["cell"] * cell_length, lane=ticks.groupby(_LANE).ngroup(), place=place
+        place=(first_lane + (ticks["shard"] > ticks["meets"])) * lane_length + time,
+        facing=(first_lane + (ticks["shard"] < ticks["meets"])) * lane_length + time,
+        is_at_home=time.between(0, cell_length - 1),
+        venue=ticks.groupby("exchange").ngroup(),
     ).sort_values("place")
-    at_home = ticks[ticks["time"].between(0, cell_length - 1)].drop(columns="lane")
-    probes = at_home.merge(
-        ticks.drop_duplicates("lane")[[*_LANE, "lane"]],
-        left_on=[*_CELL, "shard", "meets"],
-        right_on=[*_CELL, "meets", "shard"],
-        suffixes=("_a", "_b"),
-    )
-    probes = probes[probes["exchange_a"] < probes["exchange_b"]]
+    at_home = ticks[ticks["is_at_home"]]
+    return pd.concat(_sum_against(at_home, side_b, window) for _, side_b in ticks.groupby("venue"))
+
 
-    start = ticks["place"].searchsorted(place(probes) - window, side="left")
-    end = ticks["place"].searchsorted(place(probes) + window, side="right")
+def _sum_against(ticks: pd.DataFrame, side_b: pd.DataFrame, window: int) -> pd.DataFrame:
+    """Add up the pairs between one exchange's trades and those of exchanges that sort before it."""
+    start = side_b["place"].searchsorted(ticks["facing"] - window, side="left")
+    end = side_b["place"].searchsorted(ticks["facing"] + window, side="right")
+    paired = (start < end) & (ticks["venue"].to_numpy() < side_b["venue"].iloc[0])
+    side_a = ticks[paired]
+    prices, weights = side_b["price"].to_numpy(), side_b["weight"].to_numpy()
     partners, cheaper, gap_sum, max_gap = _sum_ranges(
-        ticks["price"].to_numpy(), ticks["weight"].to_numpy(), probes["price"].to_numpy(), start, end
+        prices, weights, side_a["price"].to_numpy(), start[paired], end[paired]
     )
-    weight = probes["weight"]
-    sums = probes[_VENUE_PAIR].assign(
-        pairs=weight * partners, a_higher=weight * cheaper, gap_sum=weight * gap_sum, max_gap=max_gap
+    sums = side_a[list(INSTRUMENT)].assign(
+        exchange_a=side_a["exchange"],
+        exchange_b=side_b["exchange"].iloc[0],
+        pairs=side_a["weight"] * partners,
+        a_higher=side_a["weight"] * cheaper,
+        gap_sum=side_a["weight"] * gap_sum,
+        max_gap=max_gap,
     )
     combine = {"pairs": "sum", "a_higher": "sum", "gap_sum": "sum", "max_gap": "max"}
-    return sums[partners > 0].groupby(_VENUE_PAIR, as_index=False).agg(combine)
+    return sums.groupby(_VENUE_PAIR, as_index=False).agg(combine)
 
 
 def _sum_ranges(

@@ -11,6 +11,7 @@ from tradeflow.sources.workspace import stored
 SLICE = "_slice"
 SERIAL = "_serial"
 OFFSET_BLOCK_BITS = 16
+MAX_ROWS_PER_WINDOW = 200_000
 
 _BLOCK = "_block"
 
@@ -70,6 +71,11 @@ def look_back(rows: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
     )
 
 
+def has_group_over(rows: DataFrame, keys: Sequence[str | Column], limit: int) -> bool:
+    """Whether some group has more than `limit` rows, and so must not go into a single window."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+
+
 def sorted_slices(
     rows: DataFrame, order_by: Sequence[str], keep: Sequence[str], path: str | None = None
 ) -> DataFrame:

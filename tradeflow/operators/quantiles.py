@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import any_of, floor_div
-from tradeflow.operators.ordering import SLICE, sorted_slices
+from tradeflow.operators.ordering import MAX_ROWS_PER_WINDOW, SLICE, has_group_over, sorted_slices
 from tradeflow.sources.workspace import lookup_table, stored
 
 # From the number of values in a group to a position among them, counted from 1.
 Rank = Callable[[Column], Column]
 
 WEIGHT = "weight"
-MAX_VALUES_PER_WINDOW = 200_000
 
 
 def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -31,7 +30,7 @@ def percentile_rank(percent: int) -> Rank:
 
 
 def medians(
-    tallied: DataFrame, keys: Sequence[str], value: str, name: str, limit: int = MAX_VALUES_PER_WINDOW
+    tallied: DataFrame, keys: Sequence[str], value: str, name: str, limit: int = MAX_ROWS_PER_WINDOW
 ) -> DataFrame:
     """Each group's total weight and its median as `name`: the middle value, or the mean of two."""
     ranks = {"lower": percentile_rank(50), "upper": lambda count: floor_div(count, 2) + 1}
@@ -46,14 +45,14 @@ def values_at_ranks(
     keys: Sequence[str],
     value: str,
     ranks: dict[str, Rank],
-    limit: int = MAX_VALUES_PER_WINDOW,
+    limit: int = MAX_ROWS_PER_WINDOW,
 ) -> DataFrame:
     """Per group: the total weight of its non-null values, and the value found at each rank.
 
     If any group has more than `limit` distinct values, the tally is condensed first.
     """
     tallied = tallied.where(F.col(value).isNotNull()).select(*keys, value, WEIGHT)
-    if not tallied.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
+    if has_group_over(tallied, keys, limit):
         tallied = _condensed(tallied, keys, value, list(ranks.values()))
     picks = [
         F.min(F.when(F.col("_through") >= rank(F.col("_total")), F.col(value))).alias(name)

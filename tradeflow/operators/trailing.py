@@ -1,43 +1,88 @@
-"""Sums over a trailing stretch of time."""
+"""Sums over a trailing stretch of time.
 
+A sliding range frame would gather a key in one task and add up its whole frame anew for every row.
+Here time is cut into cells. A stretch is then the head of its own cell, the tail of the cell in which
+it starts, and any whole cells in between. That takes only running sums within a cell, and no
+subtraction that could lose precision.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.times import period_number
+from tradeflow.functions.columns import floor_div
+from tradeflow.operators.ordering import MAX_ROWS_PER_WINDOW, has_group_over
+
+_MAX_CELLS_PER_STRETCH = 3000
 
 
 def trailing_sums(
-    rows: DataFrame, keys: Sequence[str], time: str, length: int, **terms: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    length: int,
+    terms: dict[str, Column],
+    limit: int = MAX_ROWS_PER_WINDOW,
 ) -> DataFrame:
-    """For each distinct keys and time, sum the terms over the `length` microseconds up to it.
+    """For each distinct keys and time, none of them null, sum the terms over the stretch up to it.
 
-    The stretch includes its end and excludes its start.
-
-    A sliding range frame would gather a key in one task and add up its whole frame anew for every
-    row. Here time is cut into periods of `length`. A stretch is then the head of one period and the
-    tail of the one before: two running sums within a single period, and no subtraction that could
-    lose precision.
+    The stretch lasts `length` microseconds, includes its end and excludes its start. A cell is as long
+    as a stretch, unless that would put more than `limit` rows into one.
     """
-    moments = rows.groupBy(*keys, time).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    # Each moment appears in its own period and, as an echo, at the same phase of the next.
-    doubled = moments.withColumn("_echo", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(
-        {
-            "_period": period_number(F.col(time), length) + F.col("_echo"),
-            "_phase": F.pmod(F.unix_micros(time), F.lit(length)),
-        }
+    timed = rows.withColumn("_at", F.unix_micros(time))
+    moments = _add_up(timed.withColumns(terms), keys, list(terms))
+    is_crowded = has_group_over(timed, [*keys, floor_div(F.col("_at"), length)], limit)
+    cell = length // math.gcd(length, _MAX_CELLS_PER_STRETCH) if is_crowded else length
+
+    sums = _heads_and_tails(moments, keys, list(terms), length, cell)
+    if cell < length:
+        between = _whole_cells(moments, keys, list(terms), length, cell)
+        sums = sums.join(between, [*keys, "_cell"]).withColumns(
+            {name: F.col(name) + F.col("_between")[name] for name in terms}
+        )
+    return sums.select(*keys, F.timestamp_micros("_at").alias(time), *terms)
+
+
+def _add_up(rows: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
+    return rows.groupBy(*keys, "_at").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _heads_and_tails(
+    moments: DataFrame, keys: Sequence[str], names: list[str], length: int, cell: int
+) -> DataFrame:
+    """For each moment, the sums over the two cells that its stretch covers in part."""
+    # Each moment appears in its own cell and, as an echo, at the same phase one stretch later.
+    doubled = moments.withColumn("_delay", F.explode(F.lit([0, length]))).withColumns(
+        {"_cell": floor_div(F.col("_at") + F.col("_delay"), cell), "_phase": F.pmod("_at", F.lit(cell))}
     )
-    is_echo = F.col("_echo") == 1
-    period = Window.partitionBy(*keys, "_period").rowsBetween(Window.unboundedPreceding, 0)
-    up_to_here = period.orderBy("_phase")
-    # A moment sorts ahead of the echo at its own phase, which is exactly `length` old.
-    beyond_here = period.orderBy(F.desc("_phase"), "_echo")
+    is_echo = F.col("_delay") > 0
+    running = Window.partitionBy(*keys, "_cell").rowsBetween(Window.unboundedPreceding, 0)
+    up_to_here = running.orderBy("_phase")
+    # A moment sorts ahead of the echo at its own phase, which is exactly one stretch old.
+    beyond_here = running.orderBy(F.desc("_phase"), "_delay")
 
-    def trailing(name: str) -> Column:
+    def head_and_tail(name: str) -> Column:
         head = F.sum(F.when(~is_echo, F.col(name))).over(up_to_here)
         tail = F.sum(F.when(is_echo, F.col(name))).over(beyond_here)
         return head + F.coalesce(tail, F.lit(0))
 
-    summed = doubled.withColumns({name: trailing(name) for name in terms})
-    return summed.where(~is_echo).select(*keys, time, *terms)
+    return doubled.withColumns({name: head_and_tail(name) for name in names}).where(~is_echo)
+
+
+def _whole_cells(
+    moments: DataFrame, keys: Sequence[str], names: list[str], length: int, cell: int
+) -> DataFrame:
+    """For each `_cell`, the sums over the cells that its stretches cover whole, as `_between`.
+
+    These are trailing sums themselves, of cell totals moved one cell ahead.
+    """
+    totals = _add_up(moments.withColumn("_at", floor_div(F.col("_at"), cell)), keys, names)
+    step = F.col("_step")
+    moved = totals.withColumn("_step", F.explode(F.lit([0, 1]))).withColumns(
+        {"_at": F.col("_at") + step} | {name: F.when(step == 1, F.col(name)).otherwise(0) for name in names}
+    )
+    count = length // cell - 1
+    sums = _heads_and_tails(_add_up(moved, keys, names), keys, names, count, count)
+    return sums.select(*keys, F.col("_at").alias("_cell"), F.struct(*names).alias("_between"))
