@@ -24,13 +24,14 @@ from tests.support import (
     trades_table,
 )
 from tradeflow.feeds import MESSAGE_SCHEMA, TRADE_EXTRAS, TRADE_SCHEMA, TRADES
+from tradeflow.operators.cleaning import clean_table
 from tradeflow.operators.payloads import refine
 from tradeflow.plans.layers import stream_progress_report
 from tradeflow.plans.rehearsals import CrashAfterWrite
-from tradeflow.sources.folders import read_folder
+from tradeflow.sources.folders import follow_folder, read_folder
 from tradeflow.sources.topics import EARLIEST, LATEST, FolderTopic
 from tradeflow.sources.warehouse import FileTable
-from tradeflow.streaming.jobs import UNTIL_CAUGHT_UP, wait_for
+from tradeflow.streaming.jobs import UNTIL_CAUGHT_UP, append_files, wait_for
 from tradeflow.streaming.layers import GOLD, LAYERS, start_bronze, start_gold
 from tradeflow.streaming.medallion import Medallion
 from tradeflow.streaming.progress import progress_report
@@ -108,6 +109,14 @@ def test_a_failing_layer_stops_all_and_can_restart_alone(spark, medallion):
     assert counts(spark, medallion) == {len(MESSAGES)}
 
 
+def test_a_stream_can_be_cleaned_and_stored_by_a_column(spark, tmp_path):
+    padded = table(spark, [(" a ", 0.125), ("b", None)], "` site` string, `level.max\t` double")
+    arrive(padded, tmp_path / "in")
+    cleaned = clean_table(follow_folder(spark, f"{tmp_path}/in", padded.schema), {"level.max": 2})
+    wait_for(append_files(cleaned, f"{tmp_path}/out", f"{tmp_path}/progress", UNTIL_CAUGHT_UP, ["site"]))
+    assert rows(spark.read.parquet(f"{tmp_path}/out/site=a")) == [(0.13,)]
+
+
 def test_gold_jobs_with_different_checkpoints_both_load(spark, tmp_path):
     warehouse = FileTable(f"{tmp_path}/gold", TRADE_SCHEMA)
     for name in ("east", "west"):

@@ -121,16 +121,30 @@ def test_invalid_utf8_is_replaced(spark):
     assert filled_fields(spark, [b'{"broker":"C\xe2mbio"}', b"\xffA"]) == [{"broker": "C�mbio"}, {}]
 
 
+def test_no_payload_can_fail_the_job(spark):
+    monsters = ["[" * depth + "]" * depth for depth in (900, 50_000)]
+    monsters += ['{"a":' * 900 + "1" + "}" * 900, "9" * 5000, "0." + "0" * 900 + "1", "1e-999999999"]
+    monsters += ['"1e-999"', '"' + "9" * 50_000 + '"', '"0000-00-00 00:00+99:99"', '{"a":1,"a":2}']
+    names = ("id", "symbol", "price", "timestamp", "fee", "tags")
+    messages = numbered(spark, [f'{{"{name}":{monster}}}' for name in names for monster in monsters])
+    for feed in (TRADES.widened(TRADE_EXTRAS), replace(TRADES, strict_time=True)):
+        assert len(dicts(refine(messages, feed))) == len(names) * len(monsters)
+
+
 def test_a_wider_schema_reads_nested_fields_unchanged(spark):
     values = [
         '{"id":1,"desk":" d ","odd_lot":true,"fee":{"price":1.234},"tags":[" a ",null]}',
         '{"odd_lot":1,"fee":[1],"tags":"a","id":2}',
         '{"fee":{},"tags":[],"id":"3"}',
+        '{"fee":{"id":"x","price":1},"tags":["a",1]}',
+        '{"tags":[1]}',
     ]
     assert filled_fields(spark, values, TRADES.widened(TRADE_EXTRAS)) == [
         {"id": 1, "desk": "d", "odd_lot": True, "fee": {"id": None, "price": 1.234}, "tags": [" a ", None]},
         {"id": 2},
         {"fee": {"id": None, "price": None}, "tags": []},
+        {"fee": {"id": None, "price": 1.0}},
+        {},
     ]
 
 

@@ -108,7 +108,7 @@ def test_a_restarted_publisher_goes_on_where_the_topic_ends(spark, tmp_path):
     silver, checkpoint = f"{tmp_path}/silver", f"{tmp_path}/checkpoint"
 
     def run():
-        topic, trades = FolderTopic(f"{tmp_path}/topic"), follow_folder(spark, silver, TRADE_SCHEMA, 1)
+        topic, trades = FolderTopic(f"{tmp_path}/a topic"), follow_folder(spark, silver, TRADE_SCHEMA, 1)
         wait_for(start_publisher(trades, topic, checkpoint, trigger=UNTIL_CAUGHT_UP))
         return sorted((row["offset"], json.loads(row["value"])["id"]) for row in dicts(topic.read(spark)))
 

@@ -2,7 +2,7 @@
 
 A value that is not exactly one JSON object gives null in every field. In an object, names match
 exactly, unknown ones are ignored and the last repeat wins. A missing or mistyped field is null and
-leaves the others intact. Text fields take any JSON value as text.
+leaves the others intact. A text field takes any JSON value as text; a list of text takes only strings.
 """
 
 from collections.abc import Sequence
@@ -13,20 +13,12 @@ from pyspark.sql import types as T
 
 from tradeflow.feeds import TRADES, Feed
 from tradeflow.functions import times
-from tradeflow.functions.columns import named, utf8_text
+from tradeflow.functions.columns import any_of, named, utf8_text
 from tradeflow.functions.json_text import STANDARD_JSON, is_json_object
 from tradeflow.operators.cleaning import clean_table, require_distinct_names
 
 _FAULT = "_unparsed_payload"
-
-# The variant types of the JSON values that a field accepts, by the field's type.
-_ACCEPTED_VALUES = (
-    (T.IntegralType, "^BIGINT"),
-    ((T.FloatType, T.DoubleType), "^(BIGINT|DECIMAL|DOUBLE)"),
-    (T.BooleanType, "^BOOLEAN"),
-    (T.ArrayType, "^ARRAY"),
-    ((T.StructType, T.MapType), "^OBJECT"),
-)
+_TEXT_LIST = T.ArrayType(T.StringType())
 
 
 def refine(messages: DataFrame, feed: Feed = TRADES, keep: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +45,7 @@ def parse_payloads(messages: DataFrame, schema: T.StructType, strict_time: bool
     """Parse `value` against a schema, adding three columns.
 
     `payload` is a struct of the schema. `is_object` tells whether the value is one JSON object.
-    `is_corrupt` is true if it is something else than an object or blank, or has a mistyped field.
+    `is_corrupt` is true if it is neither an object nor blank, or if it has a mistyped field.
     """
     text, parsed, is_object, mistyped = map(F.col, ("_text", "_parsed", "_is_object", "_mistyped"))
     has_fault = parsed[_FAULT].isNotNull()
@@ -68,9 +60,12 @@ def parse_payloads(messages: DataFrame, schema: T.StructType, strict_time: bool
         is_valid = is_object & ~F.array_contains(mistyped, field.name) if _is_choosy(field) else is_object
         return F.when(is_valid, value).alias(field.name)
 
+    # The typed parse turns any element into text, so lists of text are looked at again as well.
+    has_text_list = any_of(parsed[field.name].isNotNull() for field in schema if field.dataType == _TEXT_LIST)
+    misfits = _mistyped_names(text, parsed, schema)
     second_look = {
         "_is_object": is_json_object(text, ~has_fault),
-        "_mistyped": F.when(has_fault, _mistyped_names(text, parsed, schema)).otherwise(F.array()),
+        "_mistyped": F.when(has_fault | has_text_list, misfits).otherwise(F.array()),
     }
     outcome = F.struct(
         F.struct(*map(value_of, schema)).alias("payload"),
@@ -135,10 +130,23 @@ def _mistyped_names(text: Column, parsed: Column, schema: T.StructType) -> Colum
 
 
 def _is_misfit(json_value: Column, typed_value: Column, data_type: T.DataType) -> Column:
-    fits = typed_value.isNotNull()
-    for types, pattern in _ACCEPTED_VALUES:
-        if isinstance(data_type, types):
-            fits &= F.schema_of_variant(json_value).rlike(pattern)
+    fits = typed_value.isNotNull() & F.schema_of_variant(json_value).rlike(_accepted_types(data_type))
     if isinstance(data_type, T.IntegralType):
         fits &= json_value.try_cast(data_type).isNotNull()
     return json_value.isNotNull() & ~F.is_variant_null(json_value) & ~fits
+
+
+def _accepted_types(data_type: T.DataType) -> str:
+    """A pattern for the variant types of the JSON values that a field of this type accepts."""
+    match data_type:
+        case T.IntegralType():
+            return "^BIGINT"
+        case T.FloatType() | T.DoubleType():
+            return "^(BIGINT|DECIMAL|DOUBLE)"
+        case T.BooleanType():
+            return "^BOOLEAN"
+        case T.ArrayType():
+            return "^ARRAY<(STRING|VOID)>" if data_type == _TEXT_LIST else "^ARRAY"
+        case T.StructType() | T.MapType():
+            return "^OBJECT"
+    return "."

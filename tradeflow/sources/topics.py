@@ -8,6 +8,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,7 +168,7 @@ class FolderTopic:
     def _ends(self, spark: SparkSession) -> list[dict]:
         """The last offset of each partition. Only files not looked at before are scanned."""
         if new_files := set(self.read(spark).inputFiles()) - self._scanned_files:
-            messages = spark.read.schema(MESSAGE_SCHEMA).parquet(*new_files)
+            messages = spark.read.schema(MESSAGE_SCHEMA).parquet(*map(unquote, new_files))
             ends = messages.groupBy(*TOPIC_PARTITION).max("offset").take(MAX_FOLDER_PARTITIONS + 1)
             if len(ends) > MAX_FOLDER_PARTITIONS:
                 raise ValueError(f"{self.path} has more than {MAX_FOLDER_PARTITIONS} partitions")

@@ -52,7 +52,8 @@ class FileTable:
 
     def read_days(self, spark: SparkSession, days: Iterable[str]) -> DataFrame:
         """The rows of some `yyyy-MM-dd` dates. The files of other days are not even listed."""
-        wanted = {f"{self._date_column()}={day}" for day in days}
+        self._require_days()
+        wanted = {f"{self.by_day.date_column}={day}" for day in days}
         found = wanted.intersection(Location(spark, self.path).names())
         return self._load(spark, [f"{self.path}/{name}" for name in sorted(found)])
 
@@ -79,13 +80,12 @@ class FileTable:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace every day on which there are new rows. Other days' files are not touched."""
-        self._date_column()
+        self._require_days()
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
-    def _date_column(self) -> str:
+    def _require_days(self) -> None:
         if self.by_day is None:
             raise ValueError(f"{self.path} is not stored by day")
-        return self.by_day.date_column
 
     def _load(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         dates = [StructField(self.by_day.date_column, DateType())] if self.by_day else []
