@@ -2,7 +2,17 @@ import shlex
 
 import pytest
 
-from tests.support import arrive, assert_same_rows, at, rows, table, trade, trades_table
+from tests.support import (
+    arrive,
+    assert_same_rows,
+    at,
+    message,
+    messages_table,
+    rows,
+    table,
+    trade,
+    trades_table,
+)
 from tradeflow import cli
 from tradeflow.sources.live_table import LiveTable
 from tradeflow.sources.topics import KafkaTopic
@@ -33,13 +43,30 @@ def run(spark, root):
     return run
 
 
-def test_the_chain_takes_over_from_layers_that_ran_alone(spark, run, root):
-    run("gold --silver @silver --table @gold --by-day --checkpoint @c/gold --trigger catch-up")
+def test_the_chain_and_single_layers_take_over_from_each_other(spark, run, root):
     run(
         "medallion --topic @topic --bronze @bronze --silver @silver --table @gold --by-day "
         "--checkpoint @c --progress @log --trigger catch-up"
     )
+    run("gold --silver @silver --table @gold --by-day --checkpoint @c/gold --trigger catch-up")
     assert_same_rows(spark.read.parquet(f"{root}/gold").drop("trade_date"), CLEANED)
+    run("progress --log @log --save @batches")
+    assert rows(spark.read.parquet(f"{root}/batches").select("layer", "input_rows")) == [("gold", 2)]
+
+
+@pytest.mark.parametrize(
+    "line, count",
+    [
+        ("backfill --bronze @bronze --silver", 1),
+        ("repair --silver @silver --table", 1),
+        ("compact --bronze @archive --output", 2),
+    ],
+)
+def test_single_days_can_be_redone(spark, run, root, tmp_path, line, count):
+    archived = [message(n, timestamp=at(hours=hours)) for n, hours in enumerate((-1, 0, 23, 24))]
+    messages_table(spark, archived).write.mode("ignore").parquet(f"{root}/archive")
+    run(f"{line} {tmp_path}/out --day 2025-03-03 --day 2020-01-01")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == count
 
 
 def test_another_schema_is_given_by_options(spark, run, root):

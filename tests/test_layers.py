@@ -34,7 +34,7 @@ from tradeflow.sources.warehouse import FileTable
 from tradeflow.streaming.jobs import UNTIL_CAUGHT_UP, append_files, wait_for
 from tradeflow.streaming.layers import GOLD, LAYERS, start_bronze, start_gold
 from tradeflow.streaming.medallion import Medallion
-from tradeflow.streaming.progress import progress_report
+from tradeflow.streaming.progress import progress_report, unread_offsets
 
 MESSAGES = [
     message(0, payload(id=7)),
@@ -163,7 +163,8 @@ def test_backlog_and_wait_of_interleaved_layers(spark):
         ],
         "layer string, batch_id long, started_at timestamp, input_rows long, duration_ms long",
     )
-    report = progress_report(batches.withColumn("write_ms", F.lit(1)), topic_rows=35)
+    batches = batches.withColumns({"write_ms": F.lit(1), "unread_offsets": F.lit(None)})
+    report = progress_report(batches, topic_rows=35)
     assert rows(report.select("layer", "batch_id", "backlog_rows", "end_to_end_ms")) == [
         ("bronze", 0, 25, 1000),
         ("bronze", 1, 5, 1000),
@@ -171,3 +172,9 @@ def test_backlog_and_wait_of_interleaved_layers(spark):
         ("silver", 1, 15, 7000),
         ("silver", 2, 0, 5000),
     ]
+
+
+def test_only_a_kafka_source_reports_unread_offsets():
+    kafka = {"endOffset": {"trades": {"0": 10, "1": 5}}, "latestOffset": {"trades": {"0": 17, "1": 5}}}
+    assert unread_offsets(kafka) == 7
+    assert unread_offsets({"endOffset": {"logOffset": 3}, "latestOffset": None}) is None

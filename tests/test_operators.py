@@ -4,15 +4,18 @@ import itertools
 import math
 import random
 import statistics
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, dicts, physical_plan, rows, table
 from tradeflow.functions.times import MINUTE, SECOND
-from tradeflow.operators import quantiles
+from tradeflow.operators import correlation, near_text, quantiles
 from tradeflow.operators.as_of import as_of_join
 from tradeflow.operators.components import connected_components
 from tradeflow.operators.correlation import correlate_series
@@ -213,3 +216,9 @@ def test_copies_of_a_row_are_drawn_in_proportion(spark):
         copies[row["k"]] += row["v"] is None
     assert statistics.mean(copies.values()) == pytest.approx(10, abs=1)
     assert statistics.stdev(copies.values()) == pytest.approx(math.sqrt(30 * 2 / 9), abs=0.7)
+
+
+def test_task_functions_load_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([near_text._list_patterns, correlation._correlate_tile])
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'tradeflow' not in sys.modules"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=60)

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,7 +20,7 @@ from tradeflow.sources.warehouse import ByDay, FileTable, Warehouse, warehouse_t
 from tradeflow.streaming import activity, deduplication, layers, live_views, price_jumps, publishing, sectors
 from tradeflow.streaming.jobs import AS_DATA_ARRIVES, EVERY_30_SECONDS, UNTIL_CAUGHT_UP, wait_for
 from tradeflow.streaming.medallion import Medallion
-from tradeflow.streaming.progress import ProgressLog
+from tradeflow.streaming.progress import ProgressLog, progress_report
 from tradeflow.streaming.quarantine import start_validated_silver
 
 Arguments = argparse.Namespace
@@ -68,6 +69,8 @@ _OPTIONS = {
     "--output": {"required": True, "help": "the folder to write"},
     "--listings": {"required": True, "help": "a Parquet table of each symbol's sector"},
     "--file-bytes": {"type": int, "default": archive.DEFAULT_FILE_BYTES, "help": "the file size to aim at"},
+    "--day": {"type": date.fromisoformat, "action": "append", "help": "a date to redo; all by default"},
+    "--log": {"required": True, "help": "the folder that was given as --progress"},
     "--data": {"required": True, "help": "a folder with one NAME.parquet per table"},
     "--save": {"help": "a new folder for the whole result; without it the first rows are shown"},
     "view": {"choices": list(_LIVE_VIEWS)},
@@ -219,10 +222,10 @@ def sector_volume(spark: SparkSession, args: Arguments) -> None:
     wait_for(sectors.start_sector_volume(trades, LiveTable(args.table), args.checkpoint, **options))
 
 
-@_command("--bronze", "--output", "--file-bytes")
+@_command("--bronze", "--output", "--file-bytes", "--day")
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Copy the archive into few large files, by day."""
-    archive.compact_archive(spark, args.bronze, args.output, args.file_bytes)
+    archive.compact_archive(spark, args.bronze, args.output, args.file_bytes, args.day)
 
 
 @_command("--bronze", *_TOPIC)
@@ -231,25 +234,35 @@ def refill(spark: SparkSession, args: Arguments) -> None:
     archive.refill_topic(spark.read.schema(MESSAGE_SCHEMA).parquet(args.bronze), _topic(args))
 
 
-@_command("--bronze", "--silver", "--date-column", *_FEED)
+@_command("--bronze", "--silver", "--date-column", "--day", *_FEED)
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild silver from the whole archive, stored by day."""
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(args.bronze)
-    rebuild.backfill_silver(messages, args.silver, _feed(args), args.date_column)
+    rebuild.backfill_silver(messages, args.silver, _feed(args), args.date_column, args.day)
 
 
-@_command("--silver", "--table", "--date-column", *_FEED)
+@_command("--silver", "--table", "--date-column", "--day", *_FEED)
 def repair(spark: SparkSession, args: Arguments) -> None:
     """In a warehouse table stored by day, replace every day that silver holds."""
     feed = _feed(args)
     table = FileTable(args.table, feed.schema, ByDay(args.date_column, feed.time_column))
-    rebuild.repair_gold(spark.read.schema(feed.schema).parquet(args.silver), table, feed)
+    rebuild.repair_gold(spark.read.schema(feed.schema).parquet(args.silver), table, feed, args.day)
 
 
 @_command("name", "--data", "--save")
 def plan(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made audit, report, model or rehearsal over a data folder."""
-    result = PLANS[args.name](spark, args.data)
+    _deliver(PLANS[args.name](spark, args.data), args)
+
+
+@_command("--log", "--save")
+def progress(spark: SparkSession, args: Arguments) -> None:
+    """Report the recorded micro-batches of the three layers, newest first."""
+    report = progress_report(ProgressLog(args.log).read(spark))
+    _deliver(report.orderBy("started_at", ascending=False), args)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:

@@ -21,11 +21,11 @@ def is_json_object(text: Column, parsed_cleanly: Column) -> Column:
     """
     ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     seal = F.md5(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    elements = F.from_json(sealed, "array<map<string,string>>", STANDARD_JSON)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    elements = F.from_json(sealed, "array<struct<_seal:string>>", STANDARD_JSON)
     return (
         F.when(parsed_cleanly & ends_at_first_brace, True)
-        .when(text.rlike(r"^\s*\{"), F.get(elements, 1)["seal"].eqNullSafe(seal))
+        .when(text.rlike(r"^\s*\{"), F.get(elements, 1)["_seal"].eqNullSafe(seal))
         .otherwise(False)
     )
 

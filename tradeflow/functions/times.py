@@ -1,12 +1,13 @@
 """Reading, writing and bucketing times. Everything is UTC, whatever the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Collection
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradeflow.functions.columns import floor_div
+from tradeflow.functions.columns import any_of, floor_div
 
 # Lengths of time in microseconds.
 SECOND = 1_000_000
@@ -113,8 +114,16 @@ def utc_hour(time: Column) -> Column:
 
 def week_start(time: Column) -> Column:
     """The date of the Monday on or before a time."""
-    date = utc_date(time)
-    return F.date_sub(date, F.weekday(date))
+    day = utc_date(time)
+    return F.date_sub(day, F.weekday(day))
+
+
+def on_days(time: Column, days: Collection[date] | None) -> Column:
+    """Whether a time lies on one of the days, as ranges that reach the scan. None stands for all."""
+    if days is None:
+        return F.lit(True)
+    midnights = (datetime(day.year, day.month, day.day, tzinfo=UTC) for day in days)
+    return any_of((time >= start) & (time < start + timedelta(days=1)) for start in midnights)
 
 
 def epoch_micros(moment: datetime) -> int:

@@ -1,46 +1,52 @@
 """Upkeep of the bronze archive: compacting it, taking snapshots, refilling a topic from it."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.feeds import MESSAGE_ID, MESSAGE_SCHEMA, TOPIC_PARTITION
-from tradeflow.functions.times import utc_date
+from tradeflow.functions.times import on_days, utc_date
 from tradeflow.operators.ordering import look_back, row_count
 from tradeflow.sources.files import Location
 from tradeflow.sources.folders import read_folder, small_table
 from tradeflow.sources.topics import Topic
 from tradeflow.sources.warehouse import ByDay, FileTable
 
-BY_RECORD_DATE = ByDay("record_date", "timestamp")
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
+_DATE = "record_date"
+
 
 def compact_archive(
-    spark: SparkSession, bronze: str, target: str, file_bytes: int = DEFAULT_FILE_BYTES
+    spark: SparkSession,
+    bronze: str,
+    target: str,
+    file_bytes: int = DEFAULT_FILE_BYTES,
+    days: Collection[date] | None = None,
 ) -> FileTable:
-    """Copy the committed archive into files of about `file_bytes`, stored by record date.
+    """Copy the committed archive, or some `days` of it, into files of about `file_bytes` by record date.
 
     The archive is only read, so its job can keep running. Compacting again replaces the days it
     writes. Raises if any day's row count in the copy differs from the archive's.
     """
     if Location(spark, bronze).overlaps(Location(spark, target)):
         raise ValueError("the compacted copy needs a folder apart from the archive")
-    date = BY_RECORD_DATE.date_column
-    messages = read_folder(spark, bronze, MESSAGE_SCHEMA).withColumn(date, utc_date(F.col("timestamp")))
-    compacted = FileTable(target, MESSAGE_SCHEMA, BY_RECORD_DATE)
+    archived, recorded = read_folder(spark, bronze, MESSAGE_SCHEMA), F.col("timestamp")
+    messages = archived.where(on_days(recorded, days)).withColumn(_DATE, utc_date(recorded))
+    compacted = FileTable(target, MESSAGE_SCHEMA, ByDay(_DATE, "timestamp"))
     if not (expected := _rows_per_day(messages)):
         return compacted
 
-    rows_per_file = max(file_bytes * sum(expected.values()) // Location(spark, bronze).size(), 1)
-    writer = _one_task_per_file(messages, expected, rows_per_file).write.partitionBy(date)
+    rows_per_file = max(file_bytes * archived.count() // Location(spark, bronze).size(), 1)
+    writer = _one_task_per_file(messages, expected, rows_per_file).write.partitionBy(_DATE)
     writer.save(target, "parquet", mode="overwrite", partitionOverwriteMode="dynamic")
 
-    if (written := _rows_per_day(compacted.read_days(spark, expected))) != expected:
-        days = sorted(day for day in expected if written.get(day) != expected[day])
-        raise RuntimeError(f"row counts in {target} differ from the archive on {days}")
+    written = _rows_per_day(compacted.read_days(spark, expected))
+    if faulty := sorted(day for day in expected if written.get(day) != expected[day]):
+        raise RuntimeError(f"row counts in {target} differ from the archive on {faulty}")
     return compacted
 
 
@@ -63,22 +69,20 @@ def with_position(messages: DataFrame, keys: Sequence[str] = TOPIC_PARTITION) ->
 
 
 def _rows_per_day(messages: DataFrame) -> dict[str, int]:
-    day = F.col(BY_RECORD_DATE.date_column)
-    return dict(messages.groupBy(day).count().select(day.cast("string"), "count").collect())
+    return dict(messages.groupBy(_DATE).count().select(F.col(_DATE).cast("string"), "count").collect())
 
 
 def _one_task_per_file(messages: DataFrame, days: dict[str, int], rows_per_file: int) -> DataFrame:
     """Deal each day's rows out evenly over as many tasks as the day needs files."""
-    date = BY_RECORD_DATE.date_column
     shares, tasks = [], 0
     for day, rows in days.items():
         files = math.ceil(rows / rows_per_file)
-        shares.append({date: day, "first_task": tasks, "files": files})
+        shares.append({_DATE: day, "first_task": tasks, "files": files})
         tasks += files
-    one_per_day = small_table(messages.sparkSession, shares, f"{date} date, first_task int, files int")
+    one_per_day = small_table(messages.sparkSession, shares, f"{_DATE} date, first_task int, files int")
 
     # The source task is part of the hash so that copies of one message spread as well.
     file = F.pmod(F.hash(*MESSAGE_ID, F.spark_partition_id()), F.col("files"))
-    dealt = messages.join(F.broadcast(one_per_day), date).withColumn("task", F.col("first_task") + file)
-    ordered = dealt.repartitionById(tasks, "task").sortWithinPartitions(date, *MESSAGE_ID)
+    dealt = messages.join(F.broadcast(one_per_day), _DATE).withColumn("task", F.col("first_task") + file)
+    ordered = dealt.repartitionById(tasks, "task").sortWithinPartitions(_DATE, *MESSAGE_ID)
     return ordered.select(*messages.columns)

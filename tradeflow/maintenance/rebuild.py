@@ -1,26 +1,40 @@
-"""Rebuilding whole days of a layer from the layer before. Both jobs can be run again at will."""
+"""Rebuilding whole days of a layer from the layer before. Both jobs can be run again at will.
+
+They redo every day that their input reaches, or only the given `days`.
+"""
+
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tradeflow.feeds import TRADES, Feed
-from tradeflow.functions.columns import all_present
+from tradeflow.functions.columns import named
+from tradeflow.functions.times import on_days
 from tradeflow.operators.payloads import refine
 from tradeflow.sources.warehouse import ByDay, FileTable
 
 
 def backfill_silver(
-    messages: DataFrame, path: str, feed: Feed = TRADES, date_column: str = "trade_date"
+    messages: DataFrame,
+    path: str,
+    feed: Feed = TRADES,
+    date_column: str = "trade_date",
+    days: Collection[date] | None = None,
 ) -> FileTable:
     """Refine archived messages in one batch and store them by the date of the payload's time.
 
-    Every day that the messages reach is replaced, so they must include that day's late arrivals.
-    Rows without a time go under the null date.
+    A day is replaced whole, so the messages must include its late arrivals. Rows without a time go
+    under the null date.
     """
     silver = FileTable(path, feed.silver_schema, ByDay(date_column, feed.time_column))
-    silver.replace_days(refine(messages, feed))
+    silver.replace_days(refine(messages, feed).where(on_days(named(feed.time_column), days)))
     return silver
 
 
-def repair_gold(silver: DataFrame, gold: FileTable, feed: Feed = TRADES) -> None:
+def repair_gold(
+    silver: DataFrame, gold: FileTable, feed: Feed = TRADES, days: Collection[date] | None = None
+) -> None:
     """Replace each warehouse day that silver holds. Rows without a time belong to no day."""
-    gold.replace_days(silver.where(all_present(feed.time_column)))
+    time = named(feed.time_column)
+    gold.replace_days(silver.where(time.isNotNull() & on_days(time, days)))

@@ -1,43 +1,60 @@
-"""Linking texts that are one edit apart."""
+"""Linking texts that are one edit apart, where an edit inserts, deletes or replaces a code point."""
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _DIGEST_BYTES = 12
+_PATTERNS_PER_BATCH = 100_000
 
 
 def one_edit_links(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Links `a`, `b` between the ids of distinct texts that differ in one code point.
+    """Links `a`, `b` between the ids of distinct texts that are one edit apart.
 
-    An edit inserts, deletes or replaces. Not every such pair is listed, but enough to connect them
-    all, which is what `connected_components` needs.
+    Not every such pair is listed, but enough to connect them all for `connected_components`.
 
     Two texts are one edit apart exactly if they share a pattern: the same head and tail around one
     optional code point. Each text is linked to the least text of each of its patterns, so no two
     texts are ever compared. A pattern cannot be shared by more texts than there are code points.
     """
-    patterns_of = F.pandas_udf(_patterns, "array<binary>")
-    members = texts.select(
-        F.col(id_column).alias("a"), F.explode_outer(patterns_of(text_column)).alias("pattern")
-    )
+    texts = texts.select(F.col(id_column).alias("a"), F.col(text_column).alias("text"))
+    members = _sharing_a_half(texts).mapInPandas(_list_patterns, f"a {texts.dtypes[0][1]}, pattern binary")
     links = members.select("a", F.min("a").over(Window.partitionBy("pattern")).alias("b"))
     return links.where(F.col("a") != F.col("b"))
 
 
-def _patterns(texts: pd.Series) -> pd.Series:
-    """Digests of each text's patterns, in time proportional to its length."""
+def _sharing_a_half(texts: DataFrame) -> DataFrame:
+    """The texts that can have a link at all, which spares long, unique ones their many patterns.
+
+    One edit leaves either the first or the last half of the shorter text intact.
+    """
+    halves = [
+        F.xxhash64(F.lit(side), shorter, cut("text", F.floor(shorter / 2)))
+        for shorter in (F.length("text"), F.length("text") - 1)
+        for side, cut in enumerate((F.left, F.right))
+    ]
+    by_half = texts.select("a", F.explode(F.array(*halves)).alias("half"))
+    shared = by_half.groupBy("half").count().where(F.col("count") > 1)
+    return texts.join(by_half.join(shared, "half", "left_semi"), "a", "left_semi")
+
+
+def _list_patterns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    texts = chain.from_iterable(zip(batch["a"], batch["text"]) for batch in batches)
+    members = ((text_id, pattern) for text_id, text in texts for pattern in _patterns(text))
+    while some := list(islice(members, _PATTERNS_PER_BATCH)):
+        yield pd.DataFrame(some, columns=["a", "pattern"])
 
-    def patterns(text: str) -> list[bytes]:
-        heads = list(_running_digests(text))
-        tails = list(_running_digests(text[::-1]))[::-1]
-        around_nothing, around_one = zip(heads, tails), zip(heads, tails[1:])
-        return [head + tail for head, tail in (*around_nothing, *around_one)]
 
-    return texts.map(patterns)
+def _patterns(text: str) -> Iterator[bytes]:
+    """Digests of a text's patterns, in time proportional to its length."""
+    heads = list(_running_digests(text))
+    tails = list(_running_digests(text[::-1]))[::-1]
+    around_nothing, around_one = zip(heads, tails), zip(heads, tails[1:])
+    return (head + tail for head, tail in chain(around_nothing, around_one))
 
 
 def _running_digests(text: str) -> Iterator[bytes]:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tradeflow.functions.times import shifted
 from tradeflow.sources.files import Location
@@ -14,7 +15,7 @@ from tradeflow.streaming.layers import BRONZE, GOLD, LAYERS, SILVER
 
 _LOG_SCHEMA = (
     "layer string, batch_id long, started_at timestamp, input_rows long, duration_ms long, "
-    "write_ms long"
+    "write_ms long, unread_offsets long"
 )
 
 
@@ -33,15 +34,7 @@ class ProgressLog:
                 did_work = "addBatch" in batch.durationMs
                 if did_work and batch.batchId > self._last_batch.get(layer, -1):
                     self._last_batch[layer] = batch.batchId
-                    entry = {
-                        "layer": layer,
-                        "batch_id": batch.batchId,
-                        "started_at": batch.timestamp,
-                        "input_rows": batch.numInputRows,
-                        "duration_ms": batch.durationMs["triggerExecution"],
-                        "write_ms": batch.durationMs["addBatch"],
-                    }
-                    lines.append(json.dumps(entry))
+                    lines.append(json.dumps(_entry(layer, batch)))
         if lines:
             Location(spark, f"{self.path}/{uuid.uuid4().hex}.json").write_text("\n".join(lines))
 
@@ -51,13 +44,14 @@ class ProgressLog:
         return spark.read.json(self.path, _LOG_SCHEMA)
 
 
-def progress_report(batches: DataFrame, topic_rows: int) -> DataFrame:
+def progress_report(batches: DataFrame, topic_rows: int | None = None) -> DataFrame:
     """The recorded batches with their throughput, backlog and end-to-end wait.
 
     `backlog_rows` is what the layer before had ready, and this one had yet to take, when the batch
-    finished; for bronze, what was left of `topic_rows`. `end_to_end_ms` runs from the start of the
-    bronze batch that took this batch's oldest row until this batch finished. Both follow from
-    running row totals, since every layer passes on each row once, batch after batch.
+    finished. For bronze it is the offsets that Kafka reported unread, or else what was left of
+    `topic_rows`. `end_to_end_ms` runs from the start of the bronze batch that took this batch's oldest
+    row until this batch finished. Both follow from running row totals, since every layer passes on
+    each row once, batch after batch; so the log must reach back to the first start.
     """
     so_far = Window.partitionBy("layer").orderBy("batch_id")
     batches = batches.withColumns(
@@ -66,7 +60,8 @@ def progress_report(batches: DataFrame, topic_rows: int) -> DataFrame:
             "total_rows": F.sum("input_rows").over(so_far),
         }
     ).withColumn("first_row", F.col("total_rows") - F.col("input_rows"))
-    ready = F.when(F.col("layer") == BRONZE, topic_rows).otherwise(F.col("ready_rows"))
+    left_in_topic = F.coalesce("unread_offsets", F.lit(topic_rows) - F.col("total_rows"))
+    left_upstream = F.greatest(F.col("ready_rows") - F.col("total_rows"), F.lit(0))
     return _with_entry_time(_with_ready_rows(batches), batches).select(
         "layer",
         "batch_id",
@@ -76,11 +71,33 @@ def progress_report(batches: DataFrame, topic_rows: int) -> DataFrame:
         "duration_ms",
         "write_ms",
         F.try_divide(F.col("input_rows") * 1000, "duration_ms").alias("rows_per_second"),
-        F.greatest(ready - F.col("total_rows"), F.lit(0)).alias("backlog_rows"),
+        F.when(F.col("layer") == BRONZE, left_in_topic).otherwise(left_upstream).alias("backlog_rows"),
         (F.unix_millis("finished_at") - F.unix_millis("entered_at")).alias("end_to_end_ms"),
     )
 
 
+def unread_offsets(source: dict) -> int | None:
+    """From a Kafka source's progress, the offsets it has yet to read. None for any other source."""
+    positions = [source.get(name) or {} for name in ("latestOffset", "endOffset")]
+    if not positions[0] or not all(isinstance(partitions, dict) for partitions in positions[0].values()):
+        return None
+    latest, reached = (sum(sum(ends.values()) for ends in topics.values()) for topics in positions)
+    return latest - reached
+
+
+def _entry(layer: str, batch: StreamingQueryProgress) -> dict:
+    (source,) = json.loads(batch.json)["sources"]
+    return {
+        "layer": layer,
+        "batch_id": batch.batchId,
+        "started_at": batch.timestamp,
+        "input_rows": batch.numInputRows,
+        "duration_ms": batch.durationMs["triggerExecution"],
+        "write_ms": batch.durationMs["addBatch"],
+        "unread_offsets": unread_offsets(source),
+    }
+
+
 def _with_ready_rows(batches: DataFrame) -> DataFrame:
     """Add `ready_rows`: the total that the layer before had reached when the batch finished."""
     next_layer = F.when(F.col("layer") == BRONZE, SILVER).when(F.col("layer") == SILVER, GOLD)
