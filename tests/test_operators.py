@@ -63,7 +63,7 @@ def test_look_back_reaches_across_blocks(spark, dice):
 
 def test_identical_rows_are_spread_over_slices(spark):
     copies = spark.range(8000, numPartitions=8).select((F.col("id") * 0).alias("v"))
-    sizes = [size for _, size in rows(sorted_slices(copies, ["v"], ["v"]).groupBy(SLICE).count())]
+    sizes = [size for _, size in rows(sorted_slices(copies, ["v"]).groupBy(SLICE).count())]
     assert sum(sizes) == 8000 and max(sizes) <= 2000
 
 

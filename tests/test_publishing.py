@@ -88,6 +88,16 @@ def test_any_feed_survives_the_whole_way(spark):
     assert_same_rows(carry_to_warehouse(source, feed), [*expected, (None,) * 4])
 
 
+def test_nested_and_exact_types_pass_through_unchanged(spark):
+    schema = StructType.fromDDL(
+        "site string, sent timestamp, day date, amount decimal(20,4), blob binary, "
+        "labels map<string,int>, parts array<struct<name:string,ok:boolean>>"
+    )
+    record = ("a", at(0), at(0).date(), Decimal("1234567890123456.7891"), b"\xff", [(" k ", 1)], [])
+    records = table(spark, [record, (*record[:-1], [{"name": " n ", "ok": True}, None])], schema)
+    assert_same_rows(carry_to_warehouse(records, Feed(schema, "site", "sent")), records)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_a_hot_key_is_written_by_many_tasks_and_still_in_order(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))

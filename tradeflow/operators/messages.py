@@ -11,6 +11,8 @@ from tradeflow.functions import times
 from tradeflow.functions.columns import is_finite, named, utf8_text
 from tradeflow.operators.ordering import SERIAL, SLICE, sorted_slices
 
+ROUTE = "_route"
+
 # The forms a time can take in a message: seconds with six decimals, or `yyyy-MM-dd HH:mm:ss`.
 EPOCH = "epoch"
 TEXT = "text"
@@ -18,28 +20,41 @@ _TIME_WRITERS = {EPOCH: times.epoch_seconds, TEXT: times.utc_text}
 
 
 def encode_messages(
-    records: DataFrame, key_column: str, order_by: Sequence[str] = (), time_form: str = EPOCH
+    records: DataFrame, key_column: str, time_form: str = EPOCH, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One message per record: `key` and a JSON object as `value`, both UTF-8 bytes.
 
-    Every field is written; nulls and non-finite numbers become JSON null. Times without a zone are
-    taken as UTC. The fields named in `order_by` are kept beside the message, as the struct `order`.
+    The columns in `keep` stay beside the message. All others are written as `publishable` gives them.
     """
     if time_form not in _TIME_WRITERS:
         raise ValueError(f"time_form must be {EPOCH!r} or {TEXT!r}, not {time_form!r}")
-    records = records.select(*(_representable(field).alias(field.name) for field in records.schema))
-    write_time = _TIME_WRITERS[time_form]
+    records, write_time = publishable(records), _TIME_WRITERS[time_form]
     fields = [
         write_time(named(name)).alias(name) if data_type == "timestamp" else named(name)
         for name, data_type in records.dtypes
+        if name not in keep
     ]
     return records.select(
-        named(key_column).cast("string").cast("binary").alias("key"),
+        _key_bytes(key_column).alias("key"),
         F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary").alias("value"),
-        F.struct(*map(named, order_by)).alias("order"),
+        *map(named, keep),
     )
 
 
+def publishable(records: DataFrame) -> DataFrame:
+    """The values as a message states them: non-finite numbers null, times without a zone as UTC."""
+
+    def stated(field: T.StructField) -> Column:
+        column = named(field.name)
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            return F.when(is_finite(column), column).alias(field.name)
+        if isinstance(field.dataType, T.TimestampNTZType):
+            return times.wall_clock_as_utc(column).alias(field.name)
+        return column
+
+    return records.select(*map(stated, records.schema))
+
+
 def written_fields(value: Column, schema: T.StructType, time_form: str = EPOCH) -> Column:
     """A struct of what `encode_messages` wrote into a value, times left as seconds or as text."""
     time_type = T.DecimalType(19, 6) if time_form == EPOCH else T.StringType()
@@ -50,27 +65,27 @@ def written_fields(value: Column, schema: T.StructType, time_form: str = EPOCH)
     return F.from_json(value.cast("string"), T.StructType(fields))
 
 
-def route_by_key(messages: DataFrame, partitions: int, path: str | None = None) -> DataFrame:
-    """Give encoded messages a `partition` by key and a `position` in it, from 0, by their `order`.
+def route_by_key(
+    records: DataFrame, key_column: str, order_by: Sequence[str], partitions: int, path: str | None = None
+) -> DataFrame:
+    """Add the struct `ROUTE`: a `partition` by key, and a `position` in it, from 0, by the order.
 
-    One key may hold much of the table, so no partition is gathered in a task. The messages are
-    sorted across the cluster and stored, under `path` if given; each sorted slice then only needs
-    to know how many messages of its partition the slices before it hold.
+    One key may hold much of the table, so no partition is gathered in a task. The records are sorted
+    across the cluster and stored, under `path` if given; each sorted slice then only needs to know how
+    many records of its partition the slices before it hold.
     """
-    partition = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-    sliced = sorted_slices(
-        messages.withColumn("partition", partition),
-        order_by=["partition", "order"],
-        keep=["key", "value", "partition"],
-        path=path,
-    )
-    earlier = Window.partitionBy("partition").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    messages_before = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0))
+    partition = F.pmod(F.xxhash64(_key_bytes(key_column)), F.lit(partitions)).cast("int")
+    placed = records.withColumn("_partition", partition)
+    sliced = sorted_slices(placed, ["_partition", *order_by], path)
+
+    run = ["_partition", SLICE]
+    earlier = Window.partitionBy("_partition").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    records_before = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0))
     # Slices are ranges of the sort order, so there are fewer runs than partitions plus tasks.
-    runs = sliced.groupBy("partition", SLICE).agg((messages_before - F.min(SERIAL)).alias("shift"))
-    return sliced.join(F.broadcast(runs), ["partition", SLICE]).select(
-        "key", "value", "partition", (F.col(SERIAL) + F.col("shift")).alias("position")
-    )
+    shifts = sliced.groupBy(*run).agg((records_before - F.min(SERIAL)).alias("_shift"))
+    position = F.col(SERIAL) + F.col("_shift")
+    route = F.struct(F.col("_partition").alias("partition"), position.alias("position"))
+    return sliced.join(F.broadcast(shifts), run).select(*map(named, records.columns), route.alias(ROUTE))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -93,10 +108,5 @@ def content_digest() -> Column:
     return F.unhex(F.sha2(F.concat_ws(":", *lengths, *parts), 256))
 
 
-def _representable(field: T.StructField) -> Column:
-    column = named(field.name)
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        return F.when(is_finite(column), column)
-    if isinstance(field.dataType, T.TimestampNTZType):
-        return times.wall_clock_as_utc(column)
-    return column
+def _key_bytes(key_column: str) -> Column:
+    return named(key_column).cast("string").cast("binary")

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.columns import named
 from tradeflow.sources.workspace import stored
 
 SLICE = "_slice"
@@ -71,23 +72,15 @@ def look_back(rows: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
     )
 
 
-def has_group_over(rows: DataFrame, keys: Sequence[str | Column], limit: int) -> bool:
-    """Whether some group has more than `limit` rows, and so must not go into a single window."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
-
-
-def sorted_slices(
-    rows: DataFrame, order_by: Sequence[str], keep: Sequence[str], path: str | None = None
-) -> DataFrame:
+def sorted_slices(rows: DataFrame, order_by: Sequence[str], path: str | None = None) -> DataFrame:
     """Sort rows across the cluster into slices of about equal size, however skewed the order.
 
-    Returns the kept columns with `SLICE`, which rises along the order, and `SERIAL`, which rises
-    by one from row to row within a slice. The cuts come from a sample, so the result is stored,
-    under `path` if given, to be the same for every reader.
+    Adds `SLICE`, which rises along the order, and `SERIAL`, which rises by one from row to row within
+    a slice. The cuts come from a sample, so the result is stored, under `path` if given, to be the
+    same for every reader.
     """
+    order = [named(name) for name in order_by]
     # Rows that tie in the whole order are told apart by the task they come from.
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order_by, "_origin")
-    sliced = spread.sortWithinPartitions(*order_by).select(
-        *keep, F.spark_partition_id().alias(SLICE), F.monotonically_increasing_id().alias(SERIAL)
-    )
-    return stored(sliced, path)
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    numbers = {SLICE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}
+    return stored(spread.drop("_origin").sortWithinPartitions(*order).withColumns(numbers), path)

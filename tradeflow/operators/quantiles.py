@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import any_of, floor_div
-from tradeflow.operators.ordering import MAX_ROWS_PER_WINDOW, SLICE, has_group_over, sorted_slices
+from tradeflow.operators.ordering import MAX_ROWS_PER_WINDOW, SLICE, sorted_slices
 from tradeflow.sources.workspace import lookup_table, stored
 
 # From the number of values in a group to a position among them, counted from 1.
@@ -52,7 +52,7 @@ def values_at_ranks(
     If any group has more than `limit` distinct values, the tally is condensed first.
     """
     tallied = tallied.where(F.col(value).isNotNull()).select(*keys, value, WEIGHT)
-    if has_group_over(tallied, keys, limit):
+    if not tallied.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
         tallied = _condensed(tallied, keys, value, list(ranks.values()))
     picks = [
         F.min(F.when(F.col("_through") >= rank(F.col("_total")), F.col(value))).alias(name)
@@ -67,7 +67,7 @@ def _condensed(tallied: DataFrame, keys: Sequence[str], value: str, ranks: list[
 
     A slice that holds none of the wanted ranks only matters by its weight, so it becomes one row.
     """
-    sliced = sorted_slices(tallied, order_by=[*keys, value], keep=tallied.columns)
+    sliced = sorted_slices(tallied, [*keys, value])
     # Joining on a struct lets null keys match.
     sliced = sliced.withColumn("_run", F.struct(*keys, SLICE))
     runs = sliced.groupBy(*keys, "_run").agg(F.min(value).alias(value), F.sum(WEIGHT).alias(WEIGHT))

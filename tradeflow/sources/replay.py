@@ -15,6 +15,7 @@ from tradeflow.sources.workspace import lookup_table, scratch_folder
 
 DEFAULT_BATCHES = 3
 _MIN_ROWS_PER_FILE = 10_000
+_FILES_PER_CORE = 3
 
 
 class Replay(NamedTuple):
@@ -68,10 +69,10 @@ def deliveries(rows: DataFrame, count: int, path: str) -> Iterator[int]:
 
 
 def _rows_per_file(rows: DataFrame, batches: int) -> int:
-    """A file size that gives every core a share of each batch, unless the files would be tiny."""
+    """A file size that shares each batch evenly among the cores, unless the files would be tiny."""
     rows_per_batch = max(math.ceil(rows.count() / batches), 1)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(rows_per_batch / min(math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE), cores))
+    most_files = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(rows_per_batch / min(math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE), most_files))
 
 
 def _files_per_batch(file_count: int, batches: int) -> int:

@@ -123,12 +123,13 @@ class FolderTopic:
         self.name = name
         self.partitions = partitions
         self.files_per_batch = files_per_batch
+        self._table = FileTable(path, _FOLDER_SCHEMA)
         self._scanned_files: set[str] = set()
         self._last_offsets: dict[tuple[str, int], int] = {}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages in the folder. Restored ones show their old offset as `source_offset`."""
-        return read_folder(spark, self.path, _FOLDER_SCHEMA)
+        return self._table.read(spark)
 
     def subscribe(self, spark: SparkSession, checkpoint: str, starting: str = LATEST) -> DataFrame:
         """A stream of messages. The offsets to skip are settled at the first start and kept."""
@@ -163,7 +164,7 @@ class FolderTopic:
         placed = _with_last_offset(messages, self._ends(messages.sparkSession)).withColumns(
             {"offset": offset, "timestampType": F.lit(_CREATE_TIME)}
         )
-        FileTable(self.path, _FOLDER_SCHEMA).append(placed.sortWithinPartitions(*MESSAGE_ID), load_id)
+        self._table.append(placed.sortWithinPartitions(*MESSAGE_ID), load_id)
 
     def _ends(self, spark: SparkSession) -> list[dict]:
         """The last offset of each partition. Only files not looked at before are scanned."""

@@ -36,7 +36,7 @@ class ByDay(NamedTuple):
 BY_TRADE_DATE = ByDay("trade_date", "timestamp")
 
 
-@dataclass(frozen=True)
+@dataclass
 class FileTable:
     """A plain folder of files that any tool can read, loaded exactly once per `load_id`."""
 
@@ -45,6 +45,7 @@ class FileTable:
     by_day: ByDay | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    _content_checked: bool = field(default=False, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's content, with the date column last if it is stored by day."""
@@ -108,7 +109,9 @@ class FileTable:
         require_columns(self.schema, spark.read.load((table / entry).path, self.format).schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        self._require_matching_content(rows.sparkSession)
+        if not self._content_checked:
+            self._require_matching_content(rows.sparkSession)
+            self._content_checked = True
         rows = project_to(rows, self.schema)
         if self.by_day is None:
             return rows.write.format(self.format).options(**self.options)

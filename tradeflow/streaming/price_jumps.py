@@ -51,6 +51,7 @@ def start_price_jumps(
         .where(all_present(*INSTRUMENT) & all_positive("price"))
         .drop("key")
     )
+    raised = FileTable(alerts, ALERT_SCHEMA)
     last_prices = LiveTable(f"{checkpoint}/last_prices", kept_versions=0)
     last_prices.create(messages.sparkSession, trades.schema)
 
@@ -62,7 +63,7 @@ def start_price_jumps(
             moves = _with_predecessor(distinct, last_prices.read(spark))
             jumps = moves.where(~F.col("ratio").between(*calm_ratios))
             # Alerts go first: until the last prices move on, a repeated batch finds the same ones.
-            FileTable(alerts, ALERT_SCHEMA).append(jumps, load_id)
+            raised.append(jumps, load_id)
             fold_in(last_prices, distinct, _last_trades, load_id)
 
     return load_batches(trades, update, checkpoint, trigger)

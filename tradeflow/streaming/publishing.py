@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from tradeflow.feeds import TRADES, Feed
 from tradeflow.functions.columns import named
-from tradeflow.operators.messages import EPOCH, encode_messages, route_by_key
+from tradeflow.operators.messages import EPOCH, ROUTE, encode_messages, publishable, route_by_key
 from tradeflow.sources.topics import Topic
 from tradeflow.sources.workspace import scratch_folder
 from tradeflow.streaming.jobs import EVERY_30_SECONDS, load_batches
 
+_NESTED = (ArrayType, MapType, StructType, VariantType)
+
 
 def publish(
     records: DataFrame,
@@ -20,19 +23,15 @@ def publish(
 ) -> None:
     """Send one message per record, holding the feed's fields in the types the records have.
 
-    A key's messages ascend by the time column, then by the other fields in order, nulls first.
-    So the order of the input has no bearing on the topic.
+    A key's messages ascend by the time column, then by the other flat fields in order, nulls first.
     """
-    names = feed.schema.names
-    tie_breakers = [name for name in names if name not in (feed.time_column, feed.key_column)]
-    messages = encode_messages(
-        records.select(*map(named, names)),
-        feed.key_column,
-        order_by=[feed.time_column, *tie_breakers],
-        time_form=time_form,
-    )
+    records = publishable(records.select(*map(named, feed.schema.names)))
+    others = [field for field in records.schema if field.name not in (feed.time_column, feed.key_column)]
+    order = [feed.time_column, *(field.name for field in others if not isinstance(field.dataType, _NESTED))]
     with scratch_folder(records.sparkSession) as sorting:
-        topic.send(route_by_key(messages, topic.partitions, sorting), load_id)
+        routed = route_by_key(records, feed.key_column, order, topic.partitions, sorting)
+        messages = encode_messages(routed, feed.key_column, time_form, keep=[ROUTE])
+        topic.send(messages.select("key", "value", f"{ROUTE}.*"), load_id)
 
 
 def start_publisher(

@@ -56,14 +56,16 @@ def start_validated_silver(
     trigger: str = EVERY_30_SECONDS,
 ) -> StreamingQuery:
     """Append each message of a stream to exactly one of the two folders, exactly once."""
-    is_ok = F.col("status") == OK
+    passed, set_aside = accepted_table(silver, feed), quarantine_table(quarantine)
     # Only the quarantine needs raw bytes, so those of good messages are not held in memory.
-    validated = validate(messages, feed).withColumn("value", F.when(~is_ok, F.col("value")))
+    rejection = F.when(F.col("status") != OK, F.struct(*set_aside.schema.names))
+    validated = validate(messages, feed).withColumn("_rejected", rejection)
+    refined = refine_parsed(validated, feed, keep=[*MESSAGE_ID, "_rejected"])
+    is_ok = F.col("_rejected").isNull()
 
     def split(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
-            accepted = refine_parsed(batch.where(is_ok), feed, keep=MESSAGE_ID)
-            accepted_table(silver, feed).append(accepted, load_id)
-            quarantine_table(quarantine).append(batch.where(~is_ok), load_id)
+            passed.append(batch.where(is_ok), load_id)
+            set_aside.append(batch.where(~is_ok).select("_rejected.*"), load_id)
 
-    return load_batches(validated, split, checkpoint, trigger)
+    return load_batches(refined, split, checkpoint, trigger)
