@@ -15,7 +15,7 @@ from tradeflow.feeds import MESSAGE_SCHEMA, TRADE_SCHEMA, TRADES
 
 ODD_VALUES = {
     "id": [None, -1, 2**31 - 1],
-    "symbol": [None, "", "aaa", "AAA\t", "Ａ", "𝄞"],
+    "symbol": [None, "", "aaa", "AAA\t", "AAA\0", "Ａ", "𝄞"],
     "price": [None, 0.0, -2.675, math.nan, math.inf, -math.inf, 1e-6, 1e9],
     "broker": [None, "", "\xa0", "FIRM\n", "Fïrm", "Fïrm", "Fir", "Fi", "F  i", "Other" * 300],
     "quantity": [None, 0.0, -5.0, 0.5, math.nan, math.inf],

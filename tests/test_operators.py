@@ -176,7 +176,8 @@ def test_one_edit_links_connect_exactly_what_edit_distance_does(spark, dice):
 
 @pytest.mark.parametrize("block_size", [3, 100])
 def test_correlations_use_shared_steps_only(spark, dice, block_size):
-    series = {name: {step: dice.random() for step in dice.sample(range(9), 5)} for name in "abcdefghijé"}
+    names = [*"abcdefghijé", "a\0", "a\0b"]
+    series = {name: {step: dice.random() for step in dice.sample(range(9), 5)} for name in names}
     series |= {"flat": dict.fromkeys(range(8), 0.1) | {8: 0.2}, "short": {0: 1.0}}
     expected = []
     for a, b in itertools.combinations(sorted(series), 2):

@@ -33,8 +33,8 @@ def test_venue_gaps_equal_those_of_listing_all_pairs(spark, rows_per_task):
     dice = random.Random(3)
     trades = [
         trade(
-            symbol=dice.choice("AAB"),
-            exchange=dice.choice(["X", "Y", "é", ""]),
+            symbol=dice.choice(["A", "A", "B", "B\0"]),
+            exchange=dice.choice(["X", "X\0", "Y", "é", ""]),
             price=dice.choice([99.0, 100.0, 1e-9, 1e12, dice.uniform(99, 101), dice.uniform(99, 101)]),
             timestamp=at(dice.randrange(-8, 40) / 4, microseconds=dice.randrange(2)),
         )

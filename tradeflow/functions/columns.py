@@ -55,3 +55,8 @@ def floor_div(number: Column, divisor: int) -> Column:
 def utf8_text(data: Column) -> Column:
     """Bytes read as UTF-8. Each invalid sequence becomes U+FFFD instead of failing the job."""
     return F.make_valid_utf8(data.cast("string"))
+
+
+def as_pandas_key(name: str) -> Column:
+    """A text column as bytes, in the same order. pandas groups text only up to its first NUL."""
+    return named(name).cast("binary").alias(name)

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.columns import all_present, floor_div
+from tradeflow.functions.columns import all_present, as_pandas_key, floor_div
 from tradeflow.functions.times import SECOND
 from tradeflow.market.trades import INSTRUMENT, priced_trades
 from tradeflow.sources.workspace import lookup_table, stored
@@ -23,7 +23,7 @@ _VENUE_PAIR = [*INSTRUMENT, "exchange_a", "exchange_b"]
 _CELL = [*INSTRUMENT, "cell"]
 _TILE = [*_CELL, "tile"]
 _SUMS_SCHEMA = (
-    "symbol string, currency string, exchange_a string, exchange_b string, "
+    "symbol binary, currency binary, exchange_a binary, exchange_b binary, "
     "pairs long, a_higher long, gap_sum double, max_gap double"
 )
 
@@ -40,9 +40,10 @@ def cross_venue_gaps(
     cell is split into shards, and every two shards meet in a tile of their own. Tiles are hashed
     into buckets of about `rows_per_task` rows, the unit of work.
     """
+    names = [as_pandas_key(name) for name in (*INSTRUMENT, "exchange")]
     ticks = stored(
         priced_trades(trades.where(all_present("exchange")))
-        .groupBy(*INSTRUMENT, "exchange", F.unix_micros("timestamp").alias("time"), "price")
+        .groupBy(*names, F.unix_micros("timestamp").alias("time"), "price")
         .agg(F.count("*").alias("weight"))
     )
     reach = [floor_div(F.col("time") + step, _WINDOWS_PER_CELL * window) for step in (-window, window)]
@@ -68,7 +69,7 @@ def cross_venue_gaps(
         .groupBy("bucket")
         .applyInPandas(lambda bucket: _sum_bucket(bucket, window), _SUMS_SCHEMA)
     )
-    return sums.groupBy(*_VENUE_PAIR).agg(
+    return sums.groupBy(*(F.col(name).cast("string") for name in _VENUE_PAIR)).agg(
         F.sum("pairs").alias("pairs"),
         F.sum("a_higher").alias("a_higher"),
         (F.sum("gap_sum") / F.sum("pairs")).alias("mean_gap"),

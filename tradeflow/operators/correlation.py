@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.functions.columns import as_pandas_key
 from tradeflow.sources.workspace import stored
 
 SERIES_PER_BLOCK = 256
@@ -17,14 +18,14 @@ def correlate_series(
 ) -> DataFrame:
     """Correlate every two series of a group over the steps they share, if at least `min_common`.
 
-    `points` has one finite `value` per `group`, `series` and `step`. The result has `group`, the
+    `points` has one finite `value` per `group`, `series` name and `step`. The result has `group`, the
     series `a` and `b` with `a` sorting first, `common` and `correlation`, which is null if either
     series is constant over the shared steps. With `at_least`, only such correlations leave a task.
 
     Series are hashed into blocks, and each pair of blocks is one small matrix computation. A join
     on the step would instead produce every pair of series once per step.
     """
-    points = stored(points)
+    points = stored(points.withColumn("series", as_pandas_key("series")))
     largest_group = points.groupBy("group").agg(F.count_distinct("series").alias("n")).agg(F.max("n"))
     blocks = math.ceil((largest_group.first()[0] or 1) / block_size)
 
@@ -36,15 +37,12 @@ def correlate_series(
         }
     ).withColumns({"_left": F.least(own, other), "_right": F.greatest(own, other)})
 
-    types = dict(points.dtypes)
-    schema = (
-        f"group {types['group']}, a {types['series']}, b {types['series']}, "
-        "common long, correlation double"
-    )
+    schema = f"group {dict(points.dtypes)['group']}, a binary, b binary, common long, correlation double"
     pairs = tiled.groupBy("group", "_left", "_right").applyInPandas(
         lambda key, tile: _correlate_tile(tile, *key, min_common, at_least), schema
     )
-    return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+    a, b = F.col("a").cast("string"), F.col("b").cast("string")
+    return pairs.withColumns({"a": F.least(a, b), "b": F.greatest(a, b)})
 
 
 def _correlate_tile(

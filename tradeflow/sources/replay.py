@@ -16,6 +16,7 @@ from tradeflow.sources.workspace import lookup_table, scratch_folder
 DEFAULT_BATCHES = 3
 _MIN_ROWS_PER_FILE = 10_000
 _FILES_PER_CORE = 3
+_MAX_FILES_PER_CORE = 16
 
 
 class Replay(NamedTuple):
@@ -29,18 +30,18 @@ class Replay(NamedTuple):
 def replay_table(
     spark: SparkSession, path: str, schema: StructType, batches: int = DEFAULT_BATCHES
 ) -> Iterator[Replay]:
-    """Offer a Parquet table as a folder that a stream reads in about `batches` micro-batches.
+    """Offer a Parquet table as a folder that a stream reads in `batches` micro-batches, or more.
 
     A table with enough files is followed where it lies. One with fewer is copied into smaller
     files for the length of the block.
     """
     table = spark.read.schema(schema).parquet(path)
     if (file_count := len(table.inputFiles())) >= batches:
-        yield Replay(path, _files_per_batch(file_count, batches))
+        yield Replay(path, _files_per_batch(spark, file_count, batches))
         return
     with scratch_folder(spark) as copy:
         table.write.option("maxRecordsPerFile", _rows_per_file(table, batches)).parquet(copy)
-        yield Replay(copy, _files_per_batch(len(Location(spark, copy).names()), batches))
+        yield Replay(copy, _files_per_batch(spark, len(Location(spark, copy).names()), batches))
 
 
 def in_offset_order(messages: DataFrame, count: int) -> DataFrame:
@@ -75,8 +76,9 @@ def _rows_per_file(rows: DataFrame, batches: int) -> int:
     return math.ceil(rows_per_batch / min(math.ceil(rows_per_batch / _MIN_ROWS_PER_FILE), most_files))
 
 
-def _files_per_batch(file_count: int, batches: int) -> int:
-    """An even share of the files, but not so many that the last batch would be left empty."""
-    even_share = math.ceil(file_count / batches)
-    leaves_enough = even_share * (batches - 1) < file_count
-    return max(even_share if leaves_enough else even_share - 1, 1)
+def _files_per_batch(spark: SparkSession, file_count: int, batches: int) -> int:
+    """An even share of the files that leaves the last batch some and does not swamp the cluster."""
+    share = math.ceil(file_count / batches)
+    if share * (batches - 1) >= file_count:
+        share -= 1
+    return min(max(share, 1), _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
