@@ -32,7 +32,7 @@ from tradeflow.sources.folders import follow_folder, read_folder
 from tradeflow.sources.topics import EARLIEST, LATEST, FolderTopic
 from tradeflow.sources.warehouse import FileTable
 from tradeflow.streaming.jobs import UNTIL_CAUGHT_UP, append_files, wait_for
-from tradeflow.streaming.layers import GOLD, LAYERS, start_bronze, start_gold
+from tradeflow.streaming.layers import BRONZE, GOLD, LAYERS, start_bronze, start_gold
 from tradeflow.streaming.medallion import Medallion
 from tradeflow.streaming.progress import progress_report, unread_offsets
 
@@ -86,6 +86,13 @@ def test_files_that_bronze_never_committed_go_nowhere(spark, medallion):
         FileTable(medallion.bronze, MESSAGE_SCHEMA).append(messages_table(spark, MESSAGES))
 
 
+def test_a_new_checkpoint_on_a_used_folder_is_refused(spark, medallion, tmp_path):
+    arrive(messages_table(spark, MESSAGES), medallion.topic.path)
+    wait_for(medallion.start(spark, BRONZE, UNTIL_CAUGHT_UP))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        replace(medallion, checkpoints=f"{tmp_path}/fresh").catch_up(spark)
+
+
 def test_running_layers_pick_up_new_messages_until_they_are_stopped(spark, medallion):
     with ThreadPoolExecutor(1) as background:
         running = background.submit(medallion.run, spark, "100 milliseconds")

@@ -88,6 +88,12 @@ def test_any_feed_survives_the_whole_way(spark):
     assert_same_rows(carry_to_warehouse(source, feed), [*expected, (None,) * 4])
 
 
+def test_padded_field_names_reach_the_warehouse_stripped(spark):
+    feed = Feed(StructType.fromDDL("site string, sent timestamp, ` level ` double"), "site", "sent")
+    records = table(spark, [("a", at(0), 1.5)], feed.gold_schema)
+    assert dicts(carry_to_warehouse(records, feed)) == [{"site": "a", "sent": at(0), "level": 1.5}]
+
+
 def test_nested_and_exact_types_pass_through_unchanged(spark):
     schema = StructType.fromDDL(
         "site string, sent timestamp, day date, amount decimal(20,4), blob binary, "

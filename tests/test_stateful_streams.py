@@ -70,6 +70,13 @@ def test_a_late_trade_does_not_replace_a_newer_one(spark, job, live):
     assert rows(live.read(spark).select("exchange", "id")) == [("X", 1), ("Y", 4)]
 
 
+def test_a_new_checkpoint_cannot_count_the_input_into_a_table_again(spark, job, live, tmp_path):
+    job(live_views.start_minute_bars, TRADE_SCHEMA, live)(trade())
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job(live_views.start_minute_bars, TRADE_SCHEMA, live, checkpoint=f"{tmp_path}/fresh")()
+    assert rows(live.read(spark).select("trades")) == [(1,)]
+
+
 def test_feed_health_adds_up_across_batches(spark, job, live):
     deliver = job(live_views.start_feed_health, MESSAGE_SCHEMA, live)
     deliver(message(0, payload(timestamp=at(-60))), message(1, None, key=None))

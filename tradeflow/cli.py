@@ -166,7 +166,7 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 def forward(spark: SparkSession, args: Arguments) -> None:
     """Follow silver and publish its rows to a downstream topic."""
     feed = _feed(args)
-    records = follow_folder(spark, args.silver, feed.schema, args.files_per_batch)
+    records = follow_folder(spark, args.silver, feed.gold_schema, args.files_per_batch)
     options = {"feed": feed, "time_form": args.time_form, "trigger": _trigger(args)}
     wait_for(publishing.start_publisher(records, _topic(args), args.checkpoint, **options))
 
@@ -245,8 +245,8 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 def repair(spark: SparkSession, args: Arguments) -> None:
     """In a warehouse table stored by day, replace every day that silver holds."""
     feed = _feed(args)
-    table = FileTable(args.table, feed.schema, ByDay(args.date_column, feed.time_column))
-    rebuild.repair_gold(spark.read.schema(feed.schema).parquet(args.silver), table, feed, args.day)
+    table = FileTable(args.table, feed.gold_schema, ByDay(args.date_column, feed.time_column))
+    rebuild.repair_gold(spark.read.schema(feed.gold_schema).parquet(args.silver), table, feed, args.day)
 
 
 @_command("name", "--data", "--save")
@@ -288,7 +288,7 @@ def _topic(args: Arguments) -> Topic:
 
 def _warehouse(args: Arguments) -> Warehouse:
     by_day = ByDay(args.date_column, args.time_column) if args.by_day else None
-    return warehouse_table(args.format, args.table, _feed(args).schema, dict(args.table_option), by_day)
+    return warehouse_table(args.format, args.table, _feed(args).gold_schema, dict(args.table_option), by_day)
 
 
 def _feed(args: Arguments) -> Feed:

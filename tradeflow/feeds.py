@@ -52,7 +52,7 @@ class Feed:
         schema: The payload's fields. Nothing is ever inferred.
         key_column: The field that keys a published message.
         time_column: The field that orders the messages of a key.
-        rounding: Decimal places to keep, by field.
+        rounding: Decimal places to keep, by column.
         strict_time: Read times as a plain timestamp field in a JSON schema does, which loses
             fractional epoch seconds. Meant for matching tables that were built that way.
     """
@@ -63,10 +63,15 @@ class Feed:
     rounding: Mapping[str, int] = field(default_factory=dict)
     strict_time: bool = False
 
+    @property
+    def gold_schema(self) -> StructType:
+        """The payload's fields as table columns, without white space at the ends of their names."""
+        return StructType([StructField(column.name.strip(), column.dataType) for column in self.schema])
+
     @property
     def silver_schema(self) -> StructType:
-        """The message key as text, followed by the payload's fields."""
-        return StructType([StructField("key", StringType()), *self.schema])
+        """The message key as text, followed by the columns of gold."""
+        return StructType([StructField("key", StringType()), *self.gold_schema])
 
     def widened(self, extra: StructType) -> "Feed":
         """The same feed with more payload fields."""

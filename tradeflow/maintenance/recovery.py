@@ -48,7 +48,7 @@ def recover_fields(messages: DataFrame, feed: Feed = TRADES) -> DataFrame:
         .where(F.col("recovered_fields") > 0)
     )
     recovered = refine_parsed(reread, feed, keep=[*MESSAGE_ID, "recovered_fields"])
-    return recovered.select(*MESSAGE_ID, *map(named, names), "recovered_fields").distinct()
+    return recovered.select(*MESSAGE_ID, *map(named, feed.gold_schema.names), "recovered_fields").distinct()
 
 
 def _value_for(name: str, members: Column) -> Column:

@@ -92,6 +92,8 @@ class LiveTable:
         self, spark: SparkSession, folder: OwnFolder, replaced: Collection[str], load_id: str
     ) -> None:
         version = self._current(spark)
+        if version.load_id is not None and _job_of(version.load_id) != _job_of(load_id):
+            raise ValueError(f"{self.path} is kept by a job with another checkpoint")
         kept = {part: name for part, name in version.parts.items() if part not in replaced}
         written = {name.removeprefix(f"{_PART}="): folder.name for name in folder.names()}
         if overlap := kept.keys() & written.keys():
@@ -124,3 +126,7 @@ class LiveTable:
 
     def _note(self, spark: SparkSession, number: int) -> Location:
         return Location(spark, f"{self.path}/_versions/{number:012d}.json")
+
+
+def _job_of(load_id: str) -> str:
+    return load_id.rpartition("-")[0]

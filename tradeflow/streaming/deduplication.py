@@ -36,7 +36,7 @@ _MAX_OFFSET_RANGES = 32
 def merged_table(path: str, feed: Feed = TRADES) -> FileTable:
     """A warehouse table with one row per message, stored by the date of its record time."""
     identity = [MESSAGE_SCHEMA[name] for name in MESSAGE_ID]
-    schema = StructType([*identity, StructField("record_time", TimestampType()), *feed.schema])
+    schema = StructType([*identity, StructField("record_time", TimestampType()), *feed.gold_schema])
     return FileTable(path, schema, ByDay("record_date", "record_time"))
 
 

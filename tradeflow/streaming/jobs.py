@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeflow.sources.checkpoints import decided_once
+from tradeflow.sources.files import Location
 
 EVERY_30_SECONDS = "30 seconds"
 AS_DATA_ARRIVES = "0 seconds"
@@ -28,8 +29,12 @@ def append_files(
 ) -> StreamingQuery:
     """Append every row exactly once to a Parquet folder, whose readers see whole batches only.
 
-    The folder and the checkpoint belong together: Spark skips batch numbers the folder has seen.
+    Refuses a new checkpoint on a used folder, where Spark would silently skip the first batches.
     """
+    spark = stream.sparkSession
+    has_batches = Location(spark, f"{path}/_spark_metadata").any_name() is not None
+    if has_batches and Location(spark, f"{checkpoint}/offsets").any_name() is None:
+        raise ValueError(f"{path} was written with another checkpoint than {checkpoint}")
     writer = _writer(stream, checkpoint, trigger)
     return writer.format("parquet").partitionBy(*partition_by).start(path)
 
@@ -42,8 +47,8 @@ def load_batches(
 ) -> StreamingQuery:
     """Call `load(batch, load_id)` for each micro-batch.
 
-    A batch that is repeated after a failure comes under the same id. Ids differ between
-    checkpoints, so a target never mistakes another job's batch for one it already has.
+    An id is `JOB-NUMBER`, and a batch that is repeated after a failure comes under the same one. The
+    first part differs between checkpoints, so no target mistakes another job's batch for one it has.
     """
     job_id = decided_once(stream.sparkSession, checkpoint, "job_id", lambda: uuid.uuid4().hex)
     writer = _writer(stream, checkpoint, trigger)

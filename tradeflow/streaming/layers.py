@@ -61,5 +61,5 @@ def start_gold(
 
     A file table gets each row exactly once, a warehouse behind a connector at least once.
     """
-    records = follow_folder(spark, silver, feed.schema, files_per_batch)
+    records = follow_folder(spark, silver, feed.gold_schema, files_per_batch)
     return load_batches(records, warehouse.append, checkpoint, trigger)

@@ -45,7 +45,7 @@ class Medallion:
     @classmethod
     def under(cls, root: str, topic: Topic, feed: Feed = TRADES) -> "Medallion":
         """All layers as Parquet under one folder, reading the topic from its beginning."""
-        gold = FileTable(f"{root}/{GOLD}", feed.schema)
+        gold = FileTable(f"{root}/{GOLD}", feed.gold_schema)
         bronze, silver = f"{root}/{BRONZE}", f"{root}/{SILVER}"
         return cls(topic, bronze, silver, gold, f"{root}/checkpoints", feed, starting=EARLIEST)
 

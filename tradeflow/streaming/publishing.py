@@ -25,7 +25,7 @@ def publish(
 
     A key's messages ascend by the time column, then by the other flat fields in order, nulls first.
     """
-    records = publishable(records.select(*map(named, feed.schema.names)))
+    records = publishable(records.select(*map(named, feed.gold_schema.names)).toDF(*feed.schema.names))
     others = [field for field in records.schema if field.name not in (feed.time_column, feed.key_column)]
     order = [feed.time_column, *(field.name for field in others if not isinstance(field.dataType, _NESTED))]
     with scratch_folder(records.sparkSession) as sorting:
