@@ -13,20 +13,31 @@ from tradeflow.sources.workspace import stored
 
 
 def market_share(trades: DataFrame) -> DataFrame:
-    """Each broker's weekly share of an exchange's volume, its rank, and its share a week earlier."""
-    weekly = (
+    """Each broker's weekly share of an exchange's volume, its rank, and its share a week earlier.
+
+    Every spelling counts as a broker, and those are without number. So it is the distinct volumes
+    that are ranked, and they are stored so that the join back meets the very same sums.
+    """
+    market = ["week_start", "exchange"]
+    weekly = stored(
         trades.where(all_present("exchange", "broker", "timestamp") & all_positive("quantity"))
         .groupBy(week_start(F.col("timestamp")).alias("week_start"), "exchange", "broker")
         .agg(F.count("*").alias("trades"), F.sum("quantity").alias("volume"))
     )
-    rivals = Window.partitionBy("week_start", "exchange")
+    volume, brokers = F.col("volume"), F.count("*")
+    rivals = Window.partitionBy(*market)
+    with_as_much_or_more = F.sum(brokers).over(rivals.orderBy(volume.desc()))
+    standings = weekly.groupBy(*market, "volume").agg(
+        (volume / F.sum(volume * brokers).over(rivals)).alias("share"),
+        (with_as_much_or_more - brokers + 1).cast("int").alias("volume_rank"),
+    )
     history = Window.partitionBy("exchange", "broker").orderBy(F.unix_date("week_start"))
-    return weekly.withColumns(
-        {
-            "share": F.col("volume") / F.sum("volume").over(rivals),
-            "volume_rank": F.rank().over(rivals.orderBy(F.desc("volume"))),
-        }
-    ).withColumn("previous_share", F.max("share").over(history.rangeBetween(-7, -7)))
+    return weekly.join(standings, [*market, "volume"]).select(
+        *weekly.columns,
+        "share",
+        "volume_rank",
+        F.max("share").over(history.rangeBetween(-7, -7)).alias("previous_share"),
+    )
 
 
 def price_against_vwap(trades: DataFrame) -> DataFrame:
@@ -34,7 +45,7 @@ def price_against_vwap(trades: DataFrame) -> DataFrame:
 
     A `price_ratio` above 1 means higher prices than the market's.
     """
-    per_day = (
+    per_day = stored(
         priced_trades(trades)
         .groupBy(*INSTRUMENT_DAY, "broker")
         .agg(
@@ -43,10 +54,10 @@ def price_against_vwap(trades: DataFrame) -> DataFrame:
             F.sum("notional").alias("notional"),
         )
     )
-    all_brokers = Window.partitionBy(*INSTRUMENT_DAY)
-    vwap = F.sum("notional").over(all_brokers) / F.sum("volume").over(all_brokers)
+    vwaps = per_day.groupBy(*INSTRUMENT_DAY).agg((F.sum("notional") / F.sum("volume")).alias("vwap"))
     return (
-        per_day.withColumn("benchmark_notional", vwap * F.col("volume"))
+        per_day.join(vwaps, list(INSTRUMENT_DAY))
+        .withColumn("benchmark_notional", F.col("vwap") * F.col("volume"))
         .groupBy("broker", "currency")
         .agg(*(F.sum(name).alias(name) for name in ("trades", "notional", "benchmark_notional")))
         .withColumn("price_ratio", F.try_divide("notional", "benchmark_notional"))
