@@ -12,6 +12,7 @@ from tradeflow.feeds import TRADE_COLUMNS
 from tradeflow.models.anomalies import anomaly_scores
 from tradeflow.models.bad_trades import score_reviews
 from tradeflow.models.forecast import forecast_week
+from tradeflow.models.market_context import with_price_deviation
 from tradeflow.models.segments import broker_segments
 from tradeflow.plans import models
 from tradeflow.sources.tables import read_table
@@ -120,6 +121,16 @@ def test_reviews_get_a_score_even_if_there_is_nothing_to_learn_from(spark):
     assert rows(score_reviews(reviews, trades, at(0)).select("score")) == [(0.5,)] * 3
 
 
+def test_the_same_move_deviates_less_on_a_turbulent_day(spark):
+    calm = [trade(symbol="CALM")] * 9
+    turbulent = [trade(symbol="WILD", price=price) for price in (70.0, 100.0, 130.0)] * 3
+    judged = trades_table(spark, [trade(symbol=symbol, price=120.0) for symbol in ("CALM", "WILD", "NEW")])
+    in_context = with_price_deviation(judged, trades_table(spark, calm + turbulent))
+    deviation = dict(rows(in_context.select("symbol", "price_deviation")))
+    assert deviation["CALM"] == pytest.approx(math.log(1.2), abs=0.001)
+    assert 0 < deviation["WILD"] < 0.01 and deviation["NEW"] is None
+
+
 def test_each_kind_of_anomaly_stands_out_with_its_reason(spark):
     day_firm = [trade(id=0, timestamp=at(hours=12))] * 500
     night_firm = [trade(id=0, broker="Night", exchange="Y", quantity=900.0)] * 500

@@ -15,6 +15,7 @@ from tradeflow.sources.workspace import stored
 # Each signal enters the model as a row of ramps between these knots. That lets a linear model find
 # the point at which a deviation stops being ordinary, while wild values cannot dominate it.
 PRICE_DEVIATION_KNOTS = (0.02, 0.04, 0.08, 0.16, 0.5)
+TURBULENCE_KNOTS = (1.0, 4.0, 8.0)
 SIZE_DEVIATION_KNOTS = (1.0, 2.0, 3.0, 4.0)
 LOG_QUANTITY_KNOTS = (3.0, 5.0, 7.0, 9.0)
 
@@ -51,6 +52,7 @@ def score_reviews(reviews: DataFrame, market: DataFrame, cutoff: datetime) -> Da
 def _features() -> Column:
     return F.array(
         *_ramps(F.abs("price_deviation"), PRICE_DEVIATION_KNOTS),
+        *_ramps(F.col("turbulence"), TURBULENCE_KNOTS),
         *_ramps(F.abs("size_deviation"), SIZE_DEVIATION_KNOTS),
         *_ramps(F.when(all_positive("quantity"), F.log("quantity")), LOG_QUANTITY_KNOTS),
         F.col("price_deviation").isNull().cast("double"),

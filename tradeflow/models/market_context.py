@@ -8,39 +8,51 @@ from tradeflow.functions.times import utc_date
 from tradeflow.market.trades import INSTRUMENT, INSTRUMENT_DAY, priced_trades
 from tradeflow.sources.workspace import lookup_table
 
-# Log prices are rounded to a tenth of a per cent, which bounds the values a median has to hold.
-_PRICE_PLACES = 3
-# With fewer trades than this, a day's median may be the very trade that is being judged.
-_MIN_DAY_TRADES = 3
+# Log prices are counted in whole steps of this size, which bounds the values a median has to hold.
+_PRICE_STEP = 0.001
+# With fewer trades than these, a day's median or quartile may be the very trade that is being judged.
+_TRADES_FOR_MEDIAN, _TRADES_FOR_QUARTILES = 3, 8
 _NEARBY_DAYS = 2
+# The distance between the quartiles of the log price up to which a day counts as calm.
+_CALM_SPREAD = 0.03
 _PRIOR_TRADES = 5
 
 
 def with_price_deviation(trades: DataFrame, market: DataFrame) -> DataFrame:
     """Add `price_deviation`: the log of each trade's price over the usual price in `market`.
 
-    The usual price is the instrument's median that day, or on a thin day the median over the
-    nearest trading days. The deviation is null if either price is lacking.
+    The usual price is the instrument's median that day, or on a thin day the median over the nearest
+    trading days. The deviation is divided by the day's `turbulence`, which is added too, and is null if
+    either price is lacking.
     """
-    log_price = F.round(F.log("price") * 10**_PRICE_PLACES).cast("long")
+    deviation = F.when(all_positive("price"), (F.log("price") - F.col("usual")) / F.col("turbulence"))
+    return (
+        trades.withColumn("trade_date", utc_date(F.col("timestamp")))
+        .join(lookup_table(_usual_prices(market)), list(INSTRUMENT_DAY), "left")
+        .select(*trades.columns, deviation.alias("price_deviation"), "turbulence")
+    )
+
+
+def _usual_prices(market: DataFrame) -> DataFrame:
+    """Per instrument and day: the `usual` log price, and a `turbulence` that is 1 on a calm day."""
+    level = (F.rint(F.log("price") / _PRICE_STEP) * _PRICE_STEP).alias("level")
+    quartiles = F.percentile("level", [0.25, 0.5, 0.75], F.col("count"))
     days = (
         priced_trades(market)
-        .groupBy(*INSTRUMENT_DAY, log_price.alias("level"))
+        .groupBy(*INSTRUMENT_DAY, level)
         .count()
         .groupBy(*INSTRUMENT_DAY)
-        .agg(F.percentile("level", 0.5, F.col("count")).alias("level"), F.sum("count").alias("trades"))
-    )
-    nearby = Window.partitionBy(*INSTRUMENT).orderBy("trade_date").rowsBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
-    nearby_level = F.percentile("level", 0.5, F.col("trades")).over(nearby)
-    level = F.when(F.col("trades") >= _MIN_DAY_TRADES, F.col("level")).otherwise(nearby_level)
-    usual = lookup_table(days.select(*INSTRUMENT_DAY, (level / 10**_PRICE_PLACES).alias("usual")))
-
-    deviation = F.when(all_positive("price"), F.log("price") - F.col("usual"))
-    return (
-        trades.withColumn("trade_date", utc_date(F.col("timestamp")))
-        .join(usual, list(INSTRUMENT_DAY), "left")
-        .select(*trades.columns, deviation.alias("price_deviation"))
+        .agg(
+            quartiles[1].alias("median"),
+            (quartiles[2] - quartiles[0]).alias("spread"),
+            F.sum("count").alias("trades"),
+        )
     )
+    count, history = F.col("trades"), Window.partitionBy(*INSTRUMENT).orderBy("trade_date")
+    nearby_median = F.percentile("median", 0.5, count).over(history.rowsBetween(-_NEARBY_DAYS, _NEARBY_DAYS))
+    usual = F.when(count >= _TRADES_FOR_MEDIAN, F.col("median")).otherwise(nearby_median)
+    turbulence = F.greatest(F.when(count >= _TRADES_FOR_QUARTILES, F.col("spread") / _CALM_SPREAD), F.lit(1))
+    return days.select(*INSTRUMENT_DAY, usual.alias("usual"), turbulence.alias("turbulence"))
 
 
 def with_size_deviation(trades: DataFrame, market: DataFrame) -> DataFrame:
