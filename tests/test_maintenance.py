@@ -72,6 +72,13 @@ def test_compaction_notices_lost_rows(spark, tmp_path, monkeypatch):
         archive.compact_archive(spark, f"{tmp_path}/bronze", f"{tmp_path}/compacted")
 
 
+def test_compaction_does_not_replace_days_of_another_table(spark, tmp_path):
+    arrive(messages_table(spark, [message(0)]), tmp_path / "bronze")
+    arrive(trades_table(spark, [trade()]), tmp_path / "other" / "record_date=2025-03-03")
+    with pytest.raises(ValueError, match="do not fit"):
+        archive.compact_archive(spark, f"{tmp_path}/bronze", f"{tmp_path}/other")
+
+
 @pytest.mark.parametrize("target", ["bronze/", "bronze/compacted", ""])
 def test_compaction_keeps_away_from_the_live_archive(spark, tmp_path, target):
     with pytest.raises(ValueError, match="apart"):

@@ -41,8 +41,7 @@ def compact_archive(
         return compacted
 
     rows_per_file = max(file_bytes * archived.count() // Location(spark, bronze).size(), 1)
-    writer = _one_task_per_file(messages, expected, rows_per_file).write.partitionBy(_DATE)
-    writer.save(target, "parquet", mode="overwrite", partitionOverwriteMode="dynamic")
+    compacted.replace_days(messages, lambda dated: _one_task_per_file(dated, expected, rows_per_file))
 
     written = _rows_per_day(compacted.read_days(spark, expected))
     if faulty := sorted(day for day in expected if written.get(day) != expected[day]):
@@ -69,6 +68,7 @@ def with_position(messages: DataFrame, keys: Sequence[str] = TOPIC_PARTITION) ->
 
 
 def _rows_per_day(messages: DataFrame) -> dict[str, int]:
+    """The calendar bounds the size of this, and of the table that is broadcast from it."""
     return dict(messages.groupBy(_DATE).count().select(F.col(_DATE).cast("string"), "count").collect())
 
 

@@ -35,10 +35,6 @@ def cross_venue_gaps(
 
     A pair's gap is the difference of its prices over the lower one. `a_higher` counts the pairs
     that were dearer on `exchange_a`, the exchange that sorts first.
-
-    Time is cut into cells, each of which also gets the trades within reach of its edges. A crowded
-    cell is split into shards, and every two shards meet in a tile of their own. Tiles are hashed
-    into buckets of about `rows_per_task` rows, the unit of work.
     """
     names = [as_pandas_key(name) for name in (*INSTRUMENT, "exchange")]
     ticks = stored(
@@ -46,6 +42,23 @@ def cross_venue_gaps(
         .groupBy(*names, F.unix_micros("timestamp").alias("time"), "price")
         .agg(F.count("*").alias("weight"))
     )
+    buckets = _in_buckets(ticks, window, rows_per_task).groupBy("bucket")
+    sums = buckets.applyInPandas(lambda bucket: _sum_bucket(bucket, window), _SUMS_SCHEMA)
+    return sums.groupBy(*(F.col(name).cast("string") for name in _VENUE_PAIR)).agg(
+        F.sum("pairs").alias("pairs"),
+        F.sum("a_higher").alias("a_higher"),
+        (F.sum("gap_sum") / F.sum("pairs")).alias("mean_gap"),
+        F.max("max_gap").alias("max_gap"),
+    )
+
+
+def _in_buckets(ticks: DataFrame, window: int, rows_per_task: int) -> DataFrame:
+    """Bring every two trades that could form a pair into one task, without making any task large.
+
+    Time is cut into cells, each of which also gets the trades within reach of its edges. A crowded
+    cell is split into shards, and every two shards meet in a tile of their own. Tiles are hashed
+    into buckets of about `rows_per_task` rows, the unit of work.
+    """
     reach = [floor_div(F.col("time") + step, _WINDOWS_PER_CELL * window) for step in (-window, window)]
     in_cells = ticks.withColumn("cell", F.explode(F.sequence(*reach)))
     crowded = lookup_table(
@@ -54,11 +67,11 @@ def cross_venue_gaps(
         .where(F.col("shards") > 1)
     )
     crowded_tiles = crowded.agg(F.sum(F.col("shards") * F.col("shards"))).first()[0] or 0
-    cores = trades.sparkSession.sparkContext.defaultParallelism
+    cores = ticks.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(in_cells.count() / rows_per_task) + crowded_tiles, cores)
 
     shards = F.coalesce("shards", F.lit(1))
-    sums = (
+    return (
         in_cells.join(crowded, _CELL, "left")
         .withColumn("shard", F.pmod(F.xxhash64("exchange", "time", "price"), shards))
         .withColumn("meets", F.explode(F.sequence(F.lit(0), shards - 1)))
@@ -66,14 +79,6 @@ def cross_venue_gaps(
         .withColumn("bucket", F.pmod(F.xxhash64(*_TILE), F.lit(buckets)).cast("int"))
         .drop("shards")
         .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInPandas(lambda bucket: _sum_bucket(bucket, window), _SUMS_SCHEMA)
-    )
-    return sums.groupBy(*(F.col(name).cast("string") for name in _VENUE_PAIR)).agg(
-        F.sum("pairs").alias("pairs"),
-        F.sum("a_higher").alias("a_higher"),
-        (F.sum("gap_sum") / F.sum("pairs")).alias("mean_gap"),
-        F.max("max_gap").alias("max_gap"),
     )
 
 

@@ -22,30 +22,15 @@ def as_of_join(
     They join on key and `period`, which should span only a few quotes, to a table that holds each
     period's own quotes and the one carried into it from however long ago.
     """
-    quote_columns = [name for name in quotes.columns if name != key]
     events = events.withColumn("_period", period_number(F.col(event_time), period))
     issued = quotes.where(all_present(key, quote_time)).select(
         key,
         period_number(F.col(quote_time), period).alias("_period"),
         F.col(quote_time).alias("_from"),
-        F.struct(*quote_columns).alias("_quote"),
-    )
-
-    earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        events.select(key, "_period")
-        .distinct()
-        .unionByName(issued, allowMissingColumns=True)
-        .groupBy(key, "_period")
-        .agg(F.max_by("_quote", "_from").alias("_closing"))
-        .select(key, "_period", F.last("_closing", ignorenulls=True).over(earlier).alias("_quote"))
-    )
-    next_start = F.lead("_from").over(Window.partitionBy(key, "_period").orderBy("_from"))
-    in_force = lookup_table(
-        issued.unionByName(carried, allowMissingColumns=True)
-        .withColumn("_until", next_start)
-        .withColumnsRenamed({key: "_quote_key", "_period": "_quote_period"})
+        F.struct(*quotes.drop(key).columns).alias("_quote"),
     )
+    terms = _terms_in_force(issued, events.select(key, "_period").distinct(), key)
+    in_force = lookup_table(terms.withColumnsRenamed({key: "_quote_key", "_period": "_quote_period"}))
 
     time, start, end = F.col(event_time), F.col("_from"), F.col("_until")
     matches = [
@@ -55,3 +40,16 @@ def as_of_join(
         end.isNull() | (time < end),
     ]
     return events.join(in_force, matches, "left").select(*events.columns, "_quote.*").drop("_period")
+
+
+def _terms_in_force(issued: DataFrame, needed_periods: DataFrame, key: str) -> DataFrame:
+    """Per key and period, each `_quote` with `_from` and `_until`, null at the period's edges."""
+    earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        needed_periods.unionByName(issued, allowMissingColumns=True)
+        .groupBy(key, "_period")
+        .agg(F.max_by("_quote", "_from").alias("_closing"))
+        .select(key, "_period", F.last("_closing", ignorenulls=True).over(earlier).alias("_quote"))
+    )
+    next_start = F.lead("_from").over(Window.partitionBy(key, "_period").orderBy("_from"))
+    return issued.unionByName(carried, allowMissingColumns=True).withColumn("_until", next_start)

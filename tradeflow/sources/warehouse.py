@@ -1,6 +1,6 @@
 """Tables that batches are loaded into: folders of files, or a warehouse behind a connector."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
@@ -15,6 +15,9 @@ from tradeflow.sources.folders import no_rows
 
 FILE_FORMATS = ("parquet", "orc")
 
+# Deals rows, which have their date column by then, out to the tasks that write them.
+Arrange = Callable[[DataFrame], DataFrame]
+
 
 class Warehouse(Protocol):
     """A table that takes batches of rows."""
@@ -79,10 +82,10 @@ class FileTable:
         staging.move_data_into(table)
         staging.remove()
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_days(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
         """Replace every day on which there are new rows. Other days' files are not touched."""
         self._require_days()
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        self._writer(rows, arrange).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def _require_days(self) -> None:
         if self.by_day is None:
@@ -108,7 +111,7 @@ class FileTable:
             raise ValueError(f"{self.path} is stored by {entry.partition('=')[0]}")
         require_columns(self.schema, spark.read.load((table / entry).path, self.format).schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, arrange: Arrange | None = None) -> DataFrameWriter:
         if not self._content_checked:
             self._require_matching_content(rows.sparkSession)
             self._content_checked = True
@@ -118,8 +121,8 @@ class FileTable:
         date_column, time_column = self.by_day
         dated = rows.withColumn(date_column, utc_date(named(time_column)))
         # Rebalancing gives a small day one file and spreads a large one over many tasks.
-        writer = dated.hint("rebalance", date_column).write.partitionBy(date_column)
-        return writer.format(self.format).options(**self.options)
+        arranged = arrange(dated) if arrange else dated.hint("rebalance", date_column)
+        return arranged.write.partitionBy(date_column).format(self.format).options(**self.options)
 
 
 @dataclass(frozen=True)
