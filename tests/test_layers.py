@@ -1,5 +1,7 @@
 """The three layers through stops, restarts and failures. The broken payloads are made up."""
 
+import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -86,6 +88,27 @@ def test_files_that_bronze_never_committed_go_nowhere(spark, medallion):
         FileTable(medallion.bronze, MESSAGE_SCHEMA).append(messages_table(spark, MESSAGES))
 
 
+def test_a_file_is_archived_however_old_its_modification_time(spark, medallion, tmp_path):
+    arrive(messages_table(spark, MESSAGES), medallion.topic.path)
+    wait_for(medallion.start(spark, BRONZE, UNTIL_CAUGHT_UP))
+    (recent,) = (tmp_path / "topic").glob("part-*")
+    restored = shutil.copy(recent, tmp_path / "topic" / "restored.parquet")
+    os.utime(restored, (1, 1))
+    wait_for(medallion.start(spark, BRONZE, UNTIL_CAUGHT_UP))
+    assert spark.read.parquet(medallion.bronze).count() == 2 * len(MESSAGES)
+
+
+def test_gold_takes_over_the_checkpoint_of_a_plain_spark_job(spark, tmp_path):
+    silver, gold, checkpoint = (f"{tmp_path}/{name}" for name in ("silver", "gold", "checkpoint"))
+    arrive(trades_table(spark, [trade(id=1)]), silver)
+    plain = spark.readStream.schema(TRADE_SCHEMA).parquet(silver).writeStream.trigger(availableNow=True)
+    plain = plain.foreachBatch(lambda batch, _: batch.write.parquet(gold, mode="append"))
+    wait_for(plain.start(checkpointLocation=checkpoint))
+    arrive(trades_table(spark, [trade(id=2)]), silver)
+    wait_for(start_gold(spark, silver, FileTable(gold, TRADE_SCHEMA), checkpoint, trigger=UNTIL_CAUGHT_UP))
+    assert rows(spark.read.parquet(gold).select("id")) == [(1,), (2,)]
+
+
 def test_a_new_checkpoint_on_a_used_folder_is_refused(spark, medallion, tmp_path):
     arrive(messages_table(spark, MESSAGES), medallion.topic.path)
     wait_for(medallion.start(spark, BRONZE, UNTIL_CAUGHT_UP))

@@ -28,7 +28,8 @@ def follow_folder(
     folder = Location(spark, path)
     if not folder.exists():
         folder.make_folder()
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a new file that was modified a week before the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
