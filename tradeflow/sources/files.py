@@ -2,10 +2,13 @@
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 _HIDDEN_PREFIXES = ("_", ".")
+# A rename is a slow remote call on an object store, and a large batch has thousands of files.
+_PARALLEL_MOVES = 32
 
 
 class Location:
@@ -39,11 +42,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder that Spark's readers do not hide."""
-        return sorted(self._visible_names())
+        return sorted(name for name, _ in self._visible_entries())
 
     def any_name(self) -> str | None:
         """One of `names`, without fetching the others."""
-        return next(self._visible_names(), None)
+        return next((name for name, _ in self._visible_entries()), None)
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob, without fetching the others."""
@@ -78,21 +81,28 @@ class Location:
 
         After an interruption, calling it again moves the files that are left.
         """
+
+        def move(name: str) -> None:
+            if not (moved := target / f"{prefix}{name}").exists():
+                (self / name).move_to(moved)
+
         target.make_folder()
-        for name in self.names():
-            entry = self / name
-            if self._fs.getFileStatus(entry._hadoop_path).isDirectory():
-                entry.move_data_into(target / name, prefix)
-            elif not (moved := target / f"{prefix}{name}").exists():
-                entry.move_to(moved)
-
-    def _visible_names(self) -> Iterator[str]:
+        entries = list(self._visible_entries())
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(move, [name for name, is_folder in entries if not is_folder]))
+        for name, is_folder in entries:
+            if is_folder:
+                (self / name).move_data_into(target / name, prefix)
+
+    def _visible_entries(self) -> Iterator[tuple[str, bool]]:
+        """Each name that is not hidden, and whether it is a folder."""
         if not self.exists():
             return
         entries = self._fs.listStatusIterator(self._hadoop_path)
         while entries.hasNext():
-            if not (name := entries.next().getPath().getName()).startswith(_HIDDEN_PREFIXES):
-                yield name
+            entry = entries.next()
+            if not (name := entry.getPath().getName()).startswith(_HIDDEN_PREFIXES):
+                yield name, entry.isDirectory()
 
 
 class OwnFolder(Location):
