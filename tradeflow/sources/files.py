@@ -77,22 +77,21 @@ class Location:
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def move_data_into(self, target: "Location", prefix: str = "") -> None:
-        """Move this folder's data files to the same places under `target`, prefixing their names.
+        """Move what this folder holds into `target` under prefixed names, merging subfolders.
 
-        After an interruption, calling it again moves the files that are left.
+        After an interruption, calling it again moves what is left.
         """
 
-        def move(name: str) -> None:
+        def move_if_free(name: str) -> None:
             if not (moved := target / f"{prefix}{name}").exists():
                 (self / name).move_to(moved)
 
         target.make_folder()
-        entries = list(self._visible_entries())
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(move, [name for name, is_folder in entries if not is_folder]))
-        for name, is_folder in entries:
+            list(pool.map(move_if_free, self.names()))
+        for name, is_folder in list(self._visible_entries()):
             if is_folder:
-                (self / name).move_data_into(target / name, prefix)
+                (self / name).move_data_into(target / f"{prefix}{name}")
 
     def _visible_entries(self) -> Iterator[tuple[str, bool]]:
         """Each name that is not hidden, and whether it is a folder."""

@@ -64,21 +64,20 @@ class FileTable:
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add the rows, leaving those already there untouched.
 
-        A batch with a `load_id` is written to a hidden folder, which is noted down under that id, and
-        its files are then moved into the table. If it comes again, only those still left are moved.
+        They are written to a new hidden folder and then moved in, because Spark's own append would also
+        commit what a killed writer has left behind. The folder is noted down under the `load_id`, so a
+        batch that comes again only moves the files that are still there.
         """
         spark = rows.sparkSession
-        if load_id is None:
-            self._writer(rows).mode("append").save(self.path)
-            return
         table = Location(spark, self.path)
-        note = table / f"_loads/{load_id}"
-        if note.exists():
+        note = None if load_id is None else table / f"_loads/{load_id}"
+        if note and note.exists():
             (table / f"_staging/{note.read_text()}").move_data_into(table)
             return
         staging = OwnFolder(spark, f"{self.path}/_staging", "load")
         self._writer(rows).save(staging.path)
-        note.write_text(staging.name)
+        if note:
+            note.write_text(staging.name)
         staging.move_data_into(table)
         staging.remove()
 
@@ -109,7 +108,8 @@ class FileTable:
             raise ValueError(f"{self.path} is not stored by {self.by_day.date_column}")
         if not self.by_day and "=" in entry:
             raise ValueError(f"{self.path} is stored by {entry.partition('=')[0]}")
-        require_columns(self.schema, spark.read.load((table / entry).path, self.format).schema)
+        if (sample := table / entry).size() > 0:
+            require_columns(self.schema, spark.read.load(sample.path, self.format).schema)
 
     def _writer(self, rows: DataFrame, arrange: Arrange | None = None) -> DataFrameWriter:
         if not self._content_checked:
