@@ -1,0 +1,19 @@
+"""Joining rows to their groups when one group may hold a large part of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_HOT_GROUPS = 10_000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Add to each row the columns of its group. Both sides are read more than once.
+
+    `groups` has one short row per `key`, and `size` is its number of rows. At most `MAX_HOT_GROUPS`
+    groups can each hold more than that fraction of the total, so they are broadcast and their rows
+    stay where they are. The other rows are shuffled, and none of their keys can crowd a task.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    hot = groups.where(F.col(size) > max(1, total // MAX_HOT_GROUPS))
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(groups, key))
