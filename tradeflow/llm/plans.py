@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.exact_dedup import DigestIndex, find_exact_copies
 from tradeflow.llm.mixing import Mix, plan_mix, weights_in_turn
+from tradeflow.llm.multi_index import build_index
+from tradeflow.llm.neighbours import candidates_for_recall, nearest_neighbours
 from tradeflow.llm.packing import pack_documents
 from tradeflow.llm.secret_scan import SPELLINGS, find_secrets
+from tradeflow.llm.simhash import find_near_copies
+from tradeflow.llm.substring_dedup import remove_repeated_passages
+from tradeflow.llm.token_files import tokenizer_file, write_tokens
+from tradeflow.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from tradeflow.llm.url_filter import Rule, judge_urls, url_parts
 from tradeflow.sources.tables import read_table
 from tradeflow.sources.workspace import lookup_table, new_folder
@@ -28,6 +34,17 @@ def standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, weights_in_turn(3, 1, 2), size_factor=1.5, max_epochs=2)
 
 
+def is_held_out() -> Column:
+    """True for the third of the `doc_id`s whose labels are kept for testing. False for null."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
+def standard_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a data folder, learned from the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of each document, and the shards that they go to."""
     mix = standard_mix(read_table(spark, data_dir, "documents"))
@@ -87,3 +104,44 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_exact_copies(read_table(spark, data_dir, "documents"), index)
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return found.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as bit-packed token files; each one's place, length and checksum in them."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json")
+    written = write_tokens(docs, new_folder(spark, "tokens"), tokenizer, end_id=2).documents()
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return written.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and where its offending sentences are."""
+    model = standard_toxicity_model(spark, data_dir)
+    spans = F.transform("offending", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return score_toxicity(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(spans, ",").alias("offending"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to runs of 13 in earlier ones, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=13).documents
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that steps of up to 3 bits lead to."""
+    found = find_near_copies(read_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return found.select("doc_id", fingerprint, "component_id")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:
+    """The `k` nearest of all embeddings, for each whose id is divisible by `every`."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index, queries = build_index(vectors), vectors.where(F.col("vec_id") % every == 0)
+    return nearest_neighbours(index, queries, k, candidates_for_recall(index, queries, k))
