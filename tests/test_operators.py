@@ -141,8 +141,7 @@ def test_exponential_averages_carry_over_arrow_batches(spark, dice):
         assert_same_rows(exponential_averages(series, ["k"], "step", "v", mean=0.25), expected)
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_components_follow_long_chains_within_each_graph(spark, dice, limit):
+def test_components_follow_long_chains_within_each_graph(spark, dice):
     chain = dice.sample(range(100, 124), 24)
     graphs = {
         "chain": list(itertools.pairwise(chain)),
@@ -150,7 +149,7 @@ def test_components_follow_long_chains_within_each_graph(spark, dice, limit):
     }
     records = [(g, *link) for g, links in graphs.items() for link in links]
     assert_same_rows(
-        connected_components(table(spark, records, "g string, a int, b int"), ["g"], limit),
+        connected_components(table(spark, records, "g string, a int, b int"), ["g"]),
         [(g, *pair) for g, links in graphs.items() for pair in components_by_hand(links).items()],
     )
 

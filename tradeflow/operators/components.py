@@ -2,34 +2,24 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.sources.workspace import stored
 
-MAX_LINKS_PER_TASK = 100_000
 
-
-def connected_components(
-    links: DataFrame, keys: Sequence[str] = (), limit: int = MAX_LINKS_PER_TASK
-) -> DataFrame:
+def connected_components(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Map each linked `node` to its `component`, named by the least node in it.
 
     `links` has the columns `a` and `b`; every value of `keys` is a graph of its own.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which need few passes even for long chains. At most `limit`
-    links are not worth the passes and are merged directly.
+    MapReduce and Beyond" (2014), which need few passes even for long chains.
     """
     low, high = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
     edges = stored(links.where(F.col("a") != F.col("b")).select(*keys, high, low).distinct())
-    if edges.count() <= limit:
-        graphs = edges.groupBy(*keys) if keys else edges.groupBy(F.lit("all").alias("_graph"))
-        edges = graphs.applyInPandas(_merge_directly, edges.schema)
-    else:
-        while not _forms_stars(edges, keys):
-            edges = stored(_small_star(stored(_large_star(edges, keys)), keys))
+    while not _forms_stars(edges, keys):
+        edges = stored(_small_star(stored(_large_star(edges, keys)), keys))
     node = F.explode(F.array("high", "low")).alias("node")
     return edges.select(*keys, node, F.col("low").alias("component")).distinct()
 
@@ -54,20 +44,3 @@ def _forms_stars(edges: DataFrame, keys: Sequence[str]) -> bool:
     ends = edges.select(*keys, F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy(*keys, "node").agg(F.count("*").alias("all"), F.sum("is_high").alias("down"))
     return degrees.where((F.col("down") > 0) & (F.col("all") > 1)).isEmpty()
-
-
-def _merge_directly(edges: pd.DataFrame) -> pd.DataFrame:
-    """Link both ends of every edge to the least node of their component."""
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for ends in zip(edges["low"], edges["high"]):
-        lesser, greater = sorted(map(root, ends))
-        parent[greater] = lesser
-    nodes = pd.concat([edges, edges.assign(high=edges["low"])])
-    return nodes.assign(low=nodes["high"].map(root))
