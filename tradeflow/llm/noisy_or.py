@@ -39,23 +39,21 @@ def chance(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit_noisy_or(bags: Bags, features: int, penalty: float) -> tuple[np.ndarray, float]:
-    """The weight of each feature, none negative, and the bias, by penalised maximum likelihood.
+def fit_noisy_or(bags: Bags, variances: np.ndarray) -> tuple[np.ndarray, float]:
+    """The most probable weight of each feature, none negative, and the bias, by projected Adam.
 
-    Uses projected Adam. The L1 `penalty` is phased in: a rare feature has almost no gradient at
-    weight 0 and must first be free to grow. Features that others make redundant then fall back.
+    Each weight has a normal prior around 0, of the given variance.
     """
-    parameters = np.append(np.zeros(features), _PRIOR_BIAS)
+    parameters = np.append(np.zeros(len(variances)), _PRIOR_BIAS)
     velocity, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        progress = step / _STEPS
         gradient = loss_gradient(bags, parameters[:-1], parameters[-1])
-        gradient[:-1] += penalty * min(1.0, 4 * progress)
+        gradient[:-1] += parameters[:-1] / variances
         gradient[-1] += _PRIOR_PRECISION * (parameters[-1] - _PRIOR_BIAS)
         velocity += (1 - _MOMENTUM) * (gradient - velocity)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
         spread = np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-9
-        parameters -= _STEP_SIZE * min(1.0, 4 * (1 - progress)) * velocity / spread
+        parameters -= _STEP_SIZE * min(1.0, 4 * (1 - step / _STEPS)) * velocity / spread
         parameters[:-1] = parameters[:-1].clip(min=0)
     return parameters[:-1], float(parameters[-1])
 

@@ -4,6 +4,7 @@ Sentence scores are combined by noisy-or and learned from document labels alone.
 therefore point to the offending sentences, and a long clean text does not dilute one of them.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ MAX_CUES = 1_000
 
 _BATCH_BYTES = 4 << 20
 _OFFENDING = 0.5
+_PRIOR_TEXTS = 4
 _VERDICT = "score double, offending array<struct<start: long, end: long, score: double>>"
 
 
@@ -63,15 +65,17 @@ def train_toxicity(
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
     max_cues: int = MAX_CUES,
-    penalty: float = 0.3,
+    penalty: float = 0.5,
 ) -> ToxicityModel:
     """Learn from the `text` of at most `max_rows` documents that have `labels` (`doc_id`, `toxic`).
 
     Spark draws the sample, picks the `max_cues` cues that go most with toxic documents, and reduces
-    each document to the cues in its sentences. Only those numbers are fetched for the fit.
+    each document to the cues in its sentences. Only those numbers are fetched for the fit. The
+    more lopsided a cue's counts, the less of the L2 `penalty` it bears (Wang and Manning, 2012).
 
     Labels that are null or have a null id are left out. An id is toxic if any of its labels says so,
-    and copies of a text count once. Without labels the model calls everything clean.
+    and copies of a text count once. Without a telling cue, as when there are no labels or only
+    one kind, the model calls everything clean.
     """
     known = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
     by_id = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -80,8 +84,9 @@ def train_toxicity(
     one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     sample = stored(one_per_id.select("text", "toxic").distinct())
 
-    cues = _telling_cues(sample, max_cues)
-    weights, bias = fit_noisy_or(_bags(sample, cues), len(cues), penalty)
+    if not (cues := _telling_cues(sample, max_cues)):
+        return ToxicityModel({}, -math.inf)
+    weights, bias = fit_noisy_or(_bags(sample, list(cues)), np.square(list(cues.values())) / penalty)
     return ToxicityModel({cue: weight for cue, weight in zip(cues, weights.tolist()) if weight > 0}, bias)
 
 
@@ -102,28 +107,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.judge(whole_text())["score"] < threshold)
 
 
-def _telling_cues(sample: DataFrame, max_cues: int) -> list[str]:
-    """Cues at least twice as frequent in toxic documents as in clean ones, best likelihood ratio first."""
+def _telling_cues(sample: DataFrame, max_cues: int) -> dict[str, float]:
+    """The best cues by a likelihood-ratio test, each with its smoothed log odds ratio.
+
+    A cue must be in two toxic documents, and twice as frequent in those as in clean ones.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _BATCH_BYTES):
             yield from Sentences(batch["text"]).cue_counts(batch["toxic"].to_numpy(zero_copy_only=False))
 
     all_toxic, all_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    toxic, clean = F.col("toxic"), F.col("clean")
+    if not (all_toxic and all_clean):
+        return {}
+    toxic, clean, share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
 
-    def surprise(seen: Column, overall: int) -> Column:
-        expected = (toxic + clean) * (overall / max(all_toxic + all_clean, 1))
-        return F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0.0)
+    def surprise(seen: Column, usual: float) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / (toxic + clean) / usual)).otherwise(0.0)
 
     best = (
         sample.mapInArrow(count, "cue string, texts long, marked long")
         .groupBy("cue")
         .agg(F.sum("marked").alias("toxic"), (F.sum("texts") - F.sum("marked")).alias("clean"))
         .where((toxic >= 2) & (toxic * all_clean >= 2 * clean * all_toxic))
-        .orderBy((surprise(toxic, all_toxic) + surprise(clean, all_clean)).desc(), "cue")
+        .orderBy((surprise(toxic, share) + surprise(clean, 1 - share)).desc(), "cue")
+        .select("cue", F.log((toxic / share + _PRIOR_TEXTS) / (clean / (1 - share) + _PRIOR_TEXTS)))
     )
-    return [row["cue"] for row in best.take(max_cues)]
+    return dict(best.take(max_cues))
 
 
 def _bags(sample: DataFrame, cues: list[str]) -> Bags:
