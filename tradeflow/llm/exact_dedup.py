@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.bucketed import BucketedFolder, shuffle_partitions
 from tradeflow.llm.corpus import ascii_lower, fetch_documents, row_key, whole_text
-from tradeflow.llm.skew import join_groups
+from tradeflow.operators.skew import join_groups
 from tradeflow.sources.files import Location
 from tradeflow.sources.workspace import stored
 

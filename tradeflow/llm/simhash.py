@@ -10,8 +10,8 @@ from xxhash import xxh64_intdigest
 
 from tradeflow.llm.ball_hashing import BITS, hamming_links
 from tradeflow.llm.corpus import fetch_documents, row_key, whole_text
-from tradeflow.llm.skew import join_groups
 from tradeflow.operators.components import connected_components
+from tradeflow.operators.skew import join_groups
 from tradeflow.sources.workspace import stored
 
 HASH_SEED = 42

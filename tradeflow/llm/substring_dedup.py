@@ -17,7 +17,7 @@ from tradeflow.llm.batches import strings_between, text_slices
 from tradeflow.llm.bucketed import BucketedFolder, shuffle_partitions
 from tradeflow.llm.corpus import doc_id, whole_text
 from tradeflow.llm.de_bruijn import EDGES_PER_BUCKET, chunk_words, unitig_visits
-from tradeflow.llm.skew import join_groups
+from tradeflow.operators.skew import join_groups
 from tradeflow.sources.files import OwnFolder
 from tradeflow.sources.workspace import shared_folder, stored
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.llm.corpus import ascii_lower
-from tradeflow.llm.skew import join_groups
+from tradeflow.operators.skew import join_groups
 from tradeflow.sources.workspace import stored
 
 # Public suffixes: a registry's usual second level under a country code, or else the last label.
