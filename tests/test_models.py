@@ -78,14 +78,32 @@ def test_segments_are_as_tight_as_the_best_of_all_divisions(spark):
     assert spread(points, brokers["segment"]) == pytest.approx(best)
 
 
-def test_segments_are_repeatable_and_hardly_suffer_from_a_coarse_grid(spark, data_dir):
+def test_segments_are_repeatable_and_near_the_best_of_many_more_starts(spark, data_dir):
     trades = read_table(spark, data_dir, "gold_trades")
-    fine = frame(broker_segments(trades).orderBy("broker"))
-    again = frame(broker_segments(trades.repartition(7)).orderBy("broker"))
-    coarse = frame(broker_segments(trades, max_cells=40).orderBy("broker"))
-    points = standardised(fine)
-    assert fine["segment"].equals(again["segment"])
-    assert spread(points, coarse["segment"]) <= 1.1 * spread(points, fine["segment"])
+    found = frame(broker_segments(trades).orderBy("broker"))
+    assert found["segment"].equals(frame(broker_segments(trades.repartition(7)).orderBy("broker"))["segment"])
+
+    points, dice = standardised(found), np.random.default_rng(0)
+
+    def from_a_random_start() -> float:
+        centres = dice.choice(points, 4, replace=False)
+        for _ in range(20):
+            segments = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = [points[segments == segment].mean(axis=0) for segment in set(segments)]
+        return spread(points, segments)
+
+    assert spread(points, found["segment"]) <= 1.1 * min(from_a_random_start() for _ in range(500))
+
+
+def test_one_outlier_among_thousands_of_brokers_leaves_three_segments_for_the_rest(spark):
+    broker = F.col("id") % 5001
+    trades = spark.range(5001 * 20).select(
+        broker.cast("string").alias("broker"),
+        F.when(broker == 0, 1e6).otherwise(100 + broker * 1e-5).alias("quantity"),
+        F.lit(at(hours=12)).alias("timestamp"),
+    )
+    sizes = sorted(count for _, count in rows(broker_segments(trades).groupBy("segment").count()))
+    assert sizes == [1, *[pytest.approx(5000 / 3, rel=0.25)] * 3]
 
 
 def test_brokers_that_trade_alike_share_a_segment(spark):

@@ -1,34 +1,24 @@
 """Clustering brokers into trading styles."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import all_positive, all_present
 from tradeflow.functions.times import utc_hour
+from tradeflow.operators.k_means import fit_centres, nearest, squared_distances
 from tradeflow.sources.workspace import stored
 
 NIGHT_ENDS_AT_HOUR = 8
-MAX_GRID_CELLS = 5_000
 
-# Differences below this are noise from the order in which floating-point sums were taken.
-_NOISE = 1e-9
-_RESTARTS = 50
-_MAX_STEPS = 100
+# Later digits are noise from the order in which floating-point sums were taken.
+_DIGITS = 9
 
 
-def broker_segments(
-    trades: DataFrame,
-    segments: int = 4,
-    min_trades: int = 20,
-    seed: int = 0,
-    max_cells: int = MAX_GRID_CELLS,
-) -> DataFrame:
+def broker_segments(trades: DataFrame, segments: int = 4, min_trades: int = 20, seed: int = 0) -> DataFrame:
     """Each broker with enough trades, its features and its `segment`, learned by k-means.
 
     The features are the logarithm of its number of trades, its mean log quantity and its share of
-    trades at night, each standardised. Spark condenses the brokers into at most `max_cells`
-    weighted grid cells, which is small enough to try many starts, and assigns the segments.
+    trades at night, each standardised.
     """
     brokers = stored(
         trades.where(all_present("broker", "timestamp") & all_positive("quantity"))
@@ -41,57 +31,16 @@ def broker_segments(
         .where(F.col("trades") >= min_trades)
     )
     point = _standardised(brokers, [F.log("trades"), F.col("mean_log_quantity"), F.col("night_share")])
-    cells = _grid_cells(brokers, point, max_cells)
-    if not len(cells):
+    if not (centres := fit_centres(brokers.select(point.alias("point")), segments, seed=seed)):
         return brokers.withColumn("segment", F.lit(0))
+    return brokers.withColumn("segment", nearest(squared_distances(point, F.lit(centres))))
 
-    centres = _best_centres(cells[:, :-1], cells[:, -1], min(segments, len(cells)), seed)
-    distances = F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return brokers.withColumn("segment", nearest.cast("int"))
 
-
-def _standardised(rows: DataFrame, features: list[Column]) -> list[Column]:
-    """The features scaled to mean 0 and variance 1 over the rows; 0 where constant."""
+def _standardised(rows: DataFrame, features: list[Column]) -> Column:
+    """An array of the features, scaled to mean 0 and variance 1 over the rows; 0 where constant."""
     moments = rows.agg(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in features)).first()
-    return [
-        (feature - mean) / spread if (spread or 0.0) > _NOISE else F.lit(0.0)
+    scaled = [
+        F.round((feature - mean) / spread, _DIGITS) if round(spread or 0.0, _DIGITS) else F.lit(0.0)
         for feature, (mean, spread) in zip(features, moments)
     ]
-
-
-def _grid_cells(rows: DataFrame, point: list[Column], max_cells: int) -> np.ndarray:
-    """The centre of mass and the weight of each occupied cell, on the finest grid with few enough."""
-    step = _NOISE
-    while True:
-        cell = F.array(*(F.round(x / step) for x in point)).alias("cell")
-        cells = rows.groupBy(cell).agg(*(F.round(F.avg(x), 9) for x in point), F.count("*"))
-        found = cells.drop("cell").take(max_cells + 1)
-        if len(found) <= max_cells:
-            return np.array(sorted(map(tuple, found)), dtype=float)
-        step = max(2 * step, 1 / 32)
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> list[list[float]]:
-    """The best of several runs of weighted k-means, each started by k-means++."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def fit() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < count and odds.any():
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_STEPS):
-            members = weights * (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None])
-            if not members.any(axis=1).all():
-                break
-            centres, before = members @ points / members.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, before):
-                break
-        return centres
-
-    best = min((fit() for _ in range(_RESTARTS)), key=lambda c: weights @ distances(c).min(axis=1))
-    return sorted(best.tolist())
+    return F.array(*scaled)
