@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, dicts, physical_plan, rows, table
 from tradeflow.functions.times import MINUTE, SECOND
-from tradeflow.operators import correlation, near_text, quantiles
+from tradeflow.operators import correlation, quantiles, smoothing
 from tradeflow.operators.as_of import as_of_join
 from tradeflow.operators.components import connected_components
 from tradeflow.operators.correlation import correlate_series
@@ -141,6 +141,12 @@ def test_exponential_averages_carry_over_arrow_batches(spark, dice):
         assert_same_rows(exponential_averages(series, ["k"], "step", "v", mean=0.25), expected)
 
 
+def test_an_infinite_value_stays_in_its_own_series(spark):
+    records = [("a", n, value) for n, value in enumerate([1.0, math.inf, 2.0, -math.inf])] + [("b", 0, 3.0)]
+    averaged = exponential_averages(table(spark, records, "k string, step int, v double"), ["k"], "step", "v", m=0.5)
+    assert_same_rows(averaged.select("m"), [(1.0,), (math.inf,), (math.inf,), (math.nan,), (3.0,)])
+
+
 def test_components_follow_long_chains_within_each_graph(spark, dice):
     chain = dice.sample(range(100, 124), 24)
     graphs = {
@@ -167,7 +173,9 @@ def test_one_edit_links_connect_exactly_what_edit_distance_does(spark, dice):
             longer[:i] + longer[i + 1 :] == short for i in range(len(longer))
         )
 
-    links = rows(one_edit_links(table(spark, [(text,) for text in texts], "text string"), "text", "text"))
+    found = one_edit_links(table(spark, [(text,) for text in texts], "text string"), "text", "text")
+    links = rows(found)
+    assert "Pandas" not in physical_plan(found)
     assert all(is_one_edit(*link) for link in links)
     all_links = [pair for pair in itertools.combinations(texts, 2) if is_one_edit(*pair)]
     assert components_by_hand(links) == components_by_hand(all_links)
@@ -219,6 +227,6 @@ def test_copies_of_a_row_are_drawn_in_proportion(spark):
 
 
 def test_task_functions_load_where_the_package_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps([near_text._list_patterns, correlation._correlate_tile])
+    shipped = cloudpickle.dumps([smoothing._averages, correlation._correlate_tile])
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'tradeflow' not in sys.modules"
     subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=60)

@@ -1,14 +1,12 @@
 """Pearson correlation between all series of a group."""
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import as_pandas_key
-from tradeflow.sources.workspace import stored
+from tradeflow.sources.workspace import lookup_table, stored
 
 SERIES_PER_BLOCK = 256
 
@@ -18,22 +16,26 @@ def correlate_series(
 ) -> DataFrame:
     """Correlate every two series of a group over the steps they share, if at least `min_common`.
 
-    `points` has one finite `value` per `group`, `series` name and `step`. The result has `group`, the
-    series `a` and `b` with `a` sorting first, `common` and `correlation`, which is null if either
-    series is constant over the shared steps. With `at_least`, only such correlations leave a task.
+    `points` has one finite `value` per `group`, `series` name and `step`, none null. The result has
+    `group`, the series `a` and `b` with `a` sorting first, `common` and `correlation`, which is null
+    if either series is constant over the shared steps. With `at_least`, only such correlations leave
+    a task.
 
-    Series are hashed into blocks, and each pair of blocks is one small matrix computation. A join
-    on the step would instead produce every pair of series once per step.
+    Series with enough steps are hashed into as many blocks as their group needs, and each pair of
+    blocks is one small matrix computation. A join on the step would instead produce every pair of
+    series once per step.
     """
-    points = stored(points.withColumn("series", as_pandas_key("series")))
-    largest_group = points.groupBy("group").agg(F.count_distinct("series").alias("n")).agg(F.max("n"))
-    blocks = math.ceil((largest_group.first()[0] or 1) / block_size)
+    steps = F.count("*").over(Window.partitionBy("group", "series"))
+    long_enough = points.withColumn("_steps", steps).where(F.col("_steps") >= min_common).drop("_steps")
+    points = stored(long_enough.withColumn("series", as_pandas_key("series")))
+    needed = F.ceil(F.count_distinct("series") / block_size).alias("_blocks")
+    points = points.join(lookup_table(points.groupBy("group").agg(needed)), "group")
 
-    own, other = F.col("_block"), F.col("_other")
+    own, other, blocks = F.col("_block"), F.col("_other"), F.col("_blocks")
     tiled = points.withColumns(
         {
-            "_block": F.pmod(F.xxhash64("series"), F.lit(blocks)),
-            "_other": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))),
+            "_block": F.pmod(F.xxhash64("series"), blocks),
+            "_other": F.explode(F.sequence(F.lit(0), blocks - 1)),
         }
     ).withColumns({"_left": F.least(own, other), "_right": F.greatest(own, other)})
 

@@ -1,16 +1,8 @@
 """Linking texts that are one edit apart, where an edit inserts, deletes or replaces a code point."""
 
-from collections.abc import Iterator
-from hashlib import blake2b
-from itertools import chain, islice
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_DIGEST_BYTES = 12
-_PATTERNS_PER_BATCH = 100_000
-
 
 def one_edit_links(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Links `a`, `b` between the ids of distinct texts that are one edit apart.
@@ -22,7 +14,7 @@ def one_edit_links(texts: DataFrame, id_column: str, text_column: str) -> DataFr
     texts are ever compared. A pattern cannot be shared by more texts than there are code points.
     """
     texts = texts.select(F.col(id_column).alias("a"), F.col(text_column).alias("text"))
-    members = _sharing_a_half(texts).mapInPandas(_list_patterns, f"a {texts.dtypes[0][1]}, pattern binary")
+    members = _patterns(_sharing_a_half(texts))
     links = members.select("a", F.min("a").over(Window.partitionBy("pattern")).alias("b"))
     return links.where(F.col("a") != F.col("b"))
 
@@ -42,24 +34,30 @@ def _sharing_a_half(texts: DataFrame) -> DataFrame:
     return texts.join(by_half.join(shared, "half", "left_semi"), "a", "left_semi")
 
 
-def _list_patterns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    texts = chain.from_iterable(zip(batch["a"], batch["text"]) for batch in batches)
-    members = ((text_id, pattern) for text_id, text in texts for pattern in _patterns(text))
-    while some := list(islice(members, _PATTERNS_PER_BATCH)):
-        yield pd.DataFrame(some, columns=["a", "pattern"])
-
+def _patterns(texts: DataFrame) -> DataFrame:
+    """A digest of each `pattern` of each text.
 
-def _patterns(text: str) -> Iterator[bytes]:
-    """Digests of a text's patterns, in time proportional to its length."""
-    heads = list(_running_digests(text))
-    tails = list(_running_digests(text[::-1]))[::-1]
-    around_nothing, around_one = zip(heads, tails), zip(heads, tails[1:])
-    return (head + tail for head, tail in chain(around_nothing, around_one))
-
-
-def _running_digests(text: str) -> Iterator[bytes]:
-    digest = blake2b(digest_size=_DIGEST_BYTES)
-    yield digest.digest()
-    for code_point in text:
-        digest.update(code_point.encode())
-        yield digest.digest()
+    A pattern keeps `kept` code points: all of the text, or all but one. Its gap can be at any place.
+    Places are taken in blocks of √kept, and what lies outside a block is digested once for the whole
+    block, so a long text costs n√n and not n².
+    """
+    kept, start, end, gap = map(F.col, ("kept", "start", "end", "gap"))
+    length, block = F.length("text"), F.floor(F.sqrt(kept)).cast("int") + 1
+    parts = F.struct(
+        _digest(kept, start, F.left("text", start), F.right("text", kept - end)).alias("outside"),
+        F.substr("text", start + 1, end - start + length - kept).alias("inside"),
+    )
+    pattern = _digest(F.col("outside"), gap, F.left("inside", gap - start), F.right("inside", end - gap))
+    return (
+        texts.withColumn("kept", F.explode(F.sequence(F.greatest(length - 1, F.lit(0)), length)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), kept, block)))
+        .withColumn("end", F.least(start + block, kept))
+        # A generator keeps the block's digest from being computed again for each place.
+        .select("a", kept, start, end, F.inline(F.array(parts)))
+        .withColumn("gap", F.explode(F.sequence(start, F.least(start + block - 1, kept))))
+        .select("a", F.unhex(pattern).alias("pattern"))
+    )
+
+
+def _digest(*parts: Column) -> Column:
+    return F.sha2(F.concat_ws(":", *parts), 224)

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,16 +22,22 @@ def exponential_averages(
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = dict.fromkeys(weights, 0.0)
         for batch in batches:
-            steps = list(zip(batch["_is_first"].to_pylist(), batch[value].to_pylist()))
+            # The last average so far leads the batch, as the first value of the series that goes on.
+            series = np.cumsum(np.append(False, batch["_is_first"]))
             for name, weight in weights.items():
-                averages = []
-                for is_first, newest in steps:
-                    levels[name] = newest if is_first else weight * newest + (1 - weight) * levels[name]
-                    averages.append(levels[name])
-                batch = batch.append_column(name, pa.array(averages, pa.float64()))
+                averages = _averages(np.append(levels[name], batch[value]), series, weight)
+                levels[name] = averages[-1]
+                batch = batch.append_column(name, pa.array(averages[1:]))
             yield batch.drop_columns("_is_first")
 
     is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(order_by)) == 1
     in_order = rows.withColumn("_is_first", is_first).sortWithinPartitions(*keys, order_by)
     added = [StructField(name, DoubleType()) for name in weights]
     return in_order.mapInArrow(smooth, StructType([*rows.schema, *added]))
+
+
+def _averages(values: np.ndarray, series: np.ndarray, weight: float) -> np.ndarray:
+    """The averages within each series. pandas skips infinities and NaN, which must stay for good."""
+    averages = pd.Series(values).groupby(series).ewm(alpha=weight, adjust=False).mean().to_numpy()
+    seen = pd.DataFrame({"up": ~(values < np.inf), "down": ~(values > -np.inf)}).groupby(series).cummax()
+    return np.select([seen["up"] & seen["down"], seen["up"], seen["down"]], [np.nan, np.inf, -np.inf], averages)
