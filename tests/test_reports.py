@@ -53,6 +53,17 @@ def test_venue_gaps_equal_those_of_listing_all_pairs(spark, rows_per_task):
     assert_same_rows(cross_venue_gaps(trades_table(spark, trades), rows_per_task=rows_per_task), expected)
 
 
+def test_venue_gaps_stay_finite_at_the_ends_of_the_doubles(spark):
+    prices = {"huge": [9e307, 1e308, 1e308], "tiny": [2e-310, 1e-310], "apart": [1.0, 1e308, 1e308]}
+    trades = [
+        trade(symbol=symbol, exchange="Y" if n else "X", price=price)
+        for symbol, some in prices.items()
+        for n, price in enumerate(some)
+    ]
+    found = cross_venue_gaps(trades_table(spark, trades)).select("symbol", "mean_gap", "max_gap")
+    assert_same_rows(found, [("huge", 1 / 9, 1 / 9), ("tiny", 1.0, 1.0), ("apart", 1e308, 1e308)])
+
+
 def test_venue_gaps_cope_with_billions_of_pairs_in_one_second(spark):
     burst = spark.range(100_000).select(
         *(F.lit(name).alias(name) for name in ("symbol", "currency")),
@@ -140,7 +151,7 @@ def test_the_sample_of_busy_symbols_is_spread_evenly_over_time(spark, any_dir):
 
 
 def test_reports_push_their_filters_and_read_only_the_columns_they_need(spark, data_dir):
-    plan = physical_plan(market.rolling_vwap(spark, data_dir))
+    plan = physical_plan(market.realized_volatility(spark, data_dir))
     assert "GreaterThan(price,0.0)" in plan and "broker" not in plan
 
 

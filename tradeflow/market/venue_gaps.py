@@ -19,6 +19,8 @@ from tradeflow.sources.workspace import lookup_table, stored
 ROWS_PER_TASK = 250_000
 
 _WINDOWS_PER_CELL = 8
+# Gaps are added up in this unit, so that their sum is finite wherever their mean is.
+_GAP_UNIT = 2.0**64
 _VENUE_PAIR = [*INSTRUMENT, "exchange_a", "exchange_b"]
 _CELL = [*INSTRUMENT, "cell"]
 _TILE = [*_CELL, "tile"]
@@ -47,7 +49,7 @@ def cross_venue_gaps(
     return sums.groupBy(*(F.col(name).cast("string") for name in _VENUE_PAIR)).agg(
         F.sum("pairs").alias("pairs"),
         F.sum("a_higher").alias("a_higher"),
-        (F.sum("gap_sum") / F.sum("pairs")).alias("mean_gap"),
+        (F.sum("gap_sum") / F.sum("pairs") * _GAP_UNIT).alias("mean_gap"),
         F.max("max_gap").alias("max_gap"),
     )
 
@@ -56,28 +58,38 @@ def _in_buckets(ticks: DataFrame, window: int, rows_per_task: int) -> DataFrame:
     """Bring every two trades that could form a pair into one task, without making any task large.
 
     Time is cut into cells, each of which also gets the trades within reach of its edges. A crowded
-    cell is split into shards, and every two shards meet in a tile of their own. Tiles are hashed
-    into buckets of about `rows_per_task` rows, the unit of work.
+    cell is split into shards by time, and further by hash where one window's length is still too much.
+    Two shards within reach of each other meet in a tile of their own. Tiles are hashed into buckets of
+    about `rows_per_task` rows, the unit of work.
     """
     reach = [floor_div(F.col("time") + step, _WINDOWS_PER_CELL * window) for step in (-window, window)]
-    in_cells = ticks.withColumn("cell", F.explode(F.sequence(*reach)))
+    # A cell's windows are numbered from 1, which leaves an empty one at either end.
+    slot = (floor_div(F.col("time"), window) - F.col("cell") * _WINDOWS_PER_CELL + 2).cast("int")
+    in_cells = ticks.withColumn("cell", F.explode(F.sequence(*reach))).withColumn("slot", slot)
+    slot, before = F.col("slot"), F.col("shards_before")
+    shards = F.ceil(F.col("count") / rows_per_task)
+    running = [F.sum(F.when(slot < end, shards).otherwise(0)) for end in range(_WINDOWS_PER_CELL + 5)]
     crowded = lookup_table(
-        in_cells.groupBy(*_CELL)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("shards"))
-        .where(F.col("shards") > 1)
+        in_cells.groupBy(*_CELL, "slot")
+        .count()
+        .groupBy(*_CELL)
+        .agg(F.array(*running).alias("shards_before"), F.sum("count").alias("rows"))
+        .where(F.col("rows") > rows_per_task)
+        .drop("rows")
     )
-    crowded_tiles = crowded.agg(F.sum(F.col("shards") * F.col("shards"))).first()[0] or 0
+    crowded_tiles = crowded.agg(F.sum(F.array_max(before) * F.array_max(before))).first()[0] or 0
     cores = ticks.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(in_cells.count() / rows_per_task) + crowded_tiles, cores)
 
-    shards = F.coalesce("shards", F.lit(1))
+    shard = before[slot] + F.pmod(F.xxhash64("exchange", "time", "price"), before[slot + 1] - before[slot])
+    in_reach = F.sequence(before[slot - 1], before[slot + 2] - 1)
     return (
         in_cells.join(crowded, _CELL, "left")
-        .withColumn("shard", F.pmod(F.xxhash64("exchange", "time", "price"), shards))
-        .withColumn("meets", F.explode(F.sequence(F.lit(0), shards - 1)))
-        .withColumn("tile", F.least("shard", "meets") * shards + F.greatest("shard", "meets"))
+        .withColumns({"shard": shard, "meets": F.explode_outer(in_reach)})
+        .fillna(0, ["shard", "meets"])
+        .withColumn("tile", F.shiftleft(F.least("shard", "meets"), 32) + F.greatest("shard", "meets"))
         .withColumn("bucket", F.pmod(F.xxhash64(*_TILE), F.lit(buckets)).cast("int"))
-        .drop("shards")
+        .drop("shards_before", "slot")
         .repartitionById(buckets, "bucket")
     )
 
@@ -166,8 +178,10 @@ def _sum_runs(
         return np.pad(terms.cumsum(axis=1), ((0, 0), (1, 0)))[run, count]
 
     cheaper, dearer = sum_of_first(below, weight), sum_of_first(above, weight[:, ::-1])
-    gaps_down = probes * sum_of_first(below, weight / price) - cheaper
-    gaps_up = sum_of_first(above, (weight * price)[:, ::-1]) / probes - dearer
     lowest, highest = price[run, 0], price[run, -1]
+    # Only ratios of at most 1 are added up, so neither huge nor tiny prices overflow.
+    over_cheaper = sum_of_first(below, weight * (price[:, :1] / price)) / _GAP_UNIT * (probes / lowest)
+    of_dearer = sum_of_first(above, (weight * (price / price[:, -1:]))[:, ::-1]) / _GAP_UNIT * (highest / probes)
+    gap_sum = over_cheaper + of_dearer - (cheaper + dearer) / _GAP_UNIT
     max_gap = np.maximum((probes - lowest) / lowest, (highest - probes) / probes)
-    return weight.sum(axis=1)[run], cheaper, gaps_down + gaps_up, max_gap
+    return weight.sum(axis=1)[run], cheaper, gap_sum, max_gap

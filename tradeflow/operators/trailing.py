@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import floor_div
 from tradeflow.operators.ordering import MAX_ROWS_PER_WINDOW
+from tradeflow.sources.workspace import stored
 
 _MAX_CELLS_PER_STRETCH = 3000
 
@@ -29,11 +30,11 @@ def trailing_sums(
     """For each distinct keys and time, none of them null, sum the terms over the stretch up to it.
 
     The stretch lasts `length` microseconds, includes its end and excludes its start. A cell is as long
-    as a stretch, unless that would put more than about `limit` moments into one.
+    as a stretch, unless that would put more than `limit` moments into one. The rows are read once.
     """
     timed = rows.withColumn("_at", F.unix_micros(time))
-    moments = _add_up(timed.withColumns(terms), keys, list(terms))
-    is_crowded = _has_crowded_cell(timed, keys, length, limit)
+    moments = stored(_add_up(timed.withColumns(terms), keys, list(terms)))
+    is_crowded = _has_crowded_cell(moments, keys, length, limit)
     cell = length // math.gcd(length, _MAX_CELLS_PER_STRETCH) if is_crowded else length
 
     sums = _heads_and_tails(moments, keys, list(terms), length, cell)
@@ -45,11 +46,9 @@ def trailing_sums(
     return sums.select(*keys, F.timestamp_micros("_at").alias(time), *terms)
 
 
-def _has_crowded_cell(rows: DataFrame, keys: Sequence[str], cell: int, limit: int) -> bool:
-    """A rough count is enough here, since it only chooses between two exact methods."""
-    moments = F.approx_count_distinct("_at", rsd=0.3).alias("moments")
-    per_cell = rows.groupBy(*keys, floor_div(F.col("_at"), cell)).agg(moments)
-    return not per_cell.where(F.col("moments") > limit).isEmpty()
+def _has_crowded_cell(moments: DataFrame, keys: Sequence[str], cell: int, limit: int) -> bool:
+    per_cell = moments.groupBy(*keys, floor_div(F.col("_at"), cell)).count()
+    return not per_cell.where(F.col("count") > limit).isEmpty()
 
 
 def _add_up(rows: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
