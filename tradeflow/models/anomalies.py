@@ -27,13 +27,13 @@ def anomaly_scores(trades: DataFrame) -> DataFrame:
     """
     traits = _traits()
     scored = with_price_deviation(trades, trades)
-    model = lookup_table(_learn(scored, traits, trades.count()))
+    model = stored(_learn(scored, traits, trades.count()))
     for name, (given, category) in traits.items():
         learned = model.where(F.col("trait") == name).select(
             "given", "category", F.col("surprise").alias(f"{name}_surprise")
         )
         observed = scored.withColumns({"given": given, "category": category})
-        scored = observed.join(learned, ["given", "category"], "left")
+        scored = observed.join(lookup_table(learned), ["given", "category"], "left")
 
     surprises = {name: F.col(f"{name}_surprise") for name in traits}
     usual = dict(model.groupBy("trait").agg(F.sum(F.col("surprise") * F.col("share"))).collect())
