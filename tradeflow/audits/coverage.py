@@ -33,8 +33,9 @@ def rate_coverage(trades: DataFrame, rates: DataFrame, stale_after: int = DAY) -
     """Per currency and day: the trades with no quote, or with one over `stale_after` microseconds old.
 
     Valuing a trade takes the latest quote however old, so a stalled rate feed raises no error.
+    Trades without a currency or a time have no quote either, and count under null.
     """
-    quoted = in_base_currency(trades.where(all_present("currency", "timestamp")), rates)
+    quoted = in_base_currency(trades, rates)
     age = micros_between(F.col("quoted_at"), F.col("timestamp"))
     return quoted.groupBy("currency", utc_date(F.col("timestamp")).alias("trade_date")).agg(
         F.count("*").alias("trades"),

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.feeds import MESSAGE_ID
-from tradeflow.functions.columns import floor_div
+from tradeflow.feeds import MESSAGE_ID, TRADES, Feed
+from tradeflow.functions.columns import any_of, floor_div
 from tradeflow.functions.times import SECOND, micros_between, utc_date
 from tradeflow.operators.messages import content_digest
+from tradeflow.operators.payloads import parse_payloads
+from tradeflow.operators.skew import join_groups
+from tradeflow.sources.workspace import stored
 
 # 2^14 HyperLogLog registers: about 16 KB a sketch and a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -32,25 +35,25 @@ def distinct_payloads(sketches: DataFrame) -> DataFrame:
     )
 
 
-def resend_spans(messages: DataFrame) -> DataFrame:
-    """How far apart the first and last copy of resent contents lie, to size a deduplication window.
+def resend_spans(messages: DataFrame, feed: Feed = TRADES) -> DataFrame:
+    """How long after a content's first copy each further one comes, to size a deduplication window.
 
     A content is a topic, key and value; it was resent if it occurs at several offsets. One row per
-    topic and `within_seconds`, the least power of ten above the span, with the number of such
-    `contents` and of their `resends`.
+    topic, `readable` and `within_seconds`, the least power of ten above the delay, with the number of
+    such `resends` and of the `contents` they belong to. Values that yield no field are not `readable`;
+    those mostly coincide without having been resent.
     """
-    per_content = (
-        messages.select(*MESSAGE_ID, "timestamp", content_digest().alias("content"))
-        .distinct()
-        .groupBy("topic", "content")
-        .agg(
-            (F.count("*") - 1).alias("resends"),
-            floor_div(micros_between(F.min("timestamp"), F.max("timestamp")), SECOND).alias("seconds"),
-        )
-    )
-    digits = F.when(F.col("seconds") > 0, F.length(F.col("seconds").cast("string"))).otherwise(0)
+    readable = any_of(F.col("payload")[name].isNotNull() for name in feed.schema.names).alias("readable")
+    sent = parse_payloads(messages, feed.schema, feed.strict_time)
+    sent = stored(sent.select(*MESSAGE_ID, "timestamp", content_digest().alias("content"), readable).distinct())
+    place = F.struct("timestamp", "partition", "offset")
+    contents = sent.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    resends = join_groups(sent, stored(contents.where("copies > 1")), "content", "copies")
+
+    seconds = floor_div(micros_between(F.col("first.timestamp"), F.col("timestamp")), SECOND)
+    digits = F.when(seconds > 0, F.length(seconds.cast("string"))).otherwise(0)
     return (
-        per_content.where(F.col("resends") > 0)
-        .groupBy("topic", F.pow(10, digits).cast("long").alias("within_seconds"))
-        .agg(F.count("*").alias("contents"), F.sum("resends").alias("resends"))
+        resends.where(place != F.col("first"))
+        .groupBy("topic", "readable", F.pow(10, digits).cast("long").alias("within_seconds"))
+        .agg(F.count_distinct("content").alias("contents"), F.count("*").alias("resends"))
     )

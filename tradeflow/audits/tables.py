@@ -1,12 +1,14 @@
 """Checks on the silver and gold tables."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.functions.columns import WHITE_SPACE, all_present, is_finite, named
-from tradeflow.functions.times import MINUTE, period_number, utc_date
+from tradeflow.functions.times import SECOND, period_number, utc_date
 from tradeflow.operators.cleaning import project_to
+from tradeflow.operators.ordering import greatest, look_back
+from tradeflow.sources.workspace import stored
 
 _PADDED = rf"^{WHITE_SPACE}|{WHITE_SPACE}\z"
 
@@ -54,18 +56,20 @@ def id_collisions(trades: DataFrame) -> DataFrame:
     )
 
 
-def doubled_runs(trades: DataFrame, min_doubled: int = 5) -> DataFrame:
+def doubled_runs(trades: DataFrame) -> DataFrame:
     """Stretches of time that an at-least-once load has probably written twice, found without silver.
 
-    Resent trades are scattered, while a repeated batch doubles its neighbours too. A run is a day's
-    unbroken series of trading minutes in each of which at least half the distinct trades occur more
-    than once. It is reported if it holds at least `min_doubled` such trades.
+    Resent trades are scattered, while a repeated batch doubles its neighbours too. A run is an
+    unbroken series of trading seconds in each of which at least half the distinct trades occur more
+    than once. Every run of two or more such trades is listed. `by_chance` is how many runs this long
+    the table would have if all its doubled trades were scattered; well below 1, it was a load.
     """
-    minutes = (
+    counts = ("distinct_trades", "doubled_trades", "surplus_rows")
+    seconds = stored(
         trades.where(all_present("timestamp"))
         .groupBy(*map(named, trades.columns))
         .count()
-        .groupBy(utc_date(F.col("timestamp")).alias("day"), period_number(F.col("timestamp"), MINUTE))
+        .groupBy(period_number(F.col("timestamp"), SECOND).alias("offset"))
         .agg(
             F.min("timestamp").alias("first_time"),
             F.max("timestamp").alias("last_time"),
@@ -74,18 +78,21 @@ def doubled_runs(trades: DataFrame, min_doubled: int = 5) -> DataFrame:
             F.sum(F.col("count") - 1).alias("surplus_rows"),
         )
     )
+    all_trades, all_doubled = map(F.lit, seconds.agg(*map(F.sum, counts[:2])).first())
     is_sound = 2 * F.col("doubled_trades") < F.col("distinct_trades")
+    marked = seconds.withColumn("sound_second", F.when(is_sound, F.col("offset")))
     return (
-        minutes.withColumn("run", F.count_if(is_sound).over(Window.partitionBy("day").orderBy("first_time")))
+        look_back(marked, [], run=greatest("sound_second"))
         .where(~is_sound)
-        .groupBy("day", "run")
+        .groupBy("run")
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
-            *(F.sum(name).alias(name) for name in ("distinct_trades", "doubled_trades", "surplus_rows")),
+            *(F.sum(name).alias(name) for name in counts),
         )
-        .where(F.col("doubled_trades") >= min_doubled)
-        .drop("day", "run")
+        .where(F.col("doubled_trades") > 1)
+        .withColumn("by_chance", all_trades * F.pow(all_doubled / all_trades, "doubled_trades"))
+        .drop("run")
     )
 
 

@@ -5,5 +5,4 @@ SELECT trade.currency, timezone('UTC', "timestamp")::DATE AS trade_date, count(*
 FROM gold_trades AS trade
 ASOF LEFT JOIN (SELECT * FROM fx_rates WHERE isfinite(rate) AND rate > 0) AS quote
     ON trade.currency = quote.currency AND "timestamp" >= quoted_at
-WHERE trade.currency IS NOT NULL AND "timestamp" IS NOT NULL
 GROUP BY ALL

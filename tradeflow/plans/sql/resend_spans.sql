@@ -1,10 +1,15 @@
-SELECT topic, list_min([(10 ** n)::BIGINT FOR n IN range(14) IF 10 ** (n + 6) > micros]) AS within_seconds,
-       count(*) AS contents, sum(sendings - 1)::BIGINT AS resends
+SELECT topic, readable,
+       list_min([(10 ** n)::BIGINT FOR n IN range(14) IF 10 ** (n + 6) > micros]) AS within_seconds,
+       count(DISTINCT (key, value)) AS contents, count(*) AS resends
 FROM (
-    SELECT topic, count(DISTINCT ("partition", "offset")) AS sendings,
-           epoch_us(max("timestamp")) - epoch_us(min("timestamp")) AS micros
-    FROM raw_messages
-    GROUP BY topic, key, value
+    SELECT *, epoch_us(record_time) - epoch_us(min(record_time) OVER copies) AS micros
+    FROM (
+        SELECT DISTINCT topic, "partition", "offset", record_time, key, value,
+               coalesce(id, price, quantity) IS NOT NULL OR "timestamp" IS NOT NULL
+               OR coalesce(symbol, broker, currency, exchange) IS NOT NULL AS readable
+        FROM parsed_messages
+    )
+    WINDOW copies AS (PARTITION BY topic, key, value ORDER BY record_time)
+    QUALIFY row_number() OVER copies > 1
 )
-WHERE sendings > 1
-GROUP BY 1, 2
+GROUP BY 1, 2, 3
