@@ -38,6 +38,9 @@ FIELD_CASES = [
     ('{"id":"x","id":2}', {"id": 2}, False),
     ('{"id":1,"id":"x","price":1,"price":true}', {}, True),
     ('{"id":1,"id":3000000000}', {}, True),
+    ('{"id":5,"price":{"a":1,"a":2}}', {"id": 5}, True),
+    ('{"price":7,"price":{"a":1,"a":2}}', {}, True),
+    ('{"timestamp":7,"timestamp":{"a":1,"a":2}}', {}, False),
     ('{"id":1,"symbol":"V"', {}, True),
     ('{"id":1,"symbol":"a\\q,"price":2}', {}, True),
     ('{"id":1} trailing', {}, True),
@@ -138,6 +141,7 @@ def test_a_wider_schema_reads_nested_fields_unchanged(spark):
         '{"fee":{},"tags":[],"id":"3"}',
         '{"fee":{"id":"x","price":1},"tags":["a",1]}',
         '{"tags":[1]}',
+        '{"fee":{"id":1,"id":"x"},"tags":[{"a":1,"a":2}]}',
     ]
     assert filled_fields(spark, values, TRADES.widened(TRADE_EXTRAS)) == [
         {"id": 1, "desk": "d", "odd_lot": True, "fee": {"id": None, "price": 1.234}, "tags": [" a ", None]},
@@ -145,6 +149,7 @@ def test_a_wider_schema_reads_nested_fields_unchanged(spark):
         {"fee": {"id": None, "price": None}, "tags": []},
         {"fee": {"id": None, "price": 1.0}},
         {},
+        {"fee": {"id": None, "price": None}},
     ]
 
 

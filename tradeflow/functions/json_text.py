@@ -40,12 +40,23 @@ def json_members(text: Column) -> Column:
     return F.from_json(marked, "map<string,string>", STANDARD_JSON)
 
 
+def last_member(members: Column, name: str) -> Column:
+    """The last value of a name in `json_members`; null if it is absent or JSON null."""
+    repeats = F.filter(F.map_entries(members), lambda member: member["key"] == _STRING_MARK + name)
+    return F.try_element_at(repeats, F.lit(-1))["value"]
+
+
 def member_text(marked: Column) -> Column:
     """A name or value from `json_members` as plain text."""
     nested = F.regexp_replace(marked, f'"{_STRING_MARK}{_STRING_REST}', '"$1')
     return F.when(marked.startswith(_STRING_MARK), F.substr(marked, F.lit(2))).otherwise(nested)
 
 
+def is_text_list(marked: Column) -> Column:
+    """Whether a value from `json_members` is an array of nothing but strings and nulls."""
+    return F.regexp_replace(marked, rf'"{_STRING_REST}|null|[\s,]', "") == "[]"
+
+
 def member_type(marked: Column) -> Column:
     """Of a value from `json_members`: string, integer, float, boolean, null, object or array.
 

@@ -31,7 +31,7 @@ def lenient_time(value: Column) -> Column:
     A number, quoted or not, is epoch seconds to the nearest microsecond, and null from a
     magnitude of 1e11. Other text is read by `iso_time`. Everything else is null.
     """
-    kind = F.schema_of_variant(value)
+    kind = _scalar_kind(value)
     is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")
     return F.when(is_number, F.timestamp_seconds(value.try_cast(_PLAUSIBLE_SECONDS))).when(
         kind == "STRING", time_from_text(value.cast("string"))
@@ -43,7 +43,7 @@ def strict_time(value: Column) -> Column:
 
     Any integer is taken as epoch seconds, however large. Fractional and quoted numbers are null.
     """
-    kind = F.schema_of_variant(value)
+    kind = _scalar_kind(value)
     micros = F.try_multiply(value.cast("long"), F.lit(SECOND))
     return F.when(kind == "BIGINT", F.timestamp_micros(micros)).when(
         kind == "STRING", iso_time(value.cast("string"))
@@ -133,3 +133,9 @@ def epoch_micros(moment: datetime) -> int:
 
 def _wall_clock_epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def _scalar_kind(value: Column) -> Column:
+    """A variant's type, or null if it is nested: spelling out a deep one would overflow the stack."""
+    is_flat = value.try_cast("struct<_:int>").isNull() & F.try_variant_get(value, "$[0]", "variant").isNull()
+    return F.when(is_flat, F.schema_of_variant(value))

@@ -5,7 +5,8 @@ exactly, unknown ones are ignored and the last repeat wins. A missing or mistype
 leaves the others intact. A text field takes any JSON value as text; a list of text takes only strings.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,15 @@ from pyspark.sql import types as T
 from tradeflow.feeds import TRADES, Feed
 from tradeflow.functions import times
 from tradeflow.functions.columns import any_of, named, utf8_text
-from tradeflow.functions.json_text import STANDARD_JSON, is_json_object
+from tradeflow.functions.json_text import (
+    STANDARD_JSON,
+    is_json_object,
+    is_text_list,
+    json_members,
+    last_member,
+    member_text,
+    member_type,
+)
 from tradeflow.operators.cleaning import clean_table, require_distinct_names
 
 _FAULT = "_unparsed_payload"
@@ -55,22 +64,22 @@ def parse_payloads(messages: DataFrame, schema: T.StructType, strict_time: bool
     options = STANDARD_JSON | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _FAULT}
     read_time = times.strict_time if strict_time else times.lenient_time
 
-    def value_of(field: T.StructField) -> Column:
+    def value_of(place: int, field: T.StructField) -> Column:
         value = read_time(parsed[field.name]) if _is_time(field) else parsed[field.name]
-        is_valid = is_object & ~F.array_contains(mistyped, field.name) if _is_choosy(field) else is_object
-        return F.when(is_valid, value).alias(field.name)
+        return F.when(is_object, _without_misfits(value, field, f"/{place}", mistyped)).alias(field.name)
 
     # The typed parse turns any element into text, so lists of text are looked at again as well.
     has_text_list = any_of(parsed[field.name].isNotNull() for field in schema if field.dataType == _TEXT_LIST)
-    misfits = _mistyped_names(text, parsed, schema)
+    misfits = _mistyped_places(text, parsed, schema)
     second_look = {
         "_is_object": is_json_object(text, ~has_fault),
         "_mistyped": F.when(has_fault | has_text_list, misfits).otherwise(F.array()),
     }
+    corrupting = F.lit([f"/{place}" for place, field in enumerate(schema) if not _is_time(field)])
     outcome = F.struct(
-        F.struct(*map(value_of, schema)).alias("payload"),
+        F.struct(*starmap(value_of, enumerate(schema))).alias("payload"),
         is_object.alias("is_object"),
-        (parsed.isNotNull() & (~is_object | (F.array_size(mistyped) > 0))).alias("is_corrupt"),
+        (parsed.isNotNull() & (~is_object | F.arrays_overlap(mistyped, corrupting))).alias("is_corrupt"),
     )
     return (
         messages.withColumn("_text", utf8_text(F.col("value")))
@@ -109,44 +118,72 @@ def _as_variant(field: T.StructField) -> T.StructField:
 
 def _is_choosy(field: T.StructField) -> bool:
     """Whether there are JSON values that the parse refuses for this field."""
-    return not isinstance(field.dataType, (T.StringType, T.TimestampType, T.VariantType))
+    return not isinstance(field.dataType, (T.StringType, T.VariantType))
 
 
-def _mistyped_names(text: Column, parsed: Column, schema: T.StructType) -> Column:
-    """The fields whose last JSON value does not fit them, found by a second, untyped parse.
+def _without_misfits(value: Column, field: T.StructField, place: str, mistyped: Column) -> Column:
+    """The value, with null for it or for any field inside it whose place is among the `mistyped`."""
+    if not _is_choosy(field):
+        return value
+    kept = value
+    if isinstance(field.dataType, T.StructType):
+        members = (
+            _without_misfits(value[inner.name], inner, f"{place}/{number}", mistyped).alias(inner.name)
+            for number, inner in enumerate(field.dataType)
+        )
+        kept = F.when(value.isNotNull(), F.struct(*members))
+    return F.when(~F.array_contains(mistyped, place), kept)
 
-    The typed parse only says that something was wrong, and it keeps an earlier repeat of a name when
-    the last one does not fit.
+
+def _mistyped_places(text: Column, parsed: Column, schema: T.StructType, within: str = "") -> Column:
+    """The fields whose last JSON value does not fit them, as paths of field numbers such as `/3/0`.
+
+    They are found by a second, untyped parse. The typed one only says that something was wrong, and it
+    keeps an earlier repeat of a name when the last one does not fit.
     """
-    fields = [field for field in schema if _is_choosy(field)]
-    last_values = F.from_json(text, T.StructType([*map(_as_variant, fields)]), STANDARD_JSON)
 
-    def names(last: Column) -> Column:
-        misfits = [F.when(_is_misfit(last[f.name], parsed[f.name], f.dataType), f.name) for f in fields]
-        return F.array(*misfits).cast("array<string>")
+    def of_field(members: Column, number: int, field: T.StructField) -> Column:
+        place, typed = f"{within}/{number}", parsed[field.name]
+
+        def places(last: Column) -> Column:
+            found = F.when(_is_misfit(last, typed, field.dataType), F.array(F.lit(place)))
+            if isinstance(field.dataType, T.StructType):
+                return found.otherwise(_mistyped_places(member_text(last), typed, field.dataType, place))
+            return found.otherwise(F.array())
+
+        return _evaluated_once(last_member(members, field.name), places)
+
+    def of_all(members: Column) -> Column:
+        found = (of_field(members, number, field) for number, field in enumerate(schema) if _is_choosy(field))
+        return F.concat(F.array().cast("array<string>"), *found)
+
+    return _evaluated_once(json_members(text), of_all)
+
 
-    # Passing the parse to a function evaluates it once and not once per field.
-    return F.array_compact(F.transform(F.array(last_values), names)[0])
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    return F.transform(F.array(value), use)[0]
 
 
-def _is_misfit(json_value: Column, typed_value: Column, data_type: T.DataType) -> Column:
-    fits = typed_value.isNotNull() & F.schema_of_variant(json_value).rlike(_accepted_types(data_type))
+def _is_misfit(member: Column, typed_value: Column, data_type: T.DataType) -> Column:
+    fits = typed_value.isNotNull() & member_type(member).isin(_accepted_types(data_type))
     if isinstance(data_type, T.IntegralType):
-        fits &= json_value.try_cast(data_type).isNotNull()
-    return json_value.isNotNull() & ~F.is_variant_null(json_value) & ~fits
+        fits &= member.try_cast(data_type).isNotNull()
+    if data_type == _TEXT_LIST:
+        fits &= is_text_list(member)
+    return member.isNotNull() & ~fits.eqNullSafe(True)
 
 
-def _accepted_types(data_type: T.DataType) -> str:
-    """A pattern for the variant types of the JSON values that a field of this type accepts."""
+def _accepted_types(data_type: T.DataType) -> list[str]:
+    """The kinds of JSON value that a field of this type accepts."""
     match data_type:
         case T.IntegralType():
-            return "^BIGINT"
+            return ["integer"]
         case T.FloatType() | T.DoubleType():
-            return "^(BIGINT|DECIMAL|DOUBLE)"
+            return ["integer", "float"]
         case T.BooleanType():
-            return "^BOOLEAN"
+            return ["boolean"]
         case T.ArrayType():
-            return "^ARRAY<(STRING|VOID)>" if data_type == _TEXT_LIST else "^ARRAY"
+            return ["array"]
         case T.StructType() | T.MapType():
-            return "^OBJECT"
-    return "."
+            return ["object"]
+    return ["integer", "float", "string"]
