@@ -34,9 +34,9 @@ from tradeflow.sources.folders import follow_folder, read_folder
 from tradeflow.sources.topics import EARLIEST, LATEST, FolderTopic
 from tradeflow.sources.warehouse import FileTable
 from tradeflow.streaming.jobs import UNTIL_CAUGHT_UP, append_files, wait_for
-from tradeflow.streaming.layers import BRONZE, GOLD, LAYERS, start_bronze, start_gold
+from tradeflow.streaming.layers import BRONZE, GOLD, LAYERS, SILVER, start_bronze, start_gold
 from tradeflow.streaming.medallion import Medallion
-from tradeflow.streaming.progress import progress_report, unread_offsets
+from tradeflow.streaming.progress import ProgressLog, progress_report, unread_offsets
 
 MESSAGES = [
     message(0, payload(id=7)),
@@ -181,6 +181,27 @@ def test_every_micro_batch_of_every_layer_is_reported(spark, any_dir):
         assert all(row["end_to_end_ms"] >= row["duration_ms"] >= row["write_ms"] > 0 for row in batches)
 
 
+def test_a_batch_that_is_replayed_after_a_crash_is_reported_with_its_rows(spark, medallion, tmp_path):
+    logged = replace(medallion, progress=ProgressLog(f"{tmp_path}/progress"))
+    arrive(messages_table(spark, MESSAGES), medallion.topic.path)
+    with pytest.raises(StreamingQueryException, match="rehearsed crash"):
+        replace(logged, warehouse=CrashAfterWrite(logged.warehouse)).catch_up(spark)
+    logged.catch_up(spark)
+    report = progress_report(logged.progress.read(spark), topic_rows=6)
+    assert_same_rows(report.select("layer", "total_rows", "backlog_rows"), [(it, 6, 0) for it in LAYERS])
+
+
+def test_silver_and_gold_take_a_backlog_in_several_batches(spark, medallion, monkeypatch):
+    monkeypatch.setattr("tradeflow.streaming.layers.FILES_PER_CORE", 1)
+    files = 2 * spark.sparkContext.defaultParallelism + 1
+    backlog = messages_table(spark, [message(offset) for offset in range(files)])
+    backlog.write.option("maxRecordsPerFile", 1).parquet(medallion.bronze)
+    for layer in (SILVER, GOLD):
+        wait_for(medallion.start(spark, layer, UNTIL_CAUGHT_UP))
+        assert len(committed_batches(f"{medallion.checkpoints}/{layer}")) > 1
+    assert medallion.warehouse.read(spark).count() == files
+
+
 def test_backlog_and_wait_of_interleaved_layers(spark):
     batches = table(
         spark,

@@ -1,6 +1,7 @@
 """Bookkeeping on any Hadoop file system, so a path may be local, HDFS or object storage."""
 
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -115,6 +116,26 @@ class OwnFolder(Location):
         """Delete the folder with all that was written into it."""
         self._fs.delete(self._hadoop_path, True)
 
+    def remove_entry(self, name: str) -> None:
+        """Delete one of the `names` that were written into the folder."""
+        self._fs.delete((self / name)._hadoop_path, True)
+
     def remove_at_exit(self) -> None:
         """Have the folder, which must exist by now, deleted when the application ends."""
         self._fs.deleteOnExit(self._hadoop_path)
+
+
+class RecentNotes:
+    """Writes small files and keeps the last `count` of them. It removes none that it did not write."""
+
+    def __init__(self, count: int = 20):
+        self._count = count
+        self._written: deque[Location] = deque()
+
+    def write(self, note: Location, text: str) -> None:
+        """Create the note, which must not exist yet."""
+        note.write_text(text)
+        self._written.append(note)
+        if len(self._written) > self._count:
+            oldest = self._written.popleft()
+            oldest._fs.delete(oldest._hadoop_path, False)

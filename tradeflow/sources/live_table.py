@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradeflow.sources.files import Location, OwnFolder
+from tradeflow.functions.columns import named
+from tradeflow.sources.files import Location, OwnFolder, RecentNotes
 from tradeflow.sources.folders import no_rows
 
 _PART = "part"
@@ -26,7 +27,7 @@ class _Version(NamedTuple):
 
 
 class LiveTable:
-    """Rows in named parts, such as days, with a list that says which folder holds each part.
+    """Rows in named parts, such as hours, with a list that says which folder holds each part.
 
     An update writes new folders first and the next list last, so readers always see the table as
     it was after some whole batch, and a failed update leaves no trace in it.
@@ -34,18 +35,20 @@ class LiveTable:
     Args:
         path: The table's folder.
         kept_versions: For how many updates replaced rows stay on disk for slow readers. After
-            that the writer removes them, if it wrote them since it was last started.
+            that the writer removes them, if it wrote them since it was last started. What earlier
+            runs left is listed by `unused_folders`.
     """
 
     def __init__(self, path: str, kept_versions: int = 20):
         self.path = path
         self._known: _Version | None = None
-        self._own_folders: list[OwnFolder] = []
-        self._recently_listed: deque[set[str]] = deque(maxlen=kept_versions + 1)
+        self._notes = RecentNotes()
+        self._own_parts: dict[OwnFolder, set[str]] = {}
+        self._recently_listed: deque[dict[str, str]] = deque(maxlen=kept_versions + 1)
 
     def create(self, spark: SparkSession, schema: StructType) -> None:
         """Start an empty table, unless there is one already."""
-        if not self._note(spark, 0).exists():
+        if self._versions(spark).any_name() is None:
             self._commit(spark, _Version(0, None, schema.jsonValue(), parts={}, written=[]))
 
     def read(self, spark: SparkSession, parts: Collection[str] | None = None) -> DataFrame:
@@ -67,6 +70,12 @@ class LiveTable:
         """The names of the parts that the last update wrote."""
         return self._current(spark).written
 
+    def unused_folders(self, spark: SparkSession) -> list[str]:
+        """The folders that hold no current rows. They may be deleted while the job is stopped."""
+        used = set(self._current(spark).parts.values())
+        names = Location(spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in used]
+
     def has_loaded(self, spark: SparkSession, load_id: str) -> bool:
         """Whether this batch made the last update. A stream only ever repeats its last batch."""
         return self._current(spark).load_id == load_id
@@ -84,7 +93,8 @@ class LiveTable:
         """Put the rows in place of the `replaced` parts, each row into the part named by `part`."""
         spark = rows.sparkSession
         folder = OwnFolder(spark, self.path, "rows")
-        by_part = rows.withColumn(_PART, part).hint("rebalance", _PART)
+        columns = StructType.fromJson(self._current(spark).schema).names
+        by_part = rows.select(*map(named, columns), part.alias(_PART)).hint("rebalance", _PART)
         by_part.write.partitionBy(_PART).parquet(folder.path)
         self._switch_to(spark, folder, replaced, load_id)
 
@@ -100,32 +110,39 @@ class LiveTable:
             raise ValueError(f"new rows fall into parts that are not replaced: {sorted(overlap)}")
         parts = kept | written
         self._commit(spark, _Version(version.number + 1, load_id, version.schema, parts, list(written)))
-        self._own_folders.append(folder)
-        self._recently_listed.append(set(parts.values()))
-        self._remove_own_unlisted_folders()
-
-    def _remove_own_unlisted_folders(self) -> None:
-        listed = set().union(*self._recently_listed)
-        for folder in self._own_folders:
-            if folder.name not in listed:
+        self._own_parts[folder] = set(written)
+        self._recently_listed.append(parts)
+        self._remove_own_unlisted_parts()
+
+    def _remove_own_unlisted_parts(self) -> None:
+        for folder, parts in list(self._own_parts.items()):
+            for part in list(parts):
+                if all(listed.get(part) != folder.name for listed in self._recently_listed):
+                    folder.remove_entry(f"{_PART}={part}")
+                    parts.remove(part)
+            if not parts:
                 folder.remove()
-        self._own_folders = [folder for folder in self._own_folders if folder.name in listed]
+                del self._own_parts[folder]
 
     def _current(self, spark: SparkSession) -> _Version:
-        """The newest version. The folder of versions is only listed if there is one not yet seen."""
-        if self._known is None or self._note(spark, self._known.number + 1).exists():
-            versions = Location(spark, f"{self.path}/_versions")
-            if (name := versions.last_name("*.json")) is None:
-                raise FileNotFoundError(f"no job has started a table in {self.path}")
+        """The newest version."""
+        versions = self._versions(spark)
+        if (name := versions.last_name("*.json")) is None:
+            raise FileNotFoundError(f"no job has started a table in {self.path}")
+        if self._known is None or name != _note_name(self._known):
             self._known = _Version(**json.loads((versions / name).read_text()))
         return self._known
 
     def _commit(self, spark: SparkSession, version: _Version) -> None:
-        self._note(spark, version.number).write_text(json.dumps(version._asdict()))
+        self._notes.write(self._versions(spark) / _note_name(version), json.dumps(version._asdict()))
         self._known = version
 
-    def _note(self, spark: SparkSession, number: int) -> Location:
-        return Location(spark, f"{self.path}/_versions/{number:012d}.json")
+    def _versions(self, spark: SparkSession) -> Location:
+        return Location(spark, f"{self.path}/_versions")
+
+
+def _note_name(version: _Version) -> str:
+    return f"{version.number:012d}.json"
 
 
 def _job_of(load_id: str) -> str:

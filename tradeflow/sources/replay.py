@@ -36,7 +36,8 @@ def replay_table(
     files for the length of the block.
     """
     table = spark.read.schema(schema).parquet(path)
-    if (file_count := len(table.inputFiles())) >= batches:
+    # The names are counted where Spark already holds them, without fetching them.
+    if (file_count := len(table._jdf.inputFiles())) >= batches:
         yield Replay(path, _files_per_batch(spark, file_count, batches))
         return
     with scratch_folder(spark) as copy:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tradeflow.functions.columns import named
 from tradeflow.functions.times import utc_date
 from tradeflow.operators.cleaning import project_to, require_columns
-from tradeflow.sources.files import Location, OwnFolder
+from tradeflow.sources.files import Location, OwnFolder, RecentNotes
 from tradeflow.sources.folders import no_rows
 
 FILE_FORMATS = ("parquet", "orc")
@@ -22,7 +22,7 @@ Arrange = Callable[[DataFrame], DataFrame]
 class Warehouse(Protocol):
     """A table that takes batches of rows."""
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool | None:
         """Add the table's columns of the rows. `load_id` names a batch that may come again."""
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -41,13 +41,14 @@ BY_TRADE_DATE = ByDay("trade_date", "timestamp")
 
 @dataclass
 class FileTable:
-    """A plain folder of files that any tool can read, loaded exactly once per `load_id`."""
+    """A plain folder of files that any tool can read, loaded exactly once per recent `load_id`."""
 
     path: str
     schema: StructType
     by_day: ByDay | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    _loads: RecentNotes = field(default_factory=RecentNotes, init=False, repr=False, compare=False)
     _content_checked: bool = field(default=False, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -61,25 +62,28 @@ class FileTable:
         found = wanted.intersection(Location(spark, self.path).names())
         return self._load(spark, [f"{self.path}/{name}" for name in sorted(found)])
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add the rows, leaving those already there untouched.
+    def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
+        """Add the rows, leaving those already there untouched. False if the batch has come before.
 
         They are written to a new hidden folder and then moved in, because Spark's own append would also
         commit what a killed writer has left behind. The folder is noted down under the `load_id`, so a
-        batch that comes again only moves the files that are still there.
+        batch that comes again only moves the files that are still there. Its rows are read all the
+        same, since a stream counts them, and commits its state, only as they pass.
         """
         spark = rows.sparkSession
         table = Location(spark, self.path)
         note = None if load_id is None else table / f"_loads/{load_id}"
         if note and note.exists():
             (table / f"_staging/{note.read_text()}").move_data_into(table)
-            return
+            rows.count()
+            return False
         staging = OwnFolder(spark, f"{self.path}/_staging", "load")
         self._writer(rows).save(staging.path)
         if note:
-            note.write_text(staging.name)
+            self._loads.write(note, staging.name)
         staging.move_data_into(table)
         staging.remove()
+        return True
 
     def replace_days(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
         """Replace every day on which there are new rows. Other days' files are not touched."""

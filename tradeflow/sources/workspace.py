@@ -12,6 +12,8 @@ from tradeflow.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# Options under which a Parquet table's size on disk tells its size in memory.
+UNENCODED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 # Without this, a cached result keeps the full number of shuffle partitions however small it is.
 _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -59,10 +61,9 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
 def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Prepare the smaller side of a join: store it, measure it, and broadcast it if it is small.
 
-    It is stored without compression or dictionaries, so that its size on disk tells its size in
-    memory. Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
+    Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
     """
-    folder = _write_intermediate(rows, **{"compression": "none", "parquet.enable.dictionary": "false"})
+    folder = _write_intermediate(rows, **UNENCODED)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     return F.broadcast(table) if folder.size() <= limit_bytes else table
 

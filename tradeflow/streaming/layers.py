@@ -17,6 +17,8 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
+# Unless told otherwise, silver and gold take a backlog in batches of this many files per core.
+FILES_PER_CORE = 16
 
 
 def start_bronze(
@@ -43,7 +45,7 @@ def start_silver(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Follow the archive and turn each message, readable or not, into a typed and cleaned row."""
-    messages = follow_folder(spark, bronze, MESSAGE_SCHEMA, files_per_batch)
+    messages = follow_folder(spark, bronze, MESSAGE_SCHEMA, files_per_batch or _default_batch(spark))
     return append_files(refine(messages, feed), silver, checkpoint, trigger)
 
 
@@ -61,5 +63,9 @@ def start_gold(
 
     A file table gets each row exactly once, a warehouse behind a connector at least once.
     """
-    records = follow_folder(spark, silver, feed.gold_schema, files_per_batch)
+    records = follow_folder(spark, silver, feed.gold_schema, files_per_batch or _default_batch(spark))
     return load_batches(records, warehouse.append, checkpoint, trigger)
+
+
+def _default_batch(spark: SparkSession) -> int:
+    return FILES_PER_CORE * spark.sparkContext.defaultParallelism
