@@ -2,13 +2,14 @@ import json
 import math
 import random
 import time
+from dataclasses import replace
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
 from tests.support import (
@@ -168,16 +169,26 @@ def kafka(spark, tmp_path):
             (tmp_path / f"{time.time_ns()}-{random.random()}.json").write_text(json.dumps(sent))
             return WriterCommitMessage()
 
+    class NoteReader(DataSourceReader):
+        def __init__(self, schema):
+            self.columns = len(schema)
+
+        def read(self, partition):
+            return iter([(0,) * self.columns for _ in tmp_path.glob("*.json")])
+
     class NotingConnector(DataSource):
         def schema(self):
             return ", ".join(f"`{name.lower()}={value}` int" for name, value in self.options.items())
 
+        def reader(self, schema):
+            return NoteReader(schema)
+
         def writer(self, schema, overwrite):
             return NotingWriter()
 
     spark.dataSource.register(NotingConnector)
     options = {"maxOffsetsPerTrigger": "5"}
-    return KafkaTopic("broker.invalid:9092", "trades", 3, options, wave_size=25, format="NotingConnector")
+    return KafkaTopic("broker.invalid:9092", "trades", 3, options, 25, lanes=4, format="NotingConnector")
 
 
 def sent_by_task(folder: Path) -> list[list]:
@@ -209,3 +220,22 @@ def test_kafka_is_refilled_into_the_old_partitions(spark, kafka, tmp_path):
     refill_topic(messages_table(spark, archived), kafka)
     sent = [entry for task in sent_by_task(tmp_path) for entry in task]
     assert sent == [["trades", 7, "AAA", value] for value in ("5", "70000", "900000")]
+
+
+def test_many_keys_are_sent_by_more_tasks_than_the_topic_has_partitions(spark, kafka, tmp_path):
+    trades = [trade(id=n, symbol=f"S{n % 60}", timestamp=at(n)) for n in range(120)]
+    publish(trades_table(spark, trades[::-1]), kafka)
+    tasks = [[json.loads(entry[3])["id"] for entry in task] for task in sent_by_task(tmp_path) if task]
+    assert len(tasks) > 9 and sum(map(len, tasks)) == 120
+    assert all(ids.index(n) < ids.index(n + 60) for ids in tasks for n in ids if n < 60)
+
+
+def test_a_refill_refuses_a_used_topic_or_one_of_another_name(spark, kafka, tmp_path):
+    archived, folder = messages_table(spark, [message(n) for n in range(5)]), f"{tmp_path}/folder"
+    with pytest.raises(ValueError, match="messages of 'trades'"):
+        refill_topic(archived, replace(kafka, name="new"))
+    for topic in (lambda: kafka, lambda: FolderTopic(folder)):
+        refill_topic(archived, topic())
+        with pytest.raises(ValueError, match="not empty"):
+            refill_topic(archived, topic())
+    assert sum(map(len, sent_by_task(tmp_path))) == FolderTopic(folder).read(spark).count() == 5

@@ -8,7 +8,6 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tradeflow.feeds import MESSAGE_ID, MESSAGE_SCHEMA, TOPIC_PARTITION
 from tradeflow.functions.columns import floor_div
+from tradeflow.operators.ordering import look_back, row_count
 from tradeflow.sources.checkpoints import decided_once
 from tradeflow.sources.files import Location
 from tradeflow.sources.folders import follow_folder, read_folder, small_table
@@ -44,7 +44,7 @@ class Topic(Protocol):
         """Append new messages in order. `load_id` names a batch that may come again."""
 
     def restore(self, messages: DataFrame) -> None:
-        """Append archived messages in order, each to the `topic` and `partition` it came from."""
+        """Put archived messages, in order, into the partitions they came from. Refuses a used topic."""
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,8 @@ class KafkaTopic:
 
     Attributes:
         options: Passed on to the connector, such as `maxOffsetsPerTrigger` or security settings.
-        wave_size: The most messages of a partition that one task sends.
+        wave_size: The most messages that one task sends.
+        lanes: Among how many tasks the keys of each partition are shared.
     """
 
     servers: str
@@ -61,6 +62,7 @@ class KafkaTopic:
     partitions: int = DEFAULT_PARTITIONS
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     wave_size: int = 1_000_000
+    lanes: int = 16
     format: str = "kafka"
 
     def subscribe(self, spark: SparkSession, checkpoint: str, starting: str = LATEST) -> DataFrame:
@@ -72,21 +74,34 @@ class KafkaTopic:
         """Append new messages in order.
 
         Kafka's client places keyed messages, so a key goes where other producers put it. Messages
-        without a key, which it would scatter, stay together.
+        without a key, which it would scatter, stay together. Order is promised per key, so keys are
+        hashed into lanes that are sent side by side.
         """
-        partition = F.when(F.col("key").isNull(), F.col("partition"))
-        messages = messages.withColumns({"topic": F.lit(self.name), "target": partition})
-        self._send_in_waves(messages)
+        laned = messages.withColumns(
+            {
+                "topic": F.lit(self.name),
+                "target": F.when(F.col("key").isNull(), F.col("partition")),
+                "lane": F.col("partition") * self.lanes + F.pmod(F.hash("key", "partition"), F.lit(self.lanes)),
+            }
+        )
+        numbered = look_back(laned.withColumnRenamed("position", "offset"), ["lane"], position=row_count())
+        self._send_in_waves(numbered.fillna({"position": 0}), self.partitions * self.lanes)
 
     def restore(self, messages: DataFrame) -> None:
-        """Append archived messages in order. The connector cannot set their old record times."""
-        self._send_in_waves(messages.withColumn("target", F.col("partition")))
-
-    def _send_in_waves(self, messages: DataFrame) -> None:
-        """Send one bounded stretch of every partition at a time.
-
-        Order needs a single writer per partition. Waves keep that from becoming one endless task,
-        and limit what a retried task sends twice.
+        """Put archived messages into the empty topic of their name. Their record times cannot be set."""
+        if strays := messages.where(F.col("topic") != self.name).select("topic").take(1):
+            raise ValueError(f"the archive holds messages of {strays[0].topic!r}, not only of {self.name!r}")
+        reader = messages.sparkSession.read.format(self.format).options(**self._connection())
+        if not reader.load(subscribe=self.name).isEmpty():
+            raise ValueError(f"the topic {self.name!r} is not empty")
+        partition = F.col("partition")
+        self._send_in_waves(messages.withColumns({"target": partition, "lane": partition}), self.partitions)
+
+    def _send_in_waves(self, messages: DataFrame, lanes: int) -> None:
+        """Send one bounded stretch of every `lane` at a time, each lane from a task of its own.
+
+        Order needs a single writer per lane. Waves keep that from becoming one endless task, and
+        limit what a retried task sends twice.
         """
         spark = messages.sparkSession
         waves = messages.withColumn("wave", floor_div(F.col("position"), self.wave_size))
@@ -95,7 +110,7 @@ class KafkaTopic:
             for wave in range(len(Location(spark, staging).names())):
                 ordered = (
                     read_folder(spark, f"{staging}/wave={wave}", messages.schema)
-                    .repartition(self.partitions, *TOPIC_PARTITION)
+                    .repartitionById(lanes, F.col("lane").cast("int"))
                     .sortWithinPartitions("position")
                     .select("topic", F.col("target").alias("partition"), "key", "value")
                 )
@@ -124,7 +139,7 @@ class FolderTopic:
         self.partitions = partitions
         self.files_per_batch = files_per_batch
         self._table = FileTable(path, _FOLDER_SCHEMA)
-        self._scanned_files: set[str] = set()
+        self._known_bytes = 0
         self._last_offsets: dict[tuple[str, int], int] = {}
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -156,7 +171,9 @@ class FolderTopic:
         self._append(messages.withColumns(stamps), load_id)
 
     def restore(self, messages: DataFrame) -> None:
-        """Append archived messages in order, keeping their record times."""
+        """Put archived messages into an empty folder, in order, keeping their topics and record times."""
+        if self._ends(messages.sparkSession):
+            raise ValueError(f"the topic in {self.path} is not empty")
         self._append(messages, None)
 
     def _append(self, messages: DataFrame, load_id: str | None) -> None:
@@ -164,19 +181,25 @@ class FolderTopic:
         placed = _with_last_offset(messages, self._ends(messages.sparkSession)).withColumns(
             {"offset": offset, "timestampType": F.lit(_CREATE_TIME)}
         )
-        self._table.append(placed.sortWithinPartitions(*MESSAGE_ID), load_id)
+        if self._table.append(placed.sortWithinPartitions(*MESSAGE_ID), load_id):
+            self._note_ends(placed)
+
+    def _note_ends(self, messages: DataFrame) -> None:
+        """Remember the last offsets of these messages, and the size at which the folder ends with them."""
+        ends = messages.groupBy(*TOPIC_PARTITION).max("offset").take(MAX_FOLDER_PARTITIONS + 1)
+        self._last_offsets |= {(topic, partition): offset for topic, partition, offset in ends}
+        if len(self._last_offsets) > MAX_FOLDER_PARTITIONS:
+            raise ValueError(f"{self.path} has more than {MAX_FOLDER_PARTITIONS} partitions")
+        self._known_bytes = self._bytes(messages.sparkSession)
+
+    def _bytes(self, spark: SparkSession) -> int:
+        folder = Location(spark, self.path)
+        return folder.size() if folder.exists() else 0
 
     def _ends(self, spark: SparkSession) -> list[dict]:
-        """The last offset of each partition. Only files not looked at before are scanned."""
-        if new_files := set(self.read(spark).inputFiles()) - self._scanned_files:
-            messages = spark.read.schema(MESSAGE_SCHEMA).parquet(*map(unquote, new_files))
-            ends = messages.groupBy(*TOPIC_PARTITION).max("offset").take(MAX_FOLDER_PARTITIONS + 1)
-            if len(ends) > MAX_FOLDER_PARTITIONS:
-                raise ValueError(f"{self.path} has more than {MAX_FOLDER_PARTITIONS} partitions")
-            for topic, partition, offset in ends:
-                known = self._last_offsets.get((topic, partition), offset)
-                self._last_offsets[topic, partition] = max(known, offset)
-            self._scanned_files |= new_files
+        """The last offset of each partition. The folder is scanned only if someone else has written to it."""
+        if self._bytes(spark) != self._known_bytes:
+            self._note_ends(self.read(spark))
         return [
             {"topic": topic, "partition": partition, "last_offset": offset}
             for (topic, partition), offset in self._last_offsets.items()
