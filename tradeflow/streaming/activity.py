@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.columns import all_positive, all_present
-from tradeflow.functions.times import DAY, HOUR, MINUTE, micros_between, period_number, shifted
+from tradeflow.functions.times import HOUR, MINUTE, micros_between, shifted
 from tradeflow.operators.spans import merge_spans
 from tradeflow.sources.live_table import LiveTable
+from tradeflow.sources.workspace import cached
 from tradeflow.streaming.jobs import EVERY_30_SECONDS, load_batches
-from tradeflow.streaming.upkeep import distinct_days, fold_in
+from tradeflow.streaming.upkeep import fold_in, hour_number, name_parts, parts_holding, replace_hours
 
 
 def start_broker_sessions(
@@ -22,7 +23,7 @@ def start_broker_sessions(
 ) -> StreamingQuery:
     """Keep each broker's sessions in a symbol current. A pause of `gap` microseconds ends one.
 
-    The table is split by the first and last day of a session, so the name of a part tells whether
+    A part of the table is named after the first and last hour of its sessions, which tells whether
     a new trade can reach it, and the rest of the history is left alone.
     """
     keys = ["broker", "symbol"]
@@ -30,17 +31,17 @@ def start_broker_sessions(
         *keys, *_instant_span(), F.lit(1).cast("long").alias("trades"), F.col("quantity").alias("volume")
     )
     first, last = F.col("first_time"), F.col("last_time")
-    part = F.concat_ws("_", period_number(first, DAY), period_number(last, DAY))
-    reach = F.sequence(period_number(shifted(first, -gap), DAY), period_number(shifted(last, gap), DAY))
+    reach = F.sequence(hour_number(shifted(first, -gap)), hour_number(shifted(last, gap)))
 
     def update(batch: DataFrame, load_id: str) -> None:
         spark = batch.sparkSession
         if table.has_loaded(spark, load_id):
             return
-        days = distinct_days(batch, F.explode(reach))
-        touched = [name for name in table.parts(spark) if _covers_any(name, days)]
-        sessions = merge_spans(batch.unionByName(table.read(spark, touched)), keys, gap, ["trades", "volume"])
-        table.replace_parts(touched, sessions, part, load_id)
+        touched = parts_holding(table, batch, F.explode(reach))
+        merged = merge_spans(batch.unionByName(table.read(spark, touched)), keys, gap, ["trades", "volume"])
+        with cached(merged) as sessions:
+            parts = name_parts(sessions, hour_number(first), hour_number(last))
+            replace_hours(table, touched, sessions, hour_number(first), parts, load_id)
 
     table.create(trades.sparkSession, spans.schema)
     return load_batches(spans, update, checkpoint, trigger)
@@ -90,8 +91,3 @@ def _silences(stretches: DataFrame, longer_than: int) -> DataFrame:
 
 def _instant_span() -> list[Column]:
     return [F.col("timestamp").alias("first_time"), F.col("timestamp").alias("last_time")]
-
-
-def _covers_any(part: str, days: set[int]) -> bool:
-    first_day, last_day = map(int, part.split("_"))
-    return not days.isdisjoint(range(first_day, last_day + 1))

@@ -24,7 +24,7 @@ def start_minute_bars(
         return combine_bars(bars, "minute_start")
 
     bars = one_bar_per_trade(trades, period_start(F.col("timestamp"), MINUTE).alias("minute_start"))
-    return keep_current(bars, table, combine, checkpoint, day_of="minute_start", trigger=trigger)
+    return keep_current(bars, table, combine, checkpoint, time="minute_start", trigger=trigger)
 
 
 def start_latest_trades(
@@ -78,7 +78,7 @@ def start_feed_health(
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy("topic", "interval_start").agg(*totals)
 
-    return keep_current(per_message, table, add_up, checkpoint, day_of="interval_start", trigger=trigger)
+    return keep_current(per_message, table, add_up, checkpoint, time="interval_start", trigger=trigger)
 
 
 def _as_count(figure: Column) -> Column:

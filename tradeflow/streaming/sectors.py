@@ -8,7 +8,7 @@ from tradeflow.functions.columns import all_positive, all_present
 from tradeflow.functions.times import HOUR, MINUTE, period_start, shifted
 from tradeflow.sources.live_table import LiveTable
 from tradeflow.streaming.jobs import EVERY_30_SECONDS, load_batches
-from tradeflow.streaming.upkeep import day_name, fold_in
+from tradeflow.streaming.upkeep import fold_in, hour_number, replace_hours
 
 
 def start_sector_volume(
@@ -24,7 +24,7 @@ def start_sector_volume(
     """Keep the trades, volume and distinct symbols of each sector and window current.
 
     Unlisted symbols count under the null sector. Distinct counts cannot be added up across batches,
-    so the job keeps totals per symbol with its checkpoint and derives the touched days from them.
+    so the job keeps totals per symbol with its checkpoint and derives the touched hours from them.
     """
     if length % slide:
         raise ValueError("a window's length must be a multiple of its slide")
@@ -44,10 +44,12 @@ def start_sector_volume(
     def update(batch: DataFrame, load_id: str) -> None:
         # Totals, not trades, are copied into each window that covers them.
         windows = _per_symbol(batch).withColumn("window_start", F.explode(covering_starts))
-        fold_in(symbol_totals, windows, _per_symbol, load_id, day_of="window_start")
-        days = symbol_totals.last_written_parts(spark)
-        sectors = _per_sector(symbol_totals.read(spark, days), listings)
-        table.replace_parts(days, sectors, day_name(start), load_id)
+        fold_in(symbol_totals, windows, _per_symbol, load_id, time="window_start")
+        written = symbol_totals.last_written_parts(spark)
+        unchanged = set(symbol_totals.parts(spark)) - set(written)
+        replaced = [part for part in table.parts(spark) if part not in unchanged]
+        sectors = _per_sector(symbol_totals.read(spark, written), listings)
+        replace_hours(table, replaced, sectors, hour_number(start), written, load_id)
 
     return load_batches(per_trade, update, checkpoint, trigger)
 

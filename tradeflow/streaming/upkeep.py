@@ -3,19 +3,30 @@
 A streaming aggregation without a watermark would hold every group in the state store for ever.
 Here the stored table is the only state: a micro-batch is combined with the parts of the table that
 it touches, and the result is written in their place.
+
+A part holds one busy hour, or a run of quiet hours with few rows between them, and is named after
+its first and last hour. So a late row rewrites at most its own hour or a few thousand rows, and
+scattered junk times do not each get a folder.
 """
 
-from collections.abc import Callable
+import math
+import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeflow.functions.times import utc_date
+from tradeflow.functions.columns import floor_div
+from tradeflow.functions.times import HOUR, period_number
 from tradeflow.sources.live_table import LiveTable
 from tradeflow.sources.workspace import cached
 from tradeflow.streaming.jobs import EVERY_30_SECONDS, load_batches
 
+ROWS_PER_PART = 4_000
+
 # Reduces summary rows to one per group. It must accept its own output, and keep the columns' types.
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -26,43 +37,82 @@ def keep_current(
     combine: Combine,
     checkpoint: str,
     *,
-    day_of: str | None = None,
+    time: str | None = None,
     trigger: str = EVERY_30_SECONDS,
 ) -> StreamingQuery:
     """Run `fold_in` on each micro-batch of a stream whose rows already have the table's columns."""
     table.create(stream.sparkSession, stream.schema)
 
     def update(batch: DataFrame, load_id: str) -> None:
-        fold_in(table, batch, combine, load_id, day_of)
+        fold_in(table, batch, combine, load_id, time)
 
     return load_batches(stream, update, checkpoint, trigger)
 
 
-def fold_in(
-    table: LiveTable, rows: DataFrame, combine: Combine, load_id: str, day_of: str | None = None
-) -> None:
+def fold_in(table: LiveTable, rows: DataFrame, combine: Combine, load_id: str, time: str | None = None) -> None:
     """Combine rows with those of the table. A batch that is repeated after a failure counts once.
 
-    The table is split by the date of the time column `day_of`. Without one it is rewritten whole,
-    which suits summaries that stay small.
+    The table is split by the hours of the column `time`. Without one it is rewritten whole, which
+    suits summaries that stay small.
     """
     spark = rows.sparkSession
     if table.has_loaded(spark, load_id):
         return
-    if day_of is None:
+    if time is None:
         table.replace_all(combine(rows.unionByName(table.read(spark))), load_id)
         return
-    day = day_name(F.col(day_of))
+    hour = hour_number(F.col(time))
     with cached(combine(rows)) as new:
-        days = distinct_days(new, day)
-        table.replace_parts(days, combine(new.unionByName(table.read(spark, days))), day, load_id)
+        touched = parts_holding(table, new, hour)
+        with cached(combine(new.unionByName(table.read(spark, touched))) if touched else new) as merged:
+            replace_hours(table, touched, merged, hour, name_parts(merged, hour, hour), load_id)
+
+
+def hour_number(time: Column) -> Column:
+    """Whole hours since 1970."""
+    return period_number(time, HOUR)
+
+
+def parts_holding(table: LiveTable, rows: DataFrame, hour: Column) -> list[str]:
+    """The table's parts that span an `hour` of the rows. At most two numbers per part are fetched."""
+    spans = {part: _span(part) for part in table.parts(rows.sparkSession)}
+    edges = sorted({edge for span in filter(None, spans.values()) for edge in (span[0], span[1] + 1)})
+    if not edges:
+        return list(spans)
+    slots = _with_slot(rows, hour, edges).select("_slot").distinct().where("_slot >= 0")
+    reached = sorted(edges[slot] for (slot,) in slots.collect())
+    return [
+        part
+        for part, span in spans.items()
+        if span is None or bisect_left(reached, span[0]) < bisect_right(reached, span[1])
+    ]
+
+
+def name_parts(rows: DataFrame, first_hour: Column, last_hour: Column) -> list[str]:
+    """The parts that the rows should form. All rows of one `first_hour` share a part."""
+    size = F.col("size")
+    hours = rows.groupBy(first_hour.alias("first")).agg(F.count("*").alias("size"), F.max(last_hour).alias("last"))
+    run = floor_div(F.sum(size).over(Window.orderBy("first")) - size, ROWS_PER_PART)
+    runs = hours.withColumn("run", run).groupBy("run", size >= ROWS_PER_PART)
+    return [f"hours_{first}_{last}" for *_, first, last in runs.agg(F.min("first"), F.max("last")).collect()]
+
+
+def replace_hours(
+    table: LiveTable, replaced: Sequence[str], rows: DataFrame, hour: Column, parts: Sequence[str], load_id: str
+) -> None:
+    """Put the rows in place of some parts, each into the last of `parts` that starts by its `hour`."""
+    parts = sorted(parts, key=_span)
+    slotted = _with_slot(rows, hour, [_span(part)[0] for part in parts] or [0])
+    table.replace_parts(replaced, slotted, F.split(F.lit(" ".join(parts)), " ")[F.col("_slot")], load_id)
 
 
-def day_name(time: Column) -> Column:
-    """The name of the table part for a time: its date as text."""
-    return utc_date(time).cast("string")
+def _span(part: str) -> tuple[int, int] | None:
+    """A part's first and last hour. A part of another name may hold any, and is cut anew when next met."""
+    match = re.fullmatch(r"hours_(-?\d+)_(-?\d+)", part)
+    return match and (int(match[1]), int(match[2]))
 
 
-def distinct_days(rows: DataFrame, day: Column) -> set:
-    """The days that occur in the rows. The calendar bounds their number."""
-    return {found for (found,) in rows.select(day).distinct().collect()}
+def _with_slot(rows: DataFrame, hour: Column, edges: Sequence[int]) -> DataFrame:
+    """Add `_slot`, the place of the last edge at or below the hour, or -1, by binary search."""
+    search = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_hour", outputCol="_slot")
+    return search.transform(rows.withColumn("_hour", hour)).withColumn("_slot", F.col("_slot").cast("int") - 1)
