@@ -3,10 +3,6 @@
 Neither uses a trade's `id`, which different trades share.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +16,7 @@ from tradeflow.operators.payloads import refine
 from tradeflow.session import settings
 from tradeflow.sources.warehouse import ByDay, FileTable
 from tradeflow.sources.workspace import cached
-from tradeflow.streaming.jobs import AS_DATA_ARRIVES, EVERY_30_SECONDS, append_files, load_batches
+from tradeflow.streaming.jobs import AS_DATA_ARRIVES, EVERY_30_SECONDS, load_batches
 
 # Keeps the state on the executors' disks, since it grows by one digest for every distinct message.
 _STATE_ON_DISK = {
@@ -64,29 +60,32 @@ def start_merge(
     return load_batches(records, merge, checkpoint, trigger)
 
 
-def drop_resends(messages: DataFrame) -> DataFrame:
-    """One message for each distinct topic, key and value, compared byte for byte.
-
-    On a stream there is no watermark: a copy is dropped however late it comes.
-    """
-    digested = messages.withColumn("_digest", content_digest())
-    # A stream's dropDuplicates shuffles every row, so a flood of copies is thinned out beforehand.
-    thinned = digested.mapInArrow(_first_of_each_digest, digested.schema)
-    return thinned.dropDuplicates(["_digest"]).drop("_digest")
-
-
 def start_drop_resends(
     messages: DataFrame, path: str, checkpoint: str, *, trigger: str = EVERY_30_SECONDS
 ) -> StreamingQuery:
-    """Append the first copy of each message of a stream to a Parquet folder."""
-    with settings(messages.sparkSession, _STATE_ON_DISK):
-        return append_files(drop_resends(messages), path, checkpoint, trigger)
+    """Append to a Parquet folder one message for each distinct topic, key and value of a stream.
 
+    They are compared byte for byte, and a copy is dropped however late it comes.
 
-def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        digests = batch["_digest"]
-        yield batch.take(pc.index_in(digests.unique(), value_set=digests))
+    A stream's `dropDuplicates` would send a flood of copies to one task. Aggregations thin it out
+    before their shuffle: a stateful one on digests alone tells which are new in a batch, and another
+    pairs each of those with one of its messages.
+    """
+    digested = messages.select(content_digest().alias("digest"), F.struct("*").alias("message"))
+    # In a stream this is the time of the batch, and a replayed batch keeps its own.
+    stamped = digested.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy("digest").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    passed = FileTable(path, messages.schema)
+
+    def pass_on(batch: DataFrame, load_id: str) -> None:
+        paired = batch.groupBy("digest").agg(
+            F.first("message", ignorenulls=True).alias("message"), F.max("is_new").alias("is_new")
+        )
+        passed.append(paired.where("is_new").select("message.*"), load_id)
+
+    with settings(messages.sparkSession, _STATE_ON_DISK):
+        both = digested.unionByName(seen, allowMissingColumns=True)
+        return load_batches(both, pass_on, checkpoint, trigger, output_mode="update")
 
 
 def _possible_matches(table: FileTable, records: DataFrame) -> DataFrame:

@@ -44,6 +44,7 @@ def load_batches(
     load: Callable[[DataFrame, str], None],
     checkpoint: str,
     trigger: str = AS_DATA_ARRIVES,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `load(batch, load_id)` for each micro-batch.
 
@@ -51,7 +52,7 @@ def load_batches(
     first part differs between checkpoints, so no target mistakes another job's batch for one it has.
     """
     job_id = decided_once(stream.sparkSession, checkpoint, "job_id", lambda: uuid.uuid4().hex)
-    writer = _writer(stream, checkpoint, trigger)
+    writer = _writer(stream, checkpoint, trigger).outputMode(output_mode)
     return writer.foreachBatch(lambda batch, number: load(batch, f"{job_id}-{number}")).start()
 
 
@@ -70,7 +71,7 @@ def wait_for(*jobs: StreamingQuery, on_poll: Callable[[], None] = lambda: None)
 
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: str) -> DataStreamWriter:
-    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     if trigger == UNTIL_CAUGHT_UP:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)

@@ -76,13 +76,13 @@ def _last_trades(trades: DataFrame) -> DataFrame:
 
 
 def _with_predecessor(trades: DataFrame, last_trades: DataFrame) -> DataFrame:
-    """The trades beyond `last_trades`, each with its predecessor from this batch or from those."""
-    known = last_trades.withColumnsRenamed({"offset": "known_offset", "price": "known_price"})
-    is_new = F.col("known_offset").isNull() | (F.col("offset") > F.col("known_offset"))
-    new = trades.join(known, _SEQUENCE, "left").where(is_new)
-    return (
-        look_back(new, _SEQUENCE, previous_offset=previous("offset"), previous_price=previous("price"))
-        .withColumn("previous_offset", F.coalesce("previous_offset", "known_offset"))
-        .withColumn("previous_price", F.coalesce("previous_price", "known_price"))
-        .withColumn("ratio", F.col("price") / F.col("previous_price"))
-    )
+    """The trades beyond `last_trades`, each with its predecessor from this batch or from those.
+
+    The last trades lead their sequences and get no ratio. One offset per partition is broadcast.
+    """
+    reached = last_trades.groupBy(*TOPIC_PARTITION).agg(F.max("offset").alias("reached"))
+    is_new = F.col("reached").isNull() | (F.col("offset") > F.col("reached"))
+    new = trades.join(F.broadcast(reached), list(TOPIC_PARTITION), "left").where(is_new).drop("reached")
+    before = {"previous_offset": previous("offset"), "previous_price": previous("price")}
+    moves = look_back(last_trades.unionByName(new), _SEQUENCE, **before)
+    return moves.withColumn("ratio", F.col("price") / F.col("previous_price"))
