@@ -18,11 +18,13 @@ from tests.support import (
 )
 from tradeflow.feeds import MESSAGE_SCHEMA, TRADE_SCHEMA
 from tradeflow.functions.times import HOUR
+from tradeflow.plans.layers import gold_star_schema
 from tradeflow.plans.streams import stream_drop_resends
 from tradeflow.sources.folders import follow_folder
 from tradeflow.sources.live_table import LiveTable
 from tradeflow.streaming import activity, deduplication, live_views, price_jumps, quarantine, sectors
 from tradeflow.streaming.jobs import UNTIL_CAUGHT_UP, wait_for
+from tradeflow.streaming.star_schema import StarSchema, start_star_schema
 
 
 @pytest.fixture
@@ -51,16 +53,27 @@ def job(spark, tmp_path):
     return set_up
 
 
-def test_a_late_trade_corrects_its_bar_and_other_days_are_not_rewritten(spark, job, live):
+def test_a_late_trade_corrects_its_bar(spark, job, live):
     deliver = job(live_views.start_minute_bars, TRADE_SCHEMA, live)
     deliver(trade(timestamp=at(30)), trade(timestamp=at(days=9), price=5.0))
-    other_day = live.read(spark, ["2025-03-12"]).inputFiles()
     deliver(trade(timestamp=at(30), id=None, price=130.0, quantity=5.0), trade(price=-1.0), replay=True)
     assert_same_rows(
         live.read(spark).select("minute_start", "open", "high", "low", "close", "trades", "vwap"),
         [(at(0), 130.0, 130.0, 100.0, 100.0, 2, 110.0), (at(days=9), 5.0, 5.0, 5.0, 5.0, 1, 5.0)],
     )
-    assert other_day and live.read(spark, ["2025-03-12"]).inputFiles() == other_day
+
+
+@pytest.mark.parametrize("start", [live_views.start_minute_bars, activity.start_broker_sessions])
+def test_a_late_trade_rewrites_one_busy_hour_and_junk_times_share_a_part(spark, job, live, start):
+    day = [trade(symbol=str(n), timestamp=at(minutes=minute)) for n in range(140) for minute in range(0, 1440, 2)]
+    junk = [trade(timestamp=at(days=-77 * n)) for n in range(1, 500)]
+    deliver = job(start, TRADE_SCHEMA, live)
+    deliver(*day, *junk)
+    before = set(live.read(spark).inputFiles())
+    deliver(trade(timestamp=at(hours=5.5)))
+    rewritten = set(live.read(spark).inputFiles()) - before
+    assert spark.read.parquet(*rewritten).count() == len(day) // 24 + 1
+    assert len(live.parts(spark)) == 25 and live.read(spark).count() == len(day + junk) + 1
 
 
 def test_a_late_trade_does_not_replace_a_newer_one(spark, job, live):
@@ -150,6 +163,41 @@ def test_resends_are_dropped_by_exact_content_across_restarts(spark, job, tmp_pa
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_flood_of_one_message_is_thinned_in_the_jvm_before_any_shuffle(spark, tmp_path):
+    arrive(table(spark, [message(offset) for offset in range(5000)], MESSAGE_SCHEMA), f"{tmp_path}/input")
+    flood, passed = follow_folder(spark, f"{tmp_path}/input", MESSAGE_SCHEMA), f"{tmp_path}/passed"
+    run = deduplication.start_drop_resends(flood, passed, f"{tmp_path}/checkpoint", trigger=UNTIL_CAUGHT_UP)
+    wait_for(run)
+    plan = run._jsq.explainInternal(False)
+    assert "partial_min" in plan and "Arrow" not in plan and spark.read.parquet(passed).count() == 1
+
+
+def test_star_keys_last_through_restarts_and_a_crash_before_the_facts(spark, job, tmp_path, monkeypatch):
+    listings = table(spark, [("AAA", "Triple A", "Mining")], "symbol string, issuer string, sector string")
+    model = StarSchema(f"{tmp_path}/model")
+    deliver = job(partial(start_star_schema, listings=listings), TRADE_SCHEMA, model)
+    deliver(trade(), trade(), {})
+    first_facts = set(rows(model.read(spark)))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(model.facts, "append", None)
+        deliver(trade(symbol="aaa"), trade(symbol=""), trade(symbol=None))
+    deliver(replay=True)
+    assert first_facts < set(rows(model.read(spark)))
+    assert [dimension.read(spark).count() for dimension in model.dimensions.values()] == [4, 2, 2]
+    assert_same_rows(
+        model.read(spark).select("symbol", "sector"),
+        [("AAA", "Mining"), (None, None)] * 2 + [("aaa", None), ("", None)],
+    )
+
+
+def test_the_star_holds_every_silver_trade_with_one_key_per_text(spark, any_dir, many_tasks):
+    facts, silver = gold_star_schema(spark, any_dir), spark.read.parquet(f"{any_dir}/silver_trades.parquet")
+    assert_same_rows(facts.select(*TRADE_SCHEMA.names), silver.drop("key"))
+    for name in ("symbol", "broker", "exchange"):
+        keys, texts = zip(*set(rows(facts.select(f"{name}_key", name))))
+        assert len(set(keys) - {None}) == len(set(texts)) == len(keys)
+
+
 def test_merging_again_from_scratch_inserts_nothing(spark, job, tmp_path):
     gold = f"{tmp_path}/gold"
     deliver = job(deduplication.start_merge, MESSAGE_SCHEMA, gold)

@@ -22,6 +22,7 @@ from tradeflow.streaming.jobs import AS_DATA_ARRIVES, EVERY_30_SECONDS, UNTIL_CA
 from tradeflow.streaming.medallion import Medallion
 from tradeflow.streaming.progress import ProgressLog, progress_report
 from tradeflow.streaming.quarantine import start_validated_silver
+from tradeflow.streaming.star_schema import StarSchema, start_star_schema
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
@@ -222,6 +223,14 @@ def sector_volume(spark: SparkSession, args: Arguments) -> None:
     wait_for(sectors.start_sector_volume(trades, LiveTable(args.table), args.checkpoint, **options))
 
 
+@_command("--silver", "--listings", "--output", *_STREAM)
+def star_schema(spark: SparkSession, args: Arguments) -> None:
+    """Follow silver and load it into a fact table with symbol, broker and exchange dimensions."""
+    trades = follow_folder(spark, args.silver, TRADE_SCHEMA, args.files_per_batch)
+    options = {"listings": spark.read.parquet(args.listings), "trigger": _trigger(args)}
+    wait_for(start_star_schema(trades, StarSchema(args.output), args.checkpoint, **options))
+
+
 @_command("--bronze", "--output", "--file-bytes", "--day")
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Copy the archive into few large files, by day."""

@@ -19,6 +19,7 @@ from tradeflow.streaming.jobs import UNTIL_CAUGHT_UP, wait_for
 from tradeflow.streaming.layers import start_bronze, start_gold, start_silver
 from tradeflow.streaming.medallion import Medallion
 from tradeflow.streaming.progress import ProgressLog, progress_report
+from tradeflow.streaming.star_schema import StarSchema, start_star_schema
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +112,15 @@ def gold_merge_by_message(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplication.merged_table(gold).read(spark).select(*MESSAGE_ID, *TRADE_SCHEMA.names)
 
 
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the silver trades into a fact table and three dimensions; every fact with its members."""
+    root, listings = new_folder(spark, "star"), read_table(spark, data_dir, "listings")
+    model, checkpoint = StarSchema(f"{root}/model"), f"{root}/checkpoint"
+    with table_as_stream(spark, data_dir, "silver_trades") as trades:
+        wait_for(start_star_schema(trades, model, checkpoint, listings=listings, trigger=UNTIL_CAUGHT_UP))
+    return model.read(spark)
+
+
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the raw messages through all three layers; the warehouse table."""
     with messages_as_topic(spark, data_dir) as topic:
