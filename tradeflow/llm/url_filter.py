@@ -89,26 +89,36 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
 
     `hosts` has the columns of `_LEVELS`, and `n` labelled pages of which some are `bad`. Evidence
     goes up the levels, and then priors come down. On the way up a child counts for no more than the
-    prior that ties it to its parent, so one huge host cannot set its domain's reputation alone.
+    prior that ties it to its parent, so one huge host cannot set its domain's reputation alone. On
+    the way down its own share is taken out of its prior, so no label counts twice.
     """
     tallies, strengths = [_tally(hosts, _LEVELS, F.lit(1.0))], []
     for parent in range(1, len(_LEVELS)):
-        strength = _prior_strength(tallies[-1], _LEVELS[parent])
-        strengths.append(strength)
-        tallies.append(_tally(tallies[-1], _LEVELS[parent:], (strength + 1) / (strength + F.col("n"))))
+        strengths.append(_prior_strength(tallies[-1], _LEVELS[parent]))
+        tallies.append(_tally(tallies[-1], _LEVELS[parent:], _discount(strengths[-1])))
 
-    rated = tallies.pop().withColumn("bad_rate", (F.col("bad") + 1) / (F.col("n") + 2))
+    rated = tallies.pop().withColumns(_posterior(F.lit(0.5), _MIN_STRENGTH))
     for tally, strength, parent in reversed(list(zip(tallies, strengths, _LEVELS[1:]))):
-        priors = rated.select(parent, F.col("members").alias("siblings"), F.col("bad_rate").alias("prior"))
-        posterior = {
-            "bad_rate": (F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength),
-            "strength": F.col("n") + strength,
-        }
-        rated = stored(join_groups(tally, priors, parent, "siblings").withColumns(posterior))
+        parents = rated.select(parent, F.struct("bad_rate", "strength", "members").alias("parent"))
+        own_bad, own_pages = (F.col(name) * _discount(strength) for name in ("bad", "n"))
+        pages = F.col("parent.strength")
+        prior = (F.col("parent.bad_rate") * pages - own_bad) / (pages - own_pages)
+        children = join_groups(tally, parents, parent, "parent.members")
+        rated = stored(children.withColumns(_posterior(prior, strength)))
     sites = rated.select("site", "members", "bad_rate", "strength")
     return join_groups(hosts, sites, "site", "members").drop("members")
 
 
+def _posterior(prior: Column, strength: float) -> dict[str, Column]:
+    pages = F.col("n") + strength
+    return {"bad_rate": (F.col("bad") + strength * prior) / pages, "strength": pages}
+
+
+def _discount(strength: float) -> Column:
+    """What each of a child's `n` pages is worth to its parent: one over the beta-binomial design effect."""
+    return (strength + 1) / (strength + F.col("n"))
+
+
 def _tally(children: DataFrame, levels: Sequence[str], discount: Column) -> DataFrame:
     evidence = (F.sum(F.col(name) * discount).alias(name) for name in ("n", "bad"))
     return stored(children.groupBy(*levels).agg(*evidence, F.count("*").alias("members")))
