@@ -143,7 +143,8 @@ def test_exponential_averages_carry_over_arrow_batches(spark, dice):
 
 def test_an_infinite_value_stays_in_its_own_series(spark):
     records = [("a", n, value) for n, value in enumerate([1.0, math.inf, 2.0, -math.inf])] + [("b", 0, 3.0)]
-    averaged = exponential_averages(table(spark, records, "k string, step int, v double"), ["k"], "step", "v", m=0.5)
+    series = table(spark, records, "k string, step int, v double")
+    averaged = exponential_averages(series, ["k"], "step", "v", m=0.5)
     assert_same_rows(averaged.select("m"), [(1.0,), (math.inf,), (math.inf,), (math.nan,), (3.0,)])
 
 

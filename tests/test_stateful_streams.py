@@ -65,7 +65,7 @@ def test_a_late_trade_corrects_its_bar(spark, job, live):
 
 @pytest.mark.parametrize("start", [live_views.start_minute_bars, activity.start_broker_sessions])
 def test_a_late_trade_rewrites_one_busy_hour_and_junk_times_share_a_part(spark, job, live, start):
-    day = [trade(symbol=str(n), timestamp=at(minutes=minute)) for n in range(140) for minute in range(0, 1440, 2)]
+    day = [trade(symbol=str(n), timestamp=at(minutes=2 * step)) for n in range(140) for step in range(720)]
     junk = [trade(timestamp=at(days=-77 * n)) for n in range(1, 500)]
     deliver = job(start, TRADE_SCHEMA, live)
     deliver(*day, *junk)

@@ -44,8 +44,8 @@ def resend_spans(messages: DataFrame, feed: Feed = TRADES) -> DataFrame:
     those mostly coincide without having been resent.
     """
     readable = any_of(F.col("payload")[name].isNotNull() for name in feed.schema.names).alias("readable")
-    sent = parse_payloads(messages, feed.schema, feed.strict_time)
-    sent = stored(sent.select(*MESSAGE_ID, "timestamp", content_digest().alias("content"), readable).distinct())
+    parsed = parse_payloads(messages, feed.schema, feed.strict_time).withColumn("content", content_digest())
+    sent = stored(parsed.select(*MESSAGE_ID, "timestamp", "content", readable).distinct())
     place = F.struct("timestamp", "partition", "offset")
     contents = sent.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     resends = join_groups(sent, stored(contents.where("copies > 1")), "content", "copies")

@@ -180,8 +180,8 @@ def _sum_runs(
     cheaper, dearer = sum_of_first(below, weight), sum_of_first(above, weight[:, ::-1])
     lowest, highest = price[run, 0], price[run, -1]
     # Only ratios of at most 1 are added up, so neither huge nor tiny prices overflow.
-    over_cheaper = sum_of_first(below, weight * (price[:, :1] / price)) / _GAP_UNIT * (probes / lowest)
-    of_dearer = sum_of_first(above, (weight * (price / price[:, -1:]))[:, ::-1]) / _GAP_UNIT * (highest / probes)
-    gap_sum = over_cheaper + of_dearer - (cheaper + dearer) / _GAP_UNIT
+    down = sum_of_first(below, weight * (price[:, :1] / price)) / _GAP_UNIT
+    up = sum_of_first(above, (weight * (price / price[:, -1:]))[:, ::-1]) / _GAP_UNIT
+    gap_sum = down * (probes / lowest) + up * (highest / probes) - (cheaper + dearer) / _GAP_UNIT
     max_gap = np.maximum((probes - lowest) / lowest, (highest - probes) / probes)
     return weight.sum(axis=1)[run], cheaper, gap_sum, max_gap

@@ -22,8 +22,8 @@ def fit_centres(points: DataFrame, count: int, starts: int = 32, seed: int = 0)
     """
     if not (candidates := _seeded(points, count, starts, seed))[0]:
         return []
-    dimensions = range(len(candidates[0][0]))
-    mean = F.array(*((F.sum(F.col("point")[i].cast(_EXACT)) / F.count("*")).cast("double") for i in dimensions))
+    sums = (F.sum(F.col("point")[axis].cast(_EXACT)) for axis in range(len(candidates[0][0])))
+    mean = F.array(*(total.cast("double") / F.count("*") for total in sums))
     cost = F.sum(F.array_min("distances").cast(_EXACT))
     scored, costs = [], [float("inf")] * len(candidates)
     for _ in range(_MAX_STEPS):
@@ -44,7 +44,8 @@ def squared_distances(point: Column, centres: Column) -> Column:
     """From a point to each of an array of centres."""
 
     def to(centre: Column) -> Column:
-        return F.aggregate(F.zip_with(point, centre, lambda x, c: x - c), F.lit(0.0), lambda total, d: total + d * d)
+        gaps = F.zip_with(point, centre, lambda x, c: x - c)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
     return F.transform(centres, to)
 
@@ -59,9 +60,11 @@ def _seeded(points: DataFrame, count: int, starts: int, seed: int) -> list[Centr
     candidates: list[Centres] = [[] for _ in range(starts)]
     for turn in range(count):
         odds = F.array_min("distances") if turn else F.lit(1.0)
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(turn), "start", "point"), 12) + 0.5) / 2.0**52
+        ticket = F.xxhash64(F.lit(seed), F.lit(turn), "start", "point")
+        uniform = (F.shiftrightunsigned(ticket, 12) + 0.5) / 2.0**52
         winner = F.min_by("point", F.struct(-F.log(uniform) / odds, "point"))
-        for start, point in _measured(points, candidates).where(odds > 0).groupBy("start").agg(winner).collect():
+        drawn = _measured(points, candidates).where(odds > 0).groupBy("start").agg(winner)
+        for start, point in drawn.collect():
             candidates[start].append(point)
     return list(map(sorted, candidates))
 

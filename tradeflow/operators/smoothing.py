@@ -40,4 +40,5 @@ def _averages(values: np.ndarray, series: np.ndarray, weight: float) -> np.ndarr
     """The averages within each series. pandas skips infinities and NaN, which must stay for good."""
     averages = pd.Series(values).groupby(series).ewm(alpha=weight, adjust=False).mean().to_numpy()
     seen = pd.DataFrame({"up": ~(values < np.inf), "down": ~(values > -np.inf)}).groupby(series).cummax()
-    return np.select([seen["up"] & seen["down"], seen["up"], seen["down"]], [np.nan, np.inf, -np.inf], averages)
+    up, down = seen["up"], seen["down"]
+    return np.select([up & down, up, down], [np.nan, np.inf, -np.inf], averages)

@@ -77,13 +77,10 @@ class KafkaTopic:
         without a key, which it would scatter, stay together. Order is promised per key, so keys are
         hashed into lanes that are sent side by side.
         """
-        laned = messages.withColumns(
-            {
-                "topic": F.lit(self.name),
-                "target": F.when(F.col("key").isNull(), F.col("partition")),
-                "lane": F.col("partition") * self.lanes + F.pmod(F.hash("key", "partition"), F.lit(self.lanes)),
-            }
-        )
+        key, partition = F.col("key"), F.col("partition")
+        lane = partition * self.lanes + F.pmod(F.hash(key, partition), F.lit(self.lanes))
+        target = F.when(key.isNull(), partition)
+        laned = messages.withColumns({"topic": F.lit(self.name), "target": target, "lane": lane})
         numbered = look_back(laned.withColumnRenamed("position", "offset"), ["lane"], position=row_count())
         self._send_in_waves(numbered.fillna({"position": 0}), self.partitions * self.lanes)
 

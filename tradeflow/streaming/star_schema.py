@@ -68,7 +68,16 @@ class StarSchema:
 
 
 def start_star_schema(
-    trades: DataFrame, model: StarSchema, checkpoint: str, *, listings: DataFrame, trigger: str = AS_DATA_ARRIVES
+    trades: DataFrame,
+    model: StarSchema,
+    checkpoint: str,
+    *,
+    listings: DataFrame,
+    trigger: str = AS_DATA_ARRIVES,
 ) -> StreamingQuery:
-    """Load each micro-batch of trades into the model. A new symbol takes its issuer and sector from `listings`."""
-    return load_batches(trades, lambda batch, load_id: model.load(batch, listings, load_id), checkpoint, trigger)
+    """Load a stream of trades into the model. A new symbol takes its issuer and sector from `listings`."""
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        model.load(batch, listings, load_id)
+
+    return load_batches(trades, load, checkpoint, trigger)

@@ -49,7 +49,9 @@ def keep_current(
     return load_batches(stream, update, checkpoint, trigger)
 
 
-def fold_in(table: LiveTable, rows: DataFrame, combine: Combine, load_id: str, time: str | None = None) -> None:
+def fold_in(
+    table: LiveTable, rows: DataFrame, combine: Combine, load_id: str, time: str | None = None
+) -> None:
     """Combine rows with those of the table. A batch that is repeated after a failure counts once.
 
     The table is split by the hours of the column `time`. Without one it is rewritten whole, which
@@ -91,14 +93,20 @@ def parts_holding(table: LiveTable, rows: DataFrame, hour: Column) -> list[str]:
 def name_parts(rows: DataFrame, first_hour: Column, last_hour: Column) -> list[str]:
     """The parts that the rows should form. All rows of one `first_hour` share a part."""
     size = F.col("size")
-    hours = rows.groupBy(first_hour.alias("first")).agg(F.count("*").alias("size"), F.max(last_hour).alias("last"))
+    by_hour = rows.groupBy(first_hour.alias("first"))
+    hours = by_hour.agg(F.count("*").alias("size"), F.max(last_hour).alias("last"))
     run = floor_div(F.sum(size).over(Window.orderBy("first")) - size, ROWS_PER_PART)
     runs = hours.withColumn("run", run).groupBy("run", size >= ROWS_PER_PART)
     return [f"hours_{first}_{last}" for *_, first, last in runs.agg(F.min("first"), F.max("last")).collect()]
 
 
 def replace_hours(
-    table: LiveTable, replaced: Sequence[str], rows: DataFrame, hour: Column, parts: Sequence[str], load_id: str
+    table: LiveTable,
+    replaced: Sequence[str],
+    rows: DataFrame,
+    hour: Column,
+    parts: Sequence[str],
+    load_id: str,
 ) -> None:
     """Put the rows in place of some parts, each into the last of `parts` that starts by its `hour`."""
     parts = sorted(parts, key=_span)
@@ -115,4 +123,5 @@ def _span(part: str) -> tuple[int, int] | None:
 def _with_slot(rows: DataFrame, hour: Column, edges: Sequence[int]) -> DataFrame:
     """Add `_slot`, the place of the last edge at or below the hour, or -1, by binary search."""
     search = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_hour", outputCol="_slot")
-    return search.transform(rows.withColumn("_hour", hour)).withColumn("_slot", F.col("_slot").cast("int") - 1)
+    found = search.transform(rows.withColumn("_hour", hour))
+    return found.withColumn("_slot", F.col("_slot").cast("int") - 1)
