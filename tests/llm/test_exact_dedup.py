@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_DOCUMENTS, documents
-from tests.support import assert_matches_sql, dicts, physical_plan, rows
+from tests.support import arrive, assert_matches_sql, dicts, physical_plan, rows, table
 from tradeflow.llm.exact_dedup import DigestIndex, drop_exact_copies, find_exact_copies
 from tradeflow.llm.plans import exact_copies
 from tradeflow.llm.plans_sql import EXACT_COPIES_SQL
@@ -46,7 +46,8 @@ def test_a_reopened_index_keeps_out_what_it_has_seen(spark, tmp_path):
     other_session = spark.newSession()
     reopened = DigestIndex(other_session, str(tmp_path))
     for _ in range(2):
-        assert decisions(other_session, second, reopened) == [(7, 3, 1, False), (8, 9, 2, False), (9, 9, 2, True)]
+        decided = decisions(other_session, second, reopened)
+        assert decided == [(7, 3, 1, False), (8, 9, 2, False), (9, 9, 2, True)]
     assert sorted(row["keep_id"] for row in dicts(spark.read.parquet(str(tmp_path)))) == [2, 3, 9]
     with pytest.raises(ValueError, match="3 buckets"):
         DigestIndex(spark, str(tmp_path), buckets=4)
@@ -64,5 +65,11 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path):
     assert not [it for it in spark.catalog.listTables() if it.name.startswith("bucketed_")]
 
 
+def test_what_a_killed_writer_left_behind_never_enters_the_index(spark, tmp_path):
+    leftover = table(spark, [(sha256(b"a").digest(), 0)], "digest binary, keep_id long")
+    arrive(leftover, tmp_path / "_temporary/0/task_1_0001_m_000007")
+    assert decisions(spark, [(5, "a")], DigestIndex(spark, str(tmp_path))) == [(5, 5, 1, True)]
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     assert drop_exact_copies(documents(spark, []), DigestIndex(spark, str(tmp_path))).isEmpty()

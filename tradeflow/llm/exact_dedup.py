@@ -1,12 +1,14 @@
 """Exact deduplication against a lasting index of the texts that a corpus already holds."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm.bucketed import BucketedFolder, shuffle_partitions
 from tradeflow.llm.corpus import ascii_lower, fetch_documents, row_key, whole_text
 from tradeflow.operators.skew import join_groups
-from tradeflow.sources.files import Location
+from tradeflow.sources.files import Location, OwnFolder
 from tradeflow.sources.workspace import stored
 
 
@@ -35,9 +37,14 @@ class DigestIndex:
     def admit(self, texts: DataFrame) -> None:
         """Append those rows of distinct `digest` and `keep_id` whose digest is new.
 
-        Doing it again adds only what is still missing, so an interrupted load can be repeated.
+        Doing it again adds only what is still missing, so an interrupted load can be repeated. Files
+        are staged and moved in, since Spark's own append would also commit a killed writer's leftovers.
         """
-        self._folder.append(self.join(texts, "left_anti"))
+        spark, path = self._folder.spark, self._folder.path
+        staging = OwnFolder(spark, f"{path}/_staging", "load")
+        replace(self._folder, path=staging.path).append(self.join(texts, "left_anti"))
+        staging.move_data_into(Location(spark, path))
+        staging.remove()
 
 
 def find_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
