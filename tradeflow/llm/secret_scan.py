@@ -46,6 +46,7 @@ _BASE64_RUN = rf"(?:\\n)?({_BASE64_LINE}(?:{_WRAP}{_BASE64_LINE})*)({_WRAP}[A-Za
 _HEX_RUN = r"[0-9a-fA-F]{64,}"
 _DOTTED_RUN = r"[A-Za-z0-9_.-]{60,}"
 _ANY_ENCODING = r"[A-Za-z0-9+/_-]{40}"
+_MAX_ENCODINGS = 3
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
 
@@ -89,21 +90,21 @@ def _spelled(text: str, spelling: Spelling) -> Iterator[Span]:
             yield spelling.kind, *match.span()
 
 
-def _confirmed(text: str) -> Iterator[Span]:
+def _confirmed(text: str, layers: int = _MAX_ENCODINGS) -> Iterator[Span]:
     yield from _signed_tokens(text)
     for run in re.finditer(_HEX_RUN, text):
-        if len(run[0]) % 2 == 0 and (kind := _kind_of(bytes.fromhex(run[0]))):
+        if len(run[0]) % 2 == 0 and (kind := _kind_of(bytes.fromhex(run[0]), layers)):
             yield kind, *run.span()
     for run in re.finditer(_BASE64_RUN, text, re.ASCII):
         # A short last line may be the next word of the text, and full lines may each be a key.
         start = run.start(1)
         readings = dict.fromkeys([(start, run.end()), (start, run.start(2) if run[2] else run.end())])
-        if whole := next(filter(None, (_base64_span(text, *reading) for reading in readings)), None):
+        if whole := next(filter(None, (_base64_span(text, *it, layers) for it in readings)), None):
             yield whole
         else:
             lines = re.compile(_BASE64_LINE + "={0,2}").finditer(text, start, run.end())
             untried = (line.span() for line in lines if line.span() not in readings)
-            yield from filter(None, (_base64_span(text, *line) for line in untried))
+            yield from filter(None, (_base64_span(text, *line, layers) for line in untried))
 
 
 def _signed_tokens(text: str) -> Iterator[Span]:
@@ -115,17 +116,18 @@ def _signed_tokens(text: str) -> Iterator[Span]:
             start += len(three[0]) + 1
 
 
-def _base64_span(text: str, start: int, end: int) -> Span | None:
+def _base64_span(text: str, start: int, end: int, layers: int) -> Span | None:
     try:
         data = from_base64(re.sub(_WRAP, "", text[start:end]))
     except ValueError:
         return None
-    kind = _kind_of(data)
+    kind = _kind_of(data, layers)
     return (kind, start, end) if kind else None
 
 
-def _kind_of(data: bytes) -> str | None:
+def _kind_of(data: bytes, layers: int) -> str | None:
     """What decoded bytes are. Text is searched again, since key files are often encoded twice."""
     if kind := private_key_kind(data):
         return kind
-    return next((span[0] for span in _confirmed(data.decode())), None) if data.isascii() else None
+    inner = _confirmed(data.decode(), layers - 1) if layers > 1 and data.isascii() else ()
+    return next((kind for kind, _, _ in inner), None)
