@@ -35,6 +35,15 @@ def row_key(*more: str) -> Column:
     return F.struct(doc_id(), F.xxhash64(whole_text(), *more).alias("content")).alias("row_key")
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most `limit` rows, those whose distinct `key` has the least hash. The rows are read twice.
+
+    Only about twice that many pass the first cut, however many tasks there are.
+    """
+    share, ticket = (2 * limit + 100) / max(rows.count(), 1), F.xxhash64(key)
+    return rows.where(ticket / 2.0**64 + 0.5 <= share).orderBy(ticket, key).limit(limit)
+
+
 def fetch_documents(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
     """Add to each row of `chosen` the struct `document`: one row of `docs` that has its `row_key`.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import is_finite
+from tradeflow.llm.corpus import bounded_sample
 from tradeflow.sources.workspace import stored
 
 SAMPLE_VECTORS = 20_000
@@ -89,7 +90,7 @@ def build_index(vectors: DataFrame, sample_vectors: int = SAMPLE_VECTORS, seed:
     """
     usable = stored(usable_vectors(vectors))
     count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    sampled = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample_vectors)
+    sampled = bounded_sample(usable, "vec_id", sample_vectors)
     sample = _as_matrix(sampled.toArrow()["embedding"], dimensions) if count else np.zeros((1, 2))
     centroids = min(math.ceil(math.sqrt((count + 1) / _VECTORS_PER_CELL)), _MAX_CENTROIDS, len(sample))
     random = np.random.default_rng(seed)

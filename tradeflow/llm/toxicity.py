@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.llm.batches import runs_of_size, text_slices
-from tradeflow.llm.corpus import doc_id, whole_text
+from tradeflow.llm.corpus import bounded_sample, doc_id, whole_text
 from tradeflow.llm.noisy_or import Bags, chance, fit_noisy_or, hazard
 from tradeflow.llm.sentences import Sentences
 from tradeflow.sources.workspace import stored
@@ -79,7 +79,7 @@ def train_toxicity(
     """
     known = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
     by_id = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = F.broadcast(by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    drawn = F.broadcast(bounded_sample(by_id, "doc_id", max_rows))
     labelled = docs.select(doc_id(), whole_text().alias("text")).join(drawn, "doc_id")
     one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     sample = stored(one_per_id.select("text", "toxic").distinct())
