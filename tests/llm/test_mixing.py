@@ -68,7 +68,8 @@ def test_shards_are_even_and_each_resembles_the_mix(spark):
     mixed = mixed_documents(docs, mix)
     copies = Counter(rows(mixed.select("doc_id", "text", "source")))
     assert mixed.dtypes == docs.dtypes and set(copies) <= set(records)
-    assert Counter((source, n) for (_, _, source), n in copies.items()) == {("big", 1): 2000, ("small", 2): 1000}
+    repeats = Counter((source, n) for (_, _, source), n in copies.items())
+    assert repeats == {("big", 1): 2000, ("small", 2): 1000}
 
 
 def test_a_deep_tree_hands_out_every_block_once(spark):

@@ -38,19 +38,23 @@ def test_the_heap_lists_all_cells_by_summed_distance():
 
 def test_the_plan_reaches_its_recall_with_exact_scores(spark, large_dir):
     records = stored_rows(large_dir, "embeddings", "vec_id", "embedding")
-    found, expected, vectors = rows(similar_vectors(spark, large_dir)), by_brute_force(records, 20, 20), dict(records)
+    found, expected = rows(similar_vectors(spark, large_dir)), by_brute_force(records, 20, 20)
     assert {it[:2] for it in found} == {it[:2] for it in expected} and recall(found, expected) >= 0.94
-    assert [it[3] for it in found] == pytest.approx([np.dot(vectors[it[0]], vectors[it[2]]) for it in found], 1e-12)
+    vectors = dict(records)
+    for query_id, _, vec_id, score in found:
+        assert score == pytest.approx(np.dot(vectors[query_id], vectors[vec_id]), rel=1e-12)
 
 
 def test_clustered_vectors_need_few_candidates_and_the_recall_carries_over(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(40, 16))[np.arange(6000) % 40] + random.normal(size=(6000, 16)) / 5
     records = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
-    index, queries = build_index(embeddings(spark, records), sample_vectors=1000), embeddings(spark, records[::7])
+    index = build_index(embeddings(spark, records), sample_vectors=1000)
+    queries = embeddings(spark, records[::7])
     candidates = candidates_for_recall(index, queries, 10, sample_queries=100)
     assert index.cell_sizes.sum() == 6000 and candidates < 600
-    assert recall(rows(nearest_neighbours(index, queries, 10, candidates)), by_brute_force(records, 7, 10)) > 0.9
+    found = rows(nearest_neighbours(index, queries, 10, candidates))
+    assert recall(found, by_brute_force(records, 7, 10)) > 0.9
 
 
 def test_a_vector_that_fills_many_tiles_ties_by_id(spark, many_tasks):

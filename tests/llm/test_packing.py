@@ -12,7 +12,7 @@ from tradeflow.llm.plans import packed_sequences
 def checked_bins(pieces, records, capacity=2048, per_source=3) -> int:
     """Check that every word is placed once and no bin breaks a rule; the number of bins."""
     sizes = [(doc_id, len(words_of(text))) for doc_id, text, _ in records]
-    expected = [(it, at, min(size - at, capacity)) for it, size in sizes for at in range(0, size or 1, capacity)]
+    expected = [(it, at, min(n - at, capacity)) for it, n in sizes for at in range(0, n or 1, capacity)]
     assert Counter((it["doc_id"], it["start"], it["size"]) for it in pieces) == Counter(expected)
     bins = defaultdict(list)
     for piece in pieces:
@@ -29,8 +29,8 @@ def checked_bins(pieces, records, capacity=2048, per_source=3) -> int:
 
 
 def test_the_search_finds_the_tightest_compatible_bin():
-    draw = random.Random(0)
-    items = [(draw.randint(1, 30), draw.choice([0, 0, 1, 70]), draw.choice([None, *range(9)])) for _ in range(600)]
+    draw, sources, clusters = random.Random(0), [0, 0, 1, 70], [None, *range(9)]
+    items = [(draw.randint(1, 30), draw.choice(sources), draw.choice(clusters)) for _ in range(600)]
     bins = []
     for (size, source, cluster), found in zip(items, best_fit(items, 50, per_source=2), strict=True):
         options = [
@@ -42,7 +42,9 @@ def test_the_search_finds_the_tightest_compatible_bin():
         ]
         fullness, number = min(options)
         assert found == (number, -fullness)
-        bins[number:number + 1] = [[*(bins + [[]])[number], (size, source, cluster)]]
+        if number == len(bins):
+            bins.append([])
+        bins[number].append((size, source, cluster))
 
 
 def test_the_plan_fills_its_sequences(spark, large_dir):
@@ -52,7 +54,8 @@ def test_the_plan_fills_its_sequences(spark, large_dir):
 
 
 def test_odd_rows_and_a_flood_of_copies_pack_alike_under_any_partitioning(spark, many_tasks):
-    records = ODD_DOCUMENTS + [(20, "the same row", "hot")] * 5000 + [(n, prose(n, 9), "hot") for n in range(99)]
+    records = ODD_DOCUMENTS + [(20, "the same row", "hot")] * 5000
+    records += [(n, prose(n, 9), "hot") for n in range(99)]
     pieces = dicts(pack_documents(documents(spark, records), pool_pieces=500))
     checked_bins(pieces, records)
     assert max(Counter(it["bin_id"] >> 32 for it in pieces if it["size"]).values()) < 600

@@ -32,4 +32,5 @@ def test_odd_and_empty_tables_run_through(spark, tmp_path, records):
     labels = [(record[0], toxic) for record, toxic in zip(records, [1, None, 0, 0, 0, 0, 0, 0, 0, 0])]
     table(spark, labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     packed = {piece["doc_id"] for piece in dicts(corpus_pipeline.run(spark, str(tmp_path)))}
-    assert packed == {record[0] for record in records} - {1, 2, 3, 6, 7}
+    wordless, exact_copies, near_copies = {1, 2, 3}, {7, -(2**63)}, {6}
+    assert packed == {record[0] for record in records} - wordless - exact_copies - near_copies

@@ -5,7 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, stored_rows, words_of
-from tests.support import dicts, rows, table
+from tests.support import rows, table
 from tradeflow.llm.ball_hashing import hamming_links
 from tradeflow.llm.plans import near_copies
 from tradeflow.llm.simhash import drop_near_copies, find_near_copies
@@ -55,17 +55,16 @@ def test_links_connect_what_all_pairs_would_even_when_cells_are_split(spark, rad
     prints = list(set(prints))
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     links = hamming_links(table(spark, enumerate(signed), "id long, fingerprint long"), radius, cell_variants)
-    assert groups_of(len(prints), rows(links.select("a.id", links.b.id.alias("other")))) == close_groups(
-        prints, radius
-    )
+    pairs = rows(links.selectExpr("a.id AS a", "b.id AS b"))
+    assert groups_of(len(prints), pairs) == close_groups(prints, radius)
 
 
 def test_odd_rows_match_brute_force_and_one_of_each_group_stays(spark, many_tasks):
     base = prose(9, 1500)
     records = ODD_DOCUMENTS + [(100 + n, f"{base} {prose(n, 4)}", "a") for n in range(60)]
     docs, expected = documents(spark, records), by_brute_force(records)
-    found = dicts(find_near_copies(docs))
-    assert rows([(it["doc_id"], it["fingerprint"] % 2**64, it["component_id"]) for it in found]) == rows(expected)
+    found = rows(find_near_copies(docs).select("doc_id", "fingerprint", "component_id"))
+    assert rows([(doc_id, bits % 2**64, least) for doc_id, bits, least in found]) == rows(expected)
 
     kept = drop_near_copies(docs)
     groups = set(close_groups([it[1] for it in expected]))

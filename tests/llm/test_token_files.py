@@ -85,9 +85,11 @@ def test_a_small_vocabulary_takes_few_bits_and_any_range_can_be_read(spark, tmp_
 
     blocks = pq.read_table(f"{folder}/blocks").to_pylist()
     assert all(len(block["packed"]) == -(-5 * block["length"] // 8) for block in blocks)
-    stream, corpus = [it for text in texts for it in [*tokenizer.encode(text).ids, 20]], TokenCorpus(spark, folder)
+    stream = [it for text in texts for it in [*tokenizer.encode(text).ids, 20]]
+    corpus = TokenCorpus(spark, folder)
     for first, end in [(0, 1), (777, 779), (123, 2345), (len(stream) - 3, 10**6), (9, 9), (10**6, 10**7)]:
-        assert [it for piece in in_order(corpus.between(first, end)) for it in piece["ids"]] == stream[first:end]
+        pieces = in_order(corpus.between(first, end))
+        assert [it for piece in pieces for it in piece["ids"]] == stream[first:end]
 
 
 def test_no_rows_give_an_empty_corpus_that_is_not_overwritten(spark, tmp_path, path):

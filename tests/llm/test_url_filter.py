@@ -25,7 +25,8 @@ def test_the_plan_applies_the_longest_fitting_rule(spark, data_dir):
         row = found.pop(page_id)
         host, slash, rest = re.split("[?#]", url.partition("://")[2])[0].partition("/")
         assert (row["host"], row["path"]) == (host.lower(), slash + rest)
-        fits = [it for it in URL_RULES if f".{host}".endswith(f".{it.host}") and row["path"].startswith(it.path)]
+        of_host = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        fits = [rule for rule in of_host if row["path"].startswith(rule.path)]
         if best := max(fits, key=lambda it: len(it.host + it.path), default=None):
             assert (row["rule"], row["verdict"]) == (best.host + best.path, best.verdict)
         else:
@@ -60,7 +61,8 @@ def test_hosts_with_little_history_are_judged_by_their_family(spark, many_tasks)
     for n in range(6):
         for sub in "abcde":
             outcomes += history(f"{sub}.good{n}.co.uk", 2, 38) + history(f"{sub}.farm{n}.test", 37, 3)
-    outcomes += history("a.spam.co.uk", 40, 1) + history("b.spam.co.uk", 40, 1) + history("c.spam.co.uk", 1, 0)
+    outcomes += history("a.spam.co.uk", 40, 1) + history("b.spam.co.uk", 40, 1)
+    outcomes += history("c.spam.co.uk", 1, 0)
     hosts = ["new.good0.co.uk", "c.spam.co.uk", "me@rogue.good1.co.uk.:8080", "a.good1.co.uk", "a.farm0.test"]
     hosts += ["unseen.good2.co.uk", "unseen.spam.co.uk", "unseen.co.uk", "unseen.test"]
     result = judged(spark, [(n, f"http://{host}/") for n, host in enumerate(hosts)], outcomes, rules=())
