@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.operators.skew import join_groups
 from tradeflow.sources.workspace import stored
 
 
@@ -25,10 +26,14 @@ def connected_components(links: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 
 def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Link each node's greater neighbours to the least node in its neighbourhood."""
-    least = edges.groupBy(*keys, F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = edges.join(least.withColumnRenamed("node", "low"), [*keys, "low"], "left")
-    return moved.select(*keys, "high", F.coalesce("least", "low").alias("low")).distinct()
+    """Link each node's greater neighbours to the least node in its neighbourhood.
+
+    The centre of a large component comes to hold most of its edges, so it is joined as a hot group.
+    """
+    ends = edges.select(*keys, F.col("low").alias("least"), F.explode(F.array("low", "high")).alias("low"))
+    nodes = stored(ends.groupBy(*keys, "low").agg(F.min("least").alias("least"), F.count("*").alias("edges")))
+    moved = join_groups(edges, nodes, [*keys, "low"], "edges")
+    return moved.select(*keys, "high", F.col("least").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

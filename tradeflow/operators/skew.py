@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 MAX_HOT_GROUPS = 10_000
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], size: str) -> DataFrame:
     """Add to each row the columns of its group. Both sides are read more than once.
 
     `groups` has one short row per `key`, and `size` is its number of rows. At most `MAX_HOT_GROUPS`
