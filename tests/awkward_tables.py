@@ -47,6 +47,14 @@ def write_awkward_tables(folder: Path) -> None:
             [{"review_id": n, **row, "is_error": dice.choice(verdicts)} for n, row in enumerate(trades)],
             trade_schema.insert(0, pa.field("review_id", "int64")).append(pa.field("is_error", "bool")),
         ),
+        "loaded_trades": pa.Table.from_pylist(
+            [
+                row | {"load_id": 2**40 + load, "loaded_at": at(load)}
+                for load in range(150)
+                for row in trades[10 * dice.randrange(40) :][: dice.choice([1, 3, 10, 30])]
+            ],
+            pa.schema([("load_id", pa.int64()), ("loaded_at", pa.timestamp("us", "UTC")), *trade_schema]),
+        ),
         "listings": pa.table(listings),
         "fx_rates": pa.Table.from_pylist(
             [

@@ -4,7 +4,7 @@ import math
 from datetime import date
 
 from tests.support import assert_same_rows, at, message, messages_table, payload, table, trade, trades_table
-from tradeflow.audits import coverage, resends, tables, topic
+from tradeflow.audits import coverage, loads, resends, tables, topic
 from tradeflow.functions.times import DAY, HOUR
 from tradeflow.market import brokers, rankings, series, totals
 from tradeflow.plans import audits, market
@@ -28,6 +28,16 @@ def test_a_short_doubled_run_comes_with_its_odds(spark):
     assert_same_rows(runs, [(at(days=1), at(days=2), 2, 2, 3, 10 * 0.3**2)])
 
 
+def test_loads_are_superseded_only_by_later_ones_that_hold_all_their_rows(spark):
+    written = {1: "a", 2: "ab", 3: "ba", 4: "cc", 5: "abcd", 6: "-", 7: "e-", 8: "e-", 9: "-", 10: "de"}
+    records = [(load, at(load), None if it == "-" else it) for load, text in written.items() for it in text]
+    stamped = table(spark, records, "load_id long, loaded_at timestamp, symbol string")
+    assert_same_rows(
+        loads.superseded_loads(stamped, ["symbol"]),
+        [(1, at(1), 1, 5), (2, at(2), 2, 5), (3, at(3), 2, 5), (7, at(7), 2, 8)],
+    )
+
+
 def test_each_resend_counts_at_its_own_delay_and_unreadable_values_apart(spark):
     sent = [message(n, payload(), timestamp=at(second)) for n, second in enumerate([0, 0, 9, 10, 99, 5000])]
     others = [message(7, payload(id=2)), message(8, b"{}"), message(9, b"{}", timestamp=at(days=2))]

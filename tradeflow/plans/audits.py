@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.audits import coverage, payloads, resends, tables, topic
+from tradeflow.audits import coverage, loads, payloads, resends, tables, topic
 from tradeflow.sources.tables import read_table
 from tradeflow.sources.workspace import new_folder, stored
 
@@ -69,6 +69,11 @@ def gold_doubled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.doubled_runs(read_table(spark, data_dir, "gold_trades"))
 
 
+def superseded_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads of the stamped warehouse table that a later load wrote again in full."""
+    return loads.superseded_loads(read_table(spark, data_dir, "loaded_trades"))
+
+
 def late_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each trade date was on that day and on the days after."""
     return topic.late_arrivals(read_table(spark, data_dir, "raw_messages"))
