@@ -11,25 +11,35 @@ from tradeflow.feeds import MESSAGE_ID, TOPIC_PARTITION, TRADES, Feed
 from tradeflow.functions.columns import all_present, utf8_text
 from tradeflow.functions.times import HOUR, micros_between, period_start, utc_date
 from tradeflow.operators import quantiles
-from tradeflow.operators.ordering import greatest, look_back, previous
+from tradeflow.operators.ordering import OFFSET_BLOCK_BITS, greatest, look_back
 from tradeflow.operators.payloads import parse_payloads, refine
 from tradeflow.sources.workspace import stored
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets missing between neighbouring messages, where some may have been lost."""
-    present = messages.select(*MESSAGE_ID, "timestamp").distinct()
-    neighbours = look_back(
-        present, TOPIC_PARTITION, offset_before=previous("offset"), time_before=previous("timestamp")
+    """The ranges of offsets missing between neighbouring messages, where some may have been lost.
+
+    Offsets are shuffled once, into sorted blocks of at most 65,536. Only the blocks' ends meet in a window.
+    """
+    present = F.sort_array(F.collect_set(F.struct("offset", "timestamp"))).alias("present")
+    blocks = messages.groupBy(*TOPIC_PARTITION, F.shiftright("offset", OFFSET_BLOCK_BITS)).agg(present)
+    successors = F.slice("present", 2, F.size("present"))
+    pairs = F.arrays_zip(F.col("present").alias("before"), successors.alias("after"))
+    within = blocks.select(*TOPIC_PARTITION, F.inline(pairs))
+    ends = blocks.select(
+        *TOPIC_PARTITION, F.array_max("present").alias("before"), F.array_min("present").alias("after")
     )
-    first_missing, last_missing = F.col("offset_before") + 1, F.col("offset") - 1
-    return neighbours.where(first_missing < F.col("offset")).select(
+    by_offset = Window.partitionBy(*TOPIC_PARTITION).orderBy("after")
+    neighbours = within.unionByName(ends.withColumn("before", F.lag("before").over(by_offset)))
+
+    first_missing, resumed = F.col("before.offset") + 1, F.col("after.offset")
+    return neighbours.where(resumed - 1 > F.col("before.offset")).select(
         *TOPIC_PARTITION,
         first_missing.alias("first_missing"),
-        last_missing.alias("last_missing"),
-        (F.col("offset") - first_missing).alias("missing"),
-        "time_before",
-        F.col("timestamp").alias("time_after"),
+        (resumed - 1).alias("last_missing"),
+        (resumed - first_missing).alias("missing"),
+        F.col("before.timestamp").alias("time_before"),
+        F.col("after.timestamp").alias("time_after"),
     )
 
 
