@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tradeflow-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -79,6 +80,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="tradeflow-")).as_uri()
+
+
 def _write_intermediate(rows: DataFrame, **options: str) -> OwnFolder:
     folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "step")
     rows.write.options(**options).parquet(folder.path)
