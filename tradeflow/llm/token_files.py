@@ -34,7 +34,7 @@ BLOCK_IDS = 1 << 15
 
 _BLOCKS = "part int, offset long, length long, packed binary, doc_ids array<long>, doc_lengths array<long>"
 _PARTS = "part int, part_length long, part_start long"
-_TEXT_BYTES_PER_BATCH = 6 << 20
+_TEXT_BYTES_PER_BATCH = 4 << 20
 # Small row groups let a reader skip by `offset`; packed bits gain little from Parquet's encodings.
 _FILE_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.enable.dictionary": False, "compression": "none"}
 
@@ -142,7 +142,8 @@ class TokenCorpus:
         behind = (F.col("part") == low) & (F.col("offset") <= first - base)
         from_offset = near.where(behind).agg(F.max("offset")).first()[0] or 0
         wanted = near.where((F.col("part") > low) | (F.col("offset") >= from_offset))
-        return self._placed(wanted).drop("doc_ids", "doc_lengths").mapInArrow(unpack, "start long, ids binary")
+        placed = self._placed(wanted).select("start", "length", "packed")
+        return placed.mapInArrow(unpack, "start long, ids binary")
 
     def _placed(self, blocks: DataFrame) -> DataFrame:
         return blocks.join(self._parts, "part").withColumn("start", F.col("part_start") + F.col("offset"))

@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -12,14 +11,16 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tradeflow.llm.batches import runs_of_size, strings_between, text_bytes
 
 # The library keeps about a hundred bytes for each token of a call.
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_CALL = 1 << 13
+# The first words met are remembered, and those include all the frequent ones.
+_REMEMBERED_WORDS = 500_000
 
 
 class BatchEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never cut or padded.
 
     A plain byte-level tokenizer starts afresh at every space that follows a word. With one of those,
-    each distinct word of a batch is encoded only once, which is several times faster.
+    only words that were not met before are encoded, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -29,6 +30,8 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer) if _restarts_at_spaces(self._tokenizer) else None
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and the bounds of each text in them."""
@@ -36,19 +39,31 @@ class BatchEncoder:
             encoded = [self._ids(text.as_py()) for text in texts]
             return np.concatenate(encoded), np.cumsum([0, *map(len, encoded)])
         data, text_bounds = text_bytes(texts)
-        cuts = _word_cuts(data, text_bounds)
-        words = strings_between(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        is_cut = _fresh_starts(data)
+        is_cut[text_bounds] = True
+        cuts, known = np.flatnonzero(is_cut), len(self._words)
+        # A dictionary lists words as they first appear, so the known ones keep their places.
+        words = pa.concat_arrays([self._words, strings_between(data, cuts)]).dictionary_encode()
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(words.dictionary[known:])])
+        self._words, self._word_ids = words.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
+        encoded = word_ids.take(words.indices[known:])
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        """Each word's ids. The tokens' lengths in bytes tell where one word ends and the next starts."""
-        sizes = pc.binary_length(words).to_numpy()
-        calls = (self._ids(words[first:end].to_pylist()) for first, end in runs_of_size(sizes, _BYTES_PER_CALL))
-        ids = np.concatenate([np.empty(0, np.uint32), *calls])
+        """Each word's ids.
+
+        Words are passed on as running text wherever the tokenizer will part them by itself. The
+        tokens' lengths in bytes then tell where one word ends and the next starts.
+        """
+        data, bounds = text_bytes(words)
+        must_cut, found = ~_fresh_starts(data)[bounds], [np.empty(0, np.uint32)]
+        for first, end in runs_of_size(np.diff(bounds), _BYTES_PER_CALL):
+            must_cut[[first, end]] = True
+            cuts = bounds[first : end + 1][must_cut[first : end + 1]]
+            found.append(self._ids(strings_between(data, cuts).to_pylist()))
+        ids = np.concatenate(found)
         token_bounds = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
-        bounds = np.searchsorted(token_bounds, np.cumulative_sum(sizes, include_initial=True))
-        return pa.LargeListArray.from_arrays(bounds, ids)
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, bounds), ids)
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast(
@@ -81,14 +96,13 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return lengths
 
 
-def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space after a character that is certainly no white space.
+def _fresh_starts(data: np.ndarray) -> np.ndarray:
+    """For each place up to the end, whether it has a space after what is certainly no white space.
 
-    Those are printable ASCII and U+00C0 to U+07FF, whose first byte is C3 to DF.
+    That is printable ASCII and U+00C0 to U+07FF, whose first byte is C3 to DF.
     """
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     last, lead = data[spaces - 1], data[spaces - 2]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    return is_cut
