@@ -19,7 +19,7 @@ from tradeflow.llm.token_files import tokenizer_file, write_tokens
 from tradeflow.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from tradeflow.llm.url_filter import Rule, judge_urls, url_parts
 from tradeflow.sources.tables import read_table
-from tradeflow.sources.workspace import lookup_table, new_folder
+from tradeflow.sources.workspace import new_folder
 
 URL_RULES = (
     Rule("block", "net", "/"),
@@ -94,7 +94,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").dropna("all", subset=["toxic", "quality"])
     shown = F.regexp_extract(url_parts(F.col("url"))[1], r"/([0-9]+)(?:/|\.html?)?\z", 1).try_cast("long")
     outcomes = pages.select("url", shown.alias("doc_id")).distinct()
-    outcomes = outcomes.join(lookup_table(labels.groupBy("doc_id").agg(is_bad.alias("bad"))), "doc_id")
+    outcomes = outcomes.join(labels.groupBy("doc_id").agg(is_bad.alias("bad")), "doc_id")
     return judge_urls(pages, outcomes, URL_RULES)
 
 
