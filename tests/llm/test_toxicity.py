@@ -16,15 +16,16 @@ def labels_table(spark, records):
 
 
 def test_the_gradient_is_that_of_the_noisy_or_likelihood():
-    bags = Bags(*map(np.array, ([True, False, True], [2, 0, 3], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 0])))
+    per_bag = [True, False, True], [2, 0, 3], [0.0, 2.0, 0.0]
+    bags = Bags(*map(np.array, (*per_bag, [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 0])))
 
-    def loss(one, other, bias):
-        clean = 1 / (1 + np.exp(bias + np.array([one + other, other, one, 0])))
+    def loss(one, other, context, bias):
+        clean = 1 / (1 + np.exp(bias + np.array([one + other, other, one + 2 * context, 0])))
         return -np.log((1 - clean[0] * clean[1] * clean[3] ** 2) * clean[2] * (1 - clean[3] ** 3))
 
-    at = np.array([0.5, 2.0, -3.0])
-    numeric = [(loss(*at + step) - loss(*at - step)) / 2e-6 for step in np.eye(3) * 1e-6]
-    assert loss_gradient(bags, at[:2], at[2]) == pytest.approx(numeric, rel=1e-5)
+    at = np.array([0.5, 2.0, 0.7, -3.0])
+    numeric = [(loss(*at + step) - loss(*at - step)) / 2e-6 for step in np.eye(4) * 1e-6]
+    assert loss_gradient(bags, at) == pytest.approx(numeric, rel=1e-5)
 
 
 @pytest.mark.parametrize("folder, least_recall", [("data_dir", 0.6), ("large_dir", 0.8)])

@@ -13,17 +13,20 @@ _STEP_SIZE = 0.25
 _MOMENTUM, _SCALE_MEMORY = 0.8, 0.95
 # Without evidence, an instance that has no feature is almost surely negative.
 _PRIOR_BIAS, _PRIOR_PRECISION = -10.0, 0.05
+# Tighter, so that a context which hardly varies between the bags does not stand in for the bias.
+_CONTEXT_PRECISION = 1.0
 
 
 class Bags(NamedTuple):
     """Labelled bags. Instances without features are all alike, so only their number is kept.
 
-    `labels` and `plain` have an entry per bag, `bag_of` one per instance with features, and
-    `instances` and `features` one per feature of such an instance.
+    `labels`, `plain` and `context`, a number that all its instances share, have an entry per bag.
+    `bag_of` has one per instance with features, and `instances` and `features` one per such feature.
     """
 
     labels: np.ndarray
     plain: np.ndarray
+    context: np.ndarray
     bag_of: np.ndarray
     instances: np.ndarray
     features: np.ndarray
@@ -39,30 +42,32 @@ def chance(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit_noisy_or(bags: Bags, variances: np.ndarray) -> tuple[np.ndarray, float]:
-    """The most probable weight of each feature, none negative, and the bias, by projected Adam.
+def fit_noisy_or(bags: Bags, variances: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """The most probable weights of the features and of the context, none negative, and the bias.
 
-    Each weight has a normal prior around 0, of the given variance.
+    Each feature's weight has a normal prior around 0, of the given variance. Uses projected Adam.
     """
-    parameters = np.append(np.zeros(len(variances)), _PRIOR_BIAS)
-    velocity, scale = np.zeros_like(parameters), np.zeros_like(parameters)
+    expected = np.append(np.zeros(len(variances) + 1), _PRIOR_BIAS)
+    precisions = np.append(1 / variances, [_CONTEXT_PRECISION, _PRIOR_PRECISION])
+    parameters, velocity, scale = expected.copy(), np.zeros_like(expected), np.zeros_like(expected)
     for step in range(1, _STEPS + 1):
-        gradient = loss_gradient(bags, parameters[:-1], parameters[-1])
-        gradient[:-1] += parameters[:-1] / variances
-        gradient[-1] += _PRIOR_PRECISION * (parameters[-1] - _PRIOR_BIAS)
+        gradient = loss_gradient(bags, parameters) + precisions * (parameters - expected)
         velocity += (1 - _MOMENTUM) * (gradient - velocity)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)
         spread = np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-9
         parameters -= _STEP_SIZE * min(1.0, 4 * (1 - step / _STEPS)) * velocity / spread
         parameters[:-1] = parameters[:-1].clip(min=0)
-    return parameters[:-1], float(parameters[-1])
+    return parameters[:-2], *parameters[-2:].tolist()
 
 
-def loss_gradient(bags: Bags, weights: np.ndarray, bias: float) -> np.ndarray:
-    """The gradient of the labels' negative log-likelihood: by each weight, and last by the bias."""
-    hazards = hazard(bias + np.bincount(bags.instances, weights[bags.features], len(bags.bag_of)))
-    total = bags.plain * hazard(bias) + np.bincount(bags.bag_of, hazards, len(bags.labels))
+def loss_gradient(bags: Bags, parameters: np.ndarray) -> np.ndarray:
+    """The gradient of the labels' negative log-likelihood: by each feature, the context and the bias."""
+    base = parameters[-1] + parameters[-2] * bags.context
+    evidence = np.bincount(bags.instances, parameters[bags.features], len(bags.bag_of))
+    hazards = hazard(base[bags.bag_of] + evidence)
+    total = bags.plain * hazard(base) + np.bincount(bags.bag_of, hazards, len(base))
     by_total = np.where(bags.labels, 1 - 1 / chance(total + 1e-12), 1.0)
     by_logit = by_total[bags.bag_of] * chance(hazards)
-    by_bias = by_logit.sum() + by_total @ bags.plain * chance(hazard(bias))
-    return np.append(np.bincount(bags.features, by_logit[bags.instances], len(weights)), by_bias)
+    by_base = by_total * bags.plain * chance(hazard(base)) + np.bincount(bags.bag_of, by_logit, len(base))
+    by_feature = np.bincount(bags.features, by_logit[bags.instances], len(parameters) - 2)
+    return np.append(by_feature, [(by_base * bags.context).sum(), by_base.sum()])

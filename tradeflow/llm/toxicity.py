@@ -27,24 +27,30 @@ MAX_CUES = 1_000
 _BATCH_BYTES = 4 << 20
 _OFFENDING = 0.5
 _PRIOR_TEXTS = 4
+_SHORT_TEXT_SENTENCES = 32
 _VERDICT = "score double, offending array<struct<start: long, end: long, score: double>>"
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's logit is `bias` plus the weights of the cues that it holds."""
+    """A sentence's logit is `bias` plus the weights of the cues that it holds.
+
+    A cue is less likely to be there by chance in a short text, so `brevity` raises the logits there.
+    """
 
     weights: dict[str, float]
     bias: float
+    brevity: float = 0.0
 
     def judge(self, text: Column) -> Column:
         """A struct of a text's `score` and its `offending` sentences. The text must not be null."""
         cues, weights = pa.array(self.weights, pa.string()), np.array(list(self.weights.values()))
-        bias = self.bias
+        bias, brevity = self.bias, self.brevity
 
         def judge_batch(texts: pa.Array) -> pa.StructArray:
             sentences = Sentences(texts)
             sentence, cue = sentences.hits(cues)
-            hazards = hazard(bias + np.bincount(sentence, weights[cue], len(sentences.text_of)))
+            base = bias + brevity * _shortness(np.bincount(sentences.text_of))[sentences.text_of]
+            hazards = hazard(base + np.bincount(sentence, weights[cue], len(sentences.text_of)))
             scores = chance(np.bincount(sentences.text_of, hazards, len(texts)).astype(float))
             worst = np.flatnonzero(chance(hazards) >= _OFFENDING)
             spans = [*sentences.spans(worst), chance(hazards[worst])]
@@ -86,8 +92,10 @@ def train_toxicity(
 
     if not (cues := _telling_cues(sample, max_cues)):
         return ToxicityModel({}, -math.inf)
-    weights, bias = fit_noisy_or(_bags(sample, list(cues)), np.square(list(cues.values())) / penalty)
-    return ToxicityModel({cue: weight for cue, weight in zip(cues, weights.tolist()) if weight > 0}, bias)
+    variances = np.square(list(cues.values())) / penalty
+    weights, brevity, bias = fit_noisy_or(_bags(sample, list(cues)), variances)
+    used = {cue: weight for cue, weight in zip(cues, weights.tolist()) if weight > 0}
+    return ToxicityModel(used, bias, brevity)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -159,8 +167,14 @@ def _bags(sample: DataFrame, cues: list[str]) -> Bags:
     hits = pc.list_flatten(bags["hits"])
     cue, opens = (pc.struct_field(hits, name).to_numpy() for name in ("cue", "opens"))
     bag_of = pc.list_parent_indices(bags["hits"]).to_numpy()[opens]
-    plain = bags["sentences"].to_numpy() - np.bincount(bag_of, minlength=len(bags))
-    return Bags(bags["toxic"].to_numpy(), plain, bag_of, np.cumsum(opens) - 1, cue)
+    sentences = bags["sentences"].to_numpy()
+    plain = sentences - np.bincount(bag_of, minlength=len(bags))
+    return Bags(bags["toxic"].to_numpy(), plain, _shortness(sentences), bag_of, np.cumsum(opens) - 1, cue)
+
+
+def _shortness(sentences: np.ndarray) -> np.ndarray:
+    """Falls with a text's number of sentences, and is 0 for all texts of a usual length or more."""
+    return np.log(_SHORT_TEXT_SENTENCES / sentences.clip(1, _SHORT_TEXT_SENTENCES))
 
 
 def _per_text(values: pa.Array, text_of: np.ndarray, texts: int) -> pa.ListArray:
