@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.batches import concatenated_ranges
 from tradeflow.llm.bucketed import shuffle_partitions
+from tradeflow.llm.corpus import bounded_sample
 from tradeflow.llm.multi_index import Grid, MultiIndex, usable_vectors
 from tradeflow.sources.workspace import lookup_table, stored
 
@@ -45,7 +46,8 @@ def nearest_neighbours(
     if min(k, tile_vectors, block_queries) < 1:
         raise ValueError("k, tile_vectors and block_queries must be positive")
     grid, sizes = index.grid, index.cell_sizes
-    firsts = np.cumsum(sizes) - sizes
+    firsts, total = np.cumsum(sizes) - sizes, max(int(sizes.sum()), 1)
+    tile_vectors = math.ceil(total / math.ceil(total / tile_vectors))
 
     @F.arrow_udf("long")
     def tile_of(cells: pa.Array, tickets: pa.Array) -> pa.Array:
@@ -79,7 +81,7 @@ def candidates_for_recall(
     each true neighbour's place in its query's traversal is looked up.
     """
     grid, sizes = index.grid, index.cell_sizes
-    sample = usable_vectors(queries).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries).toArrow()
+    sample = bounded_sample(usable_vectors(queries), "vec_id", sample_queries).toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
