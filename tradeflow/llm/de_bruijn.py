@@ -4,7 +4,7 @@ Each run of k words is an edge from its first k - 1 words to its last k - 1, and
 walk. An edge is a junction if the walks through it do not all come from the same edge and go on to
 the same edge, where a document's start and end count as edges. A walk that enters the path between
 two junctions must follow it to its end. So joining the junctions to the walks cuts each into whole
-unitigs at once, however long they are, and no rounds of pointer jumping are needed.
+unitigs at once, however long they are, and no pointer jumping is needed.
 
 The corpus comes in chunks: rows of `chunk`, `row`, `doc_id`, `n_words` and `text`, with one space
 after every word. A chunk sends each of its distinct edges once, in eight bytes.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tradeflow.llm.batches import concatenated_ranges, text_bytes
+from tradeflow.llm.bucketed import shuffle_partitions
 
 EDGES_PER_BUCKET = 1 << 20
 
@@ -76,11 +77,12 @@ def unitig_visits(chunks: DataFrame, k: int, bucket_edges: int = EDGES_PER_BUCKE
         edges["name"], edges["context"] = names & 0xFFFFFFFF, contexts
         bucket, packed = _pack_runs(names >> 32, edges)
         origin = pa.repeat(chunk["chunk"][0], len(bucket))
-        return pa.table({"bucket": bucket, "chunk": origin, "edges": packed})
+        return pa.table({"bucket": bucket.cast(pa.int32()), "chunk": origin, "edges": packed})
 
     def find_junctions(bucket: pa.Table) -> pa.Table:
         data, bounds = text_bytes(bucket["edges"].combine_chunks())
-        edges, origins = data.view(_EDGE), bucket["chunk"].to_numpy().repeat(np.diff(bounds) // _EDGE.itemsize)
+        edges = data.view(_EDGE)
+        origins = bucket["chunk"].to_numpy().repeat(np.diff(bounds) // _EDGE.itemsize)
         _, contexts, distinct = _merge_contexts(edges["name"], edges["context"])
         branches = contexts[distinct] == _BRANCHING
         names = edges["name"][branches].astype(np.int64) | (bucket["bucket"][0].as_py() << 32)
@@ -101,8 +103,9 @@ def unitig_visits(chunks: DataFrame, k: int, bucket_edges: int = EDGES_PER_BUCKE
             | {"unitig": pa.array(digests, pa.binary())}
         )
 
-    edges = chunks.groupBy("chunk").applyInArrow(list_edges, "bucket long, chunk long, edges binary")
-    junctions = edges.groupBy("bucket").applyInArrow(find_junctions, "chunk long, junctions binary")
+    edges = chunks.groupBy("chunk").applyInArrow(list_edges, "bucket int, chunk long, edges binary")
+    dealt_evenly = edges.repartitionById(shuffle_partitions(chunks.sparkSession), "bucket")
+    junctions = dealt_evenly.groupBy("bucket").applyInArrow(find_junctions, "chunk long, junctions binary")
     schema = "chunk long, row long, doc_id long, start long, end long, unitig binary"
     return chunks.groupBy("chunk").cogroup(junctions.groupBy("chunk")).applyInArrow(cut_walks, schema)
 
