@@ -22,8 +22,8 @@ from tradeflow.sources.workspace import lookup_table
 BITS = 64
 MAX_CELL_VARIANTS = 1 << 21
 
-# Cells are sized to be an eighth full on average, and a crowded one is split on a byte or more.
-_HEADROOM_BITS = 3
+# Cells are sized to be a quarter full on average, and a crowded one is split on a byte or more.
+_HEADROOM_BITS = 2
 _MIN_SPLIT_BITS = 8
 _POINT = "struct<id: long, fingerprint: long>"
 
@@ -64,7 +64,8 @@ def _link_cells(rows: DataFrame, free_bits: int, radius: int) -> DataFrame:
 
     def collide(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by([("id", "ascending"), ("fingerprint", "ascending")])
-        prints, variants = (cell[name].to_numpy().view(np.uint64) for name in ("fingerprint", "variant"))
+        prints, leading = (cell[name].to_numpy().view(np.uint64) for name in ("fingerprint", "cell"))
+        variants = (leading << free_bits) | (prints & ((1 << free_bits) - 1))
         flipped = np.bitwise_count(prints ^ variants)
 
         def ball(reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +87,7 @@ def _link_cells(rows: DataFrame, free_bits: int, radius: int) -> DataFrame:
         members = cell.select(["id", "fingerprint"]).to_struct_array()
         return pa.table({"a": members.take(linked), "b": members.take(least[linked])})
 
-    return rows.groupBy("cell").applyInArrow(collide, f"a {_POINT}, b {_POINT}")
+    return rows.drop("variant").groupBy("cell").applyInArrow(collide, f"a {_POINT}, b {_POINT}")
 
 
 def _least_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
