@@ -22,6 +22,7 @@ from tradeflow.operators.correlation import correlate_series
 from tradeflow.operators.near_text import one_edit_links
 from tradeflow.operators.ordering import SLICE, greatest, look_back, previous, row_count, sorted_slices
 from tradeflow.operators.sampling import sample_per_group
+from tradeflow.operators.skew import join_groups
 from tradeflow.operators.smoothing import exponential_averages
 from tradeflow.operators.spans import merge_spans
 from tradeflow.operators.trailing import trailing_sums
@@ -148,6 +149,16 @@ def test_an_infinite_value_stays_in_its_own_series(spark):
     assert_same_rows(averaged.select("m"), [(1.0,), (math.inf,), (math.inf,), (math.nan,), (3.0,)])
 
 
+def test_the_rows_of_a_hot_group_are_joined_where_they_are(spark):
+    events = spark.range(9000, numPartitions=6).withColumn("k", F.when(F.col("id") % 3 > 0, F.col("id")))
+    events = events.fillna(-1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_groups(events, events.groupBy("k").count(), "k", "count")
+        found = rows(joined.select("id", "count", F.spark_partition_id()))
+    assert sorted(row[:2] for row in found) == [(n, 1 if n % 3 else 3000) for n in range(9000)]
+    assert set(Counter(task for _, count, task in found if count > 1).values()) == {500}
+
+
 def test_components_follow_long_chains_within_each_graph(spark, dice):
     chain = dice.sample(range(100, 124), 24)
     graphs = {

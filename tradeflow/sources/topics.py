@@ -178,7 +178,9 @@ class FolderTopic:
         placed = _with_last_offset(messages, self._ends(messages.sparkSession)).withColumns(
             {"offset": offset, "timestampType": F.lit(_CREATE_TIME)}
         )
-        if self._table.append(placed.sortWithinPartitions(*MESSAGE_ID), load_id):
+        is_new = self._table.append(placed.sortWithinPartitions(*MESSAGE_ID), load_id)
+        # Only a stream comes back with a next batch.
+        if is_new and load_id is not None:
             self._note_ends(placed)
 
     def _note_ends(self, messages: DataFrame) -> None:
