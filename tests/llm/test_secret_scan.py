@@ -8,6 +8,7 @@ from hashlib import sha256
 
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, stored_rows
 from tests.support import dicts, physical_plan, rows
+from tradeflow.llm.key_formats import private_key_kind
 from tradeflow.llm.plans import secret_report
 from tradeflow.llm.secret_scan import find_secrets
 
@@ -106,6 +107,15 @@ def test_lookalikes_are_not_confirmed(spark):
     assert not any(scan(spark, [*map(b64, encoded), *tokens, noise(64).hex(), "x" * 41], confirmed=True))
 
 
+def test_no_damage_to_a_key_can_fail_the_scan():
+    draw = random.Random(0)
+    for key in [RSA, EC, PKCS8, ENCRYPTED, OPENSSH] * 2000:
+        damaged = bytearray(key)
+        damaged[draw.randrange(20)] = draw.randrange(256)
+        private_key_kind(bytes(damaged))
+        assert private_key_kind(key[: draw.randrange(len(key))]) is None
+
+
 def test_odd_rows_pass_through_and_no_rows_give_no_rows(spark):
     assert rows(find_secrets(documents(spark, ODD_DOCUMENTS))) == rows([(it[0], []) for it in ODD_DOCUMENTS])
     assert find_secrets(documents(spark, [])).collect() == []

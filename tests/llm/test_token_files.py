@@ -57,6 +57,13 @@ def test_encoding_distinct_words_once_changes_no_id(encoder, encode, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
 
 
+def test_words_beyond_the_encoders_memory_are_encoded_again(path, encode, monkeypatch):
+    monkeypatch.setattr("tradeflow.llm.tokenizing._REMEMBERED_BYTES", 100)
+    forgetful = BatchEncoder(Path(path).read_text(encoding="utf-8"))
+    for text in ("x" * 500, *(prose(seed, 200, vocabulary=99) for seed in range(3))):
+        assert forgetful.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
 def test_the_plan_reads_back_what_the_library_encodes(spark, data_dir, encode, many_tasks):
     expected, start = [], 0
     for doc_id, text in sorted(stored_rows(data_dir, "documents", "doc_id", "text")):

@@ -13,7 +13,7 @@ from tradeflow.llm.batches import runs_of_size, strings_between, text_bytes
 # The library keeps about a hundred bytes for each token of a call.
 _BYTES_PER_CALL = 1 << 13
 # The first words met are remembered, and those include all the frequent ones.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_BYTES = 6 << 20
 
 
 class BatchEncoder:
@@ -45,7 +45,8 @@ class BatchEncoder:
         # A dictionary lists words as they first appear, so the known ones keep their places.
         words = pa.concat_arrays([self._words, strings_between(data, cuts)]).dictionary_encode()
         word_ids = pa.concat_arrays([self._word_ids, self._encode_words(words.dictionary[known:])])
-        self._words, self._word_ids = words.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
+        kept = np.searchsorted(text_bytes(words.dictionary)[1], _REMEMBERED_BYTES) - 1
+        self._words, self._word_ids = words.dictionary[:kept], word_ids[:kept]
         encoded = word_ids.take(words.indices[known:])
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
