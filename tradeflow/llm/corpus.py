@@ -32,7 +32,9 @@ def word_count(text: Column) -> Column:
 
 def row_key(*more: str) -> Column:
     """Tells rows apart even where ids are null or repeat: the id, and a hash of text and `more`."""
-    return F.struct(doc_id(), F.xxhash64(whole_text(), *more).alias("content")).alias("row_key")
+    key = F.struct(doc_id(), F.xxhash64(whole_text(), *more))
+    # With the nullable fields of a stored key, a join needs no cast and so no second shuffle.
+    return key.cast("struct<doc_id: long, content: long>").alias("row_key")
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
@@ -47,8 +49,8 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
 def fetch_documents(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
     """Add to each row of `chosen` the struct `document`: one row of `docs` that has its `row_key`.
 
-    Decisions are made on narrow tables, so this is the only place where texts are shuffled.
-    Repeated rows are merged before they are.
+    Decisions are made on narrow tables, and the texts are shuffled once to meet them. Repeated rows
+    are merged before that.
     """
     keyed = docs.select(key, F.struct("*").alias("document"))
     return keyed.groupBy("row_key").agg(F.first("document").alias("document")).join(chosen, "row_key")
