@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import floor_div
+from tradeflow.llm.bucketed import shuffle_partitions
 from tradeflow.llm.corpus import fetch_documents, row_key, whole_text, word_count
 from tradeflow.llm.quota_tree import split_quotas
 from tradeflow.sources.workspace import lookup_table, stored
@@ -92,7 +93,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     draws = mix.draws.where(2 * F.col("words") >= F.col("size")).select("row_key", "shard", "position")
     fetched = fetch_documents(docs, draws, row_key("source"))
-    return fetched.repartition("shard").sortWithinPartitions("shard", "position").select("document.*")
+    dealt_evenly = fetched.repartitionById(shuffle_partitions(docs.sparkSession), F.col("shard").cast("int"))
+    return dealt_evenly.sortWithinPartitions("shard", "position").select("document.*")
 
 
 def _targets(sized: DataFrame, weight: Column, size_factor: float, max_epochs: int) -> DataFrame:
