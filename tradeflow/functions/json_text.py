@@ -9,6 +9,15 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 # The rest of a JSON string after its opening quote. Possessive, so long strings need no stack.
 _STRING_REST = r'([^"\\]*+(?:\\.[^"\\]*+)*+")'
 _STRING_MARK = "s"
+# How each kind of value starts in `json_members`. A number beyond the doubles is spelled Infinity.
+_MEMBER_STARTS = {
+    "integer": r"-?\d+\z",
+    "number": r"[-\dI]",
+    "boolean": "true|false",
+    "string": _STRING_MARK,
+    "array": r"\[",
+    "object": r"\{",
+}
 
 
 def is_json_object(text: Column, parsed_cleanly: Column) -> Column:
@@ -52,6 +61,11 @@ def member_text(marked: Column) -> Column:
     return F.when(marked.startswith(_STRING_MARK), F.substr(marked, F.lit(2))).otherwise(nested)
 
 
+def is_member_of_kind(marked: Column, *kinds: str) -> Column:
+    """Whether a value from `json_members` is an integer, number, boolean, string, array or object."""
+    return marked.rlike("^(?:" + "|".join(_MEMBER_STARTS[kind] for kind in kinds) + ")")
+
+
 def is_text_list(marked: Column) -> Column:
     """Whether a value from `json_members` is an array of nothing but strings and nulls."""
     return F.regexp_replace(marked, rf'"{_STRING_REST}|null|[\s,]', "") == "[]"

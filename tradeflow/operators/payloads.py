@@ -18,11 +18,11 @@ from tradeflow.functions.columns import any_of, named, utf8_text
 from tradeflow.functions.json_text import (
     STANDARD_JSON,
     is_json_object,
+    is_member_of_kind,
     is_text_list,
     json_members,
     last_member,
     member_text,
-    member_type,
 )
 from tradeflow.operators.cleaning import clean_table, require_distinct_names
 
@@ -144,14 +144,11 @@ def _mistyped_places(text: Column, parsed: Column, schema: T.StructType, within:
 
     def of_field(members: Column, number: int, field: T.StructField) -> Column:
         place, typed = f"{within}/{number}", parsed[field.name]
-
-        def places(last: Column) -> Column:
-            found = F.when(_is_misfit(last, typed, field.dataType), F.array(F.lit(place)))
-            if isinstance(field.dataType, T.StructType):
-                return found.otherwise(_mistyped_places(member_text(last), typed, field.dataType, place))
-            return found.otherwise(F.array())
-
-        return _evaluated_once(last_member(members, field.name), places)
+        last, inside = last_member(members, field.name), F.array()
+        if isinstance(field.dataType, T.StructType):
+            inside = _mistyped_places(member_text(last), typed, field.dataType, place)
+        is_misfit = _evaluated_once(last, lambda member: _is_misfit(member, typed, field.dataType))
+        return F.when(is_misfit, F.array(F.lit(place))).otherwise(inside)
 
     def of_all(members: Column) -> Column:
         found = (of_field(members, number, field) for number, field in enumerate(schema) if _is_choosy(field))
@@ -165,12 +162,12 @@ def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _is_misfit(member: Column, typed_value: Column, data_type: T.DataType) -> Column:
-    fits = typed_value.isNotNull() & member_type(member).isin(_accepted_types(data_type))
+    fits = typed_value.isNotNull() & is_member_of_kind(member, *_accepted_types(data_type))
     if isinstance(data_type, T.IntegralType):
         fits &= member.try_cast(data_type).isNotNull()
     if data_type == _TEXT_LIST:
         fits &= is_text_list(member)
-    return member.isNotNull() & ~fits.eqNullSafe(True)
+    return member.isNotNull() & ~fits
 
 
 def _accepted_types(data_type: T.DataType) -> list[str]:
@@ -179,11 +176,11 @@ def _accepted_types(data_type: T.DataType) -> list[str]:
         case T.IntegralType():
             return ["integer"]
         case T.FloatType() | T.DoubleType():
-            return ["integer", "float"]
+            return ["number"]
         case T.BooleanType():
             return ["boolean"]
         case T.ArrayType():
             return ["array"]
         case T.StructType() | T.MapType():
             return ["object"]
-    return ["integer", "float", "string"]
+    return ["number", "string"]

@@ -66,8 +66,8 @@ def fold_in(
     hour = hour_number(F.col(time))
     with cached(combine(rows)) as new:
         touched = parts_holding(table, new, hour)
-        with cached(combine(new.unionByName(table.read(spark, touched))) if touched else new) as merged:
-            replace_hours(table, touched, merged, hour, name_parts(merged, hour, hour), load_id)
+        both = new.unionByName(table.read(spark, touched))
+        replace_hours(table, touched, combine(both), hour, name_parts(both, hour, hour), load_id)
 
 
 def hour_number(time: Column) -> Column:
