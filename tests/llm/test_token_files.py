@@ -57,6 +57,16 @@ def test_encoding_distinct_words_once_changes_no_id(encoder, encode, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("added", [[], ["e.g"], ["one\ntwo"]])
+def test_cuts_at_marks_and_line_ends_change_no_id(path, added):
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.add_tokens(added)
+    texts = ["see e.g. one\ntwo,three!?\n\nit's: 1,000.5;x", "a×.b é, ). end.\n next\n\n", "see, e.g;one"]
+    encoder = BatchEncoder(tokenizer.to_str())
+    for text in texts:
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
 def test_words_beyond_the_encoders_memory_are_encoded_again(path, encode, monkeypatch):
     monkeypatch.setattr("tradeflow.llm.tokenizing._REMEMBERED_BYTES", 100)
     forgetful = BatchEncoder(Path(path).read_text(encoding="utf-8"))

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from tradeflow.llm.batches import runs_of_size, text_slices
 from tradeflow.llm.bit_packing import MAX_WIDTH, pack_bits, unpack_bits
 from tradeflow.llm.corpus import doc_id, whole_text
-from tradeflow.llm.tokenizing import BatchEncoder
+from tradeflow.llm.tokenizing import shared_encoder
 from tradeflow.sources.files import Location
 from tradeflow.sources.workspace import lookup_table
 
@@ -64,7 +64,7 @@ def write_tokens(
         raise ValueError(f"ids must fit in {MAX_WIDTH} unsigned bits, and block_ids must be positive")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = BatchEncoder(definition), 0
+        encoder, offset = shared_encoder(definition), 0
         for batch in text_slices(batches, _TEXT_BYTES_PER_BATCH):
             ids, bounds = encoder.encode(batch["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

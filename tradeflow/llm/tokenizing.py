@@ -1,9 +1,11 @@
 """Encoding many texts with the `tokenizers` library."""
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -13,14 +15,18 @@ from tradeflow.llm.batches import runs_of_size, strings_between, text_bytes
 # The library keeps about a hundred bytes for each token of a call.
 _BYTES_PER_CALL = 1 << 13
 # The first words met are remembered, and those include all the frequent ones.
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 8 << 20
+# The white space and the punctuation before which a text is cut into words.
+_SPACES, _MARKS = b" \n", b".,;:!?"
+_IS_BREAK = np.isin(np.arange(256), list(_SPACES + _MARKS))
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 class BatchEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never cut or padded.
 
-    A plain byte-level tokenizer starts afresh at every space that follows a word. With one of those,
-    only words that were not met before are encoded, which is several times faster.
+    A plain byte-level tokenizer starts afresh at every space or mark that follows a word. With one of
+    those, only words that were not met before are encoded, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -29,7 +35,7 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(self._tokenizer) if _restarts_at_spaces(self._tokenizer) else None
+        self._token_bytes = _token_bytes(self._tokenizer) if _restarts_at_breaks(self._tokenizer) else None
         self._words = pa.array([], pa.large_string())
         self._word_ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -41,15 +47,25 @@ class BatchEncoder:
         data, text_bounds = text_bytes(texts)
         is_cut = _fresh_starts(data)
         is_cut[text_bounds] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._words)
-        # A dictionary lists words as they first appear, so the known ones keep their places.
-        words = pa.concat_arrays([self._words, strings_between(data, cuts)]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(words.dictionary[known:])])
-        kept = np.searchsorted(text_bytes(words.dictionary)[1], _REMEMBERED_BYTES) - 1
-        self._words, self._word_ids = words.dictionary[:kept], word_ids[:kept]
-        encoded = word_ids.take(words.indices[known:])
+        cuts = np.flatnonzero(is_cut)
+        words = strings_between(data, cuts).dictionary_encode()
+        encoded = self._look_up(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words. New ones are encoded, and remembered while there is room."""
+        in_words = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(in_words >= 0), np.full(len(words), -1)
+        places[in_words[known]] = known
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        new_words = words.take(new)
+        all_words = pa.concat_arrays([self._words, new_words])
+        all_ids = pa.concat_arrays([self._word_ids, self._encode_words(new_words)])
+        kept = np.searchsorted(text_bytes(all_words)[1], _REMEMBERED_BYTES) - 1
+        self._words, self._word_ids = all_words[:kept], all_ids[:kept]
+        return all_ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Each word's ids.
 
@@ -73,7 +89,13 @@ class BatchEncoder:
         return np.array(encoding.ids, np.uint32)
 
 
-def _restarts_at_spaces(tokenizer: Tokenizer) -> bool:
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> BatchEncoder:
+    """The encoder of this Python worker, so that a task profits from the words of those before it."""
+    return BatchEncoder(definition)
+
+
+def _restarts_at_breaks(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
@@ -83,7 +105,8 @@ def _restarts_at_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(tokenizer.model, BPE)
         and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
         and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+        and not any(_IS_BREAK[byte] for token in added for byte in token.content.encode())
     )
 
 
@@ -98,12 +121,14 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
 
 
 def _fresh_starts(data: np.ndarray) -> np.ndarray:
-    """For each place up to the end, whether it has a space after what is certainly no white space.
+    """For each place up to the end, whether the tokenizer is sure to start afresh there.
 
-    That is printable ASCII and U+00C0 to U+07FF, whose first byte is C3 to DF.
+    It is at a mark after an ASCII letter or digit, and at a space after what is certainly no white
+    space: printable ASCII and U+00C0 to U+07FF, whose first byte is C3 to DF.
     """
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
+    breaks = np.flatnonzero(_IS_BREAK[data[2:]]) + 2
+    last, lead = data[breaks - 1], data[breaks - 2]
+    is_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    is_cut[breaks] = np.where(data[breaks] <= ord(" "), is_visible, _IS_ALPHANUMERIC[last])
     return is_cut
