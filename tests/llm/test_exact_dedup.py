@@ -65,6 +65,20 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path):
     assert not [it for it in spark.catalog.listTables() if it.name.startswith("bucketed_")]
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_rebuilt_index_has_one_file_per_bucket_and_knows_all_loads(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for first in (0, 100):
+        decisions(spark, [(n, f"text {n}") for n in range(first, first + 100)], index)
+    with pytest.raises(ValueError, match="apart"):
+        index.rebuilt(str(tmp_path / "old/new"))
+
+    rebuilt = index.rebuilt(str(tmp_path / "new"), buckets)
+    assert [len(list(tmp_path.glob(f"{name}/*.parquet"))) for name in ("old", "new")] == [4, buckets or 2]
+    decided = decisions(spark, [(500, "Text 7"), (501, "text 107"), (502, "unseen")], rebuilt)
+    assert decided == [(500, 7, 1, False), (501, 107, 1, False), (502, 502, 1, True)]
+
+
 def test_what_a_killed_writer_left_behind_never_enters_the_index(spark, tmp_path):
     leftover = table(spark, [(sha256(b"a").digest(), 0)], "digest binary, keep_id long")
     arrive(leftover, tmp_path / "_temporary/0/task_1_0001_m_000007")

@@ -46,6 +46,19 @@ class DigestIndex:
         staging.move_data_into(Location(spark, path))
         staging.remove()
 
+    def rebuilt(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in another folder, with one file per bucket and optionally more `buckets`.
+
+        Every load adds a file to each bucket, and the buckets bound the tasks of a join, so a growing
+        index needs this now and then. This index is only read. An interrupted copy can be repeated.
+        """
+        spark = self._folder.spark
+        if Location(spark, path).overlaps(Location(spark, self._folder.path)):
+            raise ValueError("the copy needs a folder apart from the index")
+        copy = DigestIndex(spark, path, buckets or self.buckets)
+        copy.admit(self._folder.read())
+        return copy
+
 
 def find_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Enter documents (`doc_id`, `text`) in the index, and tell for each row whether it stays.
