@@ -1,26 +1,28 @@
 """Plans that rehearse stops, restarts and a crash, to prove a deployment loses and doubles nothing."""
 
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.feeds import MESSAGE_SCHEMA, TOPIC_PARTITION
+from tradeflow.feeds import MESSAGE_SCHEMA, TOPIC_PARTITION, TRADES
 from tradeflow.functions.times import epoch_micros
+from tradeflow.maintenance.retention import ExpiringArchive
 from tradeflow.sources.folders import read_folder
 from tradeflow.sources.replay import deliveries
 from tradeflow.sources.tables import read_table
-from tradeflow.sources.topics import LATEST, FolderTopic
+from tradeflow.sources.topics import EARLIEST, LATEST, FolderTopic
 from tradeflow.sources.warehouse import Warehouse
-from tradeflow.sources.workspace import lookup_table, new_folder
+from tradeflow.sources.workspace import lookup_table, new_folder, stored
 from tradeflow.streaming.jobs import UNTIL_CAUGHT_UP, wait_for
 from tradeflow.streaming.layers import GOLD, start_bronze
 from tradeflow.streaming.medallion import Medallion
 
 FIRST_START = datetime(2025, 3, 20, tzinfo=UTC)
 PAUSE = datetime(2025, 3, 24, tzinfo=UTC)
+KEEP_FROM = date(2025, 3, 24)
 
 
 class CrashAfterWrite:
@@ -92,6 +94,52 @@ def medallion_resume_after_stop(
     return spark.read.parquet(ledger).select("run", "layer", added_rows, "total_rows")
 
 
+def bronze_retention(
+    spark: SparkSession, data_dir: str, keep_from: date = KEEP_FROM, silver_stops: datetime = FIRST_START
+) -> DataFrame:
+    """Expire the archive's days before `keep_from` twice; what each expiry kept and removed per day.
+
+    At expiry 1 silver has read only the messages recorded before `silver_stops`, though bronze has
+    archived all. It then catches up, and expiry 2 follows.
+    """
+    delivery = F.when(F.unix_micros("timestamp") < epoch_micros(silver_stops), 1).otherwise(2)
+    scheduled = read_table(spark, data_dir, "raw_messages").withColumn("delivery", delivery)
+
+    root = new_folder(spark, "retention")
+    topic, archive = FolderTopic(f"{root}/topic"), ExpiringArchive(f"{root}/bronze")
+    silver, ledger = f"{root}/silver", f"{root}/expiries"
+    bronze_job, silver_job = f"{root}/checkpoints/bronze", f"{root}/checkpoints/silver"
+    for arrival in deliveries(scheduled, 2, topic.path):
+        wait_for(archive.start_bronze(spark, topic, bronze_job, starting=EARLIEST, trigger=UNTIL_CAUGHT_UP))
+        if arrival == 1:
+            wait_for(archive.start_silver(spark, silver, silver_job, trigger=UNTIL_CAUGHT_UP))
+
+    held = stored(_rows_per_day(archive.read(spark)))
+    for expiry in (1, 2):
+        if expiry == 2:
+            wait_for(archive.start_silver(spark, silver, silver_job, trigger=UNTIL_CAUGHT_UP))
+        archive.expire(spark, keep_from, silver_job)
+        held = stored(_with_expired_rows(held, _rows_per_day(archive.read(spark))))
+        silver_rows = F.lit(read_folder(spark, silver, TRADES.silver_schema).count()).cast("long")
+        entry = held.select(F.lit(expiry).alias("expiry"), "*", silver_rows.alias("silver_rows"))
+        entry.write.mode("append").parquet(ledger)
+    return spark.read.parquet(ledger)
+
+
+def _rows_per_day(archived: DataFrame) -> DataFrame:
+    return archived.groupBy("record_date").agg(F.count("*").alias("kept_rows"))
+
+
+def _with_expired_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `kept_rows` and `expired_rows` of every day that had rows before or has some now."""
+    earlier = before.select("record_date", F.col("kept_rows").alias("earlier_rows"))
+    both = earlier.unionByName(after, allowMissingColumns=True).fillna(0)
+    expired = F.sum("earlier_rows") - F.sum("kept_rows")
+    return both.groupBy("record_date").agg(
+        F.sum("kept_rows").alias("kept_rows"), expired.alias("expired_rows")
+    )
+
+
 def _catch_up_despite_a_crash(spark: SparkSession, medallion: Medallion) -> None:
     crashing = CrashAfterWrite(medallion.warehouse)
     try:

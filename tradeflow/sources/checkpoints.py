@@ -1,10 +1,16 @@
-"""Decisions that a streaming job takes at its first start and must stick to afterwards."""
+"""What a streaming job's checkpoint remembers: its first decisions, and the files it is done with."""
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradeflow.sources.files import Location
+from tradeflow.sources.folders import no_rows
+
+_SOURCE_ENTRY = StructType().add("path", "string").add("batchId", "long")
 
 
 def decided_once(spark: SparkSession, checkpoint: str, name: str, decide: Callable[[], str]) -> str:
@@ -13,3 +19,14 @@ def decided_once(spark: SparkSession, checkpoint: str, name: str, decide: Callab
     if not note.exists():
         note.write_text(decide())
     return note.read_text()
+
+
+def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The `path` of each file that a job which follows one folder will never need again."""
+    batches = [int(name) for name in Location(spark, f"{checkpoint}/commits").names() if name.isdigit()]
+    if not batches:
+        return no_rows(spark, _SOURCE_ENTRY).select("path")
+    offset = Location(spark, f"{checkpoint}/offsets/{max(batches)}").read_text().splitlines()[-1]
+    # A running job removes log files once their entries have been compacted into a later one.
+    entries = spark.read.option("ignoreMissingFiles", True).json(f"{checkpoint}/sources/0", _SOURCE_ENTRY)
+    return entries.where(F.col("batchId") <= json.loads(offset)["logOffset"]).select("path")

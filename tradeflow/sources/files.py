@@ -112,6 +112,12 @@ class OwnFolder(Location):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
+    def move_to(self, target: Location) -> None:
+        """Rename the folder to a name that is still free. It stays its maker's there."""
+        super().move_to(target)
+        self.name = target.path.rpartition("/")[2]
+        self.path, self._hadoop_path = target.path, target._hadoop_path
+
     def remove(self) -> None:
         """Delete the folder with all that was written into it."""
         self._fs.delete(self._hadoop_path, True)

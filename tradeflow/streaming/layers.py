@@ -45,7 +45,7 @@ def start_silver(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Follow the archive and turn each message, readable or not, into a typed and cleaned row."""
-    messages = follow_folder(spark, bronze, MESSAGE_SCHEMA, files_per_batch or _default_batch(spark))
+    messages = follow_folder(spark, bronze, MESSAGE_SCHEMA, files_per_batch or default_batch(spark))
     return append_files(refine(messages, feed), silver, checkpoint, trigger)
 
 
@@ -63,9 +63,10 @@ def start_gold(
 
     A file table gets each row exactly once, a warehouse behind a connector at least once.
     """
-    records = follow_folder(spark, silver, feed.gold_schema, files_per_batch or _default_batch(spark))
+    records = follow_folder(spark, silver, feed.gold_schema, files_per_batch or default_batch(spark))
     return load_batches(records, warehouse.append, checkpoint, trigger)
 
 
-def _default_batch(spark: SparkSession) -> int:
+def default_batch(spark: SparkSession) -> int:
+    """The number of files in a micro-batch that keeps all cores busy for a short while."""
     return FILES_PER_CORE * spark.sparkContext.defaultParallelism
