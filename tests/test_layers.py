@@ -5,6 +5,7 @@ import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -172,7 +173,7 @@ def test_the_starting_position_counts_at_the_first_start_only(spark, tmp_path, f
 
 def test_every_micro_batch_of_every_layer_is_reported(spark, any_dir):
     total = spark.read.parquet(f"{any_dir}/raw_messages.parquet").count()
-    report = dicts(stream_progress_report(spark, any_dir).orderBy("batch_id"))
+    report = dicts(stream_progress_report(spark, any_dir, together=False).orderBy("batch_id"))
     for layer in LAYERS:
         batches = [row for row in report if row["layer"] == layer]
         assert [row["batch_id"] for row in batches] == [0, 1, 2]
@@ -181,6 +182,33 @@ def test_every_micro_batch_of_every_layer_is_reported(spark, any_dir):
         assert all(row["end_to_end_ms"] >= row["duration_ms"] >= row["write_ms"] > 0 for row in batches)
 
 
+def test_in_a_running_chain_the_backlog_is_what_the_layer_before_had_ready(spark, any_dir):
+    total = spark.read.parquet(f"{any_dir}/raw_messages.parquet").count()
+    report = dicts(stream_progress_report(spark, any_dir).orderBy("batch_id"))
+    bronze, silver, gold = ([row for row in report if row["layer"] == layer] for layer in LAYERS)
+
+    def finished(batch):
+        return batch["started_at"] + timedelta(milliseconds=batch["duration_ms"])
+
+    assert silver[0]["started_at"] < finished(bronze[-1])
+    assert {(it[-1]["total_rows"], it[-1]["backlog_rows"]) for it in (bronze, silver, gold)} == {(total, 0)}
+    for before, batches in [(bronze, silver), (silver, gold)]:
+        assert [row["batch_id"] for row in batches] == list(range(len(batches)))
+        for row in batches:
+            ready = sum(it["input_rows"] for it in before if finished(it) <= finished(row))
+            assert row["backlog_rows"] == max(ready - row["total_rows"], 0)
+            assert row["end_to_end_ms"] >= row["duration_ms"] >= row["write_ms"] > 0
+
+
+def test_layers_that_catch_up_together_all_stop_at_a_failure_and_go_on_from_there(spark, medallion):
+    arrive(messages_table(spark, MESSAGES), medallion.topic.path)
+    with pytest.raises(StreamingQueryException, match="rehearsed crash"):
+        replace(medallion, warehouse=CrashAfterWrite(medallion.warehouse)).catch_up_together(spark)
+    assert not spark.streams.active
+    medallion.catch_up_together(spark)
+    assert counts(spark, medallion) == {6} and not spark.streams.active
+
+
 def test_a_batch_that_is_replayed_after_a_crash_is_reported_with_its_rows(spark, medallion, tmp_path):
     logged = replace(medallion, progress=ProgressLog(f"{tmp_path}/progress"))
     arrive(messages_table(spark, MESSAGES), medallion.topic.path)

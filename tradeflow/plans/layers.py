@@ -129,11 +129,15 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return medallion.warehouse.read(spark)
 
 
-def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the raw messages through all three layers; one row per micro-batch of each."""
+def stream_progress_report(spark: SparkSession, data_dir: str, together: bool = True) -> DataFrame:
+    """Carry the raw messages through all three layers; one row per micro-batch of each.
+
+    The layers run `together` as a chain, or else one after another as in a scheduled catch-up.
+    """
     root = new_folder(spark, "progress")
     log = ProgressLog(f"{root}/progress")
     with messages_as_topic(spark, data_dir) as topic:
-        medallion = Medallion.under(root, topic)
-        replace(medallion, files_per_batch=topic.files_per_batch, progress=log).catch_up(spark)
+        medallion = replace(Medallion.under(root, topic), files_per_batch=topic.files_per_batch, progress=log)
+        catch_up = medallion.catch_up_together if together else medallion.catch_up
+        catch_up(spark)
         return progress_report(log.read(spark), topic_rows=topic.read(spark).count())

@@ -1,6 +1,7 @@
 """Bronze, silver and gold chained together, from a topic to the warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
@@ -58,6 +59,11 @@ class Medallion:
         for layer in LAYERS:
             self._supervise(spark, {layer: UNTIL_CAUGHT_UP})
 
+    def catch_up_together(self, spark: SparkSession) -> None:
+        """Like `catch_up`, but with all layers running at once, so that the first rows arrive early."""
+        triggers = {BRONZE: UNTIL_CAUGHT_UP, SILVER: AS_DATA_ARRIVES, GOLD: AS_DATA_ARRIVES}
+        self._supervise(spark, triggers, drain=True)
+
     def start(self, spark: SparkSession, layer: str, trigger: str) -> StreamingQuery:
         """Start one layer by itself."""
         checkpoint = f"{self.checkpoints}/{layer}"
@@ -85,15 +91,27 @@ class Medallion:
         ]
         return reduce(lambda left, right: left.unionByName(right), counts)
 
-    def _supervise(self, spark: SparkSession, triggers: Mapping[str, str]) -> None:
+    def _supervise(self, spark: SparkSession, triggers: Mapping[str, str], drain: bool = False) -> None:
         jobs: dict[str, StreamingQuery] = {}
 
         def record_progress() -> None:
             if self.progress is not None:
                 self.progress.record(spark, jobs)
 
-        with ExitStack() as started:
+        with ThreadPoolExecutor(1) as helper, ExitStack() as started:
             for layer, trigger in triggers.items():
                 jobs[layer] = self.start(spark, layer, trigger)
                 started.callback(jobs[layer].stop)
+            drained = helper.submit(_drain, jobs.values() if drain else ())
             wait_for(*jobs.values(), on_poll=record_progress)
+            drained.result()
+
+
+def _drain(jobs: Collection[StreamingQuery]) -> None:
+    """Wait until each job in turn has taken all that the one before left for it, then stop them all."""
+    try:
+        for job in jobs:
+            job.processAllAvailable()
+    finally:
+        for job in jobs:
+            job.stop()
