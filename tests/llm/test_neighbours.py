@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpora import stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows, table
-from tradeflow.llm.multi_index import Grid, build_index
+from tradeflow.llm.multi_index import Grid, build_index, open_index
 from tradeflow.llm.neighbours import candidates_for_recall, nearest_neighbours
 from tradeflow.llm.plans import similar_vectors
 
@@ -66,6 +66,15 @@ def test_a_vector_that_fills_many_tiles_ties_by_id(spark, many_tasks):
     assert_same_rows(found, by_brute_force(records, 10, 5))
 
 
+@pytest.mark.parametrize("count, dimensions", [(500, 7), (50, 1), (0, 4)])
+def test_a_saved_index_answers_as_the_one_that_was_built(spark, tmp_path, count, dimensions):
+    records = list(enumerate(np.random.default_rng(3).normal(size=(count, dimensions)).tolist()))
+    built, queries = build_index(embeddings(spark, records)), embeddings(spark, records[::10])
+    built.save(folder := str(tmp_path / "index"))
+    found = rows(nearest_neighbours(open_index(spark, folder), queries, 5, candidates=40))
+    assert len(found) == count // 2 and found == rows(nearest_neighbours(built, queries, 5, candidates=40))
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 2.0, 3.0]), (1, [1.0, 2.0, 3.0]), (2, [-2.0]), (2, [5.0]), (3, [0.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]

@@ -5,6 +5,7 @@ small codebooks thus give a fine grid, whose cells a heap lists in order of near
 """
 
 import heapq
+import json
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -12,11 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.columns import is_finite
 from tradeflow.llm.corpus import bounded_sample
+from tradeflow.sources.files import Location
 from tradeflow.sources.workspace import stored
 
 SAMPLE_VECTORS = 20_000
@@ -24,6 +26,7 @@ SAMPLE_VECTORS = 20_000
 _VECTORS_PER_CELL = 24
 _MAX_CENTROIDS = 1024
 _LLOYD_STEPS = 12
+_CODEBOOKS = "_codebooks.json"
 
 
 class Grid(NamedTuple):
@@ -71,6 +74,12 @@ class MultiIndex(NamedTuple):
     cell_sizes: np.ndarray
     entries: DataFrame
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, for later jobs. The codebooks come last and mark it whole."""
+        self.entries.write.parquet(path)
+        codebooks = {half: centroids.tolist() for half, centroids in self.grid._asdict().items()}
+        (Location(self.entries.sparkSession, path) / _CODEBOOKS).write_text(json.dumps(codebooks))
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """One `embedding` per `vec_id`, the least if the id repeats.
@@ -100,9 +109,20 @@ def build_index(vectors: DataFrame, sample_vectors: int = SAMPLE_VECTORS, seed:
     def cell_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(grid.cells_of(grid.matrix(embeddings)))
 
-    entries = stored(usable.withColumn("cell", cell_of("embedding")))
+    return _with_cell_sizes(grid, stored(usable.withColumn("cell", cell_of("embedding"))))
+
+
+def open_index(spark: SparkSession, path: str) -> MultiIndex:
+    """The index that `MultiIndex.save` wrote to a folder."""
+    codebooks = json.loads((Location(spark, path) / _CODEBOOKS).read_text())
+    grid = Grid(**{half: np.array(centroids) for half, centroids in codebooks.items()})
+    return _with_cell_sizes(grid, spark.read.parquet(path))
+
+
+def _with_cell_sizes(grid: Grid, entries: DataFrame) -> MultiIndex:
+    """One count per cell is fetched, and `_MAX_CENTROIDS` bounds the cells."""
     counts = entries.groupBy("cell").count().toArrow()
-    cell_sizes = np.zeros(centroids**2, np.int64)
+    cell_sizes = np.zeros(len(grid.front) * len(grid.back), np.int64)
     cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
     return MultiIndex(grid, cell_sizes, entries)
 
