@@ -1,6 +1,11 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from tests.support import arrive, at, forget_last_commit, message, messages_table, payload, rows
+from tradeflow import cli
 from tradeflow.maintenance.retention import ExpiringArchive
 from tradeflow.session import settings
 from tradeflow.sources.files import OwnFolder
@@ -15,7 +20,7 @@ class Lake:
 
     def __init__(self, spark, root):
         self.spark, self.root, self.archive = spark, root, ExpiringArchive(f"{root}/my bronze")
-        self.bronze_checkpoint, self.silver_checkpoint = f"{root}/bronze_job", f"{root}/silver_job"
+        self.bronze_checkpoint, self.silver_checkpoint = f"{root}/jobs/bronze", f"{root}/jobs/silver"
 
     def receive(self, days_by_offset):
         sent = [message(n, payload(id=n), timestamp=at(days=day)) for n, day in days_by_offset.items()]
@@ -102,3 +107,35 @@ def test_the_files_of_an_earlier_run_are_listed_and_not_deleted(spark, lake):
     assert later.expire() == 0 and later.archived() == rows(sent)
     ((file,),) = later.archive.due_files(spark, KEEP_FROM, lake.silver_checkpoint).collect()
     assert (lake.root / "my bronze" / file).is_file()
+
+
+def test_running_jobs_expire_by_themselves(spark, lake):
+    lake.receive({1: 0})
+    wait_for(lake.start_silver())
+    (file,) = lake.root.glob("my bronze/*/*/*.parquet")
+    places = FolderTopic(f"{lake.root}/topic"), f"{lake.root}/silver", f"{lake.root}/jobs"
+    with ThreadPoolExecutor(1) as pool:
+        running, deadline = pool.submit(lake.archive.run, spark, *places, keep_days=7), time.monotonic() + 60
+        while file.exists() and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        for job in spark.streams.active:
+            job.stop()
+        running.result()
+    assert not file.exists()
+
+
+def test_the_command_keeps_the_last_days(spark, tmp_path):
+    sent = [message(age, timestamp=datetime.now(UTC) - timedelta(days=age)) for age in (1, 9)]
+    arrive(messages_table(spark, sent), tmp_path / "topic")
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("topic", "bronze", "silver", "checkpoint")]
+    options = ["--keep-days=7", "--starting=earliest", "--trigger=catch-up"]
+    args = cli.parse_arguments(["retain", *folders, *options])
+    args.run(spark, args)
+    assert rows(spark.read.parquet(f"{tmp_path}/bronze").select("offset")) == [(1,)]
+    assert spark.read.parquet(f"{tmp_path}/silver").count() == 2
+
+
+def test_a_folder_of_the_file_sink_is_refused(lake):
+    (lake.root / "my bronze/_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="cannot expire"):
+        lake.run_bronze()

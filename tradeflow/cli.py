@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tradeflow.feeds import MESSAGE_SCHEMA, TRADE_SCHEMA, TRADES, Feed
 from tradeflow.maintenance import archive, rebuild
+from tradeflow.maintenance.retention import ExpiringArchive
 from tradeflow.operators.messages import EPOCH, TEXT
 from tradeflow.plans.catalog import PLANS
 from tradeflow.session import job_session
@@ -71,6 +72,7 @@ _OPTIONS = {
     "--listings": {"required": True, "help": "a Parquet table of each symbol's sector"},
     "--file-bytes": {"type": int, "default": archive.DEFAULT_FILE_BYTES, "help": "the file size to aim at"},
     "--day": {"type": date.fromisoformat, "action": "append", "help": "a date to redo; all by default"},
+    "--keep-days": {"type": int, "required": True, "help": "the days before today that stay in bronze"},
     "--log": {"required": True, "help": "the folder that was given as --progress"},
     "--data": {"required": True, "help": "a folder with one NAME.parquet per table"},
     "--save": {"help": "a new folder for the whole result; without it the first rows are shown"},
@@ -157,6 +159,15 @@ def medallion(spark: SparkSession, args: Arguments) -> None:
         chain.run(spark, _trigger(args))
 
 
+@_command(*_TOPIC, "--starting", "--bronze", "--silver", "--keep-days", *_STREAM, *_FEED)
+def retain(spark: SparkSession, args: Arguments) -> None:
+    """Run bronze and silver, and expire this run's old messages once silver has committed them."""
+    options = {"feed": _feed(args), "trigger": _trigger(args), "files_per_batch": args.files_per_batch}
+    ExpiringArchive(args.bronze).run(
+        spark, _topic(args), args.silver, args.checkpoint, args.keep_days, starting=args.starting, **options
+    )
+
+
 @_command("--input", *_TOPIC, "--time-form", *_FEED)
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish a table as keyed JSON messages."""

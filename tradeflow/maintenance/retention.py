@@ -1,6 +1,7 @@
 """A bronze archive that does not grow for ever: old messages go once silver has committed them."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from tradeflow.sources.checkpoints import committed_files
 from tradeflow.sources.files import Location, OwnFolder
 from tradeflow.sources.folders import follow_folder, read_folder
 from tradeflow.sources.topics import LATEST, Topic
-from tradeflow.streaming.jobs import EVERY_30_SECONDS, append_files, load_batches
-from tradeflow.streaming.layers import default_batch
+from tradeflow.streaming.jobs import EVERY_30_SECONDS, UNTIL_CAUGHT_UP, append_files, load_batches, wait_for
+from tradeflow.streaming.layers import BRONZE, SILVER, default_batch
 
 _DATE = "record_date"
 _STORED_SCHEMA = StructType(list(MESSAGE_SCHEMA)).add("load", "string").add(_DATE, "date")
@@ -35,6 +36,42 @@ class ExpiringArchive:
         self.path = path
         self._own_loads: list[OwnFolder] = []
 
+    def run(
+        self,
+        spark: SparkSession,
+        topic: Topic,
+        silver: str,
+        checkpoints: str,
+        keep_days: int,
+        *,
+        feed: Feed = TRADES,
+        starting: str = LATEST,
+        trigger: str = EVERY_30_SECONDS,
+        files_per_batch: int | None = None,
+    ) -> None:
+        """Run bronze and silver, and once each UTC day expire the days over `keep_days` before it.
+
+        With the trigger `UNTIL_CAUGHT_UP`, the three take one turn each.
+        """
+        bronze_job, silver_job = f"{checkpoints}/{BRONZE}", f"{checkpoints}/{SILVER}"
+        following = {"feed": feed, "trigger": trigger, "files_per_batch": files_per_batch}
+        expire_once = lru_cache(1)(partial(self.expire, spark, silver_checkpoint=silver_job))
+
+        def expire_daily() -> None:
+            expire_once(datetime.now(UTC).date() - timedelta(days=keep_days))
+
+        archiving = self.start_bronze(spark, topic, bronze_job, starting=starting, trigger=trigger)
+        try:
+            if trigger == UNTIL_CAUGHT_UP:
+                wait_for(archiving)
+                wait_for(self.start_silver(spark, silver, silver_job, **following))
+                expire_daily()
+            else:
+                refining = self.start_silver(spark, silver, silver_job, **following)
+                wait_for(archiving, refining, on_poll=expire_daily)
+        finally:
+            archiving.stop()
+
     def start_bronze(
         self,
         spark: SparkSession,
@@ -44,7 +81,12 @@ class ExpiringArchive:
         starting: str = LATEST,
         trigger: str = EVERY_30_SECONDS,
     ) -> StreamingQuery:
-        """Archive each of a topic's messages exactly once."""
+        """Archive each of a topic's messages exactly once.
+
+        Refuses a folder of Spark's file sink, whose log would hide all new messages from readers.
+        """
+        if (Location(spark, self.path) / "_spark_metadata").exists():
+            raise ValueError(f"{self.path} is an archive that cannot expire; choose a new folder")
         return load_batches(topic.subscribe(spark, checkpoint, starting), self.append, checkpoint, trigger)
 
     def start_silver(
