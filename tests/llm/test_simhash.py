@@ -2,13 +2,15 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, stored_rows, words_of
 from tests.support import rows, table
 from tradeflow.llm.ball_hashing import hamming_links
 from tradeflow.llm.plans import near_copies
-from tradeflow.llm.simhash import drop_near_copies, find_near_copies
+from tradeflow.llm.simhash import _shingles, drop_near_copies, find_near_copies
 
 
 def fingerprint(text) -> int:
@@ -74,3 +76,11 @@ def test_odd_rows_match_brute_force_and_one_of_each_group_stays(spark, many_task
 
 def test_no_rows_give_no_rows(spark):
     assert drop_near_copies(documents(spark, [])).collect() == []
+
+
+@given(st.text("aB \n\x0b\x1cé", max_size=40), st.integers(1, 5), st.integers(1, 12))
+def test_reading_a_text_in_stretches_changes_no_shingle(text, length, stretch_bytes):
+    words = text.encode().lower().split()
+    starts = range(max(len(words) - length + 1, 1) if words else 0)
+    found = [it for stretch in _shingles(text.encode(), length, stretch_bytes) for it in stretch]
+    assert found == [b" ".join(words[start : start + length]) for start in starts]

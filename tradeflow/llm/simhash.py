@@ -1,5 +1,7 @@
 """Near-duplicate documents by SimHash (Charikar, 2002; Manku et al., 2007)."""
 
+import re
+from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -16,6 +18,9 @@ from tradeflow.sources.workspace import stored
 
 HASH_SEED = 42
 _LAST_ID = 2**63 - 1
+# Words and their hashes take many times the memory of their text, so a long one is read in stretches.
+_STRETCH_BYTES = 1 << 18
+_SPACE = re.compile(rb"\s")
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -26,11 +31,12 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     """
 
     def fingerprint(data: bytes) -> bytes:
-        words = data.lower().split()
-        runs = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-        return np.packbits(votes > len(hashes) // 2).tobytes()
+        votes, total = np.zeros(BITS, np.int64), 0
+        for shingles in _shingles(data, shingle_words):
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+            total += len(hashes)
+        return np.packbits(votes > total // 2).tobytes()
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -76,3 +82,15 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -
     first = F.min_by("row_key", F.struct(F.isnull("doc_id"), "row_key")).alias("row_key")
     kept = find_near_copies(docs, shingle_words, radius).groupBy("group").agg(first).select("row_key")
     return fetch_documents(docs, kept, row_key()).select("document.*")
+
+
+def _shingles(text: bytes, length: int, stretch_bytes: int = _STRETCH_BYTES) -> Iterator[Iterator[bytes]]:
+    """All lower-cased shingles of a text, a stretch at a time. Its last words lead the next stretch."""
+    words, start, seen = [], 0, 0
+    while start < len(text):
+        end = space.end() if (space := _SPACE.search(text, start + stretch_bytes)) else len(text)
+        fresh = text[start:end].lower().split()
+        words, start, seen = words[max(len(words) - length + 1, 0) :] + fresh, end, seen + len(fresh)
+        yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(length))))
+    if 0 < seen < length:
+        yield iter([b" ".join(words)])
