@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -7,10 +8,11 @@ from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, stored_rows, words_of
-from tests.support import rows, table
-from tradeflow.llm.ball_hashing import hamming_links
+from tests.support import rows, table, work_done
+from tradeflow.llm.ball_hashing import _bands, _masks, hamming_links
 from tradeflow.llm.plans import near_copies
 from tradeflow.llm.simhash import _shingles, drop_near_copies, find_near_copies
+from tradeflow.sources.workspace import stored
 
 
 def fingerprint(text) -> int:
@@ -61,6 +63,32 @@ def test_links_connect_what_all_pairs_would_even_when_cells_are_split(spark, rad
     assert groups_of(len(prints), pairs) == close_groups(prints, radius)
 
 
+@pytest.mark.parametrize("count", [2_000, 20_000])
+def test_a_fingerprint_is_shuffled_a_few_times_however_many_there_are(spark, count):
+    draw = random.Random(count)
+    prints = [draw.getrandbits(64) - 2**63 for _ in range(count)]
+    points = stored(table(spark, enumerate(prints), "id long, fingerprint long").coalesce(1))
+    with work_done(spark) as work:
+        assert hamming_links(points, 3).collect() == []
+    assert count < work["rows_shuffled"] < 5 * count
+
+
+def test_a_pair_is_linked_whichever_three_bits_differ(spark):
+    draw, prints = random.Random(0), []
+    for bits in combinations(range(64), 3):
+        prints += [origin := draw.getrandbits(64), origin ^ sum(1 << bit for bit in bits)]
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    links = hamming_links(table(spark, enumerate(signed), "id long, fingerprint long"), 3)
+    pairs = rows(links.selectExpr("a.id AS a", "b.id AS b"))
+    assert set(pairs) == {(first + 1, first) for first in range(0, len(prints), 2)}
+
+
+@pytest.mark.parametrize("radius, width", [(0, 64), (1, 32), (2, 21), (3, 1), (3, 16), (4, 12)])
+def test_the_bands_share_out_the_whole_ball(radius, width):
+    shared = np.concatenate([band.masks for band in _bands(radius, width)])
+    assert set(shared) == set(_masks(range(64), radius - radius // 2))
+
+
 def test_odd_rows_match_brute_force_and_one_of_each_group_stays(spark, many_tasks):
     base = prose(9, 1500)
     records = ODD_DOCUMENTS + [(100 + n, f"{base} {prose(n, 4)}", "a") for n in range(60)]

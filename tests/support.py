@@ -2,6 +2,10 @@
 
 import json
 import math
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -110,6 +114,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark) -> Iterator[Counter]:
+    """After the block: the `rows_read` and `rows_shuffled` of the jobs that this thread ran in it."""
+    context, tag, totals = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    # In a long session Spark forgets the stages that it skipped, even recent ones.
+    for number in {it for job in jobs for it in job.stageIds() if tracker.getStageInfo(it).isDefined()}:
+        stage = context.statusStore().lastStageAttempt(number)
+        totals.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [v.isoformat() if isinstance(v, datetime) else repr(v) for v in row if not isinstance(v, float)]
     return exact, [f"{value + 0.0:.8e}" for value in row if isinstance(value, float)], repr(row)

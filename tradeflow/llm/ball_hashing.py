near_copies: shuffle each fingerprint four times, not once per cell

Symptom: The shuffle of near_copies outgrew the corpus: 23 MB on 0.10 GB of documents and 221 MB on 0.51 GB.
Evidence: A fingerprint went to every cell within two flips of its leading bits, and a larger corpus needs more such bits; 235,850 fingerprints made 13,207,600 shuffled rows.
Fix: Cells are keyed by one of four separate bands of bits. Three flips leave some band alone, so a fingerprint goes only to its own cell of each. The whole ball of variants is still spelled out and collided, crowded cells are still split, and the task count follows the number of variants.
Effect: at 0.6 GB of input CPU 359 -> 353 s, shuffle 0.41 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 202 -> 101 MB; at 6 GB of input CPU 2067 -> 1745 s, shuffle 6.80 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 6.44 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 336 -> 134 MB; with hot keys, at 0.6 GB of input CPU 302 -> 315 s, shuffle 0.34 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 168 -> 102 MB.

@@ -3,20 +3,26 @@
 Two fingerprints differ in at most r bits exactly if some variant lies within ⌈r/2⌉ flips of one and
 ⌊r/2⌋ of the other. So every fingerprint emits its whole ball of variants, and equal variants meet.
 
-At radius 3 a ball has 2,081 variants, too many to send one by one. The shuffle key is a variant's
-leading bits, its cell, and one row stands for all the variants of a fingerprint in that cell. They
+At radius 3 a ball has 2,081 variants, too many to send one by one. The shuffle key is a few of a
+variant's bits, its cell, and one row stands for all the variants of a fingerprint in that cell. They
 are spelled out after the shuffle. A crowded cell is split on further bits, as often as it takes.
+
+The key's bits come from one of r + 1 separate bands. The r flips that bring two fingerprints together
+leave some band alone, so a variant is only needed under bands in which it equals its fingerprint.
+That makes r + 1 rows of a fingerprint, however many cells there are.
 """
 
 import math
 from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.sources.folders import small_table
 from tradeflow.sources.workspace import lookup_table
 
 BITS = 64
@@ -25,9 +31,23 @@ MAX_CELL_VARIANTS = 1 << 21
 # Cells are sized to be a quarter full on average, and a crowded one is split on a byte or more.
 _HEADROOM_BITS = 2
 _MIN_SPLIT_BITS = 8
+# A short row stands for hundreds of variants, so tasks are sized by those and not by bytes.
+_TASK_VARIANTS = 16 * MAX_CELL_VARIANTS
+_CELL = ["band", "cell"]
 _POINT = "struct<id: long, fingerprint: long>"
 
 
+class _Band(NamedTuple):
+    """The bit at which a band begins, and the masks of the variants that meet in its cells."""
+
+    start: int
+    masks: np.ndarray
+
+    def key(self, depth: int) -> np.uint64:
+        """The `depth` bits that name a cell: the band's own, and after a split those that follow."""
+        return np.uint64(sum(1 << (self.start + step) % BITS for step in range(depth)))
+
+
 def hamming_links(points: DataFrame, radius: int, cell_variants: int = MAX_CELL_VARIANTS) -> DataFrame:
     """Links `a`, `b` that connect the same points as all pairs within `radius` would.
 
@@ -35,43 +55,85 @@ def hamming_links(points: DataFrame, radius: int, cell_variants: int = MAX_CELL_
     Each cell reduces its colliding pairs to one link per point, so the links of a dense cluster do
     not grow with the square of its size. No task spells out more than `cell_variants` at once.
     """
-    reach = radius - radius // 2
-    flips_left = reach - F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("variant")))
-    rows = points.select("id", "fingerprint", F.col("fingerprint").alias("variant"))
-    depth, heaviest, links = 0, max(points.count(), 1) * _ball_size(BITS, reach), []
-    while heaviest:
-        needed = math.ceil(math.log2(heaviest / cell_variants)) + _HEADROOM_BITS
-        before, depth = depth, min(BITS, depth + max(needed, _MIN_SPLIT_BITS if depth else 1))
-        new_bits, free_bits = range(BITS - depth, BITS - before), BITS - depth
-        masks = F.array(*(F.lit(_masks(new_bits, flips).view(np.int64)) for flips in range(reach + 1)))
-        rows = (
-            rows.withColumn("mask", F.explode(masks[flips_left]))
-            .select("id", "fingerprint", F.col("variant").bitwiseXOR(F.col("mask")).alias("variant"))
-            .withColumn("cell", F.shiftrightunsigned("variant", free_bits))
-        )
-        stands_for = F.lit([_ball_size(free_bits, flips) for flips in range(reach + 1)])[flips_left]
-        loads = rows.groupBy("cell").agg(F.sum(stands_for).alias("load"))
-        crowded = lookup_table(loads.where((F.col("load") > cell_variants) & F.lit(free_bits > 0)))
-        links.append(_link_cells(rows.join(crowded, "cell", "left_anti"), free_bits, radius))
-        rows = rows.join(crowded, "cell", "left_semi")
-        heaviest = crowded.agg(F.max("load")).first()[0]
-    return reduce(DataFrame.unionByName, links)
-
-
-def _link_cells(rows: DataFrame, free_bits: int, radius: int) -> DataFrame:
+
+    def bits_to_split(load: int) -> int:
+        return math.ceil(math.log2(load / cell_variants)) + _HEADROOM_BITS
+
+    total = max(points.count(), 1) * _ball_size(BITS, radius - radius // 2)
+    before, depth = 0, min(BITS // (radius + 1), max(bits_to_split(total), 1))
+    bands, links = _bands(radius, depth), []
+    rows = points.select("id", "fingerprint").withColumns(
+        {"band": F.explode(F.lit(list(range(len(bands))))), "flipped": F.lit(0).cast("long")}
+    )
+    while True:
+        rows = _into_cells(rows, bands, before, depth)
+        loads = rows.groupBy(*_CELL).agg(F.sum("stands_for").alias("load"))
+        crowded = lookup_table(loads.where((F.col("load") > cell_variants) & F.lit(depth < BITS)))
+        dealt = rows.join(crowded, _CELL, "left_anti").repartition(math.ceil(total / _TASK_VARIANTS), *_CELL)
+        links.append(_link_cells(dealt, bands, depth, radius))
+        heaviest, total = crowded.agg(F.max("load"), F.sum("load")).first()
+        if not heaviest:
+            return reduce(DataFrame.unionByName, links)
+        rows = rows.join(crowded, _CELL, "left_semi")
+        before, depth = depth, min(BITS, depth + max(bits_to_split(heaviest), _MIN_SPLIT_BITS))
+
+
+def _bands(radius: int, width: int) -> list[_Band]:
+    """Share out the ball among `radius` + 1 bands of `width` bits.
+
+    A pair meets under the first band in which it agrees. It differs in every band before that one,
+    so the side that flips more can always begin with a bit of each, as far as its flips go.
+    """
+    inner, outer = radius // 2, radius - radius // 2
+    # In this order a fingerprint's variants follow each other closely, and are looked up faster.
+    ball, bands = np.sort(_masks(range(BITS), outer)), []
+    is_near, is_due = np.bitwise_count(ball) <= inner, np.full(len(ball), True)
+    for number in range(radius + 1):
+        flips_band = (ball >> number * width) & ((1 << width) - 1) != 0
+        bands.append(_Band(number * width, ball[~flips_band & (is_near | is_due)]))
+        if number < outer:
+            is_due &= flips_band
+    return bands
+
+
+def _into_cells(rows: DataFrame, bands: list[_Band], before: int, depth: int) -> DataFrame:
+    """Spread rows from cells of `before` bits over the cells of `depth` bits that their variants reach.
+
+    `flipped` holds the bits in which a row's cell differs from its fingerprint. The moves are
+    broadcast: there is at most one for each mask, whatever the number of points.
+    """
+    moves = []
+    for number, band in enumerate(bands):
+        old_key, key = (band.key(bits).view(np.int64).item() for bits in (before, depth))
+        reached, counts = np.unique(band.masks.view(np.int64) & key, return_counts=True)
+        moves += [
+            {"band": number, "flipped": flips & old_key, "flips": flips, "key": key, "stands_for": count}
+            for flips, count in zip(reached.tolist(), counts.tolist())
+        ]
+    columns = "band int, flipped long, flips long, key long, stands_for long"
+    moved = rows.select("id", "fingerprint", "band", "flipped").join(
+        F.broadcast(small_table(rows.sparkSession, moves, columns)), ["band", "flipped"]
+    )
+    cell = F.col("fingerprint").bitwiseXOR(F.col("flips")).bitwiseAND(F.col("key")).alias("cell")
+    return moved.select("id", "fingerprint", "band", cell, F.col("flips").alias("flipped"), "stands_for")
+
+
+def _link_cells(rows: DataFrame, bands: list[_Band], depth: int, radius: int) -> DataFrame:
     inner, outer = radius // 2, radius - radius // 2
-    masks = [_masks(range(free_bits), flips) for flips in range(outer + 1)]
 
     def collide(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by([("id", "ascending"), ("fingerprint", "ascending")])
-        prints, leading = (cell[name].to_numpy().view(np.uint64) for name in ("fingerprint", "cell"))
-        variants = (leading << free_bits) | (prints & ((1 << free_bits) - 1))
-        flipped = np.bitwise_count(prints ^ variants)
+        prints, key_bits = (cell[name].to_numpy().view(np.uint64) for name in ("fingerprint", "cell"))
+        band = bands[cell["band"][0].as_py()]
+        key = band.key(depth)
+        flipped, flips = (prints & key) ^ key_bits, band.masks & key
+        # Points that reached the cell by the same flips have the same masks to spell out.
+        arrivals = [(np.flatnonzero(flipped == it), band.masks[flips == it]) for it in np.unique(flipped)]
 
         def ball(reach: int) -> tuple[np.ndarray, np.ndarray]:
-            parts = [(np.flatnonzero(flipped == used), masks[reach - used]) for used in range(reach + 1)]
-            spelled = [(variants[owners, None] ^ rest).ravel() for owners, rest in parts]
-            return np.concatenate(spelled), np.concatenate([it.repeat(len(rest)) for it, rest in parts])
+            parts = [(owners, masks[np.bitwise_count(masks) <= reach]) for owners, masks in arrivals]
+            spelled = [(prints[owners, None] ^ masks).ravel() for owners, masks in parts]
+            return np.concatenate(spelled), np.concatenate([it.repeat(len(masks)) for it, masks in parts])
 
         # Whoever is within `inner` flips of a variant is close to all who reach it, so one will do.
         near_variants, near_owners = ball(inner)
@@ -87,7 +149,8 @@ def _link_cells(rows: DataFrame, free_bits: int, radius: int) -> DataFrame:
         members = cell.select(["id", "fingerprint"]).to_struct_array()
         return pa.table({"a": members.take(linked), "b": members.take(least[linked])})
 
-    return rows.drop("variant").groupBy("cell").applyInArrow(collide, f"a {_POINT}, b {_POINT}")
+    cells = rows.select("id", "fingerprint", *_CELL).groupBy(*_CELL)
+    return cells.applyInArrow(collide, f"a {_POINT}, b {_POINT}")
 
 
 def _least_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
