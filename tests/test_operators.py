@@ -13,7 +13,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, dicts, physical_plan, rows, table
+from tests.support import assert_same_rows, at, dicts, physical_plan, rows, table, work_done
 from tradeflow.functions.times import MINUTE, SECOND
 from tradeflow.operators import correlation, quantiles, smoothing
 from tradeflow.operators.as_of import as_of_join
@@ -132,6 +132,38 @@ def test_trailing_sums_exclude_their_start_and_forget_huge_terms(spark, dice, li
     assert_same_rows(trailing_sums(events, ["k"], "time", 5 * SECOND, {"total": F.col("v")}, limit), expected)
 
 
+def test_trailing_sums_shuffle_a_moment_once_to_add_it_up_and_about_once_more(spark):
+    records = [(f"key {key}", at(5 * step + 1), 1.0) for key in range(20) for step in range(160)]
+    events = table(spark, records, "k string, time timestamp, v double")
+    with work_done(spark) as work:
+        sums = rows(trailing_sums(events, ["k"], "time", 5 * SECOND, {"total": F.col("v")}))
+    assert sums == rows(records)
+    assert len(records) < work["rows_shuffled"] < 2.2 * len(records)
+
+
+# With these limits cells are cut finer, shuffled one by one, and shuffled in blocks.
+@pytest.mark.parametrize("limit", [1, 20, 1000])
+def test_trailing_sums_reach_across_blocks_with_repeated_rows_and_null_terms(spark, dice, many_tasks, limit):
+    moments = [at(2.5 * step, microseconds=more) for step in range(-70, 70) for more in (-1, 0, 1)]
+    moments += [moment.replace(year=1969) for moment in moments]
+    records = [(dice.choice("ab"), dice.choice(moments), dice.randint(1, 99)) for _ in range(900)]
+    records += records[:100] + [(key, time, None) for key, time, _ in records[50:150]]
+    expected = [
+        (key, time, sum(v or 0 for k, t, v in records if k == key and 0 <= (time - t).total_seconds() < 5))
+        for key, time in {record[:2] for record in records}
+    ]
+    events, terms = table(spark, records, "k string, time timestamp, v long"), {"total": F.col("v")}
+    assert_same_rows(trailing_sums(events, ["k"], "time", 5 * SECOND, terms, limit), expected)
+    assert trailing_sums(events.limit(0), ["k"], "time", 5 * SECOND, terms, limit).collect() == []
+
+
+def test_trailing_sums_keep_rows_with_a_null_key_or_time(spark):
+    records = [(None, at(0), 1), (None, at(1), 2), ("a", None, 4), ("a", at(1), 8)]
+    events = table(spark, records, "k string, time timestamp, v long")
+    sums = trailing_sums(events, ["k"], "time", 5 * SECOND, {"total": F.col("v")})
+    assert_same_rows(sums, [(None, at(0), 1), (None, at(1), 3), ("a", None, 4), ("a", at(1), 8)])
+
+
 def test_exponential_averages_carry_over_arrow_batches(spark, dice):
     records = [(key, step, dice.random()) for key in "abcdefghijk" for step in range(10)]
     expected = []

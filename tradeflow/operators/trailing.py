rolling_vwap: copy a moment for the next window after the shuffle

Symptom: rolling_vwap wrote and read 139 MB of shuffle for 25 MB of trades.
Evidence: 101 MB came from sending each of 1,238,139 moments twice, with helper columns, to its own five-minute cell and to the next. Another 11 MB only counted moments per symbol and cell.
Fix: Trailing sums shuffle blocks of 16 cells and make the second copy afterwards, so only a block's last cell is sent twice. Fullness is first counted over all symbols together. If a block would hold over 20,000 moments, cells travel one by one, so a busy symbol is still spread over the tasks.
Effect: at 1 GB of input CPU 354 -> 339 s, shuffle 1.44 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.57 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 537 -> 134 MB; at 6 GB of input CPU 1258 -> 1109 s, shuffle 8.47 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 3.97 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 368 -> 301 s, shuffle 1.46 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.58 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -4,6 +4,9 @@ A sliding range frame would gather a key in one task and add up its whole frame
 Here time is cut into cells. A stretch is then the head of its own cell, the tail of the cell in which
 it starts, and any whole cells in between. That takes only running sums within a cell, and no
 subtraction that could lose precision.
+
+Neighbouring cells are shuffled together as a block, so a moment is sent twice only if a stretch in
+the next block reaches back to it.
 """
 
 import math
@@ -17,6 +20,9 @@ from tradeflow.operators.ordering import MAX_ROWS_PER_WINDOW
 from tradeflow.sources.workspace import stored
 
 _MAX_CELLS_PER_STRETCH = 3000
+_STRETCHES_PER_BLOCK = 16
+# Fuller blocks would load the tasks unevenly, so every cell is then shuffled as a block of its own.
+_MAX_MOMENTS_PER_BLOCK = MAX_ROWS_PER_WINDOW // 10
 
 
 def trailing_sums(
@@ -34,21 +40,28 @@ def trailing_sums(
     """
     timed = rows.withColumn("_at", F.unix_micros(time))
     moments = stored(_add_up(timed.withColumns(terms), keys, list(terms)))
-    is_crowded = _has_crowded_cell(moments, keys, length, limit)
+    block = _STRETCHES_PER_BLOCK * length
+    is_busy = _has_crowded_cell(moments, keys, block, min(limit, _MAX_MOMENTS_PER_BLOCK))
+    is_crowded = is_busy and _has_crowded_cell(moments, keys, length, limit)
     cell = length // math.gcd(length, _MAX_CELLS_PER_STRETCH) if is_crowded else length
 
-    sums = _heads_and_tails(moments, keys, list(terms), length, cell)
+    sums = _heads_and_tails(moments, keys, list(terms), length, cell, cell if is_busy else block)
     if cell < length:
-        between = _whole_cells(moments, keys, list(terms), length, cell)
-        sums = sums.join(between, [*keys, "_cell"]).withColumns(
+        # Each block is one cell here, and a join on the block leaves the sums where they are.
+        between = _whole_cells(moments, keys, list(terms), length, cell).withColumnRenamed("_cell", "_block")
+        sums = sums.join(between, [*keys, "_block"]).withColumns(
             {name: F.col(name) + F.col("_between")[name] for name in terms}
         )
     return sums.select(*keys, F.timestamp_micros("_at").alias(time), *terms)
 
 
 def _has_crowded_cell(moments: DataFrame, keys: Sequence[str], cell: int, limit: int) -> bool:
-    per_cell = moments.groupBy(*keys, floor_div(F.col("_at"), cell)).count()
-    return not per_cell.where(F.col("count") > limit).isEmpty()
+    def exceeds_limit(*by: str) -> bool:
+        per_cell = moments.groupBy(*by, floor_div(F.col("_at"), cell)).count()
+        return not per_cell.where(F.col("count") > limit).isEmpty()
+
+    # No key has more moments than all keys together, and counting those shuffles far fewer rows.
+    return exceeds_limit() and exceeds_limit(*keys)
 
 
 def _add_up(rows: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
@@ -56,25 +69,34 @@ def _add_up(rows: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame
 
 
 def _heads_and_tails(
-    moments: DataFrame, keys: Sequence[str], names: list[str], length: int, cell: int
+    moments: DataFrame, keys: Sequence[str], names: list[str], length: int, cell: int, block: int
 ) -> DataFrame:
-    """For each moment, the sums over the two cells that its stretch covers in part."""
+    """For each moment, the sums over the two cells that its stretch covers in part.
+
+    `block` is a multiple of `cell`.
+    """
     # Each moment appears in its own cell and, as an echo, at the same phase one stretch later.
-    doubled = moments.withColumn("_delay", F.explode(F.lit([0, length]))).withColumns(
-        {"_cell": floor_div(F.col("_at") + F.col("_delay"), cell), "_phase": F.pmod("_at", F.lit(cell))}
+    delays, delayed, is_echo = [0, length], F.col("_at") + F.col("_delay"), F.col("_delay") > 0
+    blocks = F.array_distinct(F.array(*(floor_div(F.col("_at") + delay, block) for delay in delays)))
+    # The rows double after the shuffle, so merging partitions by their bytes would overfill the tasks.
+    tasks = int(moments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    doubled = (
+        moments.withColumn("_block", F.explode(blocks))
+        .repartition(tasks, *keys, "_block")
+        .withColumn("_delay", F.explode(F.lit(delays)))
+        .where(floor_div(delayed, block).eqNullSafe(F.col("_block")))
+        .withColumns({"_cell": floor_div(delayed, cell), "_phase": F.pmod("_at", F.lit(cell))})
     )
-    is_echo = F.col("_delay") > 0
-    running = Window.partitionBy(*keys, "_cell").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("_cell", *keys, "_block").rowsBetween(Window.unboundedPreceding, 0)
     up_to_here = running.orderBy("_phase")
     # A moment sorts ahead of the echo at its own phase, which is exactly one stretch old.
     beyond_here = running.orderBy(F.desc("_phase"), "_delay")
+    tails = {f"_tail_{name}": F.sum(F.when(is_echo, F.col(name))).over(beyond_here) for name in names}
 
     def head_and_tail(name: str) -> Column:
-        head = F.sum(F.when(~is_echo, F.col(name))).over(up_to_here)
-        tail = F.sum(F.when(is_echo, F.col(name))).over(beyond_here)
-        return head + F.coalesce(tail, F.lit(0))
+        return F.sum(name).over(up_to_here) + F.coalesce(f"_tail_{name}", F.lit(0))
 
-    return doubled.withColumns({name: head_and_tail(name) for name in names}).where(~is_echo)
+    return doubled.withColumns(tails).where(~is_echo).withColumns({it: head_and_tail(it) for it in names})
 
 
 def _whole_cells(
@@ -90,5 +112,6 @@ def _whole_cells(
         {"_at": F.col("_at") + step} | {name: F.when(step == 1, F.col(name)).otherwise(0) for name in names}
     )
     count = length // cell - 1
-    sums = _heads_and_tails(_add_up(moved, keys, names), keys, names, count, count)
+    block = _MAX_MOMENTS_PER_BLOCK // count * count
+    sums = _heads_and_tails(_add_up(moved, keys, names), keys, names, count, count, block)
     return sums.select(*keys, F.col("_at").alias("_cell"), F.struct(*names).alias("_between"))
