@@ -25,15 +25,17 @@ from tests.support import (
     table,
     trade,
     trades_table,
+    work_done,
 )
 from tradeflow.feeds import MESSAGE_SCHEMA, TRADE_EXTRAS, TRADE_SCHEMA, TRADES
 from tradeflow.operators.cleaning import clean_table
 from tradeflow.operators.payloads import refine
 from tradeflow.plans.layers import stream_progress_report
 from tradeflow.plans.rehearsals import CrashAfterWrite
+from tradeflow.session import settings
 from tradeflow.sources.folders import follow_folder, read_folder
 from tradeflow.sources.topics import EARLIEST, LATEST, FolderTopic
-from tradeflow.sources.warehouse import FileTable
+from tradeflow.sources.warehouse import BY_TRADE_DATE, FileTable
 from tradeflow.streaming.jobs import UNTIL_CAUGHT_UP, append_files, wait_for
 from tradeflow.streaming.layers import BRONZE, GOLD, LAYERS, SILVER, start_bronze, start_gold
 from tradeflow.streaming.medallion import Medallion
@@ -89,6 +91,37 @@ def test_files_that_bronze_never_committed_go_nowhere(spark, medallion):
         FileTable(medallion.bronze, MESSAGE_SCHEMA).append(messages_table(spark, MESSAGES))
 
 
+def test_the_layers_are_counted_without_a_pass_over_their_rows(spark, medallion):
+    arrive(messages_table(spark, MESSAGES * 100), medallion.topic.path)
+    medallion.catch_up(spark)
+    settings_before = spark.conf.getAll
+    with work_done(spark) as work:
+        assert counts(spark, medallion) == {600}
+    assert 0 < work["rows_read"] < 20
+    assert spark.conf.getAll == settings_before
+
+
+def test_files_without_rows_count_as_none_and_a_count_stays_as_it_was_taken(spark, medallion):
+    taken = []
+    for part in ([], MESSAGES):
+        arrive(messages_table(spark, part), medallion.topic.path)
+        medallion.catch_up(spark)
+        taken.append(medallion.row_counts(spark))
+    for found, total in zip(taken, (0, len(MESSAGES))):
+        assert_same_rows(found, [(layer, total) for layer in LAYERS])
+
+
+@pytest.mark.parametrize("by_day, format", [(None, "parquet"), (BY_TRADE_DATE, "parquet"), (None, "orc")])
+def test_every_row_of_a_warehouse_counts_once_however_it_is_stored(spark, medallion, by_day, format):
+    small_row_groups = {"parquet.block.size": "1024"}
+    gold = FileTable(medallion.warehouse.path, TRADE_SCHEMA, by_day, format, small_row_groups)
+    trades = [trade(id=n // 2, timestamp=at(days=n % 2)) for n in range(3000)]
+    gold.append(trades_table(spark, [*trades, {}, {}]).coalesce(1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = replace(medallion, warehouse=gold).row_counts(spark)
+        assert_same_rows(found, [(BRONZE, 0), (SILVER, 0), (GOLD, 3002)])
+
+
 def test_a_file_is_archived_however_old_its_modification_time(spark, medallion, tmp_path):
     arrive(messages_table(spark, MESSAGES), medallion.topic.path)
     wait_for(medallion.start(spark, BRONZE, UNTIL_CAUGHT_UP))

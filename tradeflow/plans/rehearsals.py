@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -80,18 +81,18 @@ def medallion_resume_after_stop(
     scheduled = read_table(spark, data_dir, "raw_messages").withColumn("delivery", delivery)
 
     root = new_folder(spark, "resume")
-    topic, ledger = FolderTopic(f"{root}/topic"), f"{root}/row_counts"
+    topic, ledger = FolderTopic(f"{root}/topic"), []
     medallion = Medallion.under(root, topic)
     for run in deliveries(scheduled, 4, topic.path):
         if run == 4:
             _catch_up_despite_a_crash(spark, medallion)
         else:
             medallion.catch_up(spark)
-        medallion.row_counts(spark).withColumn("run", F.lit(run)).write.mode("append").parquet(ledger)
+        ledger.append(medallion.row_counts(spark).withColumn("run", F.lit(run)))
 
     rows_before = F.lag("total_rows", default=0).over(Window.partitionBy("layer").orderBy("run"))
     added_rows = (F.col("total_rows") - rows_before).alias("added_rows")
-    return spark.read.parquet(ledger).select("run", "layer", added_rows, "total_rows")
+    return reduce(DataFrame.unionByName, ledger).select("run", "layer", added_rows, "total_rows")
 
 
 def bronze_retention(

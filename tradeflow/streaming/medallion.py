@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.feeds import MESSAGE_SCHEMA, TRADES, Feed
-from tradeflow.sources.folders import read_folder
+from tradeflow.session import settings
+from tradeflow.sources.folders import read_folder, small_table
 from tradeflow.sources.topics import EARLIEST, LATEST, Topic
 from tradeflow.sources.warehouse import FileTable, Warehouse
 from tradeflow.streaming import layers
@@ -79,17 +80,24 @@ class Medallion:
         raise ValueError(f"layer must be one of {LAYERS}, not {layer!r}")
 
     def row_counts(self, spark: SparkSession) -> DataFrame:
-        """Each `layer` with the `total_rows` a reader sees. They agree once all have caught up."""
-        contents = {
-            BRONZE: read_folder(spark, self.bronze, MESSAGE_SCHEMA),
-            SILVER: read_folder(spark, self.silver, self.feed.silver_schema),
-            GOLD: self.warehouse.read(spark),
-        }
-        counts = [
-            rows.select(F.lit(layer).alias("layer"), F.count("*").alias("total_rows"))
-            for layer, rows in contents.items()
-        ]
-        return reduce(lambda left, right: left.unionByName(right), counts)
+        """Each `layer` with the `total_rows` a reader sees now. They agree once all have caught up.
+
+        Parquet layers are counted from the footers of their committed files, without a pass over the rows.
+        """
+        with settings(spark, _counting_from_footers(spark)):
+            contents = {
+                BRONZE: read_folder(spark, self.bronze, MESSAGE_SCHEMA),
+                SILVER: read_folder(spark, self.silver, self.feed.silver_schema),
+                GOLD: self.warehouse.read(spark),
+            }
+            counts = [
+                rows.select(F.lit(layer).alias("layer"), F.count("*").alias("total_rows"))
+                for layer, rows in contents.items()
+            ]
+            counted = reduce(lambda left, right: left.unionByName(right), counts).collect()
+        # Spark adds up the footers' counts, which gives null for a folder without rows.
+        totals = [{"layer": layer, "total_rows": total or 0} for layer, total in counted]
+        return small_table(spark, totals, "layer string, total_rows long")
 
     def _supervise(self, spark: SparkSession, triggers: Mapping[str, str], drain: bool = False) -> None:
         jobs: dict[str, StreamingQuery] = {}
@@ -107,6 +115,13 @@ class Medallion:
             drained.result()
 
 
+def _counting_from_footers(spark: SparkSession) -> dict[str, str]:
+    """The settings that push a count into the Parquet scan, which only the V2 reader can do."""
+    v1_list = "spark.sql.sources.useV1SourceList"
+    others = [name for name in spark.conf.get(v1_list).split(",") if name.strip().lower() != "parquet"]
+    return {v1_list: ",".join(others), "spark.sql.parquet.aggregatePushdown": "true"}
+
+
 def _drain(jobs: Collection[StreamingQuery]) -> None:
     """Wait until each job in turn has taken all that the one before left for it, then stop them all."""
     try:
